@@ -1,12 +1,14 @@
 """The hashes that give a visitor a position in a bitmap or in a Bloom filter."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BITMAP_SIZE_LOG2 = 29
 
 _BASE = 61
-_LONGEST_ID = len(str(-(2**63)))
+_DIGITS = len(str(2**63))
 _LARGEST_SIZE_LOG2 = 48
 _BLOOM_BITS_PER_VALUE = 6
 
@@ -14,18 +16,24 @@ _BLOOM_BITS_PER_VALUE = 6
 def visitor_bit(size_log2: int = BITMAP_SIZE_LOG2) -> Column:
     """`bit_no`: the position of `user_id` in a bitmap of 2^size_log2 bits.
 
-    It is the polynomial in 61 whose coefficients are the character codes of the decimal id.
-    The powers are reduced beforehand, so it becomes one flat sum that cannot overflow and that
-    Spark compiles, which it would not do with a fold over the characters.
+    It is the polynomial in 61 whose coefficients are the character codes of the decimal id. That
+    is the polynomial of the digits plus that of as many '0' characters, so it becomes a short sum
+    of integers, which Spark compiles where it would interpret a fold over the characters.
     """
     if not 1 <= size_log2 <= _LARGEST_SIZE_LOG2:
         raise ValueError(f"size_log2 must be between 1 and {_LARGEST_SIZE_LOG2}.")
     size = 2**size_log2
-    terms = (
-        f"ascii(substr(CAST(user_id AS STRING), {-1 - place}, 1)) * {pow(_BASE, place, size)}L"
-        for place in range(_LONGEST_ID)
-    )
-    return F.expr(f"({' + '.join(terms)}) % {size}L").alias("bit_no")
+    powers = [pow(_BASE, place, size) for place in range(_DIGITS + 1)]
+    digits = " + ".join(f"user_id div {10**at}L % 10 * {powers[at]}L" for at in range(_DIGITS))
+    zeros = [ord("0") * total for total in accumulate(powers)]
+    signed_zeros = [code + (ord("-") - ord("0")) * power for code, power in zip(zeros, powers)]
+    by_length = f"if(user_id < 0, {_array(signed_zeros)}, {_array(zeros)})"
+    polynomial = f"abs({digits}) + element_at({by_length}, length(string(user_id)))"
+    return F.expr(f"({polynomial}) % {size}L AS bit_no")
+
+
+def _array(numbers: list[int]) -> str:
+    return "array({})".format(", ".join(f"{number}L" for number in numbers))
 
 
 def bloom_word_no(column: str, words: int) -> Column:

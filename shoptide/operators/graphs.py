@@ -17,30 +17,31 @@ from shoptide.workspace import cached, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges `src`-`dst` with one node of its `component`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of
-    the neighbour with the least hash, and the edges inside a name disappear. The graph shrinks by
-    a constant factor each time, so even a long chain needs only logarithmically many passes. Both
-    sides of each join are stored tables, which lets Spark split the partitions of a hub.
+    This is contraction by random priorities, after Bögeholz, Brand and Todor (2020). Each node
+    picks the neighbour with the least hash, takes the name of that one's pick, and the edges inside
+    a name disappear. The graph shrinks by a factor each time, so even a long chain needs only
+    logarithmically many passes. Every join shuffles both of its sides, or broadcasts a stored
+    table that is small, which lets Spark split the partitions of a hub.
     """
     renamings = []
     edges = materialize(edges.select("src", "dst").distinct())
     while not renamings or not edges.isEmpty():
-        names = materialize(_least_neighbour(edges, seed=len(renamings)))
-        renamings.append(names)
-        edges = materialize(_contract(edges, names))
-
-    def resolve(later: DataFrame, names: DataFrame) -> DataFrame:
-        final = later.selectExpr("node AS component", "component AS final")
-        return names.join(final, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        picks = materialize(_least_neighbour(edges))
+        renamings.append(materialize(_rename(picks, picks)))
+        edges = materialize(_contract(edges, renamings[-1]))
+    return materialize(reduce(lambda later, names: _rename(names, later), reversed(renamings)))
+
 
-    return materialize(reduce(resolve, reversed(renamings)))
+def _rename(names: DataFrame, later: DataFrame) -> DataFrame:
+    final = later.selectExpr("node AS component", "component AS final")
+    return names.join(final, "component", "left").selectExpr(
+        "node", "coalesce(final, component) AS component"
+    )
 
 
-def _least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
+def _least_neighbour(edges: DataFrame) -> DataFrame:
     def lot(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("name"))
+        return F.struct(F.xxhash64(column).alias("draw"), F.col(column).alias("name"))
 
     return (
         edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
@@ -66,7 +67,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     distance. The search passes through the hubs, so their members are never paired.
     """
     memberships = materialize(memberships.select("node", "hub").distinct())
-    by_hub = Salting(memberships, ["hub"])
+    by_hub = Salting.of(memberships, ["hub"])
     layers = [materialize(sources.selectExpr("node", "node AS source").distinct())]
     while not layers[-1].isEmpty():
         nearest = F.min("source").alias("source")
@@ -75,9 +76,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         # Adjacency is mutual, so a neighbour that is not new lies in one of the last two layers.
         known = reduce(DataFrame.union, layers[-2:])
         layers.append(materialize(adjacent.join(known, "node", "left_anti")))
-    return reduce(
-        DataFrame.union, (layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
-    )
+    labelled = (layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
+    return reduce(DataFrame.union, labelled)
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -111,10 +111,9 @@ def _arrivals(nodes: DataFrame, exits: DataFrame, damping: float, error: float)
     size = max(nodes.count(), 1)
     passes = math.ceil(math.log(error * (1 - damping) / (2 * size), damping))
     state, jump = nodes.withColumn("inflow", F.lit(0.0)), 1 / size
-    by_source = Salting(exits, ["src"])
-    with cached(by_source.rows):
+    with Salting.of(exits, ["src"]).pinned() as by_source:
         for _ in range(passes):
-            leaving = state.select(F.col("node").alias("src"), (F.col("inflow") + jump).alias("mass"))
+            leaving = state.selectExpr("node AS src", f"inflow + {jump!r}D AS mass")
             sent = by_source.join(leaving).selectExpr("dst", "mass * chance", "0D")
             state = materialize(
                 state.selectExpr("node", "0D AS inflow", "inflow AS last_inflow")

@@ -34,16 +34,13 @@ def most_viewed(counts: DataFrame, key: str, top: int) -> DataFrame:
     return top_n(counts, ["window_end_ms"], [F.desc("views"), key], top)
 
 
-def rerank(rankings: DataFrame, grown: DataFrame, key: str, top: int) -> DataFrame:
-    """Bring `rankings` up to date with the new totals of the keys whose views have `grown`.
+def rerank(rankings: DataFrame, challengers: DataFrame, key: str, top: int) -> DataFrame:
+    """Update `rankings` by `challengers`: the ranking of just the keys whose views have grown.
 
-    Views never fall, so a key that was not listed and has not grown cannot be listed now. The
-    old lists and the grown totals are therefore all that has to be ranked.
+    Views never fall, so a key that was not listed and has not grown cannot be listed now.
     """
-    columns = ["window_end_ms", key, "views"]
-    contenders = rankings.select(columns).unionByName(most_viewed(grown, key, top).select(columns))
-    latest = contenders.groupBy("window_end_ms", key).agg(F.max("views").alias("views"))
-    return most_viewed(latest, key, top).select(rankings.columns)
+    contenders = rankings.unionByName(challengers).groupBy("window_end_ms", key)
+    return most_viewed(contenders.agg(F.max("views").alias("views")), key, top)
 
 
 def changelog(before: DataFrame, after: DataFrame) -> DataFrame:

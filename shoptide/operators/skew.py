@@ -3,13 +3,19 @@
 A bounded sample only decides how work is spread. Every row is processed whatever it shows.
 """
 
+from __future__ import annotations
+
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.workspace import cached
+
 MAX_CUTS = 20_000
 
 _CUTS_PER_TASK = 4
@@ -55,35 +61,43 @@ def cuts_passed(cuts: Sequence[Sequence[int]], place: Column) -> Column:
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
+@dataclass(frozen=True)
 class Salting:
-    """Spreads the busy keys of one side of a join over several tasks.
+    """One side of a join, with its busy keys spread over several tasks.
 
     A busy key gets salts in proportion to its rows, and only its partners are copied to each.
     Unlike Spark's adaptive skew join, this also works when the other side has just been
     aggregated by the keys, and one salting can serve many joins.
-
-    Attributes:
-        rows: The rows with their salt. It is a hash of the whole row, so the rows should be
-            distinct or have an id.
-        on: The keys and the salt.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    salted: DataFrame
+    keys: Sequence[str]
+    salts_of_key: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
+        """Salt `rows` by a hash of the whole row; so they should be distinct or have an id."""
         cuts = find_cuts(rows, keys)
         shares = json.dumps(Counter(cut[0] for cut in cuts))
-        share = F.from_json(F.lit(shares), "map<string, int>")[key_hash(keys).cast("string")]
-        self._salts = F.when(is_busy(keys, cuts), share).otherwise(1)
-        self.rows = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), self._salts))
-        self.on = [*keys, "salt"]
+        share = F.from_json(F.lit(shares), "map<string, bigint>")[key_hash(keys).cast("string")]
+        salts = F.when(is_busy(keys, cuts), share).otherwise(1)
+        return cls(rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts)), keys, salts)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the rows with `other` on the keys."""
-        salts = F.sequence(F.lit(0).cast("bigint"), self._salts - 1)
-        return self.rows.join(other.withColumn("salt", F.explode(salts)), self.on, how).drop("salt")
+        copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts_of_key - 1)))
+        return self.salted.join(copied, [*self.keys, "salt"], how).drop("salt")
+
+    @contextmanager
+    def pinned(self) -> Iterator[Salting]:
+        """Shuffle and sort the rows once, so that the joins in the block move the other side only."""
+        on = [*self.keys, "salt"]
+        with cached(self.salted.repartition(*on).sortWithinPartitions(*on)) as placed:
+            yield replace(self, salted=placed)
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which no task gets all `rows` of a busy key; see `Salting`."""
-    return Salting(rows, keys).join(other, how)
+    return Salting.of(rows, keys).join(other, how)

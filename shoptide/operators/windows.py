@@ -18,6 +18,8 @@ from shoptide.operators.ranking import most_viewed, top_n
 
 SPAN = ("first_end", "last_end")
 
+_WINDOWS_PER_BLOCK = 4096
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -83,34 +85,30 @@ def levels(
 ) -> DataFrame:
     """Disjoint spans per key, each with the totals of `measures` in every one of its windows.
 
-    The running sum starts afresh in every `block` of one window length, so the work of a task is
-    bounded by the shape of the windows, not by a key's traffic or the length of the history.
+    Measures are counts, and levels where all are 0 are left out. The running sum starts afresh
+    every few thousand windows, so the work of a task is bounded by the shape of the windows, not
+    by a key's traffic or the length of the history.
     """
-    stop = F.col("last_end") + windows.slide
-    border = floor_to(stop, windows.length)
-    edges = F.array(
-        _edge(F.col("first_end"), F.lit(1)),
-        _edge(border, (border > F.col("first_end")).cast("int")),
-        _edge(stop, F.lit(-1)),
-    )
+    width = max(windows.per_row, _WINDOWS_PER_BLOCK) * windows.slide
+    stop = f"last_end + {windows.slide}"
+    border = f"{stop} - pmod({stop}, {width})"
+    edges = f"stack(3, first_end, 1, {border}, int({border} > first_end), {stop}, -1)"
     changes = (
         sum_spans(spans, keys, measures)
-        .select(*keys, *measures, F.inline(edges))
+        .selectExpr(*keys, *measures, f"{edges} AS (first_end, sign)")
         .where("sign != 0")
-        .withColumn("block", floor_to(F.col("first_end"), windows.length))
+        .withColumn("block", floor_to(F.col("first_end"), width))
     )
     in_order = Window.partitionBy(*keys, "block").orderBy("first_end")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_change = F.coalesce(F.lead("first_end").over(in_order), F.col("block") + windows.length)
+    next_change = F.coalesce(F.lead("first_end").over(in_order), F.col("block") + width)
     running = changes.select(
         *keys,
-        "block",
         "first_end",
         (next_change - windows.slide).alias("last_end"),
-        F.sum("sign").over(so_far).alias("open_spans"),
         *(F.expr(f"sum(sign * {name})").over(so_far).alias(name) for name in measures),
     )
-    return running.where("open_spans > 0 AND first_end <= last_end").drop("open_spans")
+    return running.where(f"first_end <= last_end AND {' + '.join(measures)} > 0")
 
 
 def ending_between(spans: DataFrame, windows: Windows, after: int, until: int) -> DataFrame:
@@ -128,7 +126,7 @@ def each_window(spans: DataFrame, windows: Windows) -> DataFrame:
     """Spell spans out: one row for each of their windows, with its `window_end_ms`."""
     ends = F.expr(f"sequence(first_end * 1000, last_end * 1000, {windows.slide * 1000}L)")
     spelled = spans.where("first_end <= last_end").withColumn("window_end_ms", F.explode(ends))
-    return spelled.drop(*SPAN, "block")
+    return spelled.drop(*SPAN)
 
 
 def sliding_totals(
@@ -142,28 +140,11 @@ def sliding_totals(
 def totals_at(key_levels: DataFrame, wanted: DataFrame, windows: Windows, key: str) -> DataFrame:
     """The levels' totals for just the `window_end_ms` and `key` pairs found in `wanted`."""
     end = F.expr("window_end_ms div 1000")
-    asked = wanted.select("window_end_ms", key, floor_to(end, windows.length).alias("block"))
-    found = asked.distinct().join(key_levels, [key, "block"])
-    return found.where(end.between(F.col("first_end"), F.col("last_end"))).drop(*SPAN, "block")
-
-
-def contenders(key_levels: DataFrame, windows: Windows, key: str, top: int) -> DataFrame:
-    """The levels that could be among the `top` by `views` in one of their windows.
-
-    If `top` keys have some number of views in every window of a block, no key with fewer is
-    listed anywhere in it. This removes the long tail and never changes a ranking.
-    """
-    lows = (
-        key_levels.groupBy(key, "block")
-        .agg(
-            F.min("views").alias("bar"),
-            F.expr(f"sum(last_end - first_end + {windows.slide})").alias("covered"),
-        )
-        .where(F.col("covered") == windows.length)
-    )
-    bars = top_n(lows, ["block"], [F.desc("bar")], top).where(F.col("rank_no") == top)
-    measured = key_levels.join(bars.select("block", "bar"), "block", "left")
-    return measured.where("views >= greatest(bar, 1)").drop("bar")
+    asked = wanted.select("window_end_ms", key, floor_to(end, windows.length).alias("period"))
+    periods = F.array_distinct(F.array(*(floor_to(F.col(edge), windows.length) for edge in SPAN)))
+    offered = key_levels.withColumn("period", F.explode(periods))
+    found = asked.distinct().join(offered, [key, "period"])
+    return found.where(end.between(F.col("first_end"), F.col("last_end"))).drop(*SPAN, "period")
 
 
 def sliding_top(
@@ -177,17 +158,20 @@ def sliding_top(
 ) -> DataFrame:
     """The `top` keys of every window by their total of `views`; the smaller key wins a tie.
 
+    Levels with the same span compete in the same windows, so only the `top` of them are spelled
+    out. That is a bounded number per window, however long the tail of rarely viewed keys is.
+
     Args:
         also: Further measures to total for the listed keys.
         ending: Rank only the windows that end after the first second and by the second.
     """
     measures = ["views", *also]
-    in_reach = contenders(levels(spans, windows, [key], measures), windows, key, top)
+    viewed = levels(spans, windows, [key], measures).where("views > 0")
     if ending is not None:
-        in_reach = ending_between(in_reach, windows, *ending)
-    ranked = most_viewed(each_window(in_reach, windows), key, top)
+        viewed = ending_between(viewed, windows, *ending)
+    contenders = top_n(viewed, SPAN, [F.desc("views"), key], top)
+    # Spark would size the next tasks by their small input, blind to how it fans out.
+    tasks = spans.sparkSession.sparkContext.defaultParallelism
+    spread = contenders.repartition(tasks, floor_to(F.col("first_end"), windows.length))
+    ranked = most_viewed(each_window(spread, windows), key, top)
     return ranked.select("window_end_ms", "rank_no", key, *measures)
-
-
-def _edge(end: Column, sign: Column) -> Column:
-    return F.struct(end.alias("first_end"), sign.alias("sign"))

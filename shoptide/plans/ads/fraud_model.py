@@ -1,8 +1,11 @@
 """A learned fraud score for every clicker, including those who stay under the daily bound."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.concurrency import together
 from shoptide.functions.time import HOUR, MINUTE
 from shoptide.operators.learning import fit_weights, probability, quality_report
 from shoptide.plans.ads.clicks import CLICK_BOUND, read_clicks
@@ -63,10 +66,11 @@ def click_fraud_model(spark: SparkSession, data_dir: str, output: str | None = N
     features = clicker_features(read_clicks(spark, data_dir))
     users = materialize(features.join(read_click_verdicts(spark, data_dir), "user_id", "left"))
     judged = users.where("is_fraud IS NOT NULL")
-    fitted = [
-        (fold, fit_weights(judged.where(_fold() != fold), FEATURES, "is_fraud"))
+    fits = (
+        partial(fit_weights, judged.where(_fold() != fold), FEATURES, "is_fraud")
         for fold in range(FOLDS)
-    ]
+    )
+    fitted = list(enumerate(together(spark, fits)))
     model = spark.createDataFrame(fitted, "fold bigint, weights map<string, double>")
     scored = score_clickers(users, replace_table(model, f"{output}/model"))
     replace_table(quality_report(scored, "is_fraud", "score", "blacklisted"), f"{output}/quality")

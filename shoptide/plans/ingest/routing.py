@@ -1,10 +1,11 @@
 """Validating the lines of all five CSV feeds together, and routing them to their tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.concurrency import together
 from shoptide.plans.ingest.loads import typed_rows
 from shoptide.sinks.tables import append_new, replace_table
 from shoptide.sources.csv_lines import check_lines
@@ -58,10 +59,11 @@ def feed_strict_load(spark: SparkSession, data_dir: str, output: str | None = No
         )
     )
     accepted = lines.join(verdicts.where("accepted"), _FILE_KEY, "left_semi")
-    tables = {
-        name: append_new(_rows_of(accepted, name), f"{output}/{name}", LINE_KEY)
+    loads = (
+        partial(append_new, _rows_of(accepted, name), f"{output}/{name}", LINE_KEY)
         for name in CSV_FEEDS
-    }
+    )
+    tables = dict(zip(CSV_FEEDS, together(spark, loads)))
     loaded = _stack(tables).groupBy(_FILE_KEY).agg(F.count("*").alias("loaded_rows"))
     manifest = verdicts.join(loaded, _FILE_KEY, "left").fillna({"loaded_rows": 0})
     return replace_table(manifest, f"{output}/manifest")
@@ -86,9 +88,9 @@ def feed_load_job(spark: SparkSession, source: Source, output: str) -> StreamJob
         if source.raw:
             lines = identify_lines(lines, source.path)
             lines = lines.withColumn("feed", F.substring_index("file_name", "/", 1))
-        quarantine.append(rejected_lines(lines), batch_id)
-        for name, table in tables.items():
-            table.append(_rows_of(lines, name), batch_id)
+        writes = [partial(quarantine.append, rejected_lines(lines), batch_id)]
+        writes += [partial(tables[name].append, _rows_of(lines, name), batch_id) for name in tables]
+        together(spark, writes)
 
     return job.each_batch(arrivals, route)
 

@@ -1,9 +1,11 @@
 """The hot list of items, kept from the behaviour stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.ranking import changelog, most_viewed, rerank
+from shoptide.operators.ranking import changelog, most_viewed, rerank, top_n
 from shoptide.operators.timeline import with_clock
 from shoptide.operators.windows import Windows, sliding_top, sum_spans, with_span
 from shoptide.plans.items.rankings import LENGTH, SLIDE, TOP
@@ -12,32 +14,41 @@ from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import IS_VIEW
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import Replay, stored_source
-from shoptide.streaming.state import sliding_counts, with_event_time
+from shoptide.streaming.state import PackedWindows, with_event_time
 from shoptide.streaming.steps import Step, in_arrival_order
 from shoptide.workspace import cached, new_folder
 
 RANKING_SCHEMA = "window_end_ms bigint, rank_no int, item_id bigint, views bigint"
 
 ITEM_COUNTS_STATEMENT = """
-SELECT unix_millis(window.end) AS window_end_ms, item_id, count(*) AS views
+SELECT window, item_id, {packed.counters} AS counters
 FROM behavior_feed
 WHERE behavior = 'pv'
-GROUP BY window(event_time, :length, :slide), item_id
+GROUP BY {packed.grouping}, item_id
 """
 
-# Spark cannot rank a stream, so this runs per micro-batch. Views never fall: only the items whose
-# counts grew can displace those that are listed.
-ITEM_RANKING_STATEMENT = """
-WITH challengers AS (
+# Spark cannot rank a stream, so the next two run per micro-batch. Of the many items that have the
+# very same counters, only those with the smallest ids can be listed.
+CHALLENGERS_STATEMENT = """
+WITH alike AS (
+    SELECT *, row_number() OVER (PARTITION BY window, counters ORDER BY item_id) AS copy_no
+    FROM grown_counts
+), counts AS (
+    SELECT {packed.end_ms} AS window_end_ms, item_id, views
+    FROM alike LATERAL VIEW posexplode(counters) AS place, views
+    WHERE copy_no <= :top AND views > 0
+), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY views DESC, item_id) AS rank_no
-    FROM {grown}
-), contenders AS (
+    FROM counts
+)
+SELECT window_end_ms, rank_no, item_id, views FROM ranked WHERE rank_no <= :top
+"""
+
+# Views never fall, so only the challengers can displace the items that are listed.
+RERANKING_STATEMENT = """
+WITH contenders AS (
     SELECT window_end_ms, item_id, max(views) AS views
-    FROM (
-        SELECT window_end_ms, item_id, views FROM challengers WHERE rank_no <= :top
-        UNION ALL
-        SELECT window_end_ms, item_id, views FROM {listed}
-    )
+    FROM (SELECT * FROM challengers UNION ALL SELECT * FROM listed_items)
     GROUP BY window_end_ms, item_id
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY views DESC, item_id) AS rank_no
@@ -70,11 +81,22 @@ def hot_items_job(
         slide,
         lambda listed, challengers: rerank(listed, challengers, "item_id", top),
     )
+    packed = PackedWindows(Windows(length, slide))
+    counts = (
+        with_event_time(views, F.col("ts"), max_delay)
+        .groupBy(F.expr(packed.grouping), "item_id")
+        .agg(F.expr(packed.counters).alias("counters"))
+    )
 
     def publish(grown: DataFrame, batch_id: int) -> None:
-        rankings.upsert(most_viewed(grown, "item_id", top), batch_id)
+        # Of the many items that have the very same counters, only the smallest ids can be listed.
+        contenders = (
+            top_n(grown, ["window", "counters"], ["item_id"], top)
+            .selectExpr("window", "item_id", "posexplode(counters) AS (place, views)")
+            .selectExpr(f"{packed.end_ms} AS window_end_ms", "item_id", "views")
+        )
+        rankings.upsert(most_viewed(contenders.where("views > 0"), "item_id", top), batch_id)
 
-    counts = sliding_counts(views, Windows(length, slide), "item_id", max_delay)
     return job.each_batch(counts, publish)
 
 
@@ -93,12 +115,11 @@ def hot_items_changelog_job(
     `change` is -1 where a standing row is retracted and 1 where a row is added. Applying the log
     by `batch_id`, then `change`, gives the table `rankings`.
     """
-    windows = Windows(length, slide)
+    packed = PackedWindows(Windows(length, slide))
     job = StreamJob(spark, output)
     feed = job.intake(source, BEHAVIOR, ["item_id", "ts"], keeps=["behavior"], wanted=IS_VIEW)
     with_event_time(feed, F.col("ts"), max_delay).createOrReplaceTempView("behavior_feed")
-    shape = {"length": f"{windows.length} seconds", "slide": f"{windows.slide} seconds"}
-    counts = spark.sql(ITEM_COUNTS_STATEMENT, shape)
+    counts = spark.sql(ITEM_COUNTS_STATEMENT.format(packed=packed))
 
     by_place = replacing("window_end_ms", "rank_no")
     rankings = job.window_table("rankings", RANKING_SCHEMA, slide, by_place)
@@ -108,15 +129,20 @@ def hot_items_changelog_job(
         order=["change", "window_end_ms", "rank_no"],
     )
 
+    def log_changes(grown: DataFrame, batch_id: int) -> None:
+        run = partial(grown.sparkSession.sql, args={"top": top})
+        grown.createOrReplaceTempView("grown_counts")
+        with cached(run(CHALLENGERS_STATEMENT.format(packed=packed))) as challengers:
+            challengers.createOrReplaceTempView("challengers")
+            listed = rankings.read_around(challengers)
+            listed.createOrReplaceTempView("listed_items")
+            changes = changelog(listed, run(RERANKING_STATEMENT))
+            log.append(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
     def publish(grown: DataFrame, batch_id: int) -> None:
         # The log is written first and never again, since a retry may find the rankings changed.
         if not log.has_batch(batch_id):
-            listed = rankings.read_around(grown)
-            ranked = grown.sparkSession.sql(
-                ITEM_RANKING_STATEMENT, {"top": top}, grown=grown, listed=listed
-            )
-            changes = changelog(listed, ranked)
-            log.append(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            log_changes(grown, batch_id)
         additions = log.read_batches([batch_id]).where("change = 1").drop("batch_id", "change")
         rankings.upsert(additions, batch_id)
 
@@ -145,10 +171,10 @@ def hot_items_on_time_job(
     def advance(step: Step) -> None:
         arrived = with_span(with_clock(step.rows, step.since), windows, F.col("clock_ts"))
         spans = arrived.selectExpr("item_id", "first_end", "last_end", "1L AS views")
-        with cached(sum_spans(step.with_carried(spans), ["item_id"], ["views"])) as spans:
-            closed = sliding_top(spans, windows, "item_id", top, ending=(step.since, step.until))
-            rankings.append(closed, step.batch_id)
-            step.carry(spans.where(F.col("last_end") > step.until))
+        spans = step.cache(sum_spans(step.with_carried(spans), ["item_id"], ["views"]))
+        closing = (step.since, step.until)
+        step.append(rankings, sliding_top(spans, windows, "item_id", top, ending=closing))
+        step.carry(spans.where(F.col("last_end") > step.until))
 
     return in_arrival_order(job, {"views": views}, advance)
 

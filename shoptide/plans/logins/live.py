@@ -20,7 +20,7 @@ from shoptide.sources.feeds import LOGIN
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import Replay
 from shoptide.streaming.steps import Step, in_arrival_order, in_event_order
-from shoptide.workspace import cached, new_folder
+from shoptide.workspace import new_folder
 
 TAKEOVER_SCHEMA = (
     "success_seq bigint, user_id string, ip string, success_ts bigint, failures bigint, "
@@ -58,13 +58,12 @@ def login_failure_alerts_job(
     def advance(step: Step) -> None:
         is_late = F.col("ts") <= F.col("clock_ts") - disorder
         settled_before, settled = step.since - disorder, step.until - disorder
-        with cached(with_clock(step.rows, step.since)) as arrived:
-            late.append(arrived.where(is_late), step.batch_id)
-            recent = step.with_carried(arrived.where(~is_late).drop("clock_ts", "feed"))
-            found = failure_alerts(recent, [(failures, limit)], keys)
-            is_due = F.col("last_ts").between(settled_before + 1, settled)
-            alerts.append(found.where(is_due), step.batch_id)
-            step.carry(recent.where(F.col("ts") > settled - limit))
+        arrived = step.cache(with_clock(step.rows, step.since))
+        step.append(late, arrived.where(is_late))
+        recent = step.with_carried(arrived.where(~is_late).drop("clock_ts", "feed"))
+        found = failure_alerts(recent, [(failures, limit)], keys)
+        step.append(alerts, found.where(F.col("last_ts").between(settled_before + 1, settled)))
+        step.carry(recent.where(F.col("ts") > settled - limit))
 
     return in_arrival_order(job, {"logins": logins}, advance)
 
@@ -88,9 +87,9 @@ def login_takeover_job(
     alerts = job.log_table("alerts", TAKEOVER_SCHEMA)
 
     def advance(step: Step) -> None:
-        with cached(failure_runs(step.with_carried(as_attempts(step.rows)))) as runs:
-            alerts.append(takeovers(runs, failures, limit), step.batch_id)
-            step.carry(open_runs(runs))
+        runs = step.cache(failure_runs(step.with_carried(as_attempts(step.rows))))
+        step.append(alerts, takeovers(runs, failures, limit))
+        step.carry(open_runs(runs))
 
     return in_event_order(job, {"logins": logins}, advance, max_delay)
 

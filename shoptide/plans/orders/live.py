@@ -8,7 +8,7 @@ from shoptide.sources.feeds import ORDER
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import Replay
 from shoptide.streaming.steps import Step, in_event_order
-from shoptide.workspace import cached, new_folder
+from shoptide.workspace import new_folder
 
 OUTCOME_SCHEMA = (
     "create_seq bigint, order_id string, outcome string, created_ts bigint, paid_ts bigint, "
@@ -38,19 +38,19 @@ def order_timeout_job(
 
     def advance(step: Step) -> None:
         creates = creates_with_pay(step.with_carried(step.rows))
-        with cached(creates.withColumn("is_paid", followed_within(limit))) as orders:
-            outcomes = orders.selectExpr(
-                "seq AS create_seq",
-                "order_id",
-                "if(is_paid, 'pay', 'timeout') AS outcome",
-                "ts AS created_ts",
-                "if(is_paid, follower.ts, NULL) AS paid_ts",
-                f"if(is_paid, NULL, ts + {limit}) AS timeout_ts",
-            )
-            paid.append(outcomes.where("outcome = 'pay'"), step.batch_id)
-            timed_out.append(outcomes.where(f"timeout_ts <= {step.until}"), step.batch_id)
-            waiting = orders.where(f"NOT is_paid AND ts + {limit} > {step.until}")
-            step.carry(waiting.select(step.rows.columns))
+        orders = step.cache(creates.withColumn("is_paid", followed_within(limit)))
+        outcomes = orders.selectExpr(
+            "seq AS create_seq",
+            "order_id",
+            "if(is_paid, 'pay', 'timeout') AS outcome",
+            "ts AS created_ts",
+            "if(is_paid, follower.ts, NULL) AS paid_ts",
+            f"if(is_paid, NULL, ts + {limit}) AS timeout_ts",
+        )
+        step.append(paid, outcomes.where("outcome = 'pay'"))
+        step.append(timed_out, outcomes.where(f"timeout_ts <= {step.until}"))
+        waiting = orders.where(f"NOT is_paid AND ts + {limit} > {step.until}")
+        step.carry(waiting.select(step.rows.columns))
 
     return in_event_order(job, {"orders": events}, advance, max_delay)
 

@@ -22,7 +22,7 @@ from shoptide.sources.feeds import ACCESS
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import Replay
 from shoptide.streaming.steps import Step, in_arrival_order, in_event_order
-from shoptide.workspace import cached, new_folder
+from shoptide.workspace import new_folder
 
 LATE_VIEW_SCHEMA = (
     "seq bigint, url string, ts bigint, clock_ts bigint, missed_windows int, kind string"
@@ -59,15 +59,13 @@ def hot_pages_job(
     )
 
     def advance(step: Step) -> None:
-        with cached(rule.counted(with_clock(step.rows, step.since))) as views:
-            late_views.append(_missing_windows(views, rule).where("kind = 'late'"), step.batch_id)
-            arrived = views.selectExpr("url", "first_end", "last_end", "1L AS views")
-            spans = step.with_carried(arrived)
-            revisable = (step.since - rule.patience, step.until - rule.disorder)
-            ranked = sliding_top(spans, rule.windows, "url", top, ending=revisable)
-            rankings.upsert(ranked, f"{step.batch_id} until {step.until}")
-            unsettled = spans.where(F.col("last_end") > step.until - rule.patience)
-            step.carry(sum_spans(unsettled, ["url"], ["views"]))
+        views = step.cache(rule.counted(with_clock(step.rows, step.since)))
+        step.append(late_views, _missing_windows(views, rule).where("kind = 'late'"))
+        spans = step.with_carried(views.selectExpr("url", "first_end", "last_end", "1L AS views"))
+        revisable = (step.since - rule.patience, step.until - rule.disorder)
+        step.upsert(rankings, sliding_top(spans, rule.windows, "url", top, ending=revisable))
+        unsettled = spans.where(F.col("last_end") > step.until - rule.patience)
+        step.carry(sum_spans(unsettled, ["url"], ["views"]))
 
     return in_arrival_order(job, _page_views(job, source, "url"), advance)
 
@@ -89,7 +87,7 @@ def late_page_views_job(
 
     def advance(step: Step) -> None:
         views = rule.counted(with_clock(step.rows, step.since))
-        late_views.append(_missing_windows(views, rule), step.batch_id)
+        step.append(late_views, _missing_windows(views, rule))
 
     return in_arrival_order(job, _page_views(job, source, "url"), advance)
 
@@ -125,13 +123,10 @@ def hot_pages_revisions_job(
             F.when(is_late, F.col("clock_ts")).alias("clock_ts"),
         )
         revisable = (step.since - rule.patience, step.until - rule.disorder)
-        with (
-            cached(step.with_carried(arrived.agg(F.count("*").alias("views")))) as views,
-            cached(count_history(views, rule, top, revisable)) as history,
-        ):
-            is_due = F.col("clock_ts").between(step.since, step.until - 1)
-            reports.append(ranking_versions(history, top).where(is_due), step.batch_id)
-            step.carry(views.where(F.col("ts") + length > step.until - rule.patience))
+        views = step.cache(step.with_carried(arrived.agg(F.count("*").alias("views"))))
+        versions = ranking_versions(step.cache(count_history(views, rule, top, revisable)), top)
+        step.append(reports, versions.where(F.col("clock_ts").between(step.since, step.until - 1)))
+        step.carry(views.where(F.col("ts") + length > step.until - rule.patience))
 
     return in_arrival_order(job, _page_views(job, source, "url"), advance)
 
@@ -156,7 +151,7 @@ def web_sessions_job(
         view = F.struct("ts", "seq", "url")
         summary = [F.min(view).alias("entry"), F.max(view).alias("exit")]
         pieces = session_pieces(step.rows, ["ip"], gap, F.count("*").alias("views"), *summary)
-        merged = (
+        merged = step.cache(
             label_sessions(step.with_carried(pieces.drop("stretch")), ["ip"], gap)
             .groupBy("ip", F.col("session_start").alias("start_ts"))
             .agg(
@@ -167,10 +162,9 @@ def web_sessions_job(
             )
         )
         is_over = F.col("end_ts") + gap < step.until
-        with cached(merged):
-            pages = {"entry_url": F.col("entry.url"), "exit_url": F.col("exit.url")}
-            sessions.append(merged.where(is_over).withColumns(pages), step.batch_id)
-            step.carry(merged.where(~is_over))
+        pages = {"entry_url": F.col("entry.url"), "exit_url": F.col("exit.url")}
+        step.append(sessions, merged.where(is_over).withColumns(pages))
+        step.carry(merged.where(~is_over))
 
     return in_event_order(job, _page_views(job, source, "ip", "url"), advance, max_delay)
 

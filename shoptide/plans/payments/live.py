@@ -1,5 +1,7 @@
 """Matching the stream of payments with the stream of receipts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,9 @@ from shoptide.plans.payments.records import (
 )
 from shoptide.sources.feeds import ORDER, RECEIPT
 from shoptide.streaming import Source, StreamJob
-from shoptide.streaming.job import BatchHandler
 from shoptide.streaming.replay import Replay
 from shoptide.streaming.steps import Step, in_event_order
-from shoptide.workspace import cached, new_folder
+from shoptide.workspace import new_folder
 
 KINDS = ("matched", "unmatched_pay", "unmatched_receipt")
 
@@ -43,9 +44,9 @@ def payment_reconciliation_job(
 
     def advance(step: Step) -> None:
         is_waiting = F.expr(f"fate = 'unmatched' AND ts + {wait} >= {step.until}")
-        with cached(pair_one_to_one(step.with_carried(step.rows), ["pay_id"], wait)) as judged:
-            publish(side_by_side(judged.where(~is_waiting)), step.batch_id)
-            step.carry(judged.where(is_waiting).select(step.rows.columns))
+        judged = step.cache(pair_one_to_one(step.with_carried(step.rows), ["pay_id"], wait))
+        publish(step, side_by_side(judged.where(~is_waiting)))
+        step.carry(judged.where(is_waiting).select(step.rows.columns))
 
     return in_event_order(job, _both_feeds(job, orders, receipts), advance, max_delay)
 
@@ -77,8 +78,7 @@ def payment_receipt_join_job(
         )
         is_due = F.col("ts").between(step.since - wait, step.until - wait - 1)
         judged = matched.unionByName(unmatched, allowMissingColumns=True).where(is_due)
-        with cached(side_by_side(judged)) as decided:
-            publish(decided, step.batch_id)
+        publish(step, step.cache(side_by_side(judged)))
         step.carry(records.where(F.col("ts") >= step.until - 2 * wait))
 
     return in_event_order(job, _both_feeds(job, orders, receipts), advance, max_delay)
@@ -92,12 +92,12 @@ def _both_feeds(job: StreamJob, orders: Source, receipts: Source) -> dict[str, D
     }
 
 
-def _by_kind(job: StreamJob) -> BatchHandler:
+def _by_kind(job: StreamJob) -> Callable[[Step, DataFrame], None]:
     tables = {kind: job.log_table(kind, MATCH_SCHEMA) for kind in KINDS}
 
-    def publish(decided: DataFrame, batch_id: int) -> None:
+    def publish(step: Step, decided: DataFrame) -> None:
         for kind, table in tables.items():
-            table.append(decided.where(F.col("kind") == kind), batch_id)
+            step.append(table, decided.where(F.col("kind") == kind))
 
     return publish
 

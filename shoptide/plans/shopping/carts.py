@@ -9,7 +9,7 @@ from shoptide.sources.feeds import BEHAVIOR
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import Replay
 from shoptide.streaming.steps import Step, in_event_order
-from shoptide.workspace import cached, new_folder
+from shoptide.workspace import new_folder
 
 CART_SCHEMA = "cart_seq bigint, user_id bigint, item_id bigint, cart_ts bigint, timeout_ts bigint"
 
@@ -40,12 +40,12 @@ def cart_abandonment_job(
             step.with_carried(step.rows), _CART_KEY, behavior == "cart", behavior == "buy"
         )
         is_over = F.col("ts") + limit <= step.until
-        with cached(carts.where(~followed_within(limit)).drop("follower")) as unbought:
-            reports = unbought.where(is_over).selectExpr(
-                "seq AS cart_seq", *_CART_KEY, "ts AS cart_ts", f"ts + {limit} AS timeout_ts"
-            )
-            abandoned.append(reports, step.batch_id)
-            step.carry(unbought.where(~is_over))
+        unbought = step.cache(carts.where(~followed_within(limit)).drop("follower"))
+        reports = unbought.where(is_over).selectExpr(
+            "seq AS cart_seq", *_CART_KEY, "ts AS cart_ts", f"ts + {limit} AS timeout_ts"
+        )
+        step.append(abandoned, reports)
+        step.carry(unbought.where(~is_over))
 
     return in_event_order(job, {"behavior": events}, advance, max_delay)
 

@@ -1,10 +1,13 @@
 """Grouping users by how much they view, cart, favour and buy."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.concurrency import together
 from shoptide.sinks.tables import replace_table
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import ACTIONS, read_log
@@ -42,10 +45,11 @@ def _fit_centres(users: DataFrame, segments: int, restarts: int) -> list[list[fl
         return [[0.0] * len(ACTIONS)]
     point = array_to_vector(F.array(*map(F.log1p, ACTIONS))).alias("features")
     points = materialize(users.groupBy(*ACTIONS).count()).select(point, "count")
-    models = [
-        KMeans(k=segments, seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS).fit(points)
+    learners = (
+        KMeans(k=segments, seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS)
         for seed in range(restarts)
-    ]
+    )
+    models = together(users.sparkSession, (partial(learner.fit, points) for learner in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import once
 from shoptide.sources.feeds import ACCESS
 from shoptide.sources.tables import read_log
 
@@ -21,14 +22,11 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     'bad_time'. A page view is a GET of anything but a static asset.
     """
     tokens = F.col("tokens")
-    requests = lines.withColumn("tokens", F.split("line", " ", 8)).withColumns(
-        {
-            "ip": F.get(tokens, 0),
-            "user_id": F.get(tokens, 1),
-            "ts": _epoch_seconds(F.get(tokens, 3)),
-            "method": F.get(tokens, 5),
-            "url": F.get(tokens, 6),
-        }
+    requests = (
+        lines.withColumn("tokens", once(F.split("line", " ", 8)))
+        .withColumns({"ip": F.get(tokens, 0), "user_id": F.get(tokens, 1)})
+        .withColumn("ts", once(_epoch_seconds(F.get(tokens, 3))))
+        .withColumns({"method": F.get(tokens, 5), "url": F.get(tokens, 6)})
     )
     is_asset = " OR ".join(f"endswith(url, '{suffix}')" for suffix in ASSET_SUFFIXES)
     return requests.drop("tokens").selectExpr(

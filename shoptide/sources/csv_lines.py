@@ -5,9 +5,12 @@ it skips empty lines without a trace and takes other scripts' digits for numbers
 read as text and split here, by the layout that their feed declares.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import once
 from shoptide.sources.feeds import CSV_FEEDS, Feed
 
 _FIELDS = "csv_fields"
@@ -21,8 +24,10 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     the last, `bad_field` is the position, from 0, of the first bad number. One carriage return
     at the end of a line and any extra fields are ignored.
     """
-    values = {name: F.expr(_typed(feed, name)) for name in feed.fields}
-    return _with_fault(_split(lines).withColumns(values), _fault(feed))
+    split = _split(lines)
+    typed = F.struct(*(F.expr(_typed(feed, name)).alias(name) for name in feed.fields))
+    records = split.withColumn("record", once(typed)).select(*split.columns, "record.*")
+    return _with_fault(records, _fault(feed, values=list(feed.fields)))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -30,37 +35,44 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Besides the reasons of `parse_lines` there is 'unknown_feed'.
     """
-    by_feed = [F.when(F.col("feed") == name, _fault(feed)) for name, feed in CSV_FEEDS.items()]
-    return _with_fault(_split(lines), F.coalesce(*by_feed, F.expr(_verdict("'unknown_feed'"))))
+    cases = " ".join(
+        f"WHEN '{feed.name}' THEN {_fault(feed, [_typed(feed, name) for name in feed.fields])}"
+        for feed in CSV_FEEDS.values()
+    )
+    unknown = _verdict("'unknown_feed'")
+    return _with_fault(_split(lines), f"CASE feed {cases} ELSE {unknown} END")
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_FIELDS, F.split(F.regexp_replace("line", r"\r\z", ""), ","))
+    content = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return lines.withColumn(_FIELDS, once(F.split(F.expr(content), ",")))
 
 
 def _typed(feed: Feed, name: str) -> str:
     """SQL for the value of one field; a number is null unless it is well-formed and in range."""
-    text = f"get({_FIELDS}, {list(feed.fields).index(name)})"
-    if feed.fields[name] != "string":
-        return f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS {feed.fields[name]}), NULL)"
+    text, kind = f"get({_FIELDS}, {list(feed.fields).index(name)})", feed.fields[name]
+    if kind != "string":
+        return f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS {kind}), NULL)"
     return f"nullif({text}, '')" if name in feed.optional else text
 
 
-def _fault(feed: Feed) -> Column:
+def _fault(feed: Feed, values: Sequence[str]) -> str:
+    """SQL for the verdict on a line, given SQL for the typed value of each field."""
     rules = [
         (f"{_FIELDS} = array('')", _verdict("'empty_line'")),
         (f"size({_FIELDS}) < {len(feed.fields)}", _verdict("'too_few_fields'")),
     ]
-    for position, (name, kind) in enumerate(feed.fields.items()):
+    for position, (value, kind) in enumerate(zip(values, feed.fields.values())):
         if kind != "string":
-            rules.append((f"{_typed(feed, name)} IS NULL", _verdict("'bad_number'", position)))
+            rules.append((f"{value} IS NULL", _verdict("'bad_number'", position)))
     cases = " ".join(f"WHEN {broken} THEN {verdict}" for broken, verdict in rules)
-    return F.expr(f"CASE {cases} ELSE {_verdict('NULL')} END")
+    return f"CASE {cases} ELSE {_verdict('NULL')} END"
 
 
 def _verdict(reason: str, bad_field: int | str = "NULL") -> str:
     return f"named_struct('reason', string({reason}), 'bad_field', int({bad_field}))"
 
 
-def _with_fault(lines: DataFrame, fault: Column) -> DataFrame:
-    return lines.withColumn("fault", fault).select("*", "fault.*").drop("fault", _FIELDS)
+def _with_fault(lines: DataFrame, fault: str) -> DataFrame:
+    judged = lines.withColumn("fault", once(F.expr(fault)))
+    return judged.select("*", "fault.*").drop("fault", _FIELDS)

@@ -83,7 +83,7 @@ class StreamJob:
             # Spark commits a partition's state only once it has been read to its end, which a
             # handler that finds its work already done would never do.
             with cached(batch):
-                batch.count()
+                batch.write.format("noop").mode("append").save()
                 handle(batch, batch_id)
 
         writer = stream.writeStream.outputMode("update")

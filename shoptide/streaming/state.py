@@ -7,13 +7,13 @@ rows that would have needed it. Without one, rows count however late they are.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import floor_to
 from shoptide.operators.ranking import top_n
-from shoptide.operators.windows import Windows, with_span
+from shoptide.operators.windows import Windows
 
 _WINDOWS_PER_STATE_ROW = 12
 
@@ -52,34 +52,41 @@ def first_sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
     return sightings(stream, *keys).where("is_new").drop("sightings", "is_new")
 
 
-def sliding_counts(
-    stream: DataFrame, windows: Windows, key: str, max_delay: int | None
-) -> DataFrame:
-    """The current `views` per `window_end_ms` and `key`, for all counts that may have grown.
+@dataclass(frozen=True)
+class PackedWindows:
+    """SQL for counting in sliding windows, with a dozen consecutive windows to one state row.
 
-    One state row holds the counters of a dozen consecutive windows. That makes several times
-    fewer rows to shuffle, look up and store than one row for each window.
+    An event then updates two rows of an hour that slides by five minutes, instead of twelve.
     """
-    width = min(windows.per_row, _WINDOWS_PER_STATE_ROW) * windows.slide
-    blocks = F.sequence(
-        floor_to(F.col("first_end"), width), floor_to(F.col("last_end"), width), F.lit(width)
-    )
-    placed = with_span(stream, windows).withColumn("block", F.explode(blocks))
-    # A row's blocks start up to `width` before it and up to a window's length after it.
-    delay = None if max_delay is None else max_delay + width + windows.length
-    counters = [
-        F.expr(f"count_if(block + {offset} BETWEEN first_end AND last_end)")
-        for offset in range(0, width, windows.slide)
-    ]
-    end_ms = F.unix_millis("event_time") + F.col("place").cast("bigint") * (windows.slide * 1000)
-    return (
-        with_event_time(placed, F.col("block"), delay)
-        .groupBy("event_time", key)
-        .agg(F.array(*counters).alias("counters"))
-        .select("event_time", key, F.posexplode("counters").alias("place", "views"))
-        .where("views > 0")
-        .select(end_ms.alias("window_end_ms"), key, "views")
-    )
+
+    windows: Windows
+
+    @property
+    def grouping(self) -> str:
+        """The `window` of `event_time` that covers all windows of one state row."""
+        span = self.windows.length + self._offsets[-1]
+        return f"window(event_time, '{span} seconds', '{self._offsets.stop} seconds')"
+
+    @property
+    def counters(self) -> str:
+        """The aggregate: an array with the number of rows, by `ts`, in each of these windows."""
+        elapsed = "ts - unix_seconds(window.start)"
+        counters = (
+            f"count_if({elapsed} BETWEEN {offset} AND {offset + self.windows.length - 1})"
+            for offset in self._offsets
+        )
+        return f"array({', '.join(counters)})"
+
+    @property
+    def end_ms(self) -> str:
+        """The end, in epoch milliseconds, of the window whose counter has the index `place`."""
+        end = f"unix_seconds(window.start) + place * {self.windows.slide}L + {self.windows.length}"
+        return f"({end}) * 1000"
+
+    @property
+    def _offsets(self) -> range:
+        packed = min(self.windows.per_row, _WINDOWS_PER_STATE_ROW)
+        return range(0, packed * self.windows.slide, self.windows.slide)
 
 
 def first_of_each_key(

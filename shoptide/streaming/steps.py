@@ -1,4 +1,4 @@
-"""Running the batch operators over a stream, one micro-batch at a time.
+"""Running the batch operators over a stream, one micro-batch at a time, through `foreachBatch`.
 
 Sequence patterns and per-record lateness do not fit Spark's keyed state: it hands all rows of a
 hot key to one task, its watermark moves only between micro-batches, and it cannot be told that
@@ -6,21 +6,23 @@ the input has ended. So these jobs are functions of a `Step`. A step gets the ne
 the step before it carried over, writes what is now certain, and carries over what is still open.
 """
 
-from __future__ import annotations
-
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide import files
+from shoptide.concurrency import together
 from shoptide.sinks.tables import LogTable, no_rows
+from shoptide.sinks.upsert import KeyedTable
 from shoptide.streaming.intake import FURTHEST_TS, arrival_columns, with_seq
 from shoptide.streaming.job import StreamJob
+from shoptide.workspace import cached
 
 # Clock readings before the first row and after the last, and a delay that no row can exceed.
 BEGINNING = -100 * FURTHEST_TS
@@ -28,33 +30,55 @@ END = 100 * FURTHEST_TS
 _UNLIMITED_DELAY = 10 * FURTHEST_TS
 
 
-@dataclass(frozen=True)
+@dataclass
 class Step:
     """One micro-batch, or the closing step that follows the last.
 
+    A job only declares the step's writes; they are then run side by side.
+
     Attributes:
         rows: The rows to take in, with `seq` and the name of their `feed`.
         since: The job's event time before this step, in epoch seconds.
         until: The job's event time after it; the next step's `since`.
     """
 
-    batch_id: int
     rows: DataFrame
     since: int
     until: int
-    folder: str
+    _batch_id: int
+    _folder: str
+    _caches: ExitStack = field(default_factory=ExitStack)
+    _writes: list[Callable[[], None]] = field(default_factory=list)
 
     def with_carried(self, rows: DataFrame) -> DataFrame:
         """`rows` together with the rows, of the same columns, that the last step carried over."""
-        if self.batch_id == 0:
+        if self._batch_id == 0:
             return rows
-        path = f"{_slot(self.folder, self.batch_id - 1)}/carried"
+        path = f"{_slot(self._folder, self._batch_id - 1)}/carried"
         return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once for all of this step's writes."""
+        return self._caches.enter_context(cached(rows))
+
+    def append(self, table: LogTable, rows: DataFrame) -> None:
+        """Add `rows` to an output."""
+        self._writes.append(partial(table.append, rows, self._batch_id))
+
+    def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
+        """Merge `rows` into an output."""
+        self._writes.append(partial(table.upsert, rows, f"{self._batch_id} until {self.until}"))
+
     def carry(self, rows: DataFrame) -> None:
         """Hand `rows` to the next step, also across a restart."""
-        path = f"{_slot(self.folder, self.batch_id)}/carried"
-        rows.hint("rebalance").write.parquet(path, mode="overwrite")
+        path = f"{_slot(self._folder, self._batch_id)}/carried"
+        self._writes.append(partial(rows.hint("rebalance").write.parquet, path, mode="overwrite"))
+
+    def run(self, advance: "Advance") -> None:
+        """Have `advance` declare the writes, and do them."""
+        with self._caches:
+            advance(self)
+            together(self.rows.sparkSession, self._writes)
 
 
 Advance = Callable[[Step], None]
@@ -76,27 +100,32 @@ def in_event_order(
     return _EventSteps(job, feeds, advance, max_delay).attach()
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Progress:
-    """Each feed's greatest `ts`, and [batch id, greatest ts] of the batches with waiting rows."""
+    """Where a job stands after a micro-batch.
+
+    Attributes:
+        until: The event time that the job has reached.
+        clocks: Each feed's greatest `ts` so far.
+        waiting: The id and the greatest `ts` of each micro-batch with rows beyond `until`.
+    """
 
     batch_id: int
+    until: int
     clocks: dict[str, int]
-    waiting: list[list[int]]
-
-    @property
-    def clock(self) -> int:
-        return min(self.clocks.values())
+    waiting: list[tuple[int, int]]
 
 
 class _ArrivalSteps:
+    _delay = 0
+
     def __init__(self, job: StreamJob, feeds: Mapping[str, DataFrame], advance: Advance) -> None:
         self._job = job
         self._advance = advance
         self._folder = f"{job.output}/_state"
-        self._start = _Progress(-1, dict.fromkeys(feeds, BEGINNING), [])
+        self._start = _Progress(-1, BEGINNING, dict.fromkeys(feeds, BEGINNING), [])
         self._stream = reduce(
-            lambda left, right: left.unionByName(right, allowMissingColumns=True),
+            partial(DataFrame.unionByName, allowMissingColumns=True),
             (stream.withColumn("feed", F.lit(name)) for name, stream in feeds.items()),
         )
         fields = self._stream.drop(*arrival_columns(self._stream)).schema
@@ -107,29 +136,25 @@ class _ArrivalSteps:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self._progress(batch_id - 1) if batch_id else self._start
+        if before.batch_id != batch_id - 1:
+            raise RuntimeError(f"{self._folder} does not belong to the job's checkpoint.")
         latest = dict(batch.groupBy("feed").max("ts").collect())
-        after = self._take(with_seq(batch, batch_id), before, latest)
+        clocks = {feed: max(at, latest.get(feed, at)) for feed, at in before.clocks.items()}
+        until = max(before.until, min(clocks.values()) - self._delay)
+        self._run(with_seq(batch, batch_id), before, until)
+
+        batches = [*before.waiting, (batch_id, max(latest.values(), default=BEGINNING - 1))]
+        waiting = [(held, last) for held, last in batches if last >= until]
+        after = _Progress(batch_id, until, clocks, waiting)
         files.write_note(self._job.spark, self._note(batch_id), json.dumps(asdict(after)))
 
     def _on_end(self) -> None:
         """Close under the next batch's id, so that more input would simply redo this step."""
         before = max(self._progress(0), self._progress(1), key=lambda progress: progress.batch_id)
-        nothing = no_rows(self._job.spark, self._schema)
-        self._take(nothing, before, dict.fromkeys(before.clocks, END))
+        self._run(no_rows(self._job.spark, self._schema), before, END)
 
-    def _take(self, rows: DataFrame, before: _Progress, latest: dict[str, int]) -> _Progress:
-        clocks = {feed: max(at, latest.get(feed, at)) for feed, at in before.clocks.items()}
-        after = _Progress(before.batch_id + 1, clocks, [])
-        step = Step(after.batch_id, rows, before.clock, after.clock, self._folder)
-        step, waiting = self._release(step, before.waiting, max(latest.values(), default=BEGINNING))
-        self._advance(step)
-        return replace(after, waiting=waiting)
-
-    def _release(
-        self, step: Step, waiting: list[list[int]], latest: int
-    ) -> tuple[Step, list[list[int]]]:
-        """The step as the job gets it, and the batches that have waiting rows after it."""
-        return step, []
+    def _run(self, rows: DataFrame, before: _Progress, until: int) -> None:
+        Step(rows, before.until, until, before.batch_id + 1, self._folder).run(self._advance)
 
     def _progress(self, batch_id: int) -> _Progress:
         note = files.read_note(self._job.spark, self._note(batch_id))
@@ -148,22 +173,19 @@ class _EventSteps(_ArrivalSteps):
         max_delay: int | None,
     ) -> None:
         super().__init__(job, feeds, advance)
-        self._delay = _UNLIMITED_DELAY if max_delay is None else min(max_delay, _UNLIMITED_DELAY)
+        self._delay = _UNLIMITED_DELAY if max_delay is None else max_delay
         self._late = job.log_table("late", self._schema)
         self._held = LogTable(job.spark, f"{self._folder}/held", self._schema)
 
-    def _release(
-        self, step: Step, waiting: list[list[int]], latest: int
-    ) -> tuple[Step, list[list[int]]]:
+    def _run(self, rows: DataFrame, before: _Progress, until: int) -> None:
         """A waiting row is written once, and read back by a filter that reaches the scan."""
-        since, until, ts = step.since - self._delay, step.until - self._delay, F.col("ts")
-        known = step.rows.unionByName(self._held.read_batches(held for held, _ in waiting))
-        if step.until != END:
-            self._late.append(step.rows.where(ts < since), step.batch_id)
-            self._held.append(step.rows.where(ts >= until), step.batch_id)
+        since, ts = before.until, F.col("ts")
+        known = rows.unionByName(self._held.read_batches(held for held, _ in before.waiting))
         due = known.where((ts >= since) & (ts < until))
-        waiting = [held for held in [*waiting, [step.batch_id, latest]] if held[1] >= until]
-        return replace(step, rows=due, since=since, until=until), waiting
+        step = Step(due, since, until, before.batch_id + 1, self._folder)
+        step.append(self._late, rows.where(ts < since))
+        step.append(self._held, rows.where(ts >= until))
+        step.run(self._advance)
 
 
 def _slot(folder: str, batch_id: int) -> str:
