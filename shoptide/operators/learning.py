@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.sinks.tables import few_rows
+
 _REGULARIZATION = 0.001
 _TOLERANCE = 0.0001
 
@@ -42,17 +44,18 @@ def quality_report(scored: DataFrame, label: str, *rankers: str) -> DataFrame:
     The area is null unless both outcomes occur.
     """
     positives, negatives = _outcomes(scored, label)
-    numeric = scored.where(F.col(label).isNotNull()).select(
-        F.col(label).cast("double").alias("label"), *(F.col(name).cast("double") for name in rankers)
-    )
+    judged = scored.where(F.col(label).isNotNull())
 
     def area(ranker: str) -> float | None:
         if not positives or not negatives:
             return None
-        return BinaryClassificationEvaluator(rawPredictionCol=ranker).evaluate(numeric)
+        ranked = judged.selectExpr(f"double({ranker}) AS rank", f"double({label}) AS label")
+        return BinaryClassificationEvaluator(rawPredictionCol="rank").evaluate(ranked)
 
-    return scored.sparkSession.createDataFrame(
-        [(ranker, positives, negatives, area(ranker)) for ranker in rankers],
+    sizes = {"positives": positives, "negatives": negatives}
+    return few_rows(
+        scored.sparkSession,
+        [{"ranked_by": ranker, **sizes, "area_under_roc": area(ranker)} for ranker in rankers],
         "ranked_by string, positives bigint, negatives bigint, area_under_roc double",
     )
 

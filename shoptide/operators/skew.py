@@ -18,7 +18,7 @@ from shoptide.workspace import cached
 
 MAX_CUTS = 20_000
 
-_CUTS_PER_TASK = 4
+_CUTS_PER_TASK = 16
 _SAMPLED_ROWS_PER_CUT = 10
 
 

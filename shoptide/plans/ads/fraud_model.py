@@ -9,7 +9,7 @@ from shoptide.concurrency import together
 from shoptide.functions.time import HOUR, MINUTE
 from shoptide.operators.learning import fit_weights, probability, quality_report
 from shoptide.plans.ads.clicks import CLICK_BOUND, read_clicks
-from shoptide.sinks.tables import replace_table
+from shoptide.sinks.tables import few_rows, replace_table
 from shoptide.sources.tables import read_click_verdicts
 from shoptide.workspace import materialize, new_folder
 
@@ -70,8 +70,8 @@ def click_fraud_model(spark: SparkSession, data_dir: str, output: str | None = N
         partial(fit_weights, judged.where(_fold() != fold), FEATURES, "is_fraud")
         for fold in range(FOLDS)
     )
-    fitted = list(enumerate(together(spark, fits)))
-    model = spark.createDataFrame(fitted, "fold bigint, weights map<string, double>")
+    fitted = [{"fold": fold, "weights": fit} for fold, fit in enumerate(together(spark, fits))]
+    model = few_rows(spark, fitted, "fold bigint, weights map<string, double>")
     scored = score_clickers(users, replace_table(model, f"{output}/model"))
     replace_table(quality_report(scored, "is_fraud", "score", "blacklisted"), f"{output}/quality")
     return scored

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.sinks.tables import append_new
 from shoptide.sources.access_log import parse_requests
-from shoptide.sources.csv_lines import parse_lines
+from shoptide.sources.csv_lines import invalid_lines, typed_rows
 from shoptide.sources.feeds import (
     ACCESS,
     AD_CLICK,
@@ -24,12 +24,6 @@ from shoptide.sources.tables import LINE_KEY, read_feed_lines, read_log
 from shoptide.workspace import new_folder
 
 
-def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The valid `lines` as rows of the typed table of `feed`."""
-    records = parse_lines(lines.select(*LINE_KEY, "line"), feed)
-    return records.where("reason IS NULL").select(*LINE_KEY, *feed.loaded_fields)
-
-
 def load_csv_files(spark: SparkSession, landing: str, output: str, *, feed: str) -> DataFrame:
     """Load the headerless CSV files of a `feed` from `landing`, and return its typed table.
 
@@ -37,8 +31,7 @@ def load_csv_files(spark: SparkSession, landing: str, output: str, *, feed: str)
     """
     layout = CSV_FEEDS[feed]
     lines = read_landed_lines(spark, landing)
-    invalid = parse_lines(lines, layout).where("reason IS NOT NULL").drop(*layout.fields)
-    append_new(invalid, f"{output}/quarantine/feed={feed}", LINE_KEY)
+    append_new(invalid_lines(lines, layout), f"{output}/quarantine/feed={feed}", LINE_KEY)
     return append_new(typed_rows(lines, layout), f"{output}/{feed}", LINE_KEY)
 
 

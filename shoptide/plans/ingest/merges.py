@@ -1,6 +1,7 @@
 """Bringing newly landed files into tables that were built from older records.
 
-Each merge can be repeated, or resumed after a failure, and ends in the same table.
+A table is built from its stored log the first time only. Each merge can be repeated, or resumed
+after a failure, and ends in the same table.
 """
 
 import uuid
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide.functions.time import DAY, floor_to, hour_end_ms, local_day
-from shoptide.plans.ingest.loads import typed_rows
-from shoptide.plans.ingest.routing import rejected_lines
 from shoptide.plans.orders.events import IS_CREATE, IS_PAY, read_order_events
-from shoptide.sinks.tables import append_new, replace_table
+from shoptide.sinks.tables import append_new, is_written, replace_table
 from shoptide.sinks.upsert import KeyedTable
+from shoptide.sources.csv_lines import invalid_lines, typed_rows
 from shoptide.sources.feeds import BEHAVIOR, ORDER
 from shoptide.sources.tables import IS_VIEW, LINE_KEY, having, read_feed_lines, read_log, read_views
 from shoptide.workspace import materialize, new_folder
@@ -44,7 +44,8 @@ def behavior_merge_new_files(
 ) -> DataFrame:
     """Merge the landed behaviour files into the table `history`, and count its rows per day."""
     path = f"{output or new_folder(spark, 'behavior')}/history"
-    store_behavior_history(read_log(spark, data_dir, BEHAVIOR), path)
+    if not is_written(spark, path):
+        store_behavior_history(read_log(spark, data_dir, BEHAVIOR), path)
     history = merge_behavior_lines(read_feed_lines(spark, data_dir, BEHAVIOR), path)
     return history.groupBy("local_day").agg(
         F.count_if(~F.col("is_merged")).alias("old_rows"),
@@ -70,16 +71,19 @@ def order_table(spark: SparkSession, output: str, buckets: int = ORDER_BUCKETS)
 
 def upsert_order_lines(lines: DataFrame, orders: KeyedTable) -> DataFrame:
     """Upsert the events in order `lines`, set the invalid lines aside, and return the table."""
-    append_new(rejected_lines(lines), f"{orders.path}_quarantine", LINE_KEY)
+    append_new(invalid_lines(lines, ORDER), f"{orders.path}_quarantine", LINE_KEY)
     orders.upsert(_order_times(having(typed_rows(lines, ORDER), "order_id")), uuid.uuid4().hex)
     return orders.read()
 
 
-def order_state_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def order_state_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, buckets: int = ORDER_BUCKETS
+) -> DataFrame:
     """Build the table `orders` from the order log, and upsert the landed order files into it."""
-    orders = order_table(spark, output or new_folder(spark, "orders"))
-    stored = _order_times(read_order_events(spark, data_dir))
-    orders.replace(stored.withColumn("action", F.lit("unchanged")))
+    orders = order_table(spark, output or new_folder(spark, "orders"), buckets)
+    if not is_written(spark, orders.path):
+        stored = _order_times(read_order_events(spark, data_dir))
+        orders.replace(stored.withColumn("action", F.lit("unchanged")))
     return upsert_order_lines(read_feed_lines(spark, data_dir, ORDER), orders)
 
 
@@ -143,8 +147,10 @@ def page_views_hourly_upsert(
 ) -> DataFrame:
     """Build the table `page_views` from the behaviour log, and add the landed files to it."""
     totals = hourly_views_table(spark, output or new_folder(spark, "page-views"))
-    old = read_views(spark, data_dir, "ts").groupBy(hour_end_ms()).agg(F.count("*").alias("views"))
-    totals.replace(old.selectExpr("*", "views AS old_views", "0L AS added_views"))
+    if not is_written(spark, totals.path):
+        views = read_views(spark, data_dir, "ts")
+        old = views.groupBy(hour_end_ms()).agg(F.count("*").alias("views"))
+        totals.replace(old.selectExpr("*", "views AS old_views", "0L AS added_views"))
     return upsert_view_lines(read_feed_lines(spark, data_dir, BEHAVIOR), totals)
 
 

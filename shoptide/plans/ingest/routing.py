@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.concurrency import together
-from shoptide.plans.ingest.loads import typed_rows
 from shoptide.sinks.tables import append_new, replace_table
-from shoptide.sources.csv_lines import check_lines
+from shoptide.sources.csv_lines import check_lines, typed_rows
 from shoptide.sources.feeds import CSV_FEEDS, LINES
 from shoptide.sources.landing import identify_lines, scan_lines
 from shoptide.sources.tables import LINE_KEY, read_feed_lines

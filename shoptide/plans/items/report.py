@@ -6,7 +6,7 @@ from shoptide.operators.ranking import render_reports
 from shoptide.operators.windows import Windows
 from shoptide.plans.items.rankings import LENGTH, SLIDE, TOP, rank_items
 from shoptide.sinks.tables import replace_table
-from shoptide.sources.csv_lines import parse_lines
+from shoptide.sources.csv_lines import invalid_lines, typed_rows
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.landing import read_landed_lines, restore_files
 from shoptide.sources.tables import IS_VIEW, read_feed_lines
@@ -27,12 +27,9 @@ def write_hot_items_report(
     Writes the table `reports`, which it returns, the same in time order as UTF-8 files in
     `reports_text`, and the invalid lines to `quarantine`. A rerun replaces all three.
     """
-    records = parse_lines(read_landed_lines(spark, landing), BEHAVIOR)
-    invalid = records.where("reason IS NOT NULL").drop(*BEHAVIOR.fields)
-    replace_table(invalid, f"{output}/quarantine")
-
-    views = records.where("reason IS NULL").where(IS_VIEW)
-    rankings = rank_items(views, Windows(length, slide), top)
+    lines = read_landed_lines(spark, landing)
+    replace_table(invalid_lines(lines, BEHAVIOR), f"{output}/quarantine")
+    rankings = rank_items(typed_rows(lines, BEHAVIOR).where(IS_VIEW), Windows(length, slide), top)
     reports = replace_table(render_reports(rankings, "item_id"), f"{output}/reports")
     # The writer ends each row with a line feed of its own.
     blocks = reports.orderBy("window_end_ms").selectExpr("left(report, length(report) - 1)")

@@ -12,6 +12,7 @@ from shoptide.plans.logins.reports import (
     login_failure_alerts_backfill,
     login_failure_episodes,
     login_ip_spraying,
+    login_takeover_backfill,
     user_risk_daily,
 )
 
@@ -24,6 +25,7 @@ __all__ = [
     "login_failure_alerts_stream",
     "login_failure_episodes",
     "login_ip_spraying",
+    "login_takeover_backfill",
     "login_takeover_job",
     "login_takeover_stream",
     "user_risk_daily",

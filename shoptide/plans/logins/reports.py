@@ -13,8 +13,12 @@ from shoptide.plans.logins.patterns import (
     FAILURE_LIMIT,
     FAILURES,
     IS_FAILURE,
+    TAKEOVER_LIMIT,
+    as_attempts,
     failure_alerts,
+    failure_runs,
     read_logins,
+    takeovers,
 )
 from shoptide.sources.tables import having
 
@@ -32,6 +36,13 @@ def login_failure_alerts_backfill(
     return alerts.select("n_fail", "user_id", "first_seq", "last_seq", "first_ts", "last_ts")
 
 
+def login_takeover_backfill(
+    spark: SparkSession, data_dir: str, *, failures: int = FAILURES, limit: int = TAKEOVER_LIMIT
+) -> DataFrame:
+    """The logins that succeed right after a run of failures, a sign that guessing worked."""
+    return takeovers(failure_runs(as_attempts(read_logins(spark, data_dir))), failures, limit)
+
+
 def login_failure_episodes(
     spark: SparkSession, data_dir: str, *, failures: int = FAILURES, limit: int = FAILURE_LIMIT
 ) -> DataFrame:

@@ -8,12 +8,14 @@ from shoptide.plans.payments.live import (
 )
 from shoptide.plans.payments.reports import (
     order_settlement,
+    payment_channel_health,
     payment_reconciliation_backfill,
     reconciliation_breaks,
 )
 
 __all__ = [
     "order_settlement",
+    "payment_channel_health",
     "payment_receipt_interval_join_stream",
     "payment_receipt_join_job",
     "payment_reconciliation_backfill",

@@ -1,6 +1,7 @@
 """The payment results in plain DuckDB SQL, against which the tests check the Spark jobs."""
 
 from shoptide.plans.orders.check_sql import CREATES_WITH_PAY
+from shoptide.sources.check_sql import LOCAL_DAY
 
 _PAYS = "(SELECT * FROM order_log WHERE status = 'pay' AND ts IS NOT NULL AND pay_id <> '')"
 _RECEIPTS = "(SELECT * FROM receipt_log WHERE ts IS NOT NULL AND pay_id <> '')"
@@ -47,6 +48,15 @@ LEFT JOIN {_RECEIPTS} receipt ON receipt.seq = of_receipt
 
 ONE_TO_ONE_PAIRS = f"SELECT * FROM ({ONE_TO_ONE_AUDIT}) WHERE kind NOT LIKE 'replaced%'"
 
+CHANNEL_HEALTH = f"""
+SELECT {LOCAL_DAY} AS local_day, pay_channel, count(*) AS receipts,
+       count(*) FILTER (kind = 'matched') AS matched,
+       count(*) FILTER (kind = 'replaced_receipt') AS replaced,
+       avg((kind = 'matched')::INT) AS matched_share, avg(ts - pay_ts) AS mean_lag_seconds
+FROM (SELECT *, receipt_ts AS ts FROM ({ONE_TO_ONE_AUDIT}))
+WHERE kind NOT LIKE '%pay' GROUP BY ALL
+"""
+
 BREAKS = f"""
 SELECT *, CASE WHEN gap_seconds IS NULL THEN 'missing' WHEN gap_seconds < 0
                THEN 'counterpart_earlier' ELSE 'counterpart_later' END AS reason

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.time import local_day
 from shoptide.operators.matching import as_of_join, pair_one_to_one, with_nearest_gap
 from shoptide.operators.patterns import followed_within
 from shoptide.operators.ranking import top_n
@@ -24,6 +25,23 @@ def payment_reconciliation_backfill(
     return side_by_side(pair_one_to_one(read_records(spark, data_dir), ["pay_id"], wait))
 
 
+def payment_channel_health(spark: SparkSession, data_dir: str, *, wait: int = WAIT) -> DataFrame:
+    """Per local day and provider, how many receipts find their payment, and how promptly.
+
+    `replaced` receipts were sent again before a payment came. `mean_lag_seconds` is how long
+    after its payment a matched receipt is dated, which shows a provider whose clock drifts.
+    """
+    audit = payment_reconciliation_backfill(spark, data_dir, wait=wait)
+    receipts = audit.where("receipt_seq IS NOT NULL").withColumnRenamed("receipt_ts", "ts")
+    return receipts.groupBy(local_day(), "pay_channel").agg(
+        F.count("*").alias("receipts"),
+        F.count("pay_seq").alias("matched"),
+        F.expr("count_if(kind = 'replaced_receipt') AS replaced"),
+        F.expr("count(pay_seq) / count(*) AS matched_share"),
+        F.expr("avg(ts - pay_ts) AS mean_lag_seconds"),
+    )
+
+
 def reconciliation_breaks(spark: SparkSession, data_dir: str, *, wait: int = WAIT) -> DataFrame:
     """Explain each record without a close counterpart: there is none, or it is too far away."""
     reason = (

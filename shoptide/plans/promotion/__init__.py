@@ -2,6 +2,7 @@
 
 from shoptide.plans.promotion.channels import (
     channel_conversion,
+    channel_promotion_backfill,
     channel_promotion_job,
     channel_promotion_peaks,
     channel_promotion_stream,
@@ -9,6 +10,7 @@ from shoptide.plans.promotion.channels import (
 
 __all__ = [
     "channel_conversion",
+    "channel_promotion_backfill",
     "channel_promotion_job",
     "channel_promotion_peaks",
     "channel_promotion_stream",

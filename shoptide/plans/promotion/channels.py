@@ -56,6 +56,15 @@ def channel_promotion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.finish().read("counts")
 
 
+def channel_promotion_backfill(
+    spark: SparkSession, data_dir: str, *, length: int = LENGTH, slide: int = SLIDE
+) -> DataFrame:
+    """The sliding counts per channel and behaviour, uninstalls aside, over stored history."""
+    windows = Windows(length, slide)
+    events = read_log(spark, data_dir, PROMOTION, "ts_ms").where(_IS_PROMOTED)
+    return sliding_totals(_spans(events, windows), windows, _GROUP, ["cnt"])
+
+
 def channel_promotion_peaks(
     spark: SparkSession, data_dir: str, *, length: int = LENGTH, slide: int = SLIDE
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.time import local_day, local_hour
 from shoptide.operators.learning import fit_weights, probability, quality_report
-from shoptide.sinks.tables import replace_table
+from shoptide.sinks.tables import few_rows, replace_table
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import ACTIONS, read_log
 from shoptide.workspace import materialize, new_folder
@@ -78,7 +78,7 @@ def purchase_propensity(spark: SparkSession, data_dir: str, output: str | None =
     test_day = activity.agg(F.max("local_day")).first()[0]
     examples = materialize(shopper_features(activity, test_day, _TRAINING_DAYS))
     weights = fit_weights(examples, FEATURES, "bought")
-    model = spark.createDataFrame([(weights,)], "weights map<string, double>")
+    model = few_rows(spark, [{"weights": weights}], "weights map<string, double>")
     model = replace_table(model, f"{output}/model")
     scored = replace_table(score_shoppers(activity, test_day, model), f"{output}/scores")
     replace_table(quality_report(scored, "bought", "score", "past_buys"), f"{output}/quality")

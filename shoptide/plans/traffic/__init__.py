@@ -7,21 +7,13 @@ from shoptide.plans.traffic.live import (
     page_views_hourly_stream,
     page_views_job,
 )
-from shoptide.plans.traffic.reports import (
-    feed_disorder_audit,
-    operations_hourly_overview,
-    page_views_late_loss,
-    traffic_rollup,
-)
+from shoptide.plans.traffic.reports import traffic_rollup
 
 __all__ = [
     "behavior_dashboard_job",
     "behavior_dashboard_stream",
-    "feed_disorder_audit",
-    "operations_hourly_overview",
     "page_views_hourly_stream",
     "page_views_job",
-    "page_views_late_loss",
     "traffic_forecast",
     "traffic_rollup",
 ]

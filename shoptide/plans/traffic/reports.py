@@ -1,20 +1,10 @@
-"""The site's traffic over stored history, and how punctually its feeds arrive."""
-
-from collections.abc import Sequence
-from functools import reduce
+"""The site's traffic over stored history."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import day_start, hour_end_ms, local_day
-from shoptide.operators.patterns import followed_within
-from shoptide.operators.timeline import Timeline, greatest
-from shoptide.plans.ads.clicks import first_clicks, read_clicks
-from shoptide.plans.orders.events import PAY_LIMIT, creates_with_pay, read_order_events
-from shoptide.sinks.tables import replace_table
-from shoptide.sources.feeds import AD_CLICK, BEHAVIOR, CSV_FEEDS, LOGIN, ORDER
-from shoptide.sources.tables import IS_VIEW, read_log, read_views
-from shoptide.workspace import new_folder
+from shoptide.sources.tables import read_views
 
 
 def roll_up_hours(hourly: DataFrame, *aggregates: Column) -> DataFrame:
@@ -43,93 +33,3 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("visitors"),
         F.expr("sum(if(user_id IS NULL, count, 0)) AS anonymous_views"),
     )
-
-
-def operations_hourly_overview(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Traffic, accepted ad clicks, failed logins, orders and timeouts side by side, per hour.
-
-    Replaces the table `overview`. Every hour in which any of the feeds has a record gets a row,
-    and a timeout counts in the hour in which its order was created.
-    """
-
-    def hourly(rows: DataFrame, **figures: str) -> DataFrame:
-        columns = [F.expr(figure).alias(name) for name, figure in figures.items()]
-        return rows.groupBy(hour_end_ms()).agg(*columns)
-
-    behavior, clicks, logins, orders = (
-        read_log(spark, data_dir, feed, "ts") for feed in (BEHAVIOR, AD_CLICK, LOGIN, ORDER)
-    )
-    creates = creates_with_pay(read_order_events(spark, data_dir))
-    parts = [
-        hourly(
-            behavior,
-            views=f"count_if({IS_VIEW})",
-            visitors=f"count(DISTINCT if({IS_VIEW}, user_id, NULL))",
-        ),
-        hourly(first_clicks(read_clicks(spark, data_dir)), accepted_clicks="count(*)"),
-        hourly(logins, failed_logins="count_if(status = 'fail')"),
-        hourly(
-            creates.withColumn("is_paid", followed_within(PAY_LIMIT)),
-            created_orders="count(*)",
-            timed_out_orders="count_if(NOT is_paid)",
-        ),
-        clicks.select(hour_end_ms()).union(orders.select(hour_end_ms())),
-    ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    sums = [F.sum(name).alias(name) for name in stacked.columns[1:]]
-    overview = stacked.groupBy("window_end_ms").agg(*sums).fillna(0)
-    return replace_table(overview, f"{output or new_folder(spark, 'operations')}/overview")
-
-
-def page_views_late_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What hourly page views lose if an hour closes as soon as a later record arrives.
-
-    The clock is set either by views alone or by records of any behaviour, which is the choice
-    between declaring a watermark after the view filter or before it.
-    """
-    records = read_log(spark, data_dir, BEHAVIOR, "ts").withColumn("is_view", F.expr(IS_VIEW))
-    clocked = Timeline.of(records, [], ["seq"]).before(
-        by_views=greatest(F.expr("if(is_view, ts, NULL)")), by_all_rows=greatest(F.col("ts"))
-    )
-    on_time = [
-        F.expr(f"count_if({clock} IS NULL OR {clock} * 1000 < window_end_ms) AS on_time_{clock}")
-        for clock in ("by_views", "by_all_rows")
-    ]
-    views = clocked.rows.where("is_view").select("*", hour_end_ms())
-    return views.groupBy("window_end_ms").agg(F.count("*").alias("views"), *on_time)
-
-
-def feed_disorder_audit(
-    spark: SparkSession, data_dir: str, *, waits: Sequence[int] = (0, 1, 3, 61, 900, 3600)
-) -> DataFrame:
-    """How many rows of each feed would be late at several waits, to choose a job's `max_delay`.
-
-    A row's lag is how far it is behind the greatest time that had arrived before it.
-    """
-    logs = [
-        read_log(spark, data_dir, feed, "ts").select(F.lit(feed.table).alias("feed"), "seq", "ts")
-        for feed in CSV_FEEDS.values()
-    ]
-    timeline = Timeline.of(reduce(DataFrame.union, logs), ["feed"], ["seq"])
-    lags = timeline.before(clock_ts=greatest(F.col("ts"))).rows.selectExpr(
-        "feed", "greatest(clock_ts - ts, 0) AS lag"
-    )
-    tables = F.lit([feed.table for feed in CSV_FEEDS.values()])
-    every_feed = spark.range(1).select(F.explode(tables).alias("feed"))
-    late = [
-        F.expr(f"struct({wait} AS allowed_seconds, count_if(lag > {wait}) AS late_rows)")
-        for wait in waits
-    ]
-    return (
-        lags.unionByName(every_feed, allowMissingColumns=True)
-        .groupBy("feed")
-        .agg(
-            F.count("lag").alias("row_count"),
-            F.array(*late).alias("late"),
-            F.expr("coalesce(max(lag), 0) AS max_lag_seconds"),
-        )
-        .select("*", F.inline("late"))
-        .select("feed", "allowed_seconds", "row_count", "late_rows", "max_lag_seconds")
-    )

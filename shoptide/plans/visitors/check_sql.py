@@ -18,6 +18,11 @@ HOURLY_BITMAP_VISITORS = f"""
 SELECT window_end_ms, count(DISTINCT bit_no) AS visitors FROM {_HASHED_VIEWS} GROUP BY ALL
 """
 
+SLIDING_VISITORS = f"""
+SELECT window_end_ms, count(*) AS views, count(DISTINCT user_id) AS visitors
+FROM {in_windows(USER_VIEWS, 3600, 300)} GROUP BY ALL
+"""
+
 RUNNING_VISITORS = f"""
 SELECT window_end_ms, row_number() OVER (PARTITION BY window_end_ms ORDER BY seq) AS visitors,
        seq, user_id, bit_no

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.hashing import bloom_mask, bloom_word_no
 from shoptide.functions.time import hour_end_ms, local_day
-from shoptide.operators.timeline import Timeline, total
 from shoptide.plans.traffic.reports import roll_up_hours
 from shoptide.sinks.tables import replace_table
 from shoptide.sources.tables import read_views
@@ -76,28 +75,34 @@ def returning_visitors_approx(
 def category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the joint and the shared audience of every two categories from Theta sketches.
 
-    Views are reduced to one sketch of bounded size per category; users are never compared. Each
-    sketch is then sent to the categories numbered before it, once for each row of the result.
+    Views are reduced to one sketch of bounded size per category; users are never compared. The
+    result is a table of categories by categories, and each task fills one tile of it, so a sketch
+    travels to a few tasks instead of once for every pair.
     """
+    tasks = spark.sparkContext.defaultParallelism
+    bands = math.isqrt(2 * tasks) + 1
     audiences = materialize(
         read_views(spark, data_dir, "user_id", "category_id")
         .groupBy("category_id")
         .agg(F.theta_sketch_agg("user_id", _SKETCH_SIZE_LOG2).alias("sketch"))
+        .withColumn("visitors", F.theta_sketch_estimate("sketch"))
     )
-    numbered = Timeline.of(audiences, [], ["category_id"]).before(smaller=total(F.lit(1))).rows
-    firsts = numbered.selectExpr(
-        "coalesce(smaller, 0) AS place", "category_id AS category_a", "sketch AS sketch_a"
-    )
-    seconds = numbered.selectExpr(
-        "explode(sequence(0, smaller - 1)) AS place",
-        "category_id AS category_b",
-        "sketch AS sketch_b",
-    )
-    either = F.theta_union("sketch_a", "sketch_b", _SKETCH_SIZE_LOG2)
-    shared = F.theta_intersection("sketch_a", "sketch_b")
-    return seconds.join(firsts, "place").select(
-        "category_a",
-        "category_b",
-        F.theta_sketch_estimate(either).alias("either_visitors"),
-        F.theta_sketch_estimate(shared).alias("shared_visitors"),
+
+    def side(own: str, other: str) -> DataFrame:
+        return audiences.selectExpr(
+            f"category_id AS category_{own}",
+            f"sketch AS sketch_{own}",
+            f"visitors AS visitors_{own}",
+            f"pmod(hash(category_id), {bands}) AS band_{own}",
+            f"explode(sequence(0, {bands - 1})) AS band_{other}",
+        ).repartition(tasks, "band_a", "band_b")
+
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    return (
+        side("a", "b")
+        .join(side("b", "a").hint("merge"), ["band_a", "band_b"])
+        .where("category_a < category_b")
+        .withColumn("shared_visitors", shared)
+        .withColumn("either_visitors", F.expr("visitors_a + visitors_b - shared_visitors"))
+        .select("category_a", "category_b", "either_visitors", "shared_visitors")
     )

@@ -3,7 +3,8 @@
 Every table is an ordinary folder of Parquet files with one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,17 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """A frame of a few literal rows, such as a model's weights; it needs no Python workers."""
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` has run to its end."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at `path`, which is empty until something has been written."""
     if not files.exists(spark, path):
@@ -87,7 +99,7 @@ class LogTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the micro-batch has been written in full."""
-        return files.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+        return is_written(self.spark, self._folder(batch_id))
 
     def read(self) -> DataFrame:
         """All rows written so far."""

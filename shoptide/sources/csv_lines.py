@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.evaluation import once
 from shoptide.sources.feeds import CSV_FEEDS, Feed
+from shoptide.sources.tables import LINE_KEY
 
 _FIELDS = "csv_fields"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
@@ -30,6 +31,17 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return _with_fault(records, _fault(feed, values=list(feed.fields)))
 
 
+def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The valid ones of numbered `lines`, as rows of the typed table of `feed`."""
+    return parse_lines(lines, feed).where("reason IS NULL").select(*LINE_KEY, *feed.loaded_fields)
+
+
+def invalid_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The other numbered `lines`, unchanged and with what is wrong with them."""
+    invalid = parse_lines(lines, feed).where("reason IS NOT NULL")
+    return invalid.select(*LINE_KEY, "reason", "bad_field", "line")
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add `reason` and `bad_field` to lines of mixed feeds, each judged by its `feed` column.
 
@@ -74,5 +86,5 @@ def _verdict(reason: str, bad_field: int | str = "NULL") -> str:
 
 
 def _with_fault(lines: DataFrame, fault: str) -> DataFrame:
-    judged = lines.withColumn("fault", once(F.expr(fault)))
+    judged = lines.drop("reason", "bad_field").withColumn("fault", once(F.expr(fault)))
     return judged.select("*", "fault.*").drop("fault", _FIELDS)

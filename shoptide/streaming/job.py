@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from shoptide.functions.time import floor_to
 from shoptide.session import fallback_settings
+from shoptide.sinks.console import print_news
 from shoptide.sinks.tables import LogTable
 from shoptide.sinks.upsert import KeyedTable, Merge
 from shoptide.sources.feeds import Feed
@@ -36,9 +37,11 @@ class StreamJob:
         self.spark = spark
         self.output = output.rstrip("/")
         self.tables: dict[str, LogTable | KeyedTable] = {}
+        self.queries: dict[str, StreamingQuery] = {}
+        self.decides_only_at_end = False
         self._writers: dict[str, DataStreamWriter] = {}
         self._at_end: Callable[[], None] | None = None
-        self.queries: dict[str, StreamingQuery] = {}
+        self._printed_rows = 0
 
     def intake(
         self,
@@ -85,14 +88,23 @@ class StreamJob:
             with cached(batch):
                 batch.write.format("noop").mode("append").save()
                 handle(batch, batch_id)
+            if self._printed_rows:
+                print_news(self.tables, batch_id, self._printed_rows)
 
         writer = stream.writeStream.outputMode("update")
         self._writers["main"] = writer.foreachBatch(handle_once_computed)
         self._at_end = at_end
         return self
 
+    def printing(self, rows: int) -> StreamJob:
+        """Also print up to so many of each output's newest `rows` after every micro-batch."""
+        self._printed_rows = rows
+        return self
+
     def start(self, every: str | None = None) -> StreamJob:
         """Look for input `every` so often ('5 seconds'), or else work off what is there."""
+        if every and self.decides_only_at_end:
+            raise ValueError("To run without an end, this job needs a max_delay.")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with fallback_settings(self.spark, self._settings()):
             try:
@@ -143,6 +155,7 @@ class StreamJob:
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
             ),
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
 

@@ -19,7 +19,10 @@ _WINDOWS_PER_STATE_ROW = 12
 
 
 def with_event_time(stream: DataFrame, seconds: Column, max_delay: int | None) -> DataFrame:
-    """Add the timestamp `event_time`, with a watermark that admits rows up to `max_delay` late."""
+    """Add the timestamp `event_time`, with a watermark that admits rows up to `max_delay` late.
+
+    Spark's watermark starts at the epoch, so under one a row from before 1970 is always late.
+    """
     timed = stream.withColumn("event_time", F.timestamp_seconds(seconds))
     if max_delay is None:
         return timed

@@ -97,6 +97,7 @@ def in_event_order(
     Rows wait until the slowest feed is `max_delay` seconds past them, or without a `max_delay`
     until the job is finished. A row that comes after its stretch goes to the table `late`.
     """
+    job.decides_only_at_end = max_delay is None
     return _EventSteps(job, feeds, advance, max_delay).attach()
 
 

@@ -5,6 +5,7 @@ from shoptide.plans import (
     ingest,
     items,
     logins,
+    operations,
     orders,
     pages,
     payments,
@@ -17,6 +18,7 @@ from shoptide.plans.ads import check_sql as ads_sql
 from shoptide.plans.ingest import check_sql as ingest_sql
 from shoptide.plans.items import check_sql as items_sql
 from shoptide.plans.logins import check_sql as logins_sql
+from shoptide.plans.operations import check_sql as operations_sql
 from shoptide.plans.orders import check_sql as orders_sql
 from shoptide.plans.pages import check_sql as pages_sql
 from shoptide.plans.payments import check_sql as payments_sql
@@ -47,9 +49,6 @@ EXACT_QUERIES = {
     traffic.page_views_hourly_stream: traffic_sql.HOURLY_PAGE_VIEWS,
     traffic.behavior_dashboard_stream: traffic_sql.HOURLY_DASHBOARD,
     traffic.traffic_rollup: traffic_sql.TRAFFIC_ROLLUP,
-    traffic.operations_hourly_overview: traffic_sql.HOURLY_OVERVIEW,
-    traffic.page_views_late_loss: traffic_sql.LATE_LOSS,
-    traffic.feed_disorder_audit: traffic_sql.FEED_DISORDER,
     visitors.unique_visitors_exact_stream: visitors_sql.HOURLY_VISITORS,
     visitors.unique_visitors_bitmap_stream: visitors_sql.HOURLY_BITMAP_VISITORS,
     visitors.unique_visitors_running: visitors_sql.RUNNING_VISITORS,
@@ -65,12 +64,14 @@ EXACT_QUERIES = {
     ads.ad_fraud_bound_impact: ads_sql.FRAUD_BOUND_IMPACT,
     ads.ad_purchase_attribution: ads_sql.PURCHASE_ATTRIBUTION,
     promotion.channel_promotion_stream: promotion_sql.SLIDING_CHANNEL_COUNTS,
+    promotion.channel_promotion_backfill: promotion_sql.SLIDING_CHANNEL_COUNTS,
     promotion.channel_promotion_peaks: promotion_sql.CHANNEL_PEAKS,
     promotion.channel_conversion: promotion_sql.CHANNEL_CONVERSION,
     logins.login_anomaly_scores: logins_sql.ANOMALY_SCORES,
     logins.login_failure_alerts_stream: logins_sql.PUNCTUAL_FAILURE_ALERTS,
     logins.login_takeover_stream: logins_sql.TAKEOVERS,
     logins.login_failure_alerts_backfill: logins_sql.FAILURE_ALERTS,
+    logins.login_takeover_backfill: logins_sql.TAKEOVERS,
     logins.login_failure_episodes: logins_sql.FAILURE_EPISODES,
     logins.login_ip_spraying: logins_sql.IP_SPRAYING,
     logins.user_risk_daily: logins_sql.DAILY_USER_RISK,
@@ -81,11 +82,16 @@ EXACT_QUERIES = {
     payments.payment_reconciliation_stream: payments_sql.ONE_TO_ONE_PAIRS,
     payments.payment_receipt_interval_join_stream: payments_sql.ALL_PAIRS,
     payments.payment_reconciliation_backfill: payments_sql.ONE_TO_ONE_AUDIT,
+    payments.payment_channel_health: payments_sql.CHANNEL_HEALTH,
     payments.reconciliation_breaks: payments_sql.BREAKS,
     payments.order_settlement: payments_sql.SETTLEMENT,
     shopping.cart_abandonment_stream: shopping_sql.ABANDONED_CARTS,
     shopping.purchase_funnel: shopping_sql.PURCHASE_FUNNEL,
     shopping.items_bought_together: shopping_sql.BOUGHT_TOGETHER,
+    operations.operations_hourly_overview: operations_sql.HOURLY_OVERVIEW,
+    operations.alert_messages: operations_sql.ALERT_MESSAGES,
+    operations.page_views_late_loss: operations_sql.LATE_LOSS,
+    operations.feed_disorder_audit: operations_sql.FEED_DISORDER,
     ingest.behavior_dedup_stream: ingest_sql.DISTINCT_BEHAVIOR,
     ingest.load_behavior_csv: ingest_sql.LOADED_BEHAVIOR,
     ingest.load_ad_click_csv: ingest_sql.LOADED_AD_CLICKS,
