@@ -153,7 +153,7 @@ class Timeline:
             for name, combine in combiners.items()
         }
         joined = self.sliced.join(F.broadcast(outside), identity, "left")
-        return replace(self, sliced=joined.withColumns(combined).drop(_OUTSIDE))
+        return replace(self, sliced=joined.withColumns(combined).select(self.sliced.columns))
 
     def _per_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE)

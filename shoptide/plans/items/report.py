@@ -37,7 +37,9 @@ def write_hot_items_report(
     return reports
 
 
-def hot_items_report_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_items_report_from_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The printed hot list of every window, from the archived behaviour files."""
     landing = restore_files(read_feed_lines(spark, data_dir, BEHAVIOR))
-    return write_hot_items_report(spark, landing, new_folder(spark, "hot-items-report"))
+    return write_hot_items_report(spark, landing, output or new_folder(spark, "hot-items-report"))

@@ -41,10 +41,11 @@ def visitor_segments(
 
 def _fit_centres(users: DataFrame, segments: int, restarts: int) -> list[list[float]]:
     """The centres from the least active to the most. Equal users are one weighted point."""
-    if users.isEmpty():
-        return [[0.0] * len(ACTIONS)]
-    point = array_to_vector(F.array(*map(F.log1p, ACTIONS))).alias("features")
-    points = materialize(users.groupBy(*ACTIONS).count()).select(point, "count")
+    point = F.array(*map(F.log1p, ACTIONS)).alias("point")
+    distinct = materialize(users.groupBy(*ACTIONS).count()).select(point, "count")
+    if distinct.count() <= segments:
+        return sorted((row.point for row in distinct.collect()), key=sum) or [[0.0] * len(ACTIONS)]
+    points = distinct.withColumn("features", array_to_vector("point"))
     learners = (
         KMeans(k=segments, seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS)
         for seed in range(restarts)

@@ -119,7 +119,7 @@ def test_changelog_retracts_only_standing_rows(spark, odd_shop, tmp_path):
             assert standing.setdefault(place, row) is row
     assert not log.where(F.col("change") == -1).isEmpty()
     assert_rows(job.read("rankings"), standing.values())
-    assert_matches_sql(job.read("rankings"), odd_shop, EXACT_QUERIES[items.hot_items_stream])
+    assert_matches_sql(job.read("rankings"), odd_shop, HOT_ITEMS)
 
 
 def test_sketches_of_few_visitors_are_exact_after_restarts(spark, odd_shop, tmp_path):

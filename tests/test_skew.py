@@ -69,6 +69,7 @@ def test_a_busy_key_gets_many_salts_and_the_others_one(events):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, events, how):
-    other = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key bigint, tag string")
+    tags = [(0, "a"), (0, "b"), (1, "c"), (None, "d")]
+    other = spark.createDataFrame(tags, "key bigint, tag string")
     expected = events.join(other, "key", how).collect()
     assert_rows(salted_join(events, other, ["key"], how), expected)

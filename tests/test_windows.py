@@ -1,9 +1,12 @@
-"""Sliding totals and top lists against Spark's own windows."""
+"""Sliding totals and top lists against counting window by window."""
+
+from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.operators.ranking import most_viewed, render_reports
+from shoptide.operators.ranking import render_reports
 from shoptide.operators.windows import (
     Windows,
     presence_spans,
@@ -27,27 +30,35 @@ def views(spark):
     )
 
 
-def built_in(views, windows, keys, aggregate):
-    shape = f"{windows.length} seconds", f"{windows.slide} seconds"
-    grouped = views.groupBy(F.window(F.timestamp_seconds("ts"), *shape), *keys)
-    counted = grouped.agg(aggregate.alias("views"))
-    return counted.select(F.unix_millis("window.end").alias("window_end_ms"), *keys, "views")
+def brute_force(views, windows):
+    """Sorted rows of window end in milliseconds, item and views."""
+    rows = views.collect()
+    counts = Counter(
+        (end * 1000, row.item_id)
+        for end in range(-600, 1200, windows.slide)
+        for row in rows
+        if end - windows.length <= row[0] < end
+    )
+    return sorted((*key, count) for key, count in counts.items())
 
 
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_totals_and_top_lists(views, windows):
-    counts = built_in(views, windows, ["item_id"], F.count("*"))
-    spans = with_span(views, windows)
-    assert_rows(sliding_totals(spans, windows, ["item_id"], ["views"]), counts.collect())
-    listed = sliding_top(spans, windows, "item_id", 3)
-    assert_rows(listed, most_viewed(counts, "item_id", 3).select(listed.columns).collect())
+    counts, spans = brute_force(views, windows), with_span(views, windows)
+    assert_rows(sliding_totals(spans, windows, ["item_id"], ["views"]), counts)
+    listed = [
+        (end, rank_no, *row[1:])
+        for end, rows in groupby(counts, key=lambda row: row[0])
+        for rank_no, row in enumerate(sorted(rows, key=lambda row: -row[2])[:3], start=1)
+    ]
+    assert_rows(sliding_top(spans, windows, "item_id", 3), listed)
 
 
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_presence_counts_distinct_keys(views, windows):
     spans = presence_spans(views, windows, ["item_id"]).withColumn("items", F.lit(1))
-    expected = built_in(views, windows, [], F.count_distinct("item_id"))
-    assert_rows(sliding_totals(spans, windows, [], ["items"]), expected.collect())
+    expected = Counter(end for end, _, _ in brute_force(views, windows))
+    assert_rows(sliding_totals(spans, windows, [], ["items"]), expected.items())
 
 
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
@@ -61,7 +72,7 @@ def test_packed_counters_unpack_to_the_same_counts(views, windows):
         .where("views > 0")
         .selectExpr(packed.end_ms, "item_id", "views")
     )
-    assert_rows(unpacked, built_in(views, windows, ["item_id"], F.count("*")).collect())
+    assert_rows(unpacked, brute_force(views, windows))
 
 
 @pytest.mark.parametrize("shape", [(10, 3), (5, 10), (10, 0)])
