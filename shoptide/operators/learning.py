@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shoptide.sinks.tables import few_rows
 
-_REGULARIZATION = 0.001
+# Weights are pulled towards 0 a little in any case, and the more the fewer examples there are.
+_BASE_PENALTY = 0.001
+_PRIOR_PENALTY = 10
 _TOLERANCE = 0.0001
 
 
@@ -28,7 +30,8 @@ def fit_weights(examples: DataFrame, features: Sequence[str], label: str) -> dic
         array_to_vector(F.array(*features)).alias("features"),
         F.col(label).cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(vectors)
+    penalty = _BASE_PENALTY + _PRIOR_PENALTY / (positives + negatives)
+    model = LogisticRegression(regParam=penalty, tol=_TOLERANCE).fit(vectors)
     return {"intercept": model.intercept, **dict(zip(features, map(float, model.coefficients)))}
 
 

@@ -22,7 +22,7 @@ def visitor_segments(
     output: str | None = None,
     *,
     segments: int = 4,
-    restarts: int = 3,
+    restarts: int = 4,
 ) -> DataFrame:
     """Give each user a `segment` by k-means over ln(1 + count) of their four kinds of action.
 
