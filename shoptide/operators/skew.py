@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.session import task_slots
 from shoptide.workspace import cached
 
 MAX_CUTS = 20_000
@@ -33,10 +34,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     A slice is a fraction of what one task gets from an even shuffle, and a key is busy if it
     fills a slice. There are at most `MAX_CUTS` places, however many rows there are.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    wanted = min(tasks * _CUTS_PER_TASK, MAX_CUTS)
+    wanted = min(task_slots(rows.sparkSession) * _CUTS_PER_TASK, MAX_CUTS)
     fraction = min(1.0, wanted * _SAMPLED_ROWS_PER_CUT / max(rows.count(), 1))
     sample = sorted(rows.select(key_hash(keys), *order).sample(fraction, seed=0).collect())
     stride = max(_SAMPLED_ROWS_PER_CUT, len(sample) // MAX_CUTS + 1)
@@ -90,9 +88,9 @@ class Salting:
 
     @contextmanager
     def pinned(self) -> Iterator[Salting]:
-        """Shuffle and sort the rows once, so that the joins in the block move the other side only."""
-        on = [*self.keys, "salt"]
-        with cached(self.salted.repartition(*on).sortWithinPartitions(*on)) as placed:
+        """Shuffle and sort the rows once, so that joins in the block move the other side only."""
+        on, tasks = [*self.keys, "salt"], task_slots(self.salted.sparkSession)
+        with cached(self.salted.repartition(tasks, *on).sortWithinPartitions(*on)) as placed:
             yield replace(self, salted=placed)
 
 

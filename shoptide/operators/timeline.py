@@ -159,8 +159,12 @@ class Timeline:
         return Window.partitionBy(*self.keys, _SLICE)
 
     def _per_key(self) -> WindowSpec:
-        """A window over a whole key; it only ever sees the bounded summaries of slices."""
-        return Window.partitionBy(*self.keys)
+        """A window over a whole key; it only ever sees the bounded summaries of slices.
+
+        Without keys that is a single small group. The added term is the same in every row, and
+        only keeps Spark from warning about that group in every micro-batch.
+        """
+        return Window.partitionBy(*self.keys, F.col(_SLICE) >= 0)
 
 
 def _pack(columns: dict[str, Column]) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.time import floor_to
 from shoptide.operators.ranking import most_viewed, top_n
+from shoptide.session import task_slots
 
 SPAN = ("first_end", "last_end")
 
@@ -171,7 +172,7 @@ def sliding_top(
         viewed = ending_between(viewed, windows, *ending)
     contenders = top_n(viewed, SPAN, [F.desc("views"), key], top)
     # Spark would size the next tasks by their small input, blind to how it fans out.
-    tasks = spans.sparkSession.sparkContext.defaultParallelism
+    tasks = task_slots(spans.sparkSession)
     spread = contenders.repartition(tasks, floor_to(F.col("first_end"), windows.length))
     ranked = most_viewed(each_window(spread, windows), key, top)
     return ranked.select("window_end_ms", "rank_no", key, *measures)

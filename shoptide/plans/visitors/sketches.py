@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.hashing import bloom_mask, bloom_word_no
 from shoptide.functions.time import hour_end_ms, local_day
 from shoptide.plans.traffic.reports import roll_up_hours
+from shoptide.session import task_slots
 from shoptide.sinks.tables import replace_table
 from shoptide.sources.tables import read_views
 from shoptide.workspace import materialize, new_folder
@@ -79,7 +80,7 @@ def category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     result is a table of categories by categories, and each task fills one tile of it, so a sketch
     travels to a few tasks instead of once for every pair.
     """
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = task_slots(spark)
     bands = math.isqrt(2 * tasks) + 1
     audiences = materialize(
         read_views(spark, data_dir, "user_id", "category_id")

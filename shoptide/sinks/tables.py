@@ -57,7 +57,8 @@ def append_new(
     if files.exists(spark, path):
         nearby = among(rows, partition_by) if partition_by else _in_range(rows, keys[0])
         stored = read_table(spark, path, rows.schema).where(nearby)
-        rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+        taken = stored.select(F.struct(*keys).alias("taken")).distinct()
+        rows = rows.join(taken, F.struct(*keys) == F.col("taken"), "left_anti")
     partitions = [partition_by] if partition_by else []
     rows.hint("rebalance", *partitions).write.parquet(path, mode="append", partitionBy=partitions)
     return read_table(spark, path, rows.schema)

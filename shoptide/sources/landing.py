@@ -67,7 +67,9 @@ def restore_files(lines: DataFrame) -> str:
     """Write archived lines back as the files they came from; returns the new landing folder."""
     folder = new_folder(lines.sparkSession, "landing")
     in_order = lines.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY)
-    in_order.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    # Readers skip one byte-order mark at the start of a file; an archived one is data.
+    line = F.expr(r"if(line_no = 1 AND startswith(line, '\uFEFF'), '\uFEFF' || line, line)")
+    in_order.select("file_name", line).write.partitionBy("file_name").text(folder)
     return folder
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptide.functions.time import floor_to
-from shoptide.session import fallback_settings
+from shoptide.session import fallback_settings, task_slots
 from shoptide.sinks.console import print_news
 from shoptide.sinks.tables import LogTable
 from shoptide.sinks.upsert import KeyedTable, Merge
@@ -156,7 +156,7 @@ class StreamJob:
             ),
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(task_slots(self.spark)),
         }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide import files
+from shoptide.session import task_slots
 from shoptide.sources.access_log import parse_requests
 from shoptide.sources.feeds import ACCESS, Feed
 from shoptide.sources.tables import having, read_log, table_path
@@ -13,8 +14,8 @@ from shoptide.streaming.intake import Source
 from shoptide.streaming.job import StreamJob
 from shoptide.workspace import new_folder
 
-_BATCH_BYTES_PER_CORE = 128 * 2**20
-_DELIVERY_ROWS_PER_CORE = 5_000_000
+_BATCH_BYTES_PER_TASK = 128 * 2**20
+_DELIVERY_ROWS_PER_TASK = 5_000_000
 _MIN_DELIVERIES = 2
 
 
@@ -24,8 +25,7 @@ def stored_source(spark: SparkSession, data_dir: str, feed: Feed) -> Source:
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the path of one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    cores = spark.sparkContext.defaultParallelism
-    return Source(path, max_batch_bytes=cores * _BATCH_BYTES_PER_CORE)
+    return Source(path, max_batch_bytes=task_slots(spark) * _BATCH_BYTES_PER_TASK)
 
 
 class Replay:
@@ -47,7 +47,7 @@ class Replay:
 
         logs = [(read_log(spark, data_dir, feed), feed.arrival) for feed in feeds]
         extents = [log.agg(F.count("*"), F.min(order), F.max(order)).first() for log, order in logs]
-        capacity = spark.sparkContext.defaultParallelism * _DELIVERY_ROWS_PER_CORE
+        capacity = task_slots(spark) * _DELIVERY_ROWS_PER_TASK
         rows = sum(count for count, _, _ in extents)
         self._deliveries = max(_MIN_DELIVERIES, math.ceil(rows / capacity))
         self._logs = [

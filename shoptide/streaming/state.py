@@ -98,13 +98,15 @@ def first_of_each_key(
     """Those `rows` of a micro-batch that are among the first `quota` of their key, ever.
 
     `totals` has, per key, the `total` of its rows up to and including this micro-batch. The
-    result has `arrival_no`, a row's place among all of them by `seq`, from 1.
+    result has `arrival_no`, a row's place among all of them by `seq`, from 1. A key whose state
+    has expired has no total, and none of its rows pass.
     """
     earlier = (
         totals.select(*keys, "total")
         .unionByName(rows.select(*keys, F.lit(-1).alias("total")))
         .groupBy(*keys)
         .agg(F.sum("total").alias("earlier"))
+        .where("earlier >= 0")
     )
     numbered = top_n(rows, keys, ["seq"], quota).join(earlier, list(keys))
     arrival_no = (F.col("earlier") + F.col("rank_no")).alias("arrival_no")

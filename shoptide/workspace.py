@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.session import is_local
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptide-"))
     return context.getCheckpointDir()

@@ -117,6 +117,14 @@ def test_clicks_in_files_are_counted_in_the_order_in_which_they_landed(spark, la
     assert_rows(job.read("blacklist").select("province"), [("fourth",)])
 
 
+def test_clicks_for_an_expired_day_do_not_start_a_new_count(spark, landing, output):
+    job = ads.ad_click_filter_job(spark, landing.source, output, bound=1, max_delay=60)
+    landing.add(f"u,7,old,,{MIDNIGHT}", f"u,7,new,,{MIDNIGHT + 2 * 86400}")
+    job.catch_up()
+    landing.add(f"u,7,too late,,{MIDNIGHT}")
+    assert_rows(job.finish().read("accepted").select("province"), [("old",), ("new",)])
+
+
 def test_login_alerts_can_be_keyed_by_address(spark, landing, output):
     job = logins.login_failure_alerts_job(
         spark, landing.source, output, keys=["ip"], failures=2, limit=2

@@ -72,6 +72,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_restored_files_read_back_as_the_archived_lines(spark):
     names = ["feed/a b+c%41.csv", "007", "_hidden", "脏=1"]
     rows = [(name, number, f"{number},é\r") for name in names for number in range(1, 40)]
+    rows.append(("marked.csv", 1, "\ufeff1"))
     archive = spark.createDataFrame(rows[::-1], "file_name string, line_no bigint, line string")
     with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         landing = restore_files(archive)
