@@ -18,7 +18,9 @@ from shoptide.session import task_slots
 from shoptide.workspace import cached
 
 MAX_CUTS = 20_000
+MIN_SLICE_ROWS_SETTING = "spark.shoptide.minSliceRows"
 
+_MIN_SLICE_ROWS = 4000
 _CUTS_PER_TASK = 16
 _SAMPLED_ROWS_PER_CUT = 10
 
@@ -31,11 +33,16 @@ def key_hash(keys: Sequence[str]) -> Column:
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[list[int]]:
     """Places `[key hash, *order]` that cut the busy keys into even slices, sorted.
 
-    A slice is a fraction of what one task gets from an even shuffle, and a key is busy if it
-    fills a slice. There are at most `MAX_CUTS` places, however many rows there are.
+    A slice is a fraction of what one task gets from an even shuffle, but not so small that cutting
+    costs more than it saves. A key is busy if it fills a slice. There are at most `MAX_CUTS`
+    places, however many rows there are.
     """
-    wanted = min(task_slots(rows.sparkSession) * _CUTS_PER_TASK, MAX_CUTS)
-    fraction = min(1.0, wanted * _SAMPLED_ROWS_PER_CUT / max(rows.count(), 1))
+    spark, size = rows.sparkSession, rows.count()
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    wanted = min(task_slots(spark) * _CUTS_PER_TASK, size // smallest, MAX_CUTS)
+    if wanted < 2:
+        return []
+    fraction = min(1.0, wanted * _SAMPLED_ROWS_PER_CUT / size)
     sample = sorted(rows.select(key_hash(keys), *order).sample(fraction, seed=0).collect())
     stride = max(_SAMPLED_ROWS_PER_CUT, len(sample) // MAX_CUTS + 1)
     cuts = [list(place) for place in sample[::stride]]

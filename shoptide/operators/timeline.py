@@ -67,7 +67,7 @@ class Timeline:
         """
         cuts = find_cuts(rows, keys, order)
         if not cuts:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
+            return cls(rows.withColumn(_SLICE, _zero(order[0])), keys, order, None)
         busy = is_busy(keys, cuts)
         slice_no = F.when(busy, cuts_passed(cuts, F.array(key_hash(keys), *order))).otherwise(0)
         return cls(rows.withColumn(_SLICE, slice_no), keys, order, busy)
@@ -159,12 +159,16 @@ class Timeline:
         return Window.partitionBy(*self.keys, _SLICE)
 
     def _per_key(self) -> WindowSpec:
-        """A window over a whole key; it only ever sees the bounded summaries of slices.
+        """A window over a whole key; it only ever sees the bounded summaries of slices."""
+        return Window.partitionBy(*self.keys, _zero(_SLICE))
 
-        Without keys that is a single small group. The added term is the same in every row, and
-        only keeps Spark from warning about that group in every micro-batch.
-        """
-        return Window.partitionBy(*self.keys, F.col(_SLICE) >= 0)
+
+def _zero(column: str) -> Column:
+    """0 in every row, but no literal, for a group that is known to be small.
+
+    Spark would drop a literal from a window without keys and warn about it in every micro-batch.
+    """
+    return F.pmod(column, 1)
 
 
 def _pack(columns: dict[str, Column]) -> Column:

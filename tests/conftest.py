@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from shoptide.operators.skew import MIN_SLICE_ROWS_SETTING
 from shoptide.session import build_session
 from tests.odd_shop import odd_tables
 from tests.support import write_tables
@@ -10,7 +11,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose zone is neither UTC nor the shop's, since no result may depend on it."""
+    """A session that cuts even tiny keys into slices, in a zone on which no result may depend."""
     session = build_session(
         {
             "spark.master": "local[4]",
@@ -18,6 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            MIN_SLICE_ROWS_SETTING: "1",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
