@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.skew import Salting
-from shoptide.workspace import cached, materialize
+from shoptide.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not renamings or not edges.isEmpty():
         picks = materialize(_least_neighbour(edges))
         renamings.append(materialize(_rename(picks, picks)))
-        edges = materialize(_contract(edges, renamings[-1]))
+        edges = materialize(_between_names(edges, renamings[-1]))
     return materialize(reduce(lambda later, names: _rename(names, later), reversed(renamings)))
 
 
@@ -50,7 +50,7 @@ def _least_neighbour(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+def _between_names(edges: DataFrame, names: DataFrame) -> DataFrame:
     return (
         edges.join(names.selectExpr("node AS src", "component AS one"), "src")
         .join(names.selectExpr("node AS dst", "component AS other"), "dst")

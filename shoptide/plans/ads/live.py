@@ -93,7 +93,7 @@ def _filter_clicks(
         .drop("window")
     )
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def filter_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = with_seq(batch.where("total IS NULL").drop("total"), batch_id)
         numbered = first_of_each_key(arrived, batch.where("total > 0"), QUOTA_KEY, bound + 1)
         kind = F.when(F.col("arrival_no") <= bound, "accepted").otherwise("blacklist")
@@ -101,7 +101,7 @@ def _filter_clicks(
             blacklist.append(judged.where("kind = 'blacklist'"), batch_id)
             on_accepted(judged.where("kind = 'accepted'"), batch_id)
 
-    return job.each_batch(clicks.unionByName(totals, allowMissingColumns=True), judge)
+    return job.each_batch(clicks.unionByName(totals, allowMissingColumns=True), filter_batch)
 
 
 def ad_click_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:

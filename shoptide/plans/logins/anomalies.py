@@ -18,7 +18,9 @@ _TRAITS = {
 _HABIT_KEY = ["user_id", "trait", "value", "local_day"]
 
 
-def login_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def login_anomaly_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score how unusual each login's time of day, address and outcome are for its account.
 
     An account's habits are learned from its earlier days only, so an attack cannot make itself
@@ -41,9 +43,7 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None
     )
     habits = replace_table(habits, f"{output or new_folder(spark, 'logins')}/habits")
 
-    earlier = [
-        F.expr(f"max(if(trait = '{name}', earlier, 0)) AS same_{name}") for name in _TRAITS
-    ]
+    earlier = [F.expr(f"max(if(trait = '{name}', earlier, 0)) AS same_{name}") for name in _TRAITS]
     surprises = {
         f"{name}_surprise": F.expr(f"ln((1 + earlier_logins) / (1 + same_{name}))")
         for name in _TRAITS

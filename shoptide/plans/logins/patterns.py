@@ -44,7 +44,7 @@ def as_attempts(logins: DataFrame) -> DataFrame:
 
 
 def failure_runs(attempts: DataFrame) -> DataFrame:
-    """Each user's unbroken runs of failures, with the login that ends one as the struct `ending`."""
+    """Each user's unbroken runs of failures, with the login that ends one as `ending`."""
     failed = F.col("failures") > 0
     return (
         label_runs(attempts, ["user_id"], failed)

@@ -70,7 +70,7 @@ def open_orders_backlog(spark: SparkSession, data_dir: str, *, limit: int = PAY_
 def payment_delay_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """Approximate daily percentiles of the time from order to payment, to judge the limit."""
+    """Approximate daily percentiles of the time from order to payment, to tune the limit."""
     delays = F.percentile_approx(
         F.expr("follower.ts - ts"), [percent / 100 for percent in percents], _PERCENTILE_ACCURACY
     )

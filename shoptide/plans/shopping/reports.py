@@ -18,7 +18,7 @@ _FUNNEL_STEPS = {
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str, *, limit: int = DAY) -> DataFrame:
-    """Per item, how many users view it, then save it, then buy it within a day of the first view."""
+    """Per item, how many users view it, then save it, then buy it, all within a day."""
     events = read_log(spark, data_dir, BEHAVIOR, "user_id", "item_id", "ts")
     steps = [F.expr(step) for step in _FUNNEL_STEPS.values()]
     reached = [

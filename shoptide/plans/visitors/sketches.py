@@ -1,6 +1,7 @@
 """Figures on visitors from compact summaries instead of lists of users."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,13 +45,14 @@ def returning_visitors_approx(
 ) -> DataFrame:
     """Tell each day's returning visitors from new ones by a Bloom filter of all earlier days.
 
-    No returning visitor is missed. The filters replace the table `seen_before`, with one row per
-    day and 64-bit word. All bits of a user lie in one word, so a lookup is an equi-join, and no
-    filter ever has to fit on one machine.
+    No returning visitor is missed. The filters for each day, and for the day after the last,
+    replace the table `seen_before`, with one row per 64-bit word. All bits of a user lie in one
+    word, so a lookup is an equi-join, and no filter ever has to fit on one machine.
     """
     views = read_views(spark, data_dir, "user_id", "ts")
     visits = materialize(views.select(local_day(), "user_id").distinct())
     users, days = visits.agg(F.approx_count_distinct("user_id"), F.collect_set("local_day")).first()
+    days += [max(days) + timedelta(days=1)] if days else []
     words = max(1, math.ceil(users / _USERS_PER_WORD))
     probes = visits.withColumns(
         {"word_no": bloom_word_no("user_id", words), "mask": bloom_mask("user_id")}

@@ -34,10 +34,11 @@ class Source:
     max_batch_bytes: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that keeps to this source's limit."""
+        """A stream reader that keeps to this source's limit and skips no file for its age."""
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.max_batch_bytes is None:
-            return spark.readStream
-        return spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
+            return reader
+        return reader.option("maxBytesPerTrigger", self.max_batch_bytes)
 
 
 def open_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:

@@ -101,7 +101,8 @@ def test_audience_overlap(spark, shop):
 def test_payment_delay_quantiles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     waits = f"""
-        SELECT {LOCAL_DAY}, list(wait_seconds) FROM (SELECT *, created_ts AS ts FROM ({ORDER_WAITS}))
+        SELECT {LOCAL_DAY}, list(wait_seconds)
+        FROM (SELECT *, created_ts AS ts FROM ({ORDER_WAITS}))
         WHERE wait_seconds IS NOT NULL GROUP BY ALL
     """
     delays = dict(sql_rows(data_dir, waits))
