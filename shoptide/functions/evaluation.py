@@ -1,4 +1,4 @@
-"""Keeping costly expressions from being evaluated more than once per row."""
+"""Expressions that are there for how Spark plans them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def once(value: Column) -> Column:
     filters below a generator, and this one yields exactly one row.
     """
     return F.explode_outer(F.array(value))
+
+
+def small_group(number: str) -> Column:
+    """A window partition for all rows of a frame that is known to be small.
+
+    It is 0 wherever the column `number` has a value. Spark would drop a literal, and then warn in
+    every micro-batch that a window has no partition.
+    """
+    return F.pmod(number, 1)

@@ -18,9 +18,9 @@ from shoptide.session import task_slots
 from shoptide.workspace import cached
 
 MAX_CUTS = 20_000
-MIN_SLICE_ROWS_SETTING = "spark.shoptide.minSliceRows"
+MIN_BUSY_ROWS_SETTING = "spark.shoptide.minBusyRows"
 
-_MIN_SLICE_ROWS = 4000
+_MIN_BUSY_ROWS = 4000
 _CUTS_PER_TASK = 16
 _SAMPLED_ROWS_PER_CUT = 10
 
@@ -33,21 +33,21 @@ def key_hash(keys: Sequence[str]) -> Column:
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[list[int]]:
     """Places `[key hash, *order]` that cut the busy keys into even slices, sorted.
 
-    A slice is a fraction of what one task gets from an even shuffle, but not so small that cutting
-    costs more than it saves. A key is busy if it fills a slice. There are at most `MAX_CUTS`
-    places, however many rows there are.
+    A slice is a fraction of what one task gets from an even shuffle. A key is busy if it fills a
+    slice and has enough rows to be worth cutting. There are at most `MAX_CUTS` places, however
+    many rows there are.
     """
     spark, size = rows.sparkSession, rows.count()
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    wanted = min(task_slots(spark) * _CUTS_PER_TASK, size // smallest, MAX_CUTS)
-    if wanted < 2:
+    worth_cutting = int(spark.conf.get(MIN_BUSY_ROWS_SETTING, str(_MIN_BUSY_ROWS)))
+    if size <= worth_cutting:
         return []
+    wanted = min(task_slots(spark) * _CUTS_PER_TASK, MAX_CUTS)
     fraction = min(1.0, wanted * _SAMPLED_ROWS_PER_CUT / size)
     sample = sorted(rows.select(key_hash(keys), *order).sample(fraction, seed=0).collect())
     stride = max(_SAMPLED_ROWS_PER_CUT, len(sample) // MAX_CUTS + 1)
-    cuts = [list(place) for place in sample[::stride]]
-    cuts_per_key = Counter(cut[0] for cut in cuts)
-    return [cut for cut in cuts if cuts_per_key[cut[0]] > 1]
+    sampled_rows = Counter(place[0] for place in sample)
+    enough = max(stride, worth_cutting * fraction)
+    return [list(place) for place in sample[::stride] if sampled_rows[place[0]] > enough]
 
 
 def is_busy(keys: Sequence[str], cuts: Sequence[Sequence[int]]) -> Column:

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import small_group
 from shoptide.operators.ranking import top_n
 from shoptide.operators.skew import cuts_passed, find_cuts, is_busy, key_hash
 
@@ -67,7 +68,7 @@ class Timeline:
         """
         cuts = find_cuts(rows, keys, order)
         if not cuts:
-            return cls(rows.withColumn(_SLICE, _zero(order[0])), keys, order, None)
+            return cls(rows.withColumn(_SLICE, small_group(order[0])), keys, order, None)
         busy = is_busy(keys, cuts)
         slice_no = F.when(busy, cuts_passed(cuts, F.array(key_hash(keys), *order))).otherwise(0)
         return cls(rows.withColumn(_SLICE, slice_no), keys, order, busy)
@@ -160,15 +161,7 @@ class Timeline:
 
     def _per_key(self) -> WindowSpec:
         """A window over a whole key; it only ever sees the bounded summaries of slices."""
-        return Window.partitionBy(*self.keys, _zero(_SLICE))
-
-
-def _zero(column: str) -> Column:
-    """0 in every row, but no literal, for a group that is known to be small.
-
-    Spark would drop a literal from a window without keys and warn about it in every micro-batch.
-    """
-    return F.pmod(column, 1)
+        return Window.partitionBy(*self.keys, small_group(_SLICE))
 
 
 def _pack(columns: dict[str, Column]) -> Column:

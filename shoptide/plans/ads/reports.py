@@ -17,7 +17,7 @@ from shoptide.plans.ads.clicks import (
     first_clicks,
     read_clicks,
 )
-from shoptide.sinks.tables import replace_table
+from shoptide.sinks.tables import compacted, replace_table
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import read_log
 from shoptide.workspace import new_folder
@@ -73,7 +73,7 @@ def ad_click_blacklist(
         f"all_clicks - {bound} AS dropped_clicks",
     )
     path = f"{output or new_folder(spark, 'ad-clicks')}/blacklist"
-    return replace_table(blacklist, path, "local_day")
+    return replace_table(compacted(blacklist, "local_day"), path, "local_day")
 
 
 def top_ads_by_province(

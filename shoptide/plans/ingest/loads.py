@@ -6,7 +6,7 @@ a table lacks, so it can be repeated, and a file that was first sent in part is
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.sinks.tables import append_new
+from shoptide.sinks.tables import append_new, compacted
 from shoptide.sources.access_log import parse_requests
 from shoptide.sources.csv_lines import invalid_lines, typed_rows
 from shoptide.sources.feeds import (
@@ -31,7 +31,8 @@ def load_csv_files(spark: SparkSession, landing: str, output: str, *, feed: str)
     """
     layout = CSV_FEEDS[feed]
     lines = read_landed_lines(spark, landing)
-    append_new(invalid_lines(lines, layout), f"{output}/quarantine/feed={feed}", LINE_KEY)
+    invalid = compacted(invalid_lines(lines, layout))
+    append_new(invalid, f"{output}/quarantine/feed={feed}", LINE_KEY)
     return append_new(typed_rows(lines, layout), f"{output}/{feed}", LINE_KEY)
 
 
@@ -71,6 +72,6 @@ def load_access_log(spark: SparkSession, data_dir: str, output: str | None = Non
     output = output or new_folder(spark, "loads")
     parsed = parse_requests(read_log(spark, data_dir, ACCESS))
     invalid = parsed.where("reason IS NOT NULL").select("seq", "line", "reason")
-    append_new(invalid, f"{output}/bad_requests", ["seq"])
+    append_new(compacted(invalid), f"{output}/bad_requests", ["seq"])
     valid = parsed.where("reason IS NULL").drop("line", "reason")
     return append_new(valid, f"{output}/requests", ["seq"])

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shoptide.functions.time import DAY, floor_to, hour_end_ms, local_day
 from shoptide.plans.orders.events import IS_CREATE, IS_PAY, read_order_events
-from shoptide.sinks.tables import append_new, is_written, replace_table
+from shoptide.sinks.tables import append_new, compacted, is_written, replace_table
 from shoptide.sinks.upsert import KeyedTable
 from shoptide.sources.csv_lines import invalid_lines, typed_rows
 from shoptide.sources.feeds import BEHAVIOR, ORDER
@@ -71,7 +71,7 @@ def order_table(spark: SparkSession, output: str, buckets: int = ORDER_BUCKETS)
 
 def upsert_order_lines(lines: DataFrame, orders: KeyedTable) -> DataFrame:
     """Upsert the events in order `lines`, set the invalid lines aside, and return the table."""
-    append_new(invalid_lines(lines, ORDER), f"{orders.path}_quarantine", LINE_KEY)
+    append_new(compacted(invalid_lines(lines, ORDER)), f"{orders.path}_quarantine", LINE_KEY)
     orders.upsert(_order_times(having(typed_rows(lines, ORDER), "order_id")), uuid.uuid4().hex)
     return orders.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.concurrency import together
-from shoptide.sinks.tables import append_new, replace_table
+from shoptide.sinks.tables import append_new, compacted, replace_table
 from shoptide.sources.csv_lines import check_lines, typed_rows
 from shoptide.sources.feeds import CSV_FEEDS, LINES
 from shoptide.sources.landing import identify_lines, scan_lines
@@ -37,7 +37,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
     known_feed = F.when(F.col("feed").isin(*CSV_FEEDS), F.col("feed")).otherwise("unknown")
     rejected = rejected_lines(read_feed_lines(spark, data_dir)).withColumn("known_feed", known_feed)
     path = f"{output or new_folder(spark, 'loads')}/rejected_lines"
-    return replace_table(rejected, path, "known_feed").drop("known_feed")
+    return replace_table(compacted(rejected), path, "known_feed").drop("known_feed")
 
 
 def feed_strict_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

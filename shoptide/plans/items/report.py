@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptide.operators.ranking import render_reports
 from shoptide.operators.windows import Windows
 from shoptide.plans.items.rankings import LENGTH, SLIDE, TOP, rank_items
-from shoptide.sinks.tables import replace_table
+from shoptide.sinks.tables import compacted, replace_table
 from shoptide.sources.csv_lines import invalid_lines, typed_rows
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.landing import read_landed_lines, restore_files
@@ -28,7 +28,7 @@ def write_hot_items_report(
     `reports_text`, and the invalid lines to `quarantine`. A rerun replaces all three.
     """
     lines = read_landed_lines(spark, landing)
-    replace_table(invalid_lines(lines, BEHAVIOR), f"{output}/quarantine")
+    replace_table(compacted(invalid_lines(lines, BEHAVIOR)), f"{output}/quarantine")
     rankings = rank_items(typed_rows(lines, BEHAVIOR).where(IS_VIEW), Windows(length, slide), top)
     reports = replace_table(render_reports(rankings, "item_id"), f"{output}/reports")
     # The writer ends each row with a line feed of its own.

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import day_start, hour_end_ms, local_day
+from shoptide.functions.time import HOUR, day_start, hour_end_ms, local_day
+from shoptide.operators.windows import Windows
 from shoptide.sources.tables import read_views
 
 
@@ -24,6 +25,24 @@ def roll_up_hours(hourly: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def page_views_hourly_backfill(
+    spark: SparkSession, data_dir: str, *, length: int = HOUR, salts: int = 10
+) -> DataFrame:
+    """The site's total page views per hour over stored history.
+
+    Every task counts its own views first. An hour's partial counts are then added up by so many
+    `salts` before the last sum, so that no task hears from all the tasks of a huge scan.
+    """
+    end_ms = (Windows(length, length).first_end(F.col("ts")) * 1000).alias("window_end_ms")
+    return (
+        read_views(spark, data_dir, "ts")
+        .groupBy(end_ms, F.pmod(F.xxhash64("_metadata.file_path"), salts))
+        .count()
+        .groupBy("window_end_ms")
+        .agg(F.sum("count").alias("views"))
+    )
+
+
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and exact unique visitors per hour, per local day and in total."""
     per_user = read_views(spark, data_dir, "ts").groupBy(hour_end_ms(), "user_id").count()

@@ -10,6 +10,7 @@ from shoptide.plans.visitors.live import (
 )
 from shoptide.plans.visitors.reports import (
     rolling_active_visitors,
+    unique_visitors_bitmap_backfill,
     unique_visitors_bitmap_error,
     unique_visitors_running,
     visitor_retention,
@@ -27,6 +28,7 @@ __all__ = [
     "returning_visitors_approx",
     "rolling_active_visitors",
     "sliding_visitors_job",
+    "unique_visitors_bitmap_backfill",
     "unique_visitors_bitmap_error",
     "unique_visitors_bitmap_job",
     "unique_visitors_bitmap_stream",

@@ -16,6 +16,23 @@ from shoptide.sources.tables import IS_VIEW, read_log, read_views
 from shoptide.workspace import materialize
 
 
+def unique_visitors_bitmap_backfill(
+    spark: SparkSession, data_dir: str, *, size_log2: int = BITMAP_SIZE_LOG2
+) -> DataFrame:
+    """The number of bits that each hour's visitors set in a bitmap, over stored history.
+
+    The bitmap is built as rows of 64-bit words, of which only those with a set bit exist.
+    """
+    return (
+        read_views(spark, data_dir, "user_id", "ts")
+        .select(hour_end_ms(), visitor_bit(size_log2))
+        .groupBy("window_end_ms", F.expr("bit_no div 64"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit_no % 64))) AS word"))
+        .groupBy("window_end_ms")
+        .agg(F.sum(F.bit_count("word")).alias("visitors"))
+    )
+
+
 def unique_visitors_running(
     spark: SparkSession, data_dir: str, *, size_log2: int = BITMAP_SIZE_LOG2
 ) -> DataFrame:

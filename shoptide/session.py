@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression dominates short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -37,9 +37,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def compacted(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Gather rows that are thinly spread over many tasks, so that they make files of a good size.
+
+    Spark splits a partition that turns out too large for one task.
+    """
+    return rows.hint("rebalance", *partition_by)
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make `rows` the whole content of the table at `path`, and return that table."""
-    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "static")
+    writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -59,8 +67,7 @@ def append_new(
         stored = read_table(spark, path, rows.schema).where(nearby)
         taken = stored.select(F.struct(*keys).alias("taken")).distinct()
         rows = rows.join(taken, F.struct(*keys) == F.col("taken"), "left_anti")
-    partitions = [partition_by] if partition_by else []
-    rows.hint("rebalance", *partitions).write.parquet(path, mode="append", partitionBy=partitions)
+    rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return read_table(spark, path, rows.schema)
 
 
@@ -95,7 +102,7 @@ class LogTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the table's columns of `rows` as the output of one micro-batch."""
         rows = rows.select(*self.schema.names)
-        arranged = rows.orderBy(*self.order) if self.order else rows.hint("rebalance")
+        arranged = rows.orderBy(*self.order) if self.order else compacted(rows)
         arranged.write.parquet(self._folder(batch_id), mode="overwrite")
 
     def has_batch(self, batch_id: int) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide import files
-from shoptide.sinks.tables import among, no_rows, read_table
+from shoptide.sinks.tables import among, compacted, no_rows, read_table
 from shoptide.workspace import cached
 
 # Takes the stored rows and the changes, and returns the rows that replace the stored ones.
@@ -85,5 +85,5 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, overwrite_mode: str) -> None:
         placed = rows.select(*self.schema.names, self.partition.alias(_PART))
-        writer = placed.hint("rebalance", _PART).write.partitionBy(_PART)
+        writer = compacted(placed, _PART).write.partitionBy(_PART)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shoptide.functions.evaluation import small_group
 from shoptide.sources.access_log import parse_requests
 from shoptide.sources.csv_lines import parse_lines
 from shoptide.sources.feeds import ACCESS, Feed
@@ -71,11 +72,14 @@ def arrival_columns(records: DataFrame) -> list[str]:
 
 
 def with_seq(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Give records from raw files the `seq` that they lack: by batch, landing time and line."""
+    """Give records from raw files the `seq` that they lack.
+
+    The files of a micro-batch are numbered through as one, in the order in which they landed.
+    """
     if not set(ORIGIN) <= set(batch.columns):
         return batch
     seq = F.col("line_no") + batch_id * _SEQS_PER_BATCH
     if "seq" in batch.columns:
         seq = F.coalesce("seq", seq)
-    numbered = number_lines(batch, F.lit("whole batch"), ORIGIN)
+    numbered = number_lines(batch, file_name=small_group("split_start"), order=ORIGIN)
     return numbered.withColumn("seq", seq).drop(*LINE_KEY, *ORIGIN)

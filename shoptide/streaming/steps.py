@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide import files
 from shoptide.concurrency import together
-from shoptide.sinks.tables import LogTable, no_rows
+from shoptide.sinks.tables import LogTable, compacted, no_rows
 from shoptide.sinks.upsert import KeyedTable
 from shoptide.streaming.intake import FURTHEST_TS, arrival_columns, with_seq
 from shoptide.streaming.job import StreamJob
@@ -63,16 +63,20 @@ class Step:
 
     def append(self, table: LogTable, rows: DataFrame) -> None:
         """Add `rows` to an output."""
-        self._writes.append(partial(table.append, rows, self._batch_id))
+        self.write(partial(table.append, rows, self._batch_id))
 
     def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
         """Merge `rows` into an output."""
-        self._writes.append(partial(table.upsert, rows, f"{self._batch_id} until {self.until}"))
+        self.write(partial(table.upsert, rows, f"{self._batch_id} until {self.until}"))
 
     def carry(self, rows: DataFrame) -> None:
         """Hand `rows` to the next step, also across a restart."""
         path = f"{_slot(self._folder, self._batch_id)}/carried"
-        self._writes.append(partial(rows.hint("rebalance").write.parquet, path, mode="overwrite"))
+        self.write(partial(compacted(rows).write.parquet, path, mode="overwrite"))
+
+    def write(self, action: Callable[[], None]) -> None:
+        """Declare any other write that is safe to repeat."""
+        self._writes.append(action)
 
     def run(self, advance: "Advance") -> None:
         """Have `advance` declare the writes, and do them."""
@@ -108,13 +112,13 @@ class _Progress:
     Attributes:
         until: The event time that the job has reached.
         clocks: Each feed's greatest `ts` so far.
-        waiting: The id and the greatest `ts` of each micro-batch with rows beyond `until`.
+        held: The greatest `ts` in each numbered folder of rows that had to wait.
     """
 
     batch_id: int
     until: int
     clocks: dict[str, int]
-    waiting: list[tuple[int, int]]
+    held: list[int]
 
 
 class _ArrivalSteps:
@@ -142,20 +146,20 @@ class _ArrivalSteps:
         latest = dict(batch.groupBy("feed").max("ts").collect())
         clocks = {feed: max(at, latest.get(feed, at)) for feed, at in before.clocks.items()}
         until = max(before.until, min(clocks.values()) - self._delay)
-        self._run(with_seq(batch, batch_id), before, until)
-
-        batches = [*before.waiting, (batch_id, max(latest.values(), default=BEGINNING - 1))]
-        waiting = [(held, last) for held, last in batches if last >= until]
-        after = _Progress(batch_id, until, clocks, waiting)
+        newest = max(latest.values(), default=BEGINNING - 1)
+        held = self._run(with_seq(batch, batch_id), newest, before, until)
+        after = _Progress(batch_id, until, clocks, held)
         files.write_note(self._job.spark, self._note(batch_id), json.dumps(asdict(after)))
 
     def _on_end(self) -> None:
         """Close under the next batch's id, so that more input would simply redo this step."""
         before = max(self._progress(0), self._progress(1), key=lambda progress: progress.batch_id)
-        self._run(no_rows(self._job.spark, self._schema), before, END)
+        self._run(no_rows(self._job.spark, self._schema), BEGINNING, before, END)
 
-    def _run(self, rows: DataFrame, before: _Progress, until: int) -> None:
+    def _run(self, rows: DataFrame, newest: int, before: _Progress, until: int) -> list[int]:
+        """Take in `rows`, whose greatest `ts` is `newest`; returns what is `held` afterwards."""
         Step(rows, before.until, until, before.batch_id + 1, self._folder).run(self._advance)
+        return []
 
     def _progress(self, batch_id: int) -> _Progress:
         note = files.read_note(self._job.spark, self._note(batch_id))
@@ -178,15 +182,17 @@ class _EventSteps(_ArrivalSteps):
         self._late = job.log_table("late", self._schema)
         self._held = LogTable(job.spark, f"{self._folder}/held", self._schema)
 
-    def _run(self, rows: DataFrame, before: _Progress, until: int) -> None:
-        """A waiting row is written once, and read back by a filter that reaches the scan."""
+    def _run(self, rows: DataFrame, newest: int, before: _Progress, until: int) -> list[int]:
+        """A waiting row is written once, to a folder whose earlier rows have all had their turn."""
         since, ts = before.until, F.col("ts")
-        known = rows.unionByName(self._held.read_batches(held for held, _ in before.waiting))
-        due = known.where((ts >= since) & (ts < until))
+        in_use = {folder for folder, last in enumerate(before.held) if last >= since}
+        free = min(set(range(len(before.held) + 1)) - in_use)
+        due = rows.unionByName(self._held.read_batches(in_use)).where((ts >= since) & (ts < until))
         step = Step(due, since, until, before.batch_id + 1, self._folder)
         step.append(self._late, rows.where(ts < since))
-        step.append(self._held, rows.where(ts >= until))
+        step.write(partial(self._held.append, rows.where(ts >= until), free))
         step.run(self._advance)
+        return [*before.held[:free], newest, *before.held[free + 1 :]]
 
 
 def _slot(folder: str, batch_id: int) -> str:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from shoptide.operators.skew import MIN_SLICE_ROWS_SETTING
+from shoptide.operators.skew import MIN_BUSY_ROWS_SETTING
 from shoptide.session import build_session
 from tests.odd_shop import odd_tables
 from tests.support import write_tables
@@ -19,7 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            MIN_SLICE_ROWS_SETTING: "1",
+            MIN_BUSY_ROWS_SETTING: "1",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -48,9 +48,11 @@ EXACT_QUERIES = {
     pages.hot_pages_late_corrections: pages_sql.LATE_CORRECTIONS,
     traffic.page_views_hourly_stream: traffic_sql.HOURLY_PAGE_VIEWS,
     traffic.behavior_dashboard_stream: traffic_sql.HOURLY_DASHBOARD,
+    traffic.page_views_hourly_backfill: traffic_sql.HOURLY_PAGE_VIEWS,
     traffic.traffic_rollup: traffic_sql.TRAFFIC_ROLLUP,
     visitors.unique_visitors_exact_stream: visitors_sql.HOURLY_VISITORS,
     visitors.unique_visitors_bitmap_stream: visitors_sql.HOURLY_BITMAP_VISITORS,
+    visitors.unique_visitors_bitmap_backfill: visitors_sql.HOURLY_BITMAP_VISITORS,
     visitors.unique_visitors_running: visitors_sql.RUNNING_VISITORS,
     visitors.unique_visitors_bitmap_error: visitors_sql.BITMAP_ERROR,
     visitors.rolling_active_visitors: visitors_sql.ROLLING_ACTIVE_VISITORS,

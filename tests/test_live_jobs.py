@@ -8,7 +8,18 @@ import time
 
 import pytest
 
-from shoptide.plans import ads, ingest, items, logins, orders, pages, payments, traffic, visitors
+from shoptide.plans import (
+    ads,
+    ingest,
+    items,
+    logins,
+    orders,
+    pages,
+    payments,
+    shopping,
+    traffic,
+    visitors,
+)
 from shoptide.streaming import Source
 from tests.support import MIDNIGHT, assert_rows, crashing_before_commit, data_files, write_rows
 
@@ -155,6 +166,15 @@ def test_orders_are_decided_as_time_passes_and_only_waiting_ones_are_kept(spark,
     assert_rows(job.finish().read("timed_out").select("order_id"), [("b",)])
 
 
+def test_the_room_for_waiting_rows_is_reused(spark, landing, output):
+    job = shopping.cart_abandonment_job(spark, landing.source, output, max_delay=10)
+    for hour in range(4):
+        landing.add(f"1,{hour},1,cart,{hour * 3600}")
+        job.catch_up()
+    assert len(os.listdir(f"{output}/_state/held")) == 2
+    assert_rows(job.finish().read("abandoned").select("item_id"), [(0,), (1,), (2,), (3,)])
+
+
 def test_a_job_that_waits_for_the_end_refuses_to_run_without_one(spark, landing, output):
     with pytest.raises(ValueError, match="max_delay"):
         orders.order_timeout_job(spark, landing.source, output).start("1 second")
