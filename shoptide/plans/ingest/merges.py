@@ -4,8 +4,6 @@ A table is built from its stored log the first time only. Each merge can be repe
 after a failure, and ends in the same table.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +17,10 @@ from shoptide.sources.feeds import BEHAVIOR, ORDER
 from shoptide.sources.tables import IS_VIEW, LINE_KEY, having, read_feed_lines, read_log, read_views
 from shoptide.workspace import materialize, new_folder
 
-ORDER_BUCKETS = 16
+ORDER_SCHEMA = (
+    "order_id string, created_ts bigint, paid_ts bigint, last_ts bigint, action string, "
+    "filed_day bigint"
+)
 
 _ORDER_TIMES = ("created_ts", "paid_ts", "last_ts")
 
@@ -58,29 +59,33 @@ def _as_history(records: DataFrame, is_merged: bool) -> DataFrame:
     return records.select(*BEHAVIOR.fields, F.lit(is_merged).alias("is_merged"), local_day())
 
 
-def order_table(spark: SparkSession, output: str, buckets: int = ORDER_BUCKETS) -> KeyedTable:
+def order_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table `orders`: each order's first creation, first payment and latest event.
 
-    `action` is what the last upsert that named the order did to it. The table is partitioned into
-    `buckets` by a hash of the order id, a number that is fixed when it is first written.
+    `action` is what the last upsert that named the order did to it. An order stays in the
+    partition of its `filed_day`, the UTC day number of its earliest event when it was inserted.
     """
-    schema = "order_id string, created_ts bigint, paid_ts bigint, last_ts bigint, action string"
-    bucket = F.pmod(F.xxhash64("order_id"), buckets)
-    return KeyedTable(spark, f"{output}/orders", StructType.fromDDL(schema), bucket, _merge_orders)
+    schema = StructType.fromDDL(ORDER_SCHEMA)
+    return KeyedTable(spark, f"{output}/orders", schema, F.col("filed_day"), _merge_orders)
 
 
 def upsert_order_lines(lines: DataFrame, orders: KeyedTable) -> DataFrame:
-    """Upsert the events in order `lines`, set the invalid lines aside, and return the table."""
+    """Upsert the events in order `lines`, set the invalid lines aside, and return the table.
+
+    Only the days under which the lines' orders are filed are rewritten.
+    """
     append_new(compacted(invalid_lines(lines, ORDER)), f"{orders.path}_quarantine", LINE_KEY)
-    orders.upsert(_order_times(having(typed_rows(lines, ORDER), "order_id")), uuid.uuid4().hex)
-    return orders.read()
+    orders.recover()
+    known = orders.read().selectExpr("order_id", "filed_day AS known_day")
+    changes = _order_times(having(typed_rows(lines, ORDER), "order_id"))
+    filed = changes.join(known, "order_id", "left")
+    orders.upsert(filed.withColumn("filed_day", F.coalesce("known_day", "filed_day")))
+    return orders.read().drop("filed_day")
 
 
-def order_state_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, buckets: int = ORDER_BUCKETS
-) -> DataFrame:
+def order_state_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the table `orders` from the order log, and upsert the landed order files into it."""
-    orders = order_table(spark, output or new_folder(spark, "orders"), buckets)
+    orders = order_table(spark, output or new_folder(spark, "orders"))
     if not is_written(spark, orders.path):
         stored = _order_times(read_order_events(spark, data_dir))
         orders.replace(stored.withColumn("action", F.lit("unchanged")))
@@ -92,13 +97,15 @@ def _order_times(events: DataFrame) -> DataFrame:
         F.expr(f"min(ts) FILTER (WHERE {IS_CREATE}) AS created_ts"),
         F.expr(f"min(ts) FILTER (WHERE {IS_PAY}) AS paid_ts"),
         F.max("ts").alias("last_ts"),
+        F.expr(f"min(ts) div {DAY} AS filed_day"),
     )
 
 
 def _merge_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    old = stored.select("order_id", F.struct(*_ORDER_TIMES).alias("old"), "action")
-    new = changes.select("order_id", F.struct(*_ORDER_TIMES).alias("new"))
-    merged = old.join(new, "order_id", "full").selectExpr(
+    key = ["order_id", "filed_day"]
+    old = stored.select(*key, F.struct(*_ORDER_TIMES).alias("old"), "action")
+    new = changes.select(*key, F.struct(*_ORDER_TIMES).alias("new"))
+    merged = old.join(new, key, "full").selectExpr(
         "*",
         "least(old.created_ts, new.created_ts) AS created_ts",
         "least(old.paid_ts, new.paid_ts) AS paid_ts",
@@ -138,7 +145,7 @@ def upsert_view_lines(lines: DataFrame, totals: KeyedTable) -> DataFrame:
         .groupBy("window_end_ms")
         .agg(F.sum("count").alias("added_views"))
     )
-    totals.upsert(added, uuid.uuid4().hex)
+    totals.upsert(added)
     return totals.read()
 
 

@@ -1,5 +1,6 @@
 """A Parquet table with one current row per key."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -68,20 +69,33 @@ class KeyedTable:
         """Make `rows` the whole content of the table."""
         self._publish(rows, "static")
 
-    def upsert(self, changes: DataFrame, change_id: int | str) -> None:
-        """Merge `changes` into the table, once however often the latest `change_id` is retried.
+    def upsert(self, changes: DataFrame, change_id: int | str | None = None) -> None:
+        """Merge `changes` into the table, unless they are a retry of the latest `change_id`.
 
-        The merged partitions are first written in full beside the table and then copied in. A
-        retry that finds them there only copies again, so it neither applies an increment twice
-        nor builds on a partition that the failure left half replaced.
+        The merged partitions are first written in full beside the table and then copied in, so a
+        failure can neither apply an increment twice nor lose a half-replaced partition.
         """
-        staged = f"{self.path}.staged"
-        if files.read_note(self.spark, f"{staged}/_CHANGE") != f"{change_id}\n":
-            with cached(changes):
-                merged = self.merge(self.read_around(changes), changes)
-                merged.select(*self.schema.names).write.parquet(staged, mode="overwrite")
-            files.write_note(self.spark, f"{staged}/_CHANGE", f"{change_id}\n")
-        self._publish(self.spark.read.schema(self.schema).parquet(staged), "dynamic")
+        self.recover()
+        change = f"{uuid.uuid4() if change_id is None else change_id}\n"
+        if files.read_note(self.spark, f"{self._staging}/copied") == change:
+            return
+        with cached(changes):
+            merged = self.merge(self.read_around(changes), changes).select(*self.schema.names)
+            merged.write.parquet(f"{self._staging}/rows", mode="overwrite")
+        files.write_note(self.spark, f"{self._staging}/rows/_CHANGE", change)
+        self.recover()
+
+    def recover(self) -> None:
+        """Copy in the last change if it was staged in full but not copied to its end."""
+        change = files.read_note(self.spark, f"{self._staging}/rows/_CHANGE") or ""
+        copied = files.read_note(self.spark, f"{self._staging}/copied")
+        if change.endswith("\n") and change != copied:
+            self._publish(read_table(self.spark, f"{self._staging}/rows", self.schema), "dynamic")
+            files.write_note(self.spark, f"{self._staging}/copied", change)
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}.staging"
 
     def _publish(self, rows: DataFrame, overwrite_mode: str) -> None:
         placed = rows.select(*self.schema.names, self.partition.alias(_PART))

@@ -1,9 +1,12 @@
 """Loads and merges that are repeated. The lines, good and corrupted, are made up for the tests."""
 
+from unittest import mock
+
 import pytest
 
 from shoptide.plans import ads, ingest, items
 from shoptide.plans.ingest import check_sql
+from shoptide.sinks.upsert import KeyedTable
 from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, data_files, write_tables
 
 
@@ -29,6 +32,23 @@ def test_a_repeated_order_upsert_leaves_the_times_unchanged(spark, odd_shop, tmp
     assert_rows(again, [(*row[:-1], "unchanged") for row in first])
 
 
+def test_an_order_upsert_spares_other_days_and_mends_a_crashed_one(spark, tmp_path):
+    log = [(day, order_id, "create", "", day * 86400) for day, order_id in enumerate("ab")]
+    log.append((2, "c", "create", "", 86401))
+    output = str(tmp_path / "output")
+    ingest.order_state_upsert(spark, write_tables(tmp_path / "before", order_log=log), output)
+    first_day = data_files(f"{output}/orders/part=0")
+
+    landed = write_tables(tmp_path / "after", feed_lines=[(1, "new", "order", "b,pay,p,200000")])
+    with mock.patch.object(KeyedTable, "_publish", side_effect=OSError), pytest.raises(OSError):
+        ingest.order_state_upsert(spark, landed, output)
+    for file in data_files(f"{output}/orders/part=1"):
+        file.unlink()
+    orders = ingest.order_state_upsert(spark, landed, output)
+    assert_rows(orders.select("order_id", "paid_ts"), [("a", None), ("b", 200000), ("c", None)])
+    assert first_day and data_files(f"{output}/orders/part=0") == first_day
+
+
 def test_a_file_that_was_sent_in_part_is_completed(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
