@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.frames import stacked
 from shoptide.operators.skew import Salting
 from shoptide.workspace import materialize
 
@@ -33,6 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _rename(names: DataFrame, later: DataFrame) -> DataFrame:
+    """Follow each node's name to the `later` name of that name, if it has one."""
     final = later.selectExpr("node AS component", "component AS final")
     return names.join(final, "component", "left").selectExpr(
         "node", "coalesce(final, component) AS component"
@@ -74,10 +76,9 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         hubs = memberships.join(layers[-1], "node").groupBy("hub").agg(nearest)
         adjacent = by_hub.join(hubs).groupBy("node").agg(nearest)
         # Adjacency is mutual, so a neighbour that is not new lies in one of the last two layers.
-        known = reduce(DataFrame.union, layers[-2:])
+        known = stacked(layers[-2:])
         layers.append(materialize(adjacent.join(known, "node", "left_anti")))
-    labelled = (layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
-    return reduce(DataFrame.union, labelled)
+    return stacked(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:

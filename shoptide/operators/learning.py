@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.sinks.tables import few_rows
+from shoptide.frames import few_rows
 
 # Weights are pulled towards 0 a little in any case, and the more the fewer examples there are.
 _BASE_PENALTY = 0.001

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import floor_to
-from shoptide.operators.ranking import most_viewed, top_n
+from shoptide.operators.ranking import top_n
 from shoptide.session import task_slots
 
 SPAN = ("first_end", "last_end")
 
 _WINDOWS_PER_BLOCK = 4096
+_WINDOWS_PER_PERIOD = 12
 
 
 @dataclass(frozen=True)
@@ -159,20 +160,36 @@ def sliding_top(
 ) -> DataFrame:
     """The `top` keys of every window by their total of `views`; the smaller key wins a tie.
 
-    Levels with the same span compete in the same windows, so only the `top` of them are spelled
-    out. That is a bounded number per window, however long the tail of rarely viewed keys is.
+    Levels with the same span compete in the same windows, so only the `top` of them go on. That
+    is a bounded number per window, however long the tail of rarely viewed keys is. Cut into short
+    periods, many more spans are the same, and only the `top` of those are spelled out.
 
     Args:
         also: Further measures to total for the listed keys.
-        ending: Rank only the windows that end after the first second and by the second.
+        ending: Two times `(after, until)`, to rank only the windows that end between them.
     """
     measures = ["views", *also]
     viewed = levels(spans, windows, [key], measures).where("views > 0")
     if ending is not None:
         viewed = ending_between(viewed, windows, *ending)
-    contenders = top_n(viewed, SPAN, [F.desc("views"), key], top)
-    # Spark would size the next tasks by their small input, blind to how it fans out.
-    tasks = task_slots(spans.sparkSession)
-    spread = contenders.repartition(tasks, floor_to(F.col("first_end"), windows.length))
-    ranked = most_viewed(each_window(spread, windows), key, top)
+    order = [F.desc("views"), key]
+    pieces = _cut_into_periods(top_n(viewed, SPAN, order, top), windows)
+    contenders = top_n(pieces, [*SPAN, "period"], order, top)
+    ranked = top_n(each_window(contenders, windows), ["window_end_ms", "period"], order, top)
     return ranked.select("window_end_ms", "rank_no", key, *measures)
+
+
+def _cut_into_periods(spans: DataFrame, windows: Windows) -> DataFrame:
+    """Cut spans at the borders of short periods, and bring each `period` to one task.
+
+    The number of tasks is fixed, since Spark would size them by their input, blind to its fan-out.
+    """
+    width = _WINDOWS_PER_PERIOD * windows.slide
+    periods = F.sequence(floor_to(F.col("first_end"), width), "last_end", F.lit(width))
+    return (
+        spans.where("first_end <= last_end")
+        .withColumn("period", F.explode(periods))
+        .withColumn("first_end", F.greatest("first_end", "period"))
+        .withColumn("last_end", F.least("last_end", F.col("period") + (width - windows.slide)))
+        .repartition(task_slots(spans.sparkSession), "period")
+    )

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.concurrency import together
+from shoptide.frames import few_rows
 from shoptide.functions.time import HOUR, MINUTE
 from shoptide.operators.learning import fit_weights, probability, quality_report
 from shoptide.plans.ads.clicks import CLICK_BOUND, read_clicks
-from shoptide.sinks.tables import few_rows, replace_table
+from shoptide.sinks.tables import replace_table
 from shoptide.sources.tables import read_click_verdicts
 from shoptide.workspace import materialize, new_folder
 

@@ -34,7 +34,8 @@ def ad_click_filter_job(
     """Pass a user's first `bound` daily clicks on an ad to the table `accepted`.
 
     The next click goes to the table `blacklist` as that day's one alert, and the rest are dropped.
-    Clicks are counted as they arrive, each in the day of its own time in `zone`.
+    Clicks are counted as they arrive, each in the day of its own time in `zone`. With a
+    `max_delay`, the counts of past days expire, and clicks for those days no longer pass.
     """
     job = StreamJob(spark, output)
     accepted = job.log_table("accepted", CLICK_SCHEMA)

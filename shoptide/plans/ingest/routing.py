@@ -1,11 +1,12 @@
 """Validating the lines of all five CSV feeds together, and routing them to their tables."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.concurrency import together
+from shoptide.frames import stacked
 from shoptide.sinks.tables import append_new, compacted, replace_table
 from shoptide.sources.csv_lines import check_lines, typed_rows
 from shoptide.sources.feeds import CSV_FEEDS, LINES
@@ -63,7 +64,7 @@ def feed_strict_load(spark: SparkSession, data_dir: str, output: str | None = No
         for name in CSV_FEEDS
     )
     tables = dict(zip(CSV_FEEDS, together(spark, loads)))
-    loaded = _stack(tables).groupBy(_FILE_KEY).agg(F.count("*").alias("loaded_rows"))
+    loaded = _loaded_rows(tables).groupBy(_FILE_KEY).agg(F.count("*").alias("loaded_rows"))
     manifest = verdicts.join(loaded, _FILE_KEY, "left").fillna({"loaded_rows": 0})
     return replace_table(manifest, f"{output}/manifest")
 
@@ -98,9 +99,9 @@ def feed_load_restart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, what `feed_load_job` loads and rejects when it is stopped midway and restarted."""
     replay = Replay(spark, data_dir, LINES)
     job = replay.through(feed_load_job(spark, *replay.sources, new_folder(spark, "loads")))
-    loaded = _stack({name: job.read(name) for name in CSV_FEEDS})
+    loaded = _loaded_rows({name: job.read(name) for name in CSV_FEEDS})
     return (
-        loaded.unionByName(job.read("quarantine").select(_FILE_KEY), allowMissingColumns=True)
+        stacked([loaded, job.read("quarantine").select(_FILE_KEY)])
         .groupBy(_FILE_KEY)
         .agg(
             F.count("ts").alias("loaded_rows"),
@@ -115,9 +116,8 @@ def _rows_of(lines: DataFrame, feed: str) -> DataFrame:
     return typed_rows(lines.where(F.col("feed") == feed), CSV_FEEDS[feed])
 
 
-def _stack(tables: dict[str, DataFrame]) -> DataFrame:
+def _loaded_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """The `feed`, `file_name` and `ts` of all rows in the typed tables."""
-    parts = (
+    return stacked(
         rows.select(F.lit(name).alias("feed"), "file_name", "ts") for name, rows in tables.items()
     )
-    return reduce(DataFrame.union, parts)

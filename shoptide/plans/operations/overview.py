@@ -1,10 +1,9 @@
 """All feeds side by side: their figures per hour and their alerts."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import stacked
 from shoptide.functions.time import hour_end_ms, utc_text
 from shoptide.operators.patterns import followed_within
 from shoptide.plans.ads.clicks import CLICK_BOUND, first_clicks, read_clicks
@@ -48,9 +47,9 @@ def operations_hourly_overview(
         ),
         clicks.select(hour_end_ms()).union(orders.select(hour_end_ms())),
     ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    sums = [F.sum(name).alias(name) for name in stacked.columns[1:]]
-    overview = stacked.groupBy("window_end_ms").agg(*sums).fillna(0)
+    figures = stacked(parts)
+    sums = [F.sum(name).alias(name) for name in figures.columns if name != "window_end_ms"]
+    overview = figures.groupBy("window_end_ms").agg(*sums).fillna(0)
     return replace_table(overview, f"{output or new_folder(spark, 'operations')}/overview")
 
 

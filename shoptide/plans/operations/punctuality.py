@@ -1,14 +1,13 @@
 """How far the feeds break time order, and what it costs not to wait for them."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import few_rows, stacked
 from shoptide.functions.time import hour_end_ms
 from shoptide.operators.timeline import Timeline, greatest
-from shoptide.sinks.tables import few_rows
 from shoptide.sources.feeds import BEHAVIOR, CSV_FEEDS
 from shoptide.sources.tables import IS_VIEW, read_log
 
@@ -44,7 +43,7 @@ def feed_disorder_audit(
         read_log(spark, data_dir, feed, "ts").select(F.lit(feed.table).alias("feed"), "seq", "ts")
         for feed in feeds
     ]
-    timeline = Timeline.of(reduce(DataFrame.union, logs), ["feed"], ["seq"])
+    timeline = Timeline.of(stacked(logs), ["feed"], ["seq"])
     lags = timeline.before(clock_ts=greatest(F.col("ts"))).rows.selectExpr(
         "feed", "greatest(clock_ts - ts, 0) AS lag"
     )
@@ -54,7 +53,7 @@ def feed_disorder_audit(
         for wait in waits
     ]
     return (
-        lags.unionByName(every_feed, allowMissingColumns=True)
+        stacked([lags, every_feed])
         .groupBy("feed")
         .agg(
             F.count("lag").alias("row_count"),

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import few_rows
 from shoptide.functions.time import local_day, local_hour
 from shoptide.operators.learning import fit_weights, probability, quality_report
-from shoptide.sinks.tables import few_rows, replace_table
+from shoptide.sinks.tables import replace_table
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import ACTIONS, read_log
 from shoptide.workspace import materialize, new_folder

@@ -3,8 +3,7 @@
 Every table is an ordinary folder of Parquet files with one writer at a time.
 """
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,17 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide import files
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame; the limit lets the optimizer see that it is empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def few_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
-    """A frame of a few literal rows, such as a model's weights; it needs no Python workers."""
-    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(literal))
+from shoptide.frames import no_rows
 
 
 def is_written(spark: SparkSession, path: str) -> bool:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide import files
-from shoptide.sinks.tables import among, compacted, no_rows, read_table
+from shoptide.frames import no_rows
+from shoptide.sinks.tables import among, compacted, read_table
 from shoptide.workspace import cached
 
 # Takes the stored rows and the changes, and returns the rows that replace the stored ones.

@@ -54,8 +54,8 @@ class StreamJob:
     ) -> DataFrame:
         """Stream the records of `feed` that are `wanted` and have the fields it `needs`.
 
-        The stream has those fields, the ones it `keeps` and the order of arrival. Unreadable and
-        incomplete records go to the table `rejected_<feed>` with a reason.
+        `wanted` is a SQL condition. The stream has the needed fields, the ones it `keeps` and the
+        order of arrival. Unreadable and incomplete records go to the table `rejected_<feed>`.
         """
         records = screen(open_feed(self.spark, source, feed), needs, wanted)
         name = f"rejected_{feed.name}"

@@ -10,7 +10,7 @@ import json
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide import files
 from shoptide.concurrency import together
-from shoptide.sinks.tables import LogTable, compacted, no_rows
+from shoptide.frames import no_rows, stacked
+from shoptide.sinks.tables import LogTable, compacted
 from shoptide.sinks.upsert import KeyedTable
 from shoptide.streaming.intake import FURTHEST_TS, arrival_columns, with_seq
 from shoptide.streaming.job import StreamJob
@@ -129,10 +130,7 @@ class _ArrivalSteps:
         self._advance = advance
         self._folder = f"{job.output}/_state"
         self._start = _Progress(-1, BEGINNING, dict.fromkeys(feeds, BEGINNING), [])
-        self._stream = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            (stream.withColumn("feed", F.lit(name)) for name, stream in feeds.items()),
-        )
+        self._stream = stacked(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
         fields = self._stream.drop(*arrival_columns(self._stream)).schema
         self._schema = StructType([StructField("seq", LongType()), *fields])
 

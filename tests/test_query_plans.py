@@ -1,5 +1,7 @@
 """Properties of physical plans on which the jobs' behaviour at scale rests."""
 
+import re
+
 import pytest
 
 from shoptide.plans import ads, items, orders, payments, promotion, shopping, visitors
@@ -23,11 +25,16 @@ def test_the_view_filter_and_the_column_list_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [items.hot_items_backfill, items.trending_items, ads.top_ads_by_province]
+    ("query", "limits"),
+    [
+        (items.trending_items, ["Partial", "Final"]),
+        (items.hot_items_backfill, ["Partial", "Final", "Final", "Final"]),
+        (ads.top_ads_by_province, ["Partial", "Final", "Partial", "Final"]),
+    ],
 )
-def test_top_lists_are_cut_before_their_shuffle(plan_of, query):
-    plan = plan_of(query)
-    assert plan.count(", Partial") == plan.count(", Final") > 0
+def test_top_lists_are_cut_before_their_shuffle(plan_of, query, limits):
+    limits_from_the_scan_up = re.findall(r"row_number\(\), \d+, (\w+)", plan_of(query))
+    assert limits_from_the_scan_up == limits
 
 
 def test_events_are_not_copied_into_their_windows(plan_of):
