@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,12 @@ T = TypeVar("T")
 def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """The results of `actions`, whose Spark jobs share the cluster instead of taking turns.
 
-    They belong to the caller's job group, and all have ended before a failure is raised.
+    They belong to the caller's job group and scratch space, and all have ended before a failure
+    is raised.
     """
     with ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        outcomes = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [outcome.result() for outcome in outcomes]

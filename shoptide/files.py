@@ -16,6 +16,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The form of `path` that names its file system and does not depend on the working folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded form of `path`."""
     system, location = _locate(spark, path)
@@ -31,6 +37,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in `folder`; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made, with all that is in it."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     system, location = _locate(spark, path)
@@ -45,10 +65,15 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

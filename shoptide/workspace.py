@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide import files
 from shoptide.session import is_local
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -31,16 +37,45 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shoptide/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str = "intermediate") -> str:
+    """A new folder that lasts as long as the enclosing `scratch_space`, if there is one."""
+    path = new_folder(spark, purpose)
+    _scratch_folders.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the intermediate results that were written in it."""
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            files.remove(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the planner
     the true size of the result, so that a join broadcasts it only if it really is small.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows if rows in _folder_of else _store(rows, scratch_folder(rows.sparkSession))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and delete what it has materialized on the way."""
+    path = scratch_folder(spark)
+    with scratch_space(spark):
+        return _store(compute(), path)
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the files of a result of `materialize` that nothing will read again."""
+    files.remove(stored.sparkSession, _folder_of.pop(stored))
 
 
 @contextmanager
@@ -53,3 +88,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
