@@ -2,7 +2,7 @@
 
 Names and words compress well next to the code around them and a dictionary of common identifiers.
 A random key does not. So each long string in a sensitive context is compressed together with its
-surroundings by a primed Zstandard compressor, and reported if it adds nearly a byte per character.
+surroundings by a primed Zstandard compressor, and reported if it adds most of a byte per character.
 This finds keys of formats that no pattern knows. It is one pass over the rows without a shuffle.
 """
 
@@ -32,18 +32,21 @@ _KEY_FORMATS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"
 _CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-]{16,}={0,2}", re.ASCII)
 _CONTEXT_CHARS = 48
 _SURROUNDING_CHARS = 256
+_PART_CHARS = 64
+_PREAMBLE_BYTES = 1024
+_FEWEST_LETTERS = 3
 
 # What comes right before a secret: the name of one, an HTTP scheme, or the user in a URL.
 _SENSITIVE_LEAD = re.compile(
     r"""(?:(?:pass|pwd|secret|token|key|auth|credential|signature|session|cookie|salt)
-            [\w.-]{0,24}["'\]]*(?:\s*[:=>(,]+|\ is|\ (?=["']))
-        | \b(?:bearer|basic|password|passphrase|secret|token|key)\ 
+            [\w.-]{0,24}["'\]]*(?:\s*[:=>(,]+|\sis|\s(?=["']))
+        | \b(?:bearer|basic|password|passphrase|secret|token|key)\s
         | ://[^\s/:@]+:
         )\s*["'`]?\Z""",
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
 # How the tokens of well-known services and JSON web tokens begin.
-_ISSUER_PREFIXES = ("AIza", "eyJ", "ghp_", "gho_", "github_pat_", "glpat-", "hf_", "sk-", "sk_", "xox")
+_ISSUER_PREFIXES = tuple("AIza eyJ gho_ ghp_ github_pat_ glpat- hf_ sk- sk_ xox".split())
 
 # Words of which names in code and configuration are commonly made.
 COMMON_IDENTIFIERS = tuple(
@@ -79,7 +82,7 @@ class Scanner:
     compressed bytes per character. Kinds are found independently, so their spans may overlap.
     """
 
-    min_novelty: float = 0.7
+    min_novelty: float = 0.72
     identifiers: Sequence[str] = COMMON_IDENTIFIERS
 
     def spans(self, text: str) -> list[Span]:
@@ -90,19 +93,22 @@ class Scanner:
     def novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes per character that `text[start:end]` adds to its surroundings.
 
-        Repeats of the string are taken out of the surroundings, or a key would excuse itself.
+        Repeats of the string are taken out of the surroundings, or a key would excuse itself. Case
+        is ignored, and a long string is measured in parts, so that one threshold suits all.
         """
-        candidate = text[start:end]
-        reach = _SURROUNDING_CHARS
+        candidate, reach = text[start:end], _SURROUNDING_CHARS
         around = text[max(start - reach, 0) : end + reach].replace(candidate, "")
-        known = _without_cut_words(around, start > reach, end + reach < len(text)).encode()
-        compress = _primed_compressor(tuple(self.identifiers)).compress
-        return (len(compress(known + candidate.encode())) - len(compress(known))) / len(candidate)
+        around = _without_cut_words(around, start > reach, end + reach < len(text))
+        compressor, preamble = _primed(tuple(self.identifiers))
+        known, new = preamble + around.lower().encode(), candidate.lower().encode()
+        parts = [new[at : at + _PART_CHARS] for at in range(0, len(new), _PART_CHARS)]
+        sizes = sum(len(compressor.compress(known + part)) for part in parts)
+        return (sizes - len(parts) * len(compressor.compress(known))) / len(candidate)
 
     def _novel_spans(self, text: str) -> Iterator[Span]:
-        for candidate in _CANDIDATE.finditer(text):
-            start, end = candidate.span()
-            if _is_sensitive(text, start, end) and self.novelty(text, start, end) >= self.min_novelty:
+        candidates = (match.span() for match in _CANDIDATE.finditer(text))
+        for start, end in (span for span in candidates if _is_sensitive(text, *span)):
+            if self.novelty(text, start, end) >= self.min_novelty:
                 yield Span("novel", start, end, start)
 
 
@@ -151,10 +157,12 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 
 def _is_sensitive(text: str, start: int, end: int) -> bool:
-    """Whether a string that is no plain word stands where a secret would, or begins like one."""
+    """Whether a string that is no word or number stands where a secret would, or begins so."""
     candidate = text[start:end]
     if candidate.isalpha() and (candidate[1:].islower() or candidate.isupper()):
         return False
+    if sum(map(str.isalpha, candidate)) < _FEWEST_LETTERS:
+        return False
     lead = _SENSITIVE_LEAD.search(text, max(start - _CONTEXT_CHARS, 0), start)
     return lead is not None or candidate.startswith(_ISSUER_PREFIXES)
 
@@ -165,10 +173,14 @@ def _without_cut_words(window: str, cut_in_front: bool, cut_behind: bool) -> str
 
 
 @lru_cache(maxsize=4)
-def _primed_compressor(identifiers: tuple[str, ...]) -> zstandard.ZstdCompressor:
-    snake_case = "_".join(identifiers)
-    spellings = [snake_case.upper(), "".join(map(str.capitalize, identifiers)), snake_case]
-    dictionary = zstandard.ZstdCompressionDict(
-        " ".join(spellings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
-    )
-    return zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+def _primed(identifiers: tuple[str, ...]) -> tuple[zstandard.ZstdCompressor, bytes]:
+    """A compressor whose dictionary holds the `identifiers`, and a preamble for what it is given.
+
+    The dictionary offers matches only. The preamble supplies enough ordinary letters for them to
+    get short codes even where there are hardly any surroundings; it is spelled backwards so that
+    the dictionary does not swallow it.
+    """
+    names = "_".join(identifiers).lower().encode()
+    dictionary = zstandard.ZstdCompressionDict(names, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+    return compressor, names[:_PREAMBLE_BYTES][::-1]
