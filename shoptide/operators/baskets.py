@@ -24,31 +24,43 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     # Only an item that is in two baskets, in a basket of two items, can be part of a result.
     sized = salted_join(contents, sizes.where("size > 1"), ["basket"])
-    edges = materialize(sized.join(popularity.where("popularity > 1"), "item"))
+    by_item = Salting.of(contents, ["item"])
+    edges = materialize(by_item.applied_to(sized).join(popularity.where("popularity > 1")))
 
-    counted = (
-        _pairs_with_popular_items(edges)
-        .union(_witnessed_pairs(edges))
-        .selectExpr("least(item, other) AS item_a", "greatest(item, other) AS item_b", "basket")
+    counted = materialize(
+        basket_pairs(edges)
         .groupBy("item_a", "item_b")
-        .agg(F.count_distinct("basket").alias("baskets"))
-        .where("baskets > 1 AND item_a < item_b")
+        .agg(F.count("*").alias("baskets"))
+        .where("baskets > 1")
     )
+    pairs = counted
     for side in ("a", "b"):
         alone = popularity.selectExpr(f"item AS item_{side}", f"popularity AS baskets_{side}")
-        counted = counted.join(alone, f"item_{side}")
-    return counted
+        pairs = Salting.of(counted, [f"item_{side}"]).applied_to(pairs).join(alone)
+    return pairs
+
+
+def basket_pairs(edges: DataFrame) -> DataFrame:
+    """Once per `basket`, every pair `item_a` < `item_b` of it that may be in another one too.
+
+    `edges` has each `item` of a `basket`, with the item's `popularity` and the basket's `size`.
+    """
+    pairs = _pairs_with_popular_items(edges).union(_witnessed_pairs(edges))
+    return pairs.selectExpr(
+        "basket", "least(item, other) AS item_a", "greatest(item, other) AS item_b"
+    )
 
 
 def _pairs_with_popular_items(edges: DataFrame) -> DataFrame:
     popular = edges.where("popularity >= size").selectExpr("basket", "item AS other")
-    return salted_join(edges.select("basket", "item"), popular, ["basket"])
+    paired = salted_join(edges, popular, ["basket"]).where("popularity < size OR item < other")
+    return paired.select("basket", "item", "other")
 
 
 def _witnessed_pairs(edges: DataFrame) -> DataFrame:
     rare = edges.where("popularity < size").select("basket", "size", "item")
     holders = edges.selectExpr("item", "basket AS witness")
-    witnessed = materialize(rare.join(holders, "item").where("witness != basket"))
+    witnessed = materialize(salted_join(holders, rare, ["item"]).where("witness != basket"))
     # Where many witnesses share the same items, taking them as one gives fewer pairs.
     crowded = (
         witnessed.groupBy("basket", "size", "witness")
@@ -64,4 +76,4 @@ def _witnessed_pairs(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     paired = salted_join(groups, groups.withColumnRenamed("item", "other"), ["basket", "witness"])
-    return paired.select("basket", "item", "other")
+    return paired.where("item < other").select("basket", "item", "other").distinct()

@@ -1,7 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Every iteration is materialized in the shared folder, so plans stay short and a lost executor
-costs one iteration at most. No node's neighbours are ever collected into a list.
+costs one iteration at most. Iterations that are no longer needed are deleted. No node's
+neighbours are ever collected into a list, and the joins on hubs are salted.
 """
 
 import math
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.frames import stacked
-from shoptide.operators.skew import Salting
-from shoptide.workspace import materialize
+from shoptide.operators.skew import Salting, salted_join
+from shoptide.workspace import discard, distill, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,22 +22,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is contraction by random priorities, after Bögeholz, Brand and Todor (2020). Each node
     picks the neighbour with the least hash, takes the name of that one's pick, and the edges inside
     a name disappear. The graph shrinks by a factor each time, so even a long chain needs only
-    logarithmically many passes. Every join shuffles both of its sides, or broadcasts a stored
-    table that is small, which lets Spark split the partitions of a hub.
+    logarithmically many passes.
     """
+    return distill(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = materialize(edges.select("src", "dst").distinct())
     while not renamings or not edges.isEmpty():
         picks = materialize(_least_neighbour(edges))
         renamings.append(materialize(_rename(picks, picks)))
-        edges = materialize(_between_names(edges, renamings[-1]))
-    return materialize(reduce(lambda later, names: _rename(names, later), reversed(renamings)))
+        contracted = materialize(_between_names(edges, renamings[-1]))
+        discard(picks)
+        discard(edges)
+        edges = contracted
+    return reduce(lambda later, names: _rename(names, later), reversed(renamings))
 
 
 def _rename(names: DataFrame, later: DataFrame) -> DataFrame:
     """Follow each node's name to the `later` name of that name, if it has one."""
     final = later.selectExpr("node AS component", "component AS final")
-    return names.join(final, "component", "left").selectExpr(
+    return salted_join(names, final, ["component"], "left").selectExpr(
         "node", "coalesce(final, component) AS component"
     )
 
@@ -53,9 +60,11 @@ def _least_neighbour(edges: DataFrame) -> DataFrame:
 
 
 def _between_names(edges: DataFrame, names: DataFrame) -> DataFrame:
+    half_named = salted_join(edges, names.selectExpr("node AS src", "component AS one"), ["src"])
     return (
-        edges.join(names.selectExpr("node AS src", "component AS one"), "src")
-        .join(names.selectExpr("node AS dst", "component AS other"), "dst")
+        Salting.of(edges, ["dst"])
+        .applied_to(half_named)
+        .join(names.selectExpr("node AS dst", "component AS other"))
         .where("one != other")
         .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
         .distinct()
@@ -68,16 +77,23 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     Returns each reachable `node` with its distance in `hops` and the least `source` at that
     distance. The search passes through the hubs, so their members are never paired.
     """
+    return distill(memberships.sparkSession, lambda: _search(memberships, sources))
+
+
+def _search(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     memberships = materialize(memberships.select("node", "hub").distinct())
-    by_hub = Salting.of(memberships, ["hub"])
+    nearest = F.min("source").alias("source")
     layers = [materialize(sources.selectExpr("node", "node AS source").distinct())]
-    while not layers[-1].isEmpty():
-        nearest = F.min("source").alias("source")
-        hubs = memberships.join(layers[-1], "node").groupBy("hub").agg(nearest)
-        adjacent = by_hub.join(hubs).groupBy("node").agg(nearest)
-        # Adjacency is mutual, so a neighbour that is not new lies in one of the last two layers.
-        known = stacked(layers[-2:])
-        layers.append(materialize(adjacent.join(known, "node", "left_anti")))
+    with (
+        Salting.of(memberships, ["node"]).pinned() as by_node,
+        Salting.of(memberships, ["hub"]).pinned() as by_hub,
+    ):
+        while not layers[-1].isEmpty():
+            hubs = by_node.join(layers[-1]).groupBy("hub").agg(nearest)
+            adjacent = by_hub.join(hubs).groupBy("node").agg(nearest)
+            # Adjacency is mutual, so a neighbour that is not new lies in the last two layers.
+            known = stacked(layers[-2:])
+            layers.append(materialize(adjacent.join(known, "node", "left_anti")))
     return stacked(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
 
 
@@ -113,15 +129,17 @@ def _arrivals(nodes: DataFrame, exits: DataFrame, damping: float, error: float)
     passes = math.ceil(math.log(error * (1 - damping) / (2 * size), damping))
     state, jump = nodes.withColumn("inflow", F.lit(0.0)), 1 / size
     with Salting.of(exits, ["src"]).pinned() as by_source:
-        for _ in range(passes):
+        for done in range(passes):
             leaving = state.selectExpr("node AS src", f"inflow + {jump!r}D AS mass")
             sent = by_source.join(leaving).selectExpr("dst", "mass * chance", "0D")
-            state = materialize(
+            earlier, state = state, materialize(
                 state.selectExpr("node", "0D AS inflow", "inflow AS last_inflow")
                 .union(sent)
                 .groupBy("node")
                 .agg(F.sum("inflow").alias("inflow"), F.sum("last_inflow").alias("last_inflow"))
             )
+            if done:
+                discard(earlier)
             followed, moved = state.selectExpr(
                 "coalesce(sum(inflow), 0)", "coalesce(max(abs(inflow - last_inflow)), 0)"
             ).first()

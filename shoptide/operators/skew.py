@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.session import task_slots
-from shoptide.workspace import cached
+from shoptide.workspace import cached, materialize
 
 MAX_CUTS = 20_000
 MIN_BUSY_ROWS_SETTING = "spark.shoptide.minBusyRows"
+MAX_BROADCAST_ROWS_SETTING = "spark.shoptide.maxBroadcastKeys"
 
 _MIN_BUSY_ROWS = 4000
+_MAX_BROADCAST_ROWS = 2_000_000
 _CUTS_PER_TASK = 16
 _SAMPLED_ROWS_PER_CUT = 10
 
@@ -66,6 +68,29 @@ def cuts_passed(cuts: Sequence[Sequence[int]], place: Column) -> Column:
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
+def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """Sorted values of a whole-numbered `column` that cut `rows` into about equal `parts`."""
+    if parts < 2:
+        return []
+    shares = [part / parts for part in range(1, parts)]
+    return sorted(set(rows.agg(F.percentile_approx(column, shares, 100 * parts)).first()[0] or []))
+
+
+def part_number(cuts: Sequence[int], column: str) -> Column:
+    """In which of the parts between `cuts` a row lies, from 0; a cut begins its part."""
+    return cuts_passed([[cut] for cut in cuts], F.array(column)) if cuts else F.lit(0)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Store fixed-width `keys` and mark them for broadcast if they are counted to be few.
+
+    That spares the wide rows they are joined with a shuffle. More keys are joined by shuffle.
+    """
+    stored = materialize(keys)
+    most = int(keys.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
 @dataclass(frozen=True)
 class Salting:
     """One side of a join, with its busy keys spread over several tasks.
@@ -86,7 +111,12 @@ class Salting:
         shares = json.dumps(Counter(cut[0] for cut in cuts))
         share = F.from_json(F.lit(shares), "map<string, bigint>")[key_hash(keys).cast("string")]
         salts = F.when(is_busy(keys, cuts), share).otherwise(1)
-        return cls(rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts)), keys, salts)
+        return cls(rows, keys, salts).applied_to(rows)
+
+    def applied_to(self, rows: DataFrame) -> Salting:
+        """Salt other `rows` that have the same busy keys, without looking at them first."""
+        salt = F.pmod(F.xxhash64(*rows.columns), self.salts_of_key)
+        return replace(self, salted=rows.withColumn("salt", salt))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the rows with `other` on the keys."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.evaluation import small_group
 from shoptide.operators.ranking import top_n
 from shoptide.operators.skew import cuts_passed, find_cuts, is_busy, key_hash
+from shoptide.workspace import materialize
 
 _SLICE = "slice_no"
 _OUTSIDE = "outside_slice"
@@ -63,10 +64,16 @@ class Timeline:
         """Order `rows` within `keys`, or all together if there are none.
 
         The `keys` are never null. The `order` columns are whole numbers, never null, and together
-        unique within a key. `rows` is scanned several times, so materialize or cache it first
-        if it is costly to compute.
+        unique within a key. Summaries of busy keys need further passes, so `rows` is then stored.
         """
         cuts = find_cuts(rows, keys, order)
+        return cls.cut_at(cuts, materialize(rows) if cuts else rows, keys, order)
+
+    @classmethod
+    def cut_at(
+        cls, cuts: list[list[int]], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> Timeline:
+        """The same for known `cuts`, as `find_cuts` gives them, and `rows` that are cheap to read."""
         if not cuts:
             return cls(rows.withColumn(_SLICE, small_group(order[0])), keys, order, None)
         busy = is_busy(keys, cuts)
@@ -168,11 +175,14 @@ def _pack(columns: dict[str, Column]) -> Column:
     return F.struct(*(column.alias(name) for name, column in columns.items())).alias(_OUTSIDE)
 
 
-def with_clock(rows: DataFrame, start: int | None = None) -> DataFrame:
+def with_clock(
+    rows: DataFrame, start: int | None = None, seq_cuts: Sequence[int] | None = None
+) -> DataFrame:
     """Add `clock_ts`: the greatest `ts` that had arrived before the row, going by `seq`.
 
     This is the event time that a consumer has reached when it gets the row. `start` is where the
-    clock stood before the first row.
+    clock stood before the first row. Sorted `seq_cuts` that divide the rows evenly spare a sample.
     """
-    clocked = Timeline.of(rows, [], ["seq"]).before(clock_ts=greatest(F.col("ts"))).rows
+    cuts = find_cuts(rows, [], ["seq"]) if seq_cuts is None else [[0, seq] for seq in seq_cuts]
+    clocked = Timeline.cut_at(cuts, rows, [], ["seq"]).before(clock_ts=greatest(F.col("ts"))).rows
     return clocked.withColumn("clock_ts", F.greatest("clock_ts", F.lit(start).cast("bigint")))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.time import HOUR, MINUTE, hour_end_ms, local_day
 from shoptide.operators.ranking import top_n
-from shoptide.operators.windows import Windows, sliding_top, with_span
+from shoptide.operators.skew import salted_join
+from shoptide.operators.windows import SPAN, Windows, sliding_top, with_span
 from shoptide.plans.ads.clicks import blacklisted_ads, read_clicks
 from shoptide.sinks.tables import replace_table
 from shoptide.sources.feeds import BEHAVIOR
@@ -167,14 +168,11 @@ def hot_items_without_blacklisted(
     """The hot list without the views of users who are blacklisted for click fraud that day."""
     windows = Windows(length, slide)
     blacklist = blacklisted_ads(read_clicks(spark, data_dir)).select("user_id", "local_day")
-    # Once it is stored, Spark broadcasts the blacklist if its size allows, and can otherwise
-    # split the join's skewed partitions.
-    blacklist = materialize(blacklist.distinct().withColumn("removed_views", F.lit(1)))
-    views = (
-        read_views(spark, data_dir, "item_id", "ts")
-        .select(F.col("user_id").cast("string"), local_day(), "item_id", "ts")
-        .join(blacklist, ["user_id", "local_day"], "left")
-        .fillna({"removed_views": 0})
-        .withColumn("views", 1 - F.col("removed_views"))
+    blacklist = materialize(blacklist.distinct().withColumn("is_removed", F.lit(True)))
+    views = with_span(read_views(spark, data_dir, "item_id", "ts"), windows).select(
+        "seq", F.col("user_id").cast("string"), local_day(), "item_id", *SPAN
+    )
+    judged = salted_join(views, blacklist, ["user_id", "local_day"], "left").selectExpr(
+        "item_id", *SPAN, "int(is_removed IS NULL) AS views", "1 - views AS removed_views"
     )
-    return sliding_top(with_span(views, windows), windows, "item_id", top, also=["removed_views"])
+    return sliding_top(judged, windows, "item_id", top, also=["removed_views"])

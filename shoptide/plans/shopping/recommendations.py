@@ -51,8 +51,8 @@ def unseen_offers(views: DataFrame, top: int) -> DataFrame:
     shelves = materialize(_shelves(views))
     interest = F.when(F.col("shelf") == _WHOLE_SHOP, _SHOP_INTEREST).otherwise(F.col("count"))
     # A crawler's long walk along a shelf is dealt out to tasks in pieces.
-    walks = (
-        seen.join(shelves, "item_id")
+    walks = materialize(
+        salted_join(seen, shelves, ["item_id"])
         .groupBy("user_id", "shelf")
         .count()
         .select("user_id", "shelf", interest.alias("interest"), F.expr(f"count + {top} AS reach"))
@@ -60,9 +60,9 @@ def unseen_offers(views: DataFrame, top: int) -> DataFrame:
         .repartition("user_id", "shelf", "start")
     )
     places = f"explode(sequence(start, least(reach, start + {_PLACES_PER_ROW - 1}))) AS place"
+    stops = walks.selectExpr("user_id", "shelf", "interest", places)
     return (
-        walks.selectExpr("user_id", "shelf", "interest", places)
-        .join(shelves, ["shelf", "place"])
+        salted_join(stops, shelves, ["shelf", "place"])
         .join(seen, ["user_id", "item_id"], "left_anti")
         .selectExpr("user_id", "item_id", "shelf", "interest * share AS score")
     )

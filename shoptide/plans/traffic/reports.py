@@ -30,17 +30,17 @@ def page_views_hourly_backfill(
 ) -> DataFrame:
     """The site's total page views per hour over stored history.
 
-    Every task counts its own views first. An hour's partial counts are then added up by so many
-    `salts` before the last sum, so that no task hears from all the tasks of a huge scan.
+    Each view gets one of so many `salts`. Views are counted per hour and salt, and those counts are
+    added up, so that no one task has to total a busy hour.
     """
+    partial = salted_counts(read_views(spark, data_dir, "ts"), length, salts)
+    return partial.groupBy("window_end_ms").agg(F.sum("count").alias("views"))
+
+
+def salted_counts(views: DataFrame, length: int, salts: int) -> DataFrame:
+    """The `count` of `views` per window of `length` seconds and `salt`, a hash of their `seq`."""
     end_ms = (Windows(length, length).first_end(F.col("ts")) * 1000).alias("window_end_ms")
-    return (
-        read_views(spark, data_dir, "ts")
-        .groupBy(end_ms, F.pmod(F.xxhash64("_metadata.file_path"), salts))
-        .count()
-        .groupBy("window_end_ms")
-        .agg(F.sum("count").alias("views"))
-    )
+    return views.groupBy(end_ms, F.pmod(F.xxhash64("seq"), salts).alias("salt")).count()
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
