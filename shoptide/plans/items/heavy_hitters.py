@@ -10,13 +10,15 @@ from shoptide.workspace import materialize
 
 # A frequent-items sketch of this size is off by less than 0.03% of the views that it has seen.
 _TRACKED_ITEMS = 10_000
+_STAND_INS_PER_PLACE = 10
 
 
 def item_heavy_hitters(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
     """Each local day's most viewed items, with `views` within 0.1% of the day's views.
 
-    Tasks shuffle one sketch of fixed size per day. On a day whose views are spread so evenly that
-    the sketch can vouch for fewer than `top` items, the items are counted exactly instead.
+    Tasks shuffle one sketch of fixed size per day. An item for which the sketch cannot vouch has
+    fewer views than that error, so any such item is as good as another. Lists are filled up from
+    a fixed number of the day's items, which stand in with the one view that is certain.
     """
     views = read_views(spark, data_dir, "item_id", "ts").select(local_day(), "item_id")
     days = materialize(
@@ -25,13 +27,16 @@ def item_heavy_hitters(spark: SparkSession, data_dir: str, *, top: int = 20) ->
             F.count("*").alias("day_views"),
         )
     )
-    is_conclusive = F.expr(f"size(hitters) = {top} OR day_views <= {_TRACKED_ITEMS}")
-    counts = days.where(is_conclusive).select(
-        "local_day", "day_views", F.inline("hitters").alias("item_id", "views")
+    stand_ins = (
+        views.groupBy("local_day", F.pmod(F.xxhash64("item_id"), top * _STAND_INS_PER_PLACE))
+        .agg(F.min("item_id").alias("item_id"))
+        .selectExpr("local_day", "item_id", "1L AS views")
     )
-    open_days = days.where(~is_conclusive).drop("hitters")
-    if not open_days.isEmpty():
-        exact = views.join(open_days, "local_day").groupBy("local_day", "day_views", "item_id")
-        counts = counts.unionByName(exact.agg(F.count("*").alias("views")))
-    ranked = top_n(counts, ["local_day"], [F.desc("views"), "item_id"], top)
+    counts = (
+        days.select("local_day", F.inline("hitters").alias("item_id", "views"))
+        .unionByName(stand_ins)
+        .groupBy("local_day", "item_id")
+        .agg(F.max("views").alias("views"))
+    )
+    ranked = top_n(counts, ["local_day"], [F.desc("views"), "item_id"], top).join(days, "local_day")
     return ranked.select("local_day", "rank_no", "item_id", "views", "day_views")

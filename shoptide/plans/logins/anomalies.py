@@ -1,57 +1,87 @@
 """Scoring each login against the habits of its account."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import local_day, local_hour
-from shoptide.operators.skew import salted_join
+from shoptide.operators.skew import Salting, salted_join
 from shoptide.plans.logins.patterns import IS_FAILURE, read_logins
 from shoptide.sinks.tables import replace_table
 from shoptide.workspace import new_folder
 
 _HOURS_PER_BAND = 4
-_TRAITS = {
-    "hour": f"string(local_hour div {_HOURS_PER_BAND})",
-    "address": "coalesce(ip, '')",
-    "outcome": f"if({IS_FAILURE}, 'failed', 'other')",
-}
-_HABIT_KEY = ["user_id", "trait", "value", "local_day"]
+_BANDS = 24 // _HOURS_PER_BAND
+# An account is taken to begin with so many logins that are like those of the whole site.
+_PRIOR_LOGINS = 2
+_FAMILIAR_ADDRESS_SHARE = 0.5
+# An address is taken to begin each day with as many attempts, of which this share has failed.
+_INNOCENT_FAILURE_SHARE = 0.1
+_OUTCOME_WEIGHT = 2
 
 
 def login_anomaly_scores(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Score how unusual each login's time of day, address and outcome are for its account.
+    """Score how far each login departs from its account's usual hours, addresses and failure rate.
 
-    An account's habits are learned from its earlier days only, so an attack cannot make itself
-    look usual on the day it runs; they replace the table `habits`. A trait's surprise is
-    ln((1 + earlier logins) / (1 + those that shared the trait)). It is 0 for a new account and for
-    an unbroken habit, and grows with the history that speaks against it. `score` is their sum.
+    Habits are learned from earlier days only, so an attack cannot make itself look usual on the
+    day it runs; they replace the tables under `habits`. They are smoothed towards those of the
+    whole site, by which a new account is judged alone. `score` is the sum of three surprises:
+
+    - `hour_surprise` and `address_surprise`: minus the log of the trait's usual share.
+    - `outcome_surprise`: twice the log of how much more often logins from that address fail on
+      that day, on any account, than this account's usually do. It is negative if less often.
     """
-    login = ["seq", "user_id", "ts", "ip", "status"]
-    traits = (
-        read_logins(spark, data_dir)
-        .select("*", local_day(), local_hour())
-        .withColumns({name: F.expr(value) for name, value in {"any": "''", **_TRAITS}.items()})
-        .unpivot([*login, "local_day"], ["any", *_TRAITS], "trait", "value")
-    )
-    days_so_far = Window.partitionBy("user_id", "trait", "value").orderBy("local_day")
-    habits = (
-        traits.groupBy(_HABIT_KEY)
-        .agg(F.count("*").alias("logins"))
-        .withColumn("earlier", F.sum("logins").over(days_so_far) - F.col("logins"))
+    folder = f"{output or new_folder(spark, 'logins')}/habits"
+    logins = read_logins(spark, data_dir).select(
+        "*",
+        local_day(),
+        F.floor(local_hour() / _HOURS_PER_BAND).alias("band"),
+        F.expr("coalesce(ip, '') AS address"),
     )
-    habits = replace_table(habits, f"{output or new_folder(spark, 'logins')}/habits")
+    habits = {
+        "account": ["user_id"],
+        "hour": ["user_id", "band"],
+        "address": ["user_id", "address"],
+        "site": [],
+        "site_hour": ["band"],
+    }
+    day = _daily(logins, ["address"]).toDF("address", "local_day", "day_logins", "day_failures")
+    known = salted_join(logins, day, ["address", "local_day"])
+    for name, keys in habits.items():
+        habit = replace_table(_earlier_days(logins, keys, name), f"{folder}/{name}")
+        known = Salting.of(logins, [*keys, "local_day"]).applied_to(known).join(habit)
 
-    earlier = [F.expr(f"max(if(trait = '{name}', earlier, 0)) AS same_{name}") for name in _TRAITS]
+    site_hour_share = F.expr(f"(site_hour_logins + 1) / (site_logins + {_BANDS})")
+    usual_failures = _usual("account_failures", F.expr("(site_failures + 1) / (site_logins + 2)"))
+    day_failures = _usual("day_failures", F.lit(_INNOCENT_FAILURE_SHARE), among="day_logins")
     surprises = {
-        f"{name}_surprise": F.expr(f"ln((1 + earlier_logins) / (1 + same_{name}))")
-        for name in _TRAITS
+        "hour_surprise": -F.ln(_usual("hour_logins", site_hour_share)),
+        "address_surprise": -F.ln(_usual("address_logins", F.lit(_FAMILIAR_ADDRESS_SHARE))),
+        "outcome_surprise": _OUTCOME_WEIGHT * F.ln(day_failures / usual_failures),
     }
-    return (
-        salted_join(traits, habits, _HABIT_KEY)
-        .groupBy(login)
-        .agg(F.max("earlier").alias("earlier_logins"), *earlier)
-        .withColumns(surprises)
-        .selectExpr(*login, "earlier_logins", *surprises, f"{' + '.join(surprises)} AS score")
+    return known.withColumns(surprises).selectExpr(
+        *("seq", "user_id", "ts", "ip", "status"),
+        "account_logins AS earlier_logins",
+        *surprises,
+        f"{' + '.join(surprises)} AS score",
+    )
+
+
+def _daily(logins: DataFrame, keys: list[str]) -> DataFrame:
+    failures = F.count_if(F.expr(IS_FAILURE)).alias("failures")
+    return logins.groupBy(*keys, "local_day").agg(F.count("*").alias("logins"), failures)
+
+
+def _earlier_days(logins: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per `keys` and day, the logins and failures of all days before. A key has one row a day."""
+    so_far = Window.partitionBy(*keys).orderBy("local_day")
+    earlier = (
+        (F.sum(count).over(so_far) - F.col(count)).alias(f"{name}_{count}")
+        for count in ("logins", "failures")
     )
+    return _daily(logins, keys).select(*keys, "local_day", *earlier)
+
+
+def _usual(count: str, prior_share: Column, among: str = "account_logins") -> Column:
+    return (F.col(count) + _PRIOR_LOGINS * prior_share) / (F.col(among) + _PRIOR_LOGINS)

@@ -77,6 +77,7 @@ FROM (
 GROUP BY user_id, local_day
 """
 
+_DAYS_BEFORE = "ORDER BY local_day RANGE UNBOUNDED PRECEDING EXCLUDE GROUP"
 ANOMALY_SCORES = f"""
 WITH traits AS (
     SELECT *, {LOCAL_DAY} AS local_day, hour(epoch_ms((ts + 28800) * 1000)) // 4 AS band,
@@ -85,13 +86,20 @@ WITH traits AS (
 ), counted AS (
     SELECT *, {_earlier("user_id")} AS earlier_logins, {_earlier("user_id, band")} AS same_band,
            {_earlier("user_id, address")} AS same_address,
-           {_earlier("user_id, failed")} AS same_outcome
-    FROM traits
+           rank() OVER (PARTITION BY band ORDER BY local_day)
+               / (rank() OVER (ORDER BY local_day) + 5) AS site_band_share,
+           count(*) FILTER (failed) OVER (PARTITION BY user_id {_DAYS_BEFORE}) AS failures,
+           (count(*) FILTER (failed) OVER ({_DAYS_BEFORE}) + 1)
+               / (rank() OVER (ORDER BY local_day) + 1) AS site_failure_share,
+           (count(*) FILTER (failed) OVER today + 0.2::DOUBLE) / (count(*) OVER today + 2)
+               AS day_failure_share
+    FROM traits WINDOW today AS (PARTITION BY address, local_day)
 )
 SELECT seq, user_id, ts, ip, status, earlier_logins,
-       ln((1 + earlier_logins) / (1 + same_band)) AS hour_surprise,
-       ln((1 + earlier_logins) / (1 + same_address)) AS address_surprise,
-       ln((1 + earlier_logins) / (1 + same_outcome)) AS outcome_surprise,
+       ln((earlier_logins + 2) / (same_band + 2 * site_band_share)) AS hour_surprise,
+       ln((earlier_logins + 2) / (same_address + 1)) AS address_surprise,
+       2 * ln(day_failure_share * (earlier_logins + 2) / (failures + 2 * site_failure_share))
+           AS outcome_surprise,
        hour_surprise + address_surprise + outcome_surprise AS score
 FROM counted
 """

@@ -14,7 +14,6 @@ from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import ACTIONS, read_log
 from shoptide.workspace import materialize, new_folder
 
-_TRAINING_DAYS = (1, 2, 3)
 _EVENING_HOUR = 18
 
 # Aggregates over a user's earlier days; `age` is how many days before the target day one lies.
@@ -68,16 +67,19 @@ def score_shoppers(activity: DataFrame, day: date | None, model: DataFrame) -> D
     return features.select("user_id", "past_buys", "bought", probability(FEATURES))
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, label_days: int = 3
+) -> DataFrame:
     """Score each user's chance of buying on the latest day, from the days before it alone.
 
-    The model learns to predict each of the three preceding days from that day's own past. It goes
-    to the table `model`, for `score_shoppers`, and its quality on the latest day to `quality`.
+    The model learns to predict each of the `label_days` preceding days from that day's whole past.
+    Each such day adds one example per user; recent ones have the longest past. The model goes to
+    the table `model`, for `score_shoppers`, and its quality on the latest day to `quality`.
     """
     output = output or new_folder(spark, "propensity")
     activity = materialize(daily_activity(read_log(spark, data_dir, BEHAVIOR, "user_id", "ts")))
     test_day = activity.agg(F.max("local_day")).first()[0]
-    examples = materialize(shopper_features(activity, test_day, _TRAINING_DAYS))
+    examples = materialize(shopper_features(activity, test_day, range(1, label_days + 1)))
     weights = fit_weights(examples, FEATURES, "bought")
     model = few_rows(spark, [{"weights": weights}], "weights map<string, double>")
     model = replace_table(model, f"{output}/model")

@@ -12,14 +12,16 @@ _WEEK_DAYS = 7
 _DAY_HOURS = 24
 # A category's own rhythm outweighs the site's once it rests on this many views.
 _SITE_RHYTHM_WEIGHT = 20_000
+_HALF_LIFE_DAYS = 14
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Forecast the latest local day from the week before it, beside what really happened.
+    """Forecast the latest local day from all days before it, beside what really happened.
 
     The forecast is a category's median daily views, which a flash sale does not move, spread over
-    the hours by a blend of its own daily rhythm and the whole site's. `flat_forecast` is the week's
-    hourly mean. The summed absolute errors of both replace the table `quality`.
+    the hours by a blend of its own daily rhythm and the whole site's. A day's say in both halves
+    every two weeks. `flat_forecast` is the last week's hourly mean. The summed absolute errors of
+    the two replace the table `quality`.
     """
     output = output or new_folder(spark, "forecast")
     hourly = materialize(
@@ -29,13 +31,16 @@ def traffic_forecast(spark: SparkSession, data_dir: str, output: str | None = No
     )
     test_day = F.lit(hourly.agg(F.max("local_day")).first()[0]).cast("date")
     hourly = hourly.withColumn("age", F.datediff(test_day, "local_day"))
+    faded = F.expr(f"if(age > 0, views * pow(0.5, age / {_HALF_LIFE_DAYS}), 0)")
+    hourly = hourly.withColumn("faded", faded)
 
-    hours = _category_hours(hourly).withColumn(
-        "week_total", F.sum("week_views").over(Window.partitionBy("category_id"))
+    category = Window.partitionBy("category_id")
+    hours = _category_hours(hourly).withColumns(
+        {"week_total": F.sum("week_views").over(category), "all_faded": F.sum("faded").over(category)}
     )
     rhythm = (
-        F.col("week_views") + _SITE_RHYTHM_WEIGHT * F.lit(_site_rhythm(hourly))[F.col("local_hour")]
-    ) / (F.col("week_total") + _SITE_RHYTHM_WEIGHT)
+        F.col("faded") + _SITE_RHYTHM_WEIGHT * F.lit(_site_rhythm(hourly))[F.col("local_hour")]
+    ) / (F.col("all_faded") + _SITE_RHYTHM_WEIGHT)
     forecast = hours.select(
         "category_id",
         ((day_start(test_day) + (F.col("local_hour") + 1) * HOUR) * 1000).alias("window_end_ms"),
@@ -54,24 +59,36 @@ def traffic_forecast(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _category_hours(hourly: DataFrame) -> DataFrame:
-    """All hours of each known category, with their views in the week before and on the day."""
-    days = ", ".join(f"sum(if(age = {age}, views, 0))" for age in range(1, _WEEK_DAYS + 1))
-    known = (
-        hourly.where("age > 0")
-        .groupBy("category_id")
-        .agg(F.expr(f"sort_array(array({days}))[{_WEEK_DAYS // 2}] AS usual_day"))
-        .withColumn("local_hour", F.expr(f"explode(sequence(0, {_DAY_HOURS - 1}))"))
-    )
+    """All hours of each known category, with their earlier views and those on the day."""
+    every_hour = F.expr(f"explode(sequence(0, {_DAY_HOURS - 1}))")
+    known = _usual_days(hourly.where("age > 0")).withColumn("local_hour", every_hour)
     observed = hourly.groupBy("category_id", "local_hour").agg(
+        F.sum("faded").alias("faded"),
         F.expr(f"sum(if(age BETWEEN 1 AND {_WEEK_DAYS}, views, 0)) AS week_views"),
         F.expr("sum(if(age = 0, views, 0)) AS views"),
     )
     return known.join(observed, ["category_id", "local_hour"], "left").fillna(0)
 
 
+def _usual_days(earlier: DataFrame) -> DataFrame:
+    """Each category's median daily views, `usual_day`.
+
+    A day weighs as much as the whole site's faded views on it, so that one which exists only on a
+    few wrong clocks has no say. The weight of the days without a category goes to a count of 0.
+    """
+    weights = earlier.groupBy("age").agg(F.ceil(F.round(F.sum("faded"), 3)).alias("weight"))
+    all_weight = weights.agg(F.sum("weight")).first()[0] or 0
+    daily = earlier.groupBy("category_id", "age").agg(F.sum("views").alias("views"))
+    present = daily.join(weights, "age").drop("age")
+    absent = present.groupBy("category_id").agg(
+        F.lit(0).alias("views"), (all_weight - F.sum("weight")).alias("weight")
+    )
+    median = F.percentile("views", 0.5, F.col("weight"))
+    return present.unionByName(absent).groupBy("category_id").agg(median.alias("usual_day"))
+
+
 def _site_rhythm(hourly: DataFrame) -> list[float]:
-    """The share of each hour of the day in the whole site's views of the week before."""
-    week = hourly.where(F.col("age").between(1, _WEEK_DAYS))
-    views = dict(week.groupBy("local_hour").sum("views").collect())
+    """The share of each hour of the day in the whole site's earlier views."""
+    views = dict(hourly.groupBy("local_hour").sum("faded").collect())
     smoothed = [views.get(hour, 0) + 1 for hour in range(_DAY_HOURS)]
     return [count / sum(smoothed) for count in smoothed]
