@@ -9,6 +9,12 @@ DAY = 24 * HOUR
 
 SHOP_ZONE = "+08:00"
 
+# How far from the epoch a time may be so that the ends of its windows can be told in milliseconds,
+# so that it can be subtracted from another, and so that it is one of Spark's timestamps.
+FURTHEST_WINDOW = 2**63 // 1000 - 10**10
+FURTHEST_SECOND = 2**62 - 10**12
+_FURTHEST_TIMESTAMP = 9 * 10**12
+
 
 def floor_to(seconds: Column, step: int) -> Column:
     """The greatest multiple of `step` that is not after `seconds`, also before the epoch."""
@@ -20,14 +26,26 @@ def hour_end_ms() -> Column:
     return ((floor_to(F.col("ts"), HOUR) + HOUR) * 1000).alias("window_end_ms")
 
 
+def nearest_timestamp(seconds: Column) -> Column:
+    """An epoch second as a timestamp, or the nearest timestamp if there is no such."""
+    return F.timestamp_seconds(_clamped(seconds, _FURTHEST_TIMESTAMP))
+
+
 def wall_clock(zone: str = SHOP_ZONE) -> Column:
     """What a clock in `zone` shows at `ts`, as seconds since 1970-01-01 00:00 on that clock."""
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds("ts"), zone))
+    moment = nearest_timestamp(F.col("ts"))
+    offset = F.unix_seconds(F.from_utc_timestamp(moment, zone)) - F.unix_seconds(moment)
+    return _clamped(F.col("ts"), 2**63 - 3 * DAY) + offset
+
+
+def day_number(zone: str = SHOP_ZONE) -> Column:
+    """`day_no`: the calendar day of `ts` in `zone`, an offset or a region name, counted from 1970."""
+    return F.call_function("div", floor_to(wall_clock(zone), DAY), F.lit(DAY)).alias("day_no")
 
 
 def local_day(zone: str = SHOP_ZONE) -> Column:
-    """`local_day`: the calendar date of `ts` in `zone`, an offset or a region name."""
-    return F.date_from_unix_date(F.floor(wall_clock(zone) / DAY).cast("int")).alias("local_day")
+    """`local_day`: that day as a date. It is null beyond five million years, where dates end."""
+    return F.date_from_unix_date(day_number(zone).try_cast("int")).alias("local_day")
 
 
 def local_hour(zone: str = SHOP_ZONE) -> Column:
@@ -42,6 +60,12 @@ def day_start(day: Column, zone: str = SHOP_ZONE) -> Column:
 
 
 def utc_text(seconds: Column) -> Column:
-    """An epoch second as 'yyyy-MM-dd HH:mm:ss' in UTC."""
+    """An epoch second as 'yyyy-MM-dd HH:mm:ss' in UTC, or as a number if it is no timestamp."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", seconds, epoch).cast("string")
+    text = F.timestamp_add("SECOND", seconds, epoch).cast("string")
+    is_timestamp = seconds.between(-_FURTHEST_TIMESTAMP, _FURTHEST_TIMESTAMP)
+    return F.when(is_timestamp, text).otherwise(seconds.cast("string"))
+
+
+def _clamped(seconds: Column, limit: int) -> Column:
+    return F.when(seconds > limit, limit).when(seconds < -limit, -limit).otherwise(seconds)

@@ -4,6 +4,8 @@ from shoptide.plans.ads.fraud_model import click_fraud_model
 from shoptide.plans.ads.live import (
     ad_click_filter_job,
     ad_click_filter_stream,
+    ad_clicks_bounded_job,
+    ad_clicks_bounded_stream,
     ad_clicks_by_province_job,
     ad_clicks_by_province_stream,
 )
@@ -19,6 +21,8 @@ __all__ = [
     "ad_click_blacklist",
     "ad_click_filter_job",
     "ad_click_filter_stream",
+    "ad_clicks_bounded_job",
+    "ad_clicks_bounded_stream",
     "ad_clicks_by_province_backfill",
     "ad_clicks_by_province_job",
     "ad_clicks_by_province_stream",

@@ -1,6 +1,6 @@
 """The exact ad results in plain DuckDB SQL, against which the tests check the Spark jobs."""
 
-from shoptide.sources.check_sql import CLICKS, HOUR_END_MS, in_windows
+from shoptide.sources.check_sql import CLICKS, HOUR_END_MS, in_windows, over, with_lag
 
 FILTERED_CLICKS = f"""
 SELECT seq, if(by_arrival <= 2, 'accepted', 'blacklist') AS kind, user_id, ad_id, province, ts,
@@ -13,6 +13,16 @@ SELECT window_end_ms, province, count(*) AS cnt
 FROM {in_windows(CLICKS, 3600, 300)} WHERE by_arrival <= 2 GROUP BY ALL
 """
 
+_PUNCTUAL_CLICKS = f"SELECT seq, user_id, ad_id, province, ts FROM {with_lag(CLICKS)} WHERE lag <= 60"
+BOUNDED_CLICKS = f"""
+SELECT 'late' AS kind, seq, user_id, ad_id, province, ts FROM {with_lag(CLICKS)} WHERE lag > 60
+UNION ALL BY NAME
+SELECT * EXCLUDE (local_day) FROM {over(FILTERED_CLICKS, ad_click_log=_PUNCTUAL_CLICKS)}
+WHERE kind = 'blacklist'
+UNION ALL BY NAME
+SELECT 'count' AS kind, * FROM {over(ACCEPTED_CLICKS_BY_PROVINCE, ad_click_log=_PUNCTUAL_CLICKS)}
+"""
+
 ALL_CLICKS_BY_PROVINCE = f"""
 SELECT window_end_ms, province, count(*) AS all_clicks,
        count(*) FILTER (by_time <= 2) AS accepted_clicks

@@ -1,25 +1,35 @@
 """The click-fraud filter and the counts per province, on the stream of ad clicks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import DAY, HOUR, SHOP_ZONE, local_day, wall_clock
-from shoptide.operators.windows import Windows, sliding_totals, with_span
-from shoptide.plans.ads.clicks import CLICK_BOUND, CLICK_FIELDS, QUOTA_KEY
+from shoptide.concurrency import together
+from shoptide.frames import stacked
+from shoptide.functions.time import DAY, MINUTE, SHOP_ZONE, day_number, local_day
+from shoptide.operators.ranking import top_n
+from shoptide.operators.windows import Windows, ending_between, sliding_totals, sum_spans, with_span
+from shoptide.plans.ads.clicks import CLICK_BOUND, CLICK_FIELDS
 from shoptide.plans.ads.reports import LENGTH, SLIDE
 from shoptide.sinks.upsert import adding
 from shoptide.sources.feeds import AD_CLICK
 from shoptide.streaming import Source, StreamJob
+from shoptide.streaming.horizon import each_timely_batch
 from shoptide.streaming.intake import with_seq
 from shoptide.streaming.job import BatchHandler
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.state import first_of_each_key, tumbling, with_event_time
-from shoptide.workspace import cached, new_folder
+from shoptide.streaming.steps import Step, in_arrival_order
+from shoptide.workspace import materialize, new_folder
 
 CLICK_SCHEMA = (
     "seq bigint, kind string, user_id string, ad_id string, province string, ts bigint, "
     "local_day date"
 )
+COUNT_SCHEMA = "window_end_ms bigint, province string, cnt bigint"
+
+_QUOTA_KEY = ["day_no", "user_id", "ad_id"]
+_QUOTA_SCHEMA = "day_no bigint, user_id string, ad_id string, arrival_no int"
 
 
 def ad_click_filter_job(
@@ -35,11 +45,11 @@ def ad_click_filter_job(
 
     The next click goes to the table `blacklist` as that day's one alert, and the rest are dropped.
     Clicks are counted as they arrive, each in the day of its own time in `zone`. With a
-    `max_delay`, the counts of past days expire, and clicks for those days no longer pass.
+    `max_delay`, later clicks go to the table `late`, and past days are never read again.
     """
     job = StreamJob(spark, output)
-    accepted = job.log_table("accepted", CLICK_SCHEMA)
-    return _filter_clicks(job, source, accepted.append, bound, zone, max_delay)
+    outputs = {kind: job.log_table(kind, CLICK_SCHEMA).append for kind in ("accepted", "blacklist")}
+    return filter_clicks(job, source, outputs, bound, zone, max_delay)
 
 
 def ad_clicks_by_province_job(
@@ -59,50 +69,112 @@ def ad_clicks_by_province_job(
     """
     windows = Windows(length, slide)
     job = StreamJob(spark, output)
-    counts = job.window_table(
-        "province_clicks",
-        "window_end_ms bigint, province string, cnt bigint",
-        slide,
-        adding("window_end_ms", "province"),
-    )
+    by_window = adding("window_end_ms", "province")
+    counts = job.window_table("province_clicks", COUNT_SCHEMA, slide, by_window)
 
     def count(accepted: DataFrame, batch_id: int) -> None:
-        spans = with_span(accepted, windows).withColumn("cnt", F.lit(1))
+        spans = _spans(accepted, windows)
         counts.upsert(sliding_totals(spans, windows, ["province"], ["cnt"]), batch_id)
 
-    return _filter_clicks(job, source, count, bound, zone, max_delay)
+    outputs = {"accepted": count, "blacklist": job.log_table("blacklist", CLICK_SCHEMA).append}
+    return filter_clicks(job, source, outputs, bound, zone, max_delay)
+
+
+def ad_clicks_bounded_job(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    bound: int = CLICK_BOUND,
+    zone: str = SHOP_ZONE,
+    length: int = LENGTH,
+    slide: int = SLIDE,
+    max_delay: int = MINUTE,
+) -> StreamJob:
+    """Filter fraud and count clicks per province without an end, publishing each count once.
 
+    A click over `max_delay` seconds behind any earlier one goes unchanged to the table `late`.
+    A window is appended to `province_clicks` when no punctual click can change it, and alerts to
+    `blacklist`. Only the quotas of open days and the counts of open windows are kept.
+    """
+    windows = Windows(length, slide)
+    job = StreamJob(spark, output)
+    late = job.log_table("late", AD_CLICK.schema)
+    blacklist = job.log_table("blacklist", CLICK_SCHEMA)
+    counts = job.log_table("province_clicks", COUNT_SCHEMA)
 
-def _filter_clicks(
+    def advance(step: Step) -> None:
+        settled_before, settled = step.since - max_delay, step.until - max_delay
+        is_late = F.col("ts") < F.col("clock_ts") - max_delay
+        clicks = step.divert(late, step.cache(step.clocked()), is_late)
+        quotas = step.carried(_QUOTA_SCHEMA, "quotas")
+        judged = step.cache(_judge(clicks.select("*", day_number(zone)), quotas, bound, zone))
+        step.append(blacklist, judged.where("kind = 'blacklist'"))
+        # No zone is a whole day behind UTC, so earlier days than these are over everywhere.
+        used = _used(quotas.unionByName(judged.select(quotas.columns)))
+        step.carry(used.where(F.col("day_no") >= settled // DAY - 1), "quotas")
+
+        spans = step.with_carried(_spans(judged.where("kind = 'accepted'"), windows))
+        closing = ending_between(spans, windows, settled_before, settled)
+        step.append(counts, sliding_totals(closing, windows, ["province"], ["cnt"]))
+        step.carry(sum_spans(spans.where(F.col("last_end") > settled), ["province"], ["cnt"]))
+
+    return in_arrival_order(job, {"clicks": _clicks(job, source)}, advance)
+
+
+def filter_clicks(
     job: StreamJob,
     source: Source,
-    on_accepted: BatchHandler,
+    outputs: dict[str, BatchHandler],
     bound: int,
     zone: str,
-    max_delay: int | None,
+    max_delay: int | None = None,
 ) -> StreamJob:
-    """Keep the daily counts in Spark's state, and hand each micro-batch's clicks on beside them."""
-    blacklist = job.log_table("blacklist", CLICK_SCHEMA)
-    clicks = job.intake(source, AD_CLICK, CLICK_FIELDS, keeps=["province"])
-    clicks = clicks.select("*", local_day(zone))
-    # A wall clock can step back by an hour when summer time ends.
-    delay = None if max_delay is None else max_delay + HOUR
-    totals = (
-        with_event_time(clicks, wall_clock(zone), delay)
-        .groupBy(tumbling(DAY), *QUOTA_KEY)
-        .agg(F.count("*").alias("total"))
-        .drop("window")
-    )
+    """Hand each micro-batch's 'accepted' and 'blacklist' clicks to the `outputs` of these names.
+
+    The table `daily_clicks` remembers how much of each quota is used, in a few rows however often
+    a bot clicks. A micro-batch reads only its own days of it.
+    """
+    daily = job.growing_table("daily_clicks", f"{_QUOTA_SCHEMA}, batch_id bigint", F.col("day_no"))
 
     def filter_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = with_seq(batch.where("total IS NULL").drop("total"), batch_id)
-        numbered = first_of_each_key(arrived, batch.where("total > 0"), QUOTA_KEY, bound + 1)
-        kind = F.when(F.col("arrival_no") <= bound, "accepted").otherwise("blacklist")
-        with cached(numbered.withColumn("kind", kind)) as judged:
-            blacklist.append(judged.where("kind = 'blacklist'"), batch_id)
-            on_accepted(judged.where("kind = 'accepted'"), batch_id)
+        clicks = with_seq(batch, batch_id).select("*", day_number(zone))
+        earlier = daily.read_around(clicks).where(F.col("batch_id") < batch_id)
+        judged = materialize(_judge(clicks, earlier, bound, zone))
+        writes = [
+            partial(write, judged.where(F.col("kind") == kind), batch_id)
+            for kind, write in outputs.items()
+        ]
+        noted = judged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        together(job.spark, [*writes, partial(daily.append, noted)])
+
+    return each_timely_batch(job, _clicks(job, source), filter_batch, max_delay)
+
+
+def _clicks(job: StreamJob, source: Source) -> DataFrame:
+    return job.intake(source, AD_CLICK, CLICK_FIELDS, keeps=["province", "city"])
+
+
+def _judge(clicks: DataFrame, earlier: DataFrame, bound: int, zone: str) -> DataFrame:
+    """The `clicks` that pass or raise the alert, given the `arrival_no`s that came `earlier`."""
+    used = _used(earlier).withColumnRenamed("arrival_no", "used")
+    kind = F.when(F.col("arrival_no") <= bound, "accepted").otherwise("blacklist")
+    return (
+        top_n(clicks, _QUOTA_KEY, ["seq"], bound + 1)
+        .join(used, _QUOTA_KEY, "left")
+        .withColumn("arrival_no", F.expr("coalesce(used, 0) + rank_no"))
+        .where(F.col("arrival_no") <= bound + 1)
+        .select(*_QUOTA_KEY, "arrival_no", "seq", kind.alias("kind"), "province", "ts")
+        .select("*", local_day(zone))
+    )
+
+
+def _used(quotas: DataFrame) -> DataFrame:
+    return quotas.groupBy(_QUOTA_KEY).agg(F.max("arrival_no").alias("arrival_no"))
+
 
-    return job.each_batch(clicks.unionByName(totals, allowMissingColumns=True), filter_batch)
+def _spans(accepted: DataFrame, windows: Windows) -> DataFrame:
+    return with_span(accepted, windows).selectExpr("province", "first_end", "last_end", "1L AS cnt")
 
 
 def ad_click_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +189,18 @@ def ad_clicks_by_province_stream(spark: SparkSession, data_dir: str) -> DataFram
     replay = Replay(spark, data_dir, AD_CLICK)
     job = ad_clicks_by_province_job(spark, *replay.sources, new_folder(spark, "ad-clicks"))
     return replay.through(job).read("province_clicks")
+
+
+def ad_clicks_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late clicks, alerts and counts of `ad_clicks_bounded_job` in a replay of the click log."""
+    replay = Replay(spark, data_dir, AD_CLICK)
+    job = ad_clicks_bounded_job(spark, *replay.sources, new_folder(spark, "ad-clicks"))
+    replay.through(job)
+    click = ["seq", "user_id", "ad_id", "province", "ts"]
+    return stacked(
+        [
+            job.read("late").selectExpr("'late' AS kind", *click),
+            job.read("blacklist").select("kind", *click),
+            job.read("province_clicks").withColumn("kind", F.lit("count")),
+        ]
+    )

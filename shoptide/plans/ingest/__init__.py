@@ -15,12 +15,8 @@ from shoptide.plans.ingest.merges import (
     order_state_upsert,
     page_views_hourly_upsert,
 )
-from shoptide.plans.ingest.routing import (
-    feed_load_job,
-    feed_load_restart_stream,
-    feed_quarantine,
-    feed_strict_load,
-)
+from shoptide.plans.ingest.routing import feed_load_job, feed_load_restart_stream, feed_quarantine
+from shoptide.plans.ingest.strict import feed_strict_load
 
 __all__ = [
     "behavior_dedup_job",

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.time import DAY
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.streaming import Source, StreamJob
+from shoptide.streaming.horizon import each_timely_batch
 from shoptide.streaming.replay import stored_source
-from shoptide.streaming.state import first_sightings, with_event_time
 from shoptide.workspace import new_folder
 
 
@@ -15,15 +16,21 @@ def behavior_dedup_job(
 ) -> StreamJob:
     """Append each distinct behaviour record once to the table `records`.
 
-    Records are the same if all their fields are; null equals null. A copy is recognised however
-    late it comes, unless a `max_delay` in seconds lets the memory of old records expire.
+    Records are the same if all their fields are; null equals null. The table is the job's only
+    memory: a micro-batch is compared with the days of it that it touches. So a copy is recognised
+    however late it comes. With a `max_delay` in seconds, later records go to the table `late`
+    instead, and old days are never read again.
     """
     job = StreamJob(spark, output)
-    details = [name for name in BEHAVIOR.fields if name != "ts"]
-    arrivals = job.intake(source, BEHAVIOR, ["ts"], keeps=details).select(*BEHAVIOR.fields)
-    records = job.log_table("records", arrivals.schema)
-    timed = with_event_time(arrivals, F.col("ts"), max_delay)
-    return job.each_batch(first_sightings(timed, *timed.columns), records.append)
+    fields = list(BEHAVIOR.fields)
+    details = [name for name in fields if name != "ts"]
+    arrivals = job.intake(source, BEHAVIOR, ["ts"], keeps=details, furthest=None)
+    records = job.growing_table("records", arrivals.select(fields).schema, F.expr(f"ts div {DAY}"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        records.append_new(batch.select(fields), fields)
+
+    return each_timely_batch(job, arrivals, append, max_delay)
 
 
 def behavior_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

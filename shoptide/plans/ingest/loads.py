@@ -19,9 +19,9 @@ from shoptide.sources.feeds import (
     RECEIPT,
     Feed,
 )
-from shoptide.sources.landing import read_landed_lines, restore_files
+from shoptide.sources.landing import export_lines, read_exported_lines, read_landed_lines
 from shoptide.sources.tables import LINE_KEY, read_feed_lines, read_log
-from shoptide.workspace import new_folder
+from shoptide.workspace import new_folder, scratch_space
 
 
 def load_csv_files(spark: SparkSession, landing: str, output: str, *, feed: str) -> DataFrame:
@@ -29,11 +29,8 @@ def load_csv_files(spark: SparkSession, landing: str, output: str, *, feed: str)
 
     Every line ends up in the table named after the feed or, unchanged, in `quarantine`.
     """
-    layout = CSV_FEEDS[feed]
-    lines = read_landed_lines(spark, landing)
-    invalid = compacted(invalid_lines(lines, layout))
-    append_new(invalid, f"{output}/quarantine/feed={feed}", LINE_KEY)
-    return append_new(typed_rows(lines, layout), f"{output}/{feed}", LINE_KEY)
+    with scratch_space(spark):
+        return _load(read_landed_lines(spark, landing), output, CSV_FEEDS[feed])
 
 
 def load_behavior_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,9 +59,15 @@ def load_receipt_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _load_archived(spark: SparkSession, data_dir: str, output: str | None, feed: Feed) -> DataFrame:
-    landing = restore_files(read_feed_lines(spark, data_dir, feed))
-    table = load_csv_files(spark, landing, output or new_folder(spark, "loads"), feed=feed.name)
-    return table.drop(*LINE_KEY)
+    with scratch_space(spark):
+        lines = read_exported_lines(spark, export_lines(read_feed_lines(spark, data_dir, feed)))
+        return _load(lines, output or new_folder(spark, "loads"), feed).drop(*LINE_KEY)
+
+
+def _load(lines: DataFrame, output: str, feed: Feed) -> DataFrame:
+    invalid = compacted(invalid_lines(lines, feed))
+    append_new(invalid, f"{output}/quarantine/feed={feed.name}", LINE_KEY)
+    return append_new(typed_rows(lines, feed), f"{output}/{feed.name}", LINE_KEY)
 
 
 def load_access_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from shoptide.sinks.upsert import KeyedTable
 from shoptide.sources.csv_lines import invalid_lines, typed_rows
 from shoptide.sources.feeds import BEHAVIOR, ORDER
 from shoptide.sources.tables import IS_VIEW, LINE_KEY, having, read_feed_lines, read_log, read_views
-from shoptide.workspace import materialize, new_folder
+from shoptide.workspace import materialize, new_folder, scratch_space
 
 ORDER_SCHEMA = (
     "order_id string, created_ts bigint, paid_ts bigint, last_ts bigint, action string, "
@@ -33,11 +33,13 @@ def store_behavior_history(records: DataFrame, path: str) -> DataFrame:
 def merge_behavior_lines(lines: DataFrame, path: str) -> DataFrame:
     """Insert the distinct records of `lines` that the history at `path` lacks, and return it.
 
-    Only the days of the new records are read, and no stored file is rewritten.
+    Only the days of the new records are read, and no stored file is rewritten. A record whose
+    time is beyond all dates is kept with those that have no time, under a null day.
     """
     records = typed_rows(lines, BEHAVIOR).drop(*LINE_KEY).distinct()
-    new = materialize(_as_history(records, is_merged=True))
-    return append_new(new, path, list(BEHAVIOR.fields), partition_by="local_day")
+    with scratch_space(lines.sparkSession):
+        new = materialize(_as_history(records, is_merged=True))
+        return append_new(new, path, list(BEHAVIOR.fields), partition_by="local_day")
 
 
 def behavior_merge_new_files(

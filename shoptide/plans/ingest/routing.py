@@ -1,27 +1,34 @@
 """Validating the lines of all five CSV feeds together, and routing them to their tables."""
 
+import math
+from collections.abc import Callable
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide import files
 from shoptide.concurrency import together
-from shoptide.frames import stacked
-from shoptide.sinks.tables import append_new, compacted, replace_table
+from shoptide.frames import few_rows, stacked
+from shoptide.functions.time import DAY
+from shoptide.sinks.tables import compacted, replace_table
 from shoptide.sources.csv_lines import check_lines, typed_rows
 from shoptide.sources.feeds import CSV_FEEDS, LINES
-from shoptide.sources.landing import identify_lines, scan_lines
+from shoptide.sources.landing import LANDING_SCHEMA, identify_lines, list_landings, scan_lines
 from shoptide.sources.tables import LINE_KEY, read_feed_lines
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.state import first_sightings
-from shoptide.workspace import materialize, new_folder
+from shoptide.workspace import new_folder, scratch_space
 
 QUARANTINE_SCHEMA = (
     "file_name string, line_no bigint, feed string, reason string, bad_field int, line string"
 )
 
-_FILE_KEY = ["feed", "file_name"]
+FILE_KEY = ["feed", "file_name"]
+
+_FILE_GROUPS = 8
+_FILES_AT_ONCE = 1000
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -41,68 +48,70 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
     return replace_table(compacted(rejected), path, "known_feed").drop("known_feed")
 
 
-def feed_strict_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load files all or nothing: one bad line refuses its whole file.
-
-    Every file is judged before any row is written to the table of its feed. Replaces and returns
-    the table `manifest`, whose `loaded_rows` are counted in the written tables.
-    """
-    output = output or new_folder(spark, "loads")
-    lines = materialize(check_lines(read_feed_lines(spark, data_dir)))
-    bad_line_no = F.when(F.col("reason").isNotNull(), F.col("line_no"))
-    verdicts = materialize(
-        lines.groupBy(_FILE_KEY).agg(
-            F.count("*").alias("line_count"),
-            F.count(bad_line_no).alias("bad_lines"),
-            F.min(bad_line_no).alias("first_bad_line_no"),
-            (F.count(bad_line_no) == 0).alias("accepted"),
-        )
-    )
-    accepted = lines.join(verdicts.where("accepted"), _FILE_KEY, "left_semi")
-    loads = (
-        partial(append_new, _rows_of(accepted, name), f"{output}/{name}", LINE_KEY)
-        for name in CSV_FEEDS
-    )
-    tables = dict(zip(CSV_FEEDS, together(spark, loads)))
-    loaded = _loaded_rows(tables).groupBy(_FILE_KEY).agg(F.count("*").alias("loaded_rows"))
-    manifest = verdicts.join(loaded, _FILE_KEY, "left").fillna({"loaded_rows": 0})
-    return replace_table(manifest, f"{output}/manifest")
-
-
 def feed_load_job(spark: SparkSession, source: Source, output: str) -> StreamJob:
     """Watch a landing folder and append each line once, to its feed's table or to `quarantine`.
 
-    A raw source holds CSV files in one subfolder per feed, and each path is read once. Otherwise
-    the source holds numbered lines, as `feed_lines` does, and re-sent ones are recognised.
+    A raw source holds CSV files in one subfolder per feed. Otherwise the source holds numbered
+    lines, as `feed_lines` does. Either way a line is known by its file's name and its number, so a
+    file may be sent again, whole or in part, and only its new lines are added.
     """
     job = StreamJob(spark, output)
+    file_group = F.pmod(F.xxhash64("file_name"), _FILE_GROUPS)
+    quarantine = job.growing_table("quarantine", QUARANTINE_SCHEMA, file_group)
+    tables = {
+        name: job.growing_table(name, feed.loaded_schema, file_group)
+        for name, feed in CSV_FEEDS.items()
+    }
+
+    def route(lines: DataFrame) -> None:
+        shares = [(table, rows_of(lines, name)) for name, table in tables.items()]
+        shares.append((quarantine, rejected_lines(lines)))
+        together(spark, (partial(table.append_new, rows, LINE_KEY) for table, rows in shares))
+
     if source.raw:
-        arrivals = scan_lines(source.reader(spark), source.path)
-    else:
-        numbered = source.reader(spark).schema(LINES.schema).parquet(source.path)
-        arrivals = first_sightings(numbered, *LINES.fields)
-    quarantine = job.log_table("quarantine", QUARANTINE_SCHEMA)
-    tables = {name: job.log_table(name, feed.loaded_schema) for name, feed in CSV_FEEDS.items()}
+        return _follow_landings(job, source, route)
+    numbered = source.reader(spark).schema(LINES.schema).parquet(source.path)
+    return job.each_batch(numbered, lambda lines, batch_id: route(lines))
+
+
+def _follow_landings(
+    job: StreamJob, source: Source, route: Callable[[DataFrame], None]
+) -> StreamJob:
+    """Read every file whose path, size and time the table `landings` does not list yet.
+
+    Spark's file stream reports each path only once. So it serves as the doorbell, and the folder
+    is compared with the table whenever it rings and whenever the job starts.
+    """
+    spark, folder, most_bytes = job.spark, source.path, source.max_batch_bytes or math.inf
+    doorbell = list_landings(source.reader(spark), folder)
+    landings = job.growing_table("landings", LANDING_SCHEMA, F.expr(f"landed_ms div {DAY * 1000}"))
+
+    def next_files() -> list[Row]:
+        unseen = list_landings(spark.read, folder).subtract(landings.read())
+        oldest = unseen.orderBy("landed_ms", "file_path").take(_FILES_AT_ONCE)
+        ahead = accumulate((file.file_size for file in oldest), initial=0)
+        return [file for file, size in zip(oldest, ahead) if size < most_bytes]
 
-    def route(lines: DataFrame, batch_id: int) -> None:
-        if source.raw:
-            lines = identify_lines(lines, source.path)
-            lines = lines.withColumn("feed", F.substring_index("file_name", "/", 1))
-        writes = [partial(quarantine.append, rejected_lines(lines), batch_id)]
-        writes += [partial(tables[name].append, _rows_of(lines, name), batch_id) for name in tables]
-        together(spark, writes)
+    def sweep() -> None:
+        while files.exists(spark, folder) and (taken := next_files()):
+            is_taken = F.col("file_path").isin([file.file_path for file in taken])
+            with scratch_space(spark):
+                lines = identify_lines(scan_lines(spark.read, folder).where(is_taken), folder)
+                route(lines.withColumn("feed", F.substring_index("file_name", "/", 1)))
+            landings.append(few_rows(spark, [file.asDict() for file in taken], LANDING_SCHEMA))
 
-    return job.each_batch(arrivals, route)
+    job.before_start.append(sweep)
+    return job.each_batch(doorbell, lambda rung, batch_id: sweep())
 
 
 def feed_load_restart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, what `feed_load_job` loads and rejects when it is stopped midway and restarted."""
     replay = Replay(spark, data_dir, LINES)
     job = replay.through(feed_load_job(spark, *replay.sources, new_folder(spark, "loads")))
-    loaded = _loaded_rows({name: job.read(name) for name in CSV_FEEDS})
+    loaded = loaded_rows({name: job.read(name) for name in CSV_FEEDS})
     return (
-        stacked([loaded, job.read("quarantine").select(_FILE_KEY)])
-        .groupBy(_FILE_KEY)
+        stacked([loaded, job.read("quarantine").select(FILE_KEY)])
+        .groupBy(FILE_KEY)
         .agg(
             F.count("ts").alias("loaded_rows"),
             F.count_if(F.col("ts").isNull()).alias("rejected_rows"),
@@ -112,11 +121,11 @@ def feed_load_restart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rows_of(lines: DataFrame, feed: str) -> DataFrame:
+def rows_of(lines: DataFrame, feed: str) -> DataFrame:
     return typed_rows(lines.where(F.col("feed") == feed), CSV_FEEDS[feed])
 
 
-def _loaded_rows(tables: dict[str, DataFrame]) -> DataFrame:
+def loaded_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """The `feed`, `file_name` and `ts` of all rows in the typed tables."""
     return stacked(
         rows.select(F.lit(name).alias("feed"), "file_name", "ts") for name, rows in tables.items()

@@ -6,6 +6,8 @@ from shoptide.plans.items.live import (
     hot_items_job,
     hot_items_on_time_job,
     hot_items_on_time_stream,
+    hot_items_report_job,
+    hot_items_report_stream,
     hot_items_sql_changelog_stream,
     hot_items_stream,
 )
@@ -30,6 +32,8 @@ __all__ = [
     "hot_items_per_category",
     "hot_items_rank_changes",
     "hot_items_report_from_csv",
+    "hot_items_report_job",
+    "hot_items_report_stream",
     "hot_items_sql_backfill",
     "hot_items_sql_changelog_stream",
     "hot_items_stream",

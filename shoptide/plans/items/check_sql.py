@@ -95,14 +95,19 @@ FROM (
 WHERE views > 0 QUALIFY rank_no <= 5
 """
 
-_LANDED_VIEWS = f"(SELECT * FROM {LANDED_BEHAVIOR} WHERE behavior = 'pv')"
-PRINTED_HOT_ITEMS = f"""
+_PRINTED = """
 SELECT window_end_ms,
        repeat('=', 35) || chr(10)
        || '窗口结束时间：' || strftime(epoch_ms(window_end_ms), '%Y-%m-%d %H:%M:%S.0') || chr(10)
        || string_agg(printf('NO %d: 商品ID = %d 热门度 = %d', rank_no, item_id, views) || chr(10),
                      '' ORDER BY rank_no)
        || repeat('=', 31) || chr(10) || chr(10) AS report
-FROM ({top_five(in_windows(_LANDED_VIEWS, 3600, 300), "item_id")})
+FROM ({rankings})
 GROUP BY window_end_ms
 """
+
+_LANDED_VIEWS = f"(SELECT * FROM {LANDED_BEHAVIOR} WHERE behavior = 'pv')"
+PRINTED_HOT_ITEMS = _PRINTED.format(
+    rankings=top_five(in_windows(_LANDED_VIEWS, 3600, 300), "item_id")
+)
+PRINTED_HOT_ITEMS_ON_TIME = _PRINTED.format(rankings=HOT_ITEMS_ON_TIME)

@@ -1,37 +1,38 @@
 """The hot list of items, kept from the behaviour stream."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.ranking import changelog, most_viewed, rerank, top_n
-from shoptide.operators.timeline import with_clock
+from shoptide.operators.ranking import changelog, most_viewed, render_reports, rerank, top_n
 from shoptide.operators.windows import Windows, sliding_top, sum_spans, with_span
 from shoptide.plans.items.rankings import LENGTH, SLIDE, TOP
+from shoptide.plans.items.report import write_report_text
 from shoptide.sinks.upsert import replacing
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import IS_VIEW
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import Replay, stored_source
-from shoptide.streaming.state import PackedWindows, with_event_time
+from shoptide.streaming.state import PERIOD, PackedWindows, count_in_state
 from shoptide.streaming.steps import Step, in_arrival_order
 from shoptide.workspace import cached, new_folder
 
 RANKING_SCHEMA = "window_end_ms bigint, rank_no int, item_id bigint, views bigint"
 
 ITEM_COUNTS_STATEMENT = """
-SELECT window, item_id, {packed.counters} AS counters
+SELECT period_end, item_id, {packed.counters} AS counters
 FROM behavior_feed
 WHERE behavior = 'pv'
-GROUP BY {packed.grouping}, item_id
+GROUP BY period_end, expiry, item_id
 """
 
 # Spark cannot rank a stream, so the next two run per micro-batch. Of the many items that have the
 # very same counters, only those with the smallest ids can be listed.
 CHALLENGERS_STATEMENT = """
 WITH alike AS (
-    SELECT *, row_number() OVER (PARTITION BY window, counters ORDER BY item_id) AS copy_no
+    SELECT *, row_number() OVER (PARTITION BY period_end, counters ORDER BY item_id) AS copy_no
     FROM grown_counts
 ), counts AS (
     SELECT {packed.end_ms} AS window_end_ms, item_id, views
@@ -82,22 +83,20 @@ def hot_items_job(
         lambda listed, challengers: rerank(listed, challengers, "item_id", top),
     )
     packed = PackedWindows(Windows(length, slide))
-    counts = (
-        with_event_time(views, F.col("ts"), max_delay)
-        .groupBy(F.expr(packed.grouping), "item_id")
-        .agg(F.expr(packed.counters).alias("counters"))
-    )
+
+    def count(placed: DataFrame) -> DataFrame:
+        return placed.groupBy(*PERIOD, "item_id").agg(F.expr(packed.counters).alias("counters"))
 
     def publish(grown: DataFrame, batch_id: int) -> None:
         # Of the many items that have the very same counters, only the smallest ids can be listed.
         contenders = (
-            top_n(grown, ["window", "counters"], ["item_id"], top)
-            .selectExpr("window", "item_id", "posexplode(counters) AS (place, views)")
+            top_n(grown, ["period_end", "counters"], ["item_id"], top)
+            .selectExpr("period_end", "item_id", "posexplode(counters) AS (place, views)")
             .selectExpr(f"{packed.end_ms} AS window_end_ms", "item_id", "views")
         )
         rankings.upsert(most_viewed(contenders.where("views > 0"), "item_id", top), batch_id)
 
-    return job.each_batch(counts, publish)
+    return count_in_state(job, views, packed, count, publish, max_delay)
 
 
 def hot_items_changelog_job(
@@ -118,9 +117,6 @@ def hot_items_changelog_job(
     packed = PackedWindows(Windows(length, slide))
     job = StreamJob(spark, output)
     feed = job.intake(source, BEHAVIOR, ["item_id", "ts"], keeps=["behavior"], wanted=IS_VIEW)
-    with_event_time(feed, F.col("ts"), max_delay).createOrReplaceTempView("behavior_feed")
-    counts = spark.sql(ITEM_COUNTS_STATEMENT.format(packed=packed))
-
     by_place = replacing("window_end_ms", "rank_no")
     rankings = job.window_table("rankings", RANKING_SCHEMA, slide, by_place)
     log = job.log_table(
@@ -129,6 +125,10 @@ def hot_items_changelog_job(
         order=["change", "window_end_ms", "rank_no"],
     )
 
+    def count(placed: DataFrame) -> DataFrame:
+        placed.createOrReplaceTempView("behavior_feed")
+        return spark.sql(ITEM_COUNTS_STATEMENT.format(packed=packed))
+
     def log_changes(grown: DataFrame, batch_id: int) -> None:
         run = partial(grown.sparkSession.sql, args={"top": top})
         grown.createOrReplaceTempView("grown_counts")
@@ -146,7 +146,7 @@ def hot_items_changelog_job(
         additions = log.read_batches([batch_id]).where("change = 1").drop("batch_id", "change")
         rankings.upsert(additions, batch_id)
 
-    return job.each_batch(counts, publish)
+    return count_in_state(job, feed, packed, count, publish, max_delay)
 
 
 def hot_items_on_time_job(
@@ -163,17 +163,53 @@ def hot_items_on_time_job(
     It closes as soon as a view from its end or later arrives. Views that come after that miss
     it, but count in their other windows. Only the counts of open windows are kept.
     """
-    windows = Windows(length, slide)
     job = StreamJob(spark, output)
-    views = job.intake(source, BEHAVIOR, ["item_id", "ts"], wanted=IS_VIEW)
     rankings = job.log_table("rankings", RANKING_SCHEMA)
+    return _rank_at_closing(
+        job, source, lambda step, closed: step.append(rankings, closed), Windows(length, slide), top
+    )
+
+
+def hot_items_report_job(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    length: int = LENGTH,
+    slide: int = SLIDE,
+    top: int = TOP,
+) -> StreamJob:
+    """Print each window's hot list once, when it closes as in `hot_items_on_time_job`.
+
+    The text is appended to the table `reports` and, in time order, to UTF-8 files in one folder
+    per micro-batch under `reports_text`.
+    """
+    job = StreamJob(spark, output)
+    reports = job.log_table("reports", "window_end_ms bigint, report string")
+
+    def publish(step: Step, closed: DataFrame) -> None:
+        printed = step.cache(render_reports(closed, "item_id"))
+        folder = f"{job.output}/reports_text/batch={step.number:09}"
+        step.append(reports, printed)
+        step.write(partial(write_report_text, printed, folder))
+
+    return _rank_at_closing(job, source, publish, Windows(length, slide), top)
+
+
+def _rank_at_closing(
+    job: StreamJob,
+    source: Source,
+    publish: Callable[[Step, DataFrame], None],
+    windows: Windows,
+    top: int,
+) -> StreamJob:
+    views = job.intake(source, BEHAVIOR, ["item_id", "ts"], wanted=IS_VIEW)
 
     def advance(step: Step) -> None:
-        arrived = with_span(with_clock(step.rows, step.since), windows, F.col("clock_ts"))
+        arrived = with_span(step.clocked(), windows, F.col("clock_ts"))
         spans = arrived.selectExpr("item_id", "first_end", "last_end", "1L AS views")
         spans = step.cache(sum_spans(step.with_carried(spans), ["item_id"], ["views"]))
-        closing = (step.since, step.until)
-        step.append(rankings, sliding_top(spans, windows, "item_id", top, ending=closing))
+        publish(step, sliding_top(spans, windows, "item_id", top, ending=(step.since, step.until)))
         step.carry(spans.where(F.col("last_end") > step.until))
 
     return in_arrival_order(job, {"views": views}, advance)
@@ -202,3 +238,10 @@ def hot_items_on_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, BEHAVIOR)
     job = hot_items_on_time_job(spark, *replay.sources, new_folder(spark, "hot-items"))
     return replay.through(job).read("rankings")
+
+
+def hot_items_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that `hot_items_report_job` prints in a replay of the behaviour log."""
+    replay = Replay(spark, data_dir, BEHAVIOR)
+    job = hot_items_report_job(spark, *replay.sources, new_folder(spark, "hot-items"))
+    return replay.through(job).read("reports")

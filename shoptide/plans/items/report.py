@@ -1,16 +1,18 @@
 """From raw behaviour files to the printed report of hot items."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptide.functions.time import FURTHEST_WINDOW
 from shoptide.operators.ranking import render_reports
 from shoptide.operators.windows import Windows
 from shoptide.plans.items.rankings import LENGTH, SLIDE, TOP, rank_items
 from shoptide.sinks.tables import compacted, replace_table
 from shoptide.sources.csv_lines import invalid_lines, typed_rows
 from shoptide.sources.feeds import BEHAVIOR
-from shoptide.sources.landing import read_landed_lines, restore_files
+from shoptide.sources.landing import export_lines, read_exported_lines, read_landed_lines
 from shoptide.sources.tables import IS_VIEW, read_feed_lines
-from shoptide.workspace import new_folder
+from shoptide.workspace import new_folder, scratch_space
 
 
 def write_hot_items_report(
@@ -25,21 +27,34 @@ def write_hot_items_report(
     """Print the hot list of every window from the behaviour CSV files under `landing`.
 
     Writes the table `reports`, which it returns, the same in time order as UTF-8 files in
-    `reports_text`, and the invalid lines to `quarantine`. A rerun replaces all three.
+    `reports_text`, and the invalid lines to `quarantine`. A rerun replaces all three. A line is
+    also invalid if its windows end beyond what 64 bits of milliseconds can hold.
     """
-    lines = read_landed_lines(spark, landing)
-    replace_table(compacted(invalid_lines(lines, BEHAVIOR)), f"{output}/quarantine")
-    rankings = rank_items(typed_rows(lines, BEHAVIOR).where(IS_VIEW), Windows(length, slide), top)
-    reports = replace_table(render_reports(rankings, "item_id"), f"{output}/reports")
-    # The writer ends each row with a line feed of its own.
-    blocks = reports.orderBy("window_end_ms").selectExpr("left(report, length(report) - 1)")
-    blocks.write.mode("overwrite").text(f"{output}/reports_text")
-    return reports
+    return _report(read_landed_lines(spark, landing), output, Windows(length, slide), top)
 
 
 def hot_items_report_from_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The printed hot list of every window, from the archived behaviour files."""
-    landing = restore_files(read_feed_lines(spark, data_dir, BEHAVIOR))
-    return write_hot_items_report(spark, landing, output or new_folder(spark, "hot-items-report"))
+    output = output or new_folder(spark, "hot-items-report")
+    with scratch_space(spark):
+        lines = read_exported_lines(spark, export_lines(read_feed_lines(spark, data_dir, BEHAVIOR)))
+        return _report(lines, output, Windows(LENGTH, SLIDE), TOP)
+
+
+def write_report_text(reports: DataFrame, folder: str) -> None:
+    """Replace `folder` by text files whose names and content follow the order of the windows."""
+    # The writer ends each row with a line feed of its own.
+    blocks = reports.orderBy("window_end_ms").selectExpr("left(report, length(report) - 1)")
+    blocks.write.mode("overwrite").text(folder)
+
+
+def _report(lines: DataFrame, output: str, windows: Windows, top: int) -> DataFrame:
+    has_windows = F.col("ts").between(-FURTHEST_WINDOW, FURTHEST_WINDOW)
+    replace_table(compacted(invalid_lines(lines, BEHAVIOR, has_windows)), f"{output}/quarantine")
+    views = typed_rows(lines, BEHAVIOR).where(has_windows).where(IS_VIEW)
+    reports = render_reports(rank_items(views, windows, top), "item_id")
+    reports = replace_table(reports, f"{output}/reports")
+    write_report_text(reports, f"{output}/reports_text")
+    return reports

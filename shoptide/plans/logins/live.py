@@ -1,11 +1,11 @@
 """Alerts on the stream of logins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.timeline import with_clock
+from shoptide.functions.time import DAY, FURTHEST_SECOND
 from shoptide.plans.logins.patterns import (
     FAILURE_LIMIT,
     FAILURES,
@@ -18,10 +18,13 @@ from shoptide.plans.logins.patterns import (
 )
 from shoptide.sources.feeds import LOGIN
 from shoptide.streaming import Source, StreamJob
+from shoptide.streaming.event_order import Patience, in_event_order
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.steps import Step, in_arrival_order, in_event_order
+from shoptide.streaming.steps import Step, in_arrival_order
 from shoptide.workspace import new_folder
 
+DISORDER = 3
+
 TAKEOVER_SCHEMA = (
     "success_seq bigint, user_id string, ip string, success_ts bigint, failures bigint, "
     "first_fail_ts bigint"
@@ -36,7 +39,7 @@ def login_failure_alerts_job(
     keys: Sequence[str] = ("user_id",),
     failures: int = FAILURES,
     limit: int = FAILURE_LIMIT,
-    disorder: int = 3,
+    disorder: int = DISORDER,
 ) -> StreamJob:
     """Append an alert to the table `alerts` for every `failures` failed logins in a row.
 
@@ -45,27 +48,39 @@ def login_failure_alerts_job(
     logins of the last few seconds are kept.
     """
     job = StreamJob(spark, output)
-    status = [] if "status" in keys else ["status"]
-    logins = job.intake(source, LOGIN, [*keys, "ts"], keeps=status)
     key_columns = ", ".join(f"{key} {LOGIN.fields[key]}" for key in keys)
-    late = job.log_table("late", f"seq bigint, {key_columns}, ts bigint, clock_ts bigint")
     alerts = job.log_table(
         "alerts",
         f"{key_columns}, first_seq bigint, last_seq bigint, first_ts bigint, last_ts bigint, "
         "n_fail int",
     )
+    return watch_failures(
+        job, source, lambda step, found: step.append(alerts, found), keys, failures, limit, disorder
+    )
+
+
+def watch_failures(
+    job: StreamJob,
+    source: Source,
+    publish: Callable[[Step, DataFrame], None],
+    keys: Sequence[str],
+    failures: int,
+    limit: int,
+    disorder: int,
+) -> StreamJob:
+    """Have a job `publish` each burst of failed logins once no punctual login can break it."""
+    late = job.log_table(job.own("late"), f"{LOGIN.schema}, clock_ts bigint")
 
     def advance(step: Step) -> None:
-        is_late = F.col("ts") <= F.col("clock_ts") - disorder
         settled_before, settled = step.since - disorder, step.until - disorder
-        arrived = step.cache(with_clock(step.rows, step.since))
-        step.append(late, arrived.where(is_late))
-        recent = step.with_carried(arrived.where(~is_late).drop("clock_ts", "feed"))
+        is_late = F.col("ts") <= F.col("clock_ts") - disorder
+        punctual = step.divert(late, step.cache(step.clocked()), is_late)
+        recent = step.with_carried(punctual.drop("clock_ts", "feed"))
         found = failure_alerts(recent, [(failures, limit)], keys)
-        step.append(alerts, found.where(F.col("last_ts").between(settled_before + 1, settled)))
+        publish(step, found.where(F.col("last_ts").between(settled_before + 1, settled)))
         step.carry(recent.where(F.col("ts") > settled - limit))
 
-    return in_arrival_order(job, {"logins": logins}, advance)
+    return in_arrival_order(job, _logins(job, source, keys), advance)
 
 
 def login_takeover_job(
@@ -76,14 +91,15 @@ def login_takeover_job(
     failures: int = FAILURES,
     limit: int = TAKEOVER_LIMIT,
     max_delay: int | None = None,
+    max_jump: int = DAY,
 ) -> StreamJob:
     """Append an alert to the table `alerts` when a login succeeds right after a run of failures.
 
     Logins wait `max_delay` seconds to be put in order. An open run is kept as one row, however
-    long it gets.
+    long it gets. A login over `max_jump` seconds ahead of the others makes none of them late.
     """
     job = StreamJob(spark, output)
-    logins = job.intake(source, LOGIN, ["user_id", "ts"], keeps=["ip", "status"])
+    logins = _logins(job, source, ["user_id"])
     alerts = job.log_table("alerts", TAKEOVER_SCHEMA)
 
     def advance(step: Step) -> None:
@@ -91,7 +107,13 @@ def login_takeover_job(
         step.append(alerts, takeovers(runs, failures, limit))
         step.carry(open_runs(runs))
 
-    return in_event_order(job, {"logins": logins}, advance, max_delay)
+    return in_event_order(job, logins, advance, Patience(max_delay, max_jump))
+
+
+def _logins(job: StreamJob, source: Source, keys: Sequence[str]) -> dict[str, DataFrame]:
+    needs = [*keys, "ts"]
+    others = [name for name in LOGIN.fields if name not in needs]
+    return {"logins": job.intake(source, LOGIN, needs, keeps=others, furthest=FURTHEST_SECOND)}
 
 
 def login_failure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +126,5 @@ def login_failure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def login_takeover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that `login_takeover_job` raises in a replay of the login log."""
     replay = Replay(spark, data_dir, LOGIN)
-    output = new_folder(spark, "login-takeovers")
-    job = login_takeover_job(spark, *replay.sources, output, max_delay=replay.max_delay())
+    job = login_takeover_job(spark, *replay.sources, new_folder(spark, "login-takeovers"))
     return replay.through(job).read("alerts")

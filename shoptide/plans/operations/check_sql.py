@@ -1,7 +1,7 @@
 """The cross-feed results in plain DuckDB SQL, against which the tests check the Spark jobs."""
 
-from shoptide.plans.logins.check_sql import FAILURE_ALERTS
-from shoptide.plans.orders.check_sql import ORDER_OUTCOMES, ORDER_WAITS
+from shoptide.plans.logins.check_sql import FAILURE_ALERTS, PUNCTUAL_FAILURE_ALERTS
+from shoptide.plans.orders.check_sql import ORDER_OUTCOMES, ORDER_WAITS, PUNCTUAL_OUTCOMES
 from shoptide.sources.check_sql import CLICKS, HOUR_END_MS, VIEWS
 from shoptide.sources.feeds import CSV_FEEDS
 
@@ -62,3 +62,15 @@ SELECT 'order_timeout', create_seq, order_id, timeout_ts,
        'not paid by ' || epoch_ms(timeout_ts * 1000) || ' UTC'
 FROM ({ORDER_OUTCOMES}) WHERE outcome = 'timeout'
 """
+
+LIVE_ALERTS = f"""
+SELECT 'login_failure' AS kind, last_seq AS seq, last_ts AS ts, user_id, NULL AS ad_id,
+       NULL AS order_id, '连续3登陆失败' AS message
+FROM ({PUNCTUAL_FAILURE_ALERTS})
+UNION ALL
+SELECT 'click_fraud', seq, ts, user_id, ad_id, NULL, 'click over 2times.'
+FROM {CLICKS} WHERE by_arrival = 3
+UNION ALL
+SELECT 'order_timeout', create_seq, created_ts, NULL, NULL, order_id, 'timeout' || timeout_ts * 1000
+FROM {PUNCTUAL_OUTCOMES} WHERE outcome = 'timeout'
+"""

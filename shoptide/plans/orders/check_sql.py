@@ -1,6 +1,6 @@
 """The exact order results in plain DuckDB SQL, against which the tests check the Spark jobs."""
 
-from shoptide.sources.check_sql import ORDER_EVENTS
+from shoptide.sources.check_sql import ORDER_EVENTS, over, with_lag
 
 CREATES_WITH_PAY = f"""(
     SELECT created.seq AS create_seq, created.order_id, created.ts AS created_ts,
@@ -22,6 +22,27 @@ SELECT create_seq, order_id, outcome, created_ts, if(outcome = 'pay', next_pay_t
 FROM ({ORDER_WAITS})
 """
 
+_LAGGED_EVENTS = with_lag(ORDER_EVENTS)
+PUNCTUAL_OUTCOMES = over(ORDER_OUTCOMES, order_log=f"FROM {_LAGGED_EVENTS} WHERE lag <= 60")
+
+BOUNDED_OUTCOMES = f"""
+SELECT create_seq AS seq, order_id, 'create' AS status, created_ts AS ts, outcome, paid_ts,
+       timeout_ts
+FROM {PUNCTUAL_OUTCOMES}
+UNION ALL
+SELECT seq, order_id, status, ts, 'late', NULL, NULL FROM {_LAGGED_EVENTS} WHERE lag > 60
+"""
+
+LATE_REPAIRS = f"""
+SELECT create_seq, repaired.order_id, repaired.created_ts,
+       if(published.outcome IS NULL, 'added', 'corrected') AS action,
+       published.outcome AS old_outcome, published.paid_ts AS old_paid_ts, repaired.outcome,
+       repaired.paid_ts
+FROM ({ORDER_OUTCOMES}) repaired LEFT JOIN {PUNCTUAL_OUTCOMES} published USING (create_seq)
+WHERE published.outcome IS DISTINCT FROM repaired.outcome
+   OR published.paid_ts IS DISTINCT FROM repaired.paid_ts
+"""
+
 BACKLOG = f"""
 SELECT *, sum(opened - paid - timed_out) OVER (ORDER BY window_end_ms)::BIGINT AS waiting
 FROM (

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import MINUTE
-from shoptide.operators.patterns import followed_by
+from shoptide.operators.patterns import followed_by, followed_within
 from shoptide.sources.feeds import ORDER
 from shoptide.sources.tables import read_log
 
 PAY_LIMIT = 15 * MINUTE
+MAX_DELAY = MINUTE
 
 IS_CREATE = "status = 'create'"
 IS_PAY = "status = 'pay'"
@@ -22,3 +23,16 @@ def read_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def creates_with_pay(events: DataFrame, *keep: str) -> DataFrame:
     """Every 'create' with the first later 'pay' of its order, however late, as `follower`."""
     return followed_by(events, ["order_id"], F.expr(IS_CREATE), F.expr(IS_PAY), keep)
+
+
+def with_outcomes(events: DataFrame, limit: int) -> DataFrame:
+    """Every 'create', with the columns that say if it was paid in less than `limit` seconds."""
+    is_paid = followed_within(limit)
+    return creates_with_pay(events).select(
+        *events.columns,
+        F.col("seq").alias("create_seq"),
+        F.col("ts").alias("created_ts"),
+        F.when(is_paid, "pay").otherwise("timeout").alias("outcome"),
+        F.when(is_paid, F.col("follower.ts")).alias("paid_ts"),
+        F.when(~is_paid, F.col("ts") + limit).alias("timeout_ts"),
+    )

@@ -1,13 +1,16 @@
 """Following orders to their payment on the order stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.operators.patterns import followed_within
-from shoptide.plans.orders.events import IS_CREATE, IS_PAY, PAY_LIMIT, creates_with_pay
+from shoptide.functions.time import DAY, FURTHEST_SECOND
+from shoptide.plans.orders.events import IS_CREATE, IS_PAY, MAX_DELAY, PAY_LIMIT, with_outcomes
 from shoptide.sources.feeds import ORDER
 from shoptide.streaming import Source, StreamJob
+from shoptide.streaming.event_order import Patience, in_event_order
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.steps import Step, in_event_order
+from shoptide.streaming.steps import Step
 from shoptide.workspace import new_folder
 
 OUTCOME_SCHEMA = (
@@ -23,41 +26,87 @@ def order_timeout_job(
     *,
     limit: int = PAY_LIMIT,
     max_delay: int | None = None,
+    max_jump: int = DAY,
 ) -> StreamJob:
     """Append each created order once, to the table `paid` or to the table `timed_out`.
 
     It is paid if a payment follows in less than `limit` seconds. Events wait `max_delay` seconds
-    to be put in order; beyond that, only the orders that are still waiting are kept.
+    to be put in order, or without one until the end. An event that is over `max_jump` seconds
+    ahead of the others waits for its turn and makes none of them late.
     """
     job = StreamJob(spark, output)
-    events = job.intake(
-        source, ORDER, ["order_id", "ts"], keeps=["status"], wanted=f"{IS_CREATE} OR {IS_PAY}"
-    )
+    events = order_events(job, source, ["status"], wanted=f"{IS_CREATE} OR {IS_PAY}")
+    return _publish_outcomes(job, events, limit, Patience(max_delay, max_jump))
+
+
+def order_timeout_bounded_job(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    limit: int = PAY_LIMIT,
+    max_delay: int = MAX_DELAY,
+) -> StreamJob:
+    """Decide orders on an endless stream, by a rule that no batching or restart can affect.
+
+    An event over `max_delay` seconds behind any earlier one goes unchanged to the table `late`.
+    Orders are appended to `paid` or `timed_out` as soon as no punctual event can change them, and
+    only the undecided are kept. `repair_late_orders` makes up for the late events.
+    """
+    job = StreamJob(spark, output)
+    return _publish_outcomes(job, order_events(job, source), limit, Patience.strict(max_delay))
+
+
+def order_events(
+    job: StreamJob, source: Source, keeps: Sequence[str] = ("status", "pay_id"), wanted: str = "true"
+) -> dict[str, DataFrame]:
+    """The feed of the events that have an order and a time."""
+    needs = ["order_id", "ts"]
+    events = job.intake(source, ORDER, needs, keeps=keeps, wanted=wanted, furthest=FURTHEST_SECOND)
+    return {"orders": events}
+
+
+def decide_orders(step: Step, limit: int) -> DataFrame:
+    """The creates that this step decides, with their outcomes. The waiting ones are carried over."""
+    orders = step.cache(with_outcomes(step.with_carried(step.rows), limit))
+    step.carry(orders.where(f"timeout_ts > {step.until}").select(step.rows.columns))
+    return orders.where(f"outcome = 'pay' OR timeout_ts <= {step.until}")
+
+
+def _publish_outcomes(
+    job: StreamJob, events: dict[str, DataFrame], limit: int, patience: Patience
+) -> StreamJob:
     paid = job.log_table("paid", OUTCOME_SCHEMA)
     timed_out = job.log_table("timed_out", OUTCOME_SCHEMA)
 
     def advance(step: Step) -> None:
-        creates = creates_with_pay(step.with_carried(step.rows))
-        orders = step.cache(creates.withColumn("is_paid", followed_within(limit)))
-        outcomes = orders.selectExpr(
-            "seq AS create_seq",
-            "order_id",
-            "if(is_paid, 'pay', 'timeout') AS outcome",
-            "ts AS created_ts",
-            "if(is_paid, follower.ts, NULL) AS paid_ts",
-            f"if(is_paid, NULL, ts + {limit}) AS timeout_ts",
-        )
-        step.append(paid, outcomes.where("outcome = 'pay'"))
-        step.append(timed_out, outcomes.where(f"timeout_ts <= {step.until}"))
-        waiting = orders.where(f"NOT is_paid AND ts + {limit} > {step.until}")
-        step.carry(waiting.select(step.rows.columns))
-
-    return in_event_order(job, {"orders": events}, advance, max_delay)
+        decided = decide_orders(step, limit)
+        step.append(paid, decided.where("outcome = 'pay'"))
+        step.append(timed_out, decided.where("outcome = 'timeout'"))
+
+    return in_event_order(job, events, advance, patience)
 
 
 def order_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid and timed-out orders of `order_timeout_job` in a replay of the order log."""
     replay = Replay(spark, data_dir, ORDER)
-    output = new_folder(spark, "order-timeouts")
-    job = order_timeout_job(spark, *replay.sources, output, max_delay=replay.max_delay())
+    job = order_timeout_job(spark, *replay.sources, new_folder(spark, "order-timeouts"))
     return replay.through(job).read("paid", "timed_out")
+
+
+def order_timeout_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decisions and late events of `order_timeout_bounded_job` in a replay of the order log."""
+    replay = Replay(spark, data_dir, ORDER)
+    job = order_timeout_bounded_job(spark, *replay.sources, new_folder(spark, "order-timeouts"))
+    decided = replay.through(job).read("paid", "timed_out")
+    creates = decided.selectExpr(
+        "create_seq AS seq",
+        "order_id",
+        "'create' AS status",
+        "created_ts AS ts",
+        "outcome",
+        "paid_ts",
+        "timeout_ts",
+    )
+    late = job.read("late").selectExpr("seq", "order_id", "status", "ts", "'late' AS outcome")
+    return creates.unionByName(late, allowMissingColumns=True)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import floor_to
+from shoptide.functions.time import DAY, floor_to
 from shoptide.operators.sessions import SESSION_GAP, label_sessions, session_pieces
-from shoptide.operators.timeline import with_clock
 from shoptide.operators.windows import Windows, sliding_top, sum_spans
 from shoptide.plans.pages.rankings import (
     DISORDER,
@@ -20,8 +19,9 @@ from shoptide.plans.pages.rankings import (
 from shoptide.sinks.upsert import replacing
 from shoptide.sources.feeds import ACCESS
 from shoptide.streaming import Source, StreamJob
+from shoptide.streaming.event_order import Patience, in_event_order
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.steps import Step, in_arrival_order, in_event_order
+from shoptide.streaming.steps import Step, in_arrival_order
 from shoptide.workspace import new_folder
 
 LATE_VIEW_SCHEMA = (
@@ -59,8 +59,8 @@ def hot_pages_job(
     )
 
     def advance(step: Step) -> None:
-        views = step.cache(rule.counted(with_clock(step.rows, step.since)))
-        step.append(late_views, _missing_windows(views, rule).where("kind = 'late'"))
+        views = step.cache(rule.counted(step.clocked()))
+        step.divert(late_views, _missing_windows(views, rule), F.col("kind") == "late")
         spans = step.with_carried(views.selectExpr("url", "first_end", "last_end", "1L AS views"))
         revisable = (step.since - rule.patience, step.until - rule.disorder)
         step.upsert(rankings, sliding_top(spans, rule.windows, "url", top, ending=revisable))
@@ -86,8 +86,7 @@ def late_page_views_job(
     late_views = job.log_table("late_views", LATE_VIEW_SCHEMA)
 
     def advance(step: Step) -> None:
-        views = rule.counted(with_clock(step.rows, step.since))
-        step.append(late_views, _missing_windows(views, rule))
+        step.append(late_views, _missing_windows(rule.counted(step.clocked()), rule))
 
     return in_arrival_order(job, _page_views(job, source, "url"), advance)
 
@@ -117,7 +116,7 @@ def hot_pages_revisions_job(
     def advance(step: Step) -> None:
         # The clock of a view that found all its windows open is dropped, so that such views merge.
         is_late = F.col("clock_ts") - disorder >= rule.windows.first_end(F.col("ts"))
-        arrived = with_clock(step.rows, step.since).groupBy(
+        arrived = step.clocked().groupBy(
             "url",
             floor_to(F.col("ts"), slide).alias("ts"),
             F.when(is_late, F.col("clock_ts")).alias("clock_ts"),
@@ -138,11 +137,13 @@ def web_sessions_job(
     *,
     gap: int = SESSION_GAP,
     max_delay: int | None = None,
+    max_jump: int = DAY,
 ) -> StreamJob:
     """Append each client address's visits, with entry and exit page, to the table `sessions`.
 
     A visit is written once no view up to `max_delay` seconds late can extend it or join it to
-    another. An open visit is kept as one row, however long it gets.
+    another. An open visit is kept as one row, however long it gets. A view that is over
+    `max_jump` seconds ahead of the others makes none of them late.
     """
     job = StreamJob(spark, output)
     sessions = job.log_table("sessions", SESSION_SCHEMA)
@@ -166,7 +167,8 @@ def web_sessions_job(
         step.append(sessions, merged.where(is_over).withColumns(pages))
         step.carry(merged.where(~is_over))
 
-    return in_event_order(job, _page_views(job, source, "ip", "url"), advance, max_delay)
+    views = _page_views(job, source, "ip", "url")
+    return in_event_order(job, views, advance, Patience(max_delay, max_jump))
 
 
 def _page_views(job: StreamJob, source: Source, *columns: str) -> dict[str, DataFrame]:
@@ -208,6 +210,5 @@ def hot_pages_ranking_revisions_stream(spark: SparkSession, data_dir: str) -> Da
 def web_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that `web_sessions_job` builds in a replay of the access log."""
     replay = Replay(spark, data_dir, ACCESS)
-    output = new_folder(spark, "web-sessions")
-    job = web_sessions_job(spark, *replay.sources, output, max_delay=replay.max_delay())
+    job = web_sessions_job(spark, *replay.sources, new_folder(spark, "web-sessions"))
     return replay.through(job).read("sessions")

@@ -3,6 +3,8 @@
 from shoptide.plans.payments.live import (
     payment_receipt_interval_join_stream,
     payment_receipt_join_job,
+    payment_reconciliation_bounded_job,
+    payment_reconciliation_bounded_stream,
     payment_reconciliation_job,
     payment_reconciliation_stream,
 )
@@ -19,6 +21,8 @@ __all__ = [
     "payment_receipt_interval_join_stream",
     "payment_receipt_join_job",
     "payment_reconciliation_backfill",
+    "payment_reconciliation_bounded_job",
+    "payment_reconciliation_bounded_stream",
     "payment_reconciliation_job",
     "payment_reconciliation_stream",
     "reconciliation_breaks",

@@ -1,7 +1,7 @@
 """The payment results in plain DuckDB SQL, against which the tests check the Spark jobs."""
 
 from shoptide.plans.orders.check_sql import CREATES_WITH_PAY
-from shoptide.sources.check_sql import LOCAL_DAY
+from shoptide.sources.check_sql import LOCAL_DAY, over, with_lag
 
 _PAYS = "(SELECT * FROM order_log WHERE status = 'pay' AND ts IS NOT NULL AND pay_id <> '')"
 _RECEIPTS = "(SELECT * FROM receipt_log WHERE ts IS NOT NULL AND pay_id <> '')"
@@ -48,6 +48,20 @@ LEFT JOIN {_RECEIPTS} receipt ON receipt.seq = of_receipt
 
 ONE_TO_ONE_PAIRS = f"SELECT * FROM ({ONE_TO_ONE_AUDIT}) WHERE kind NOT LIKE 'replaced%'"
 
+PUNCTUAL_PAIRS = over(
+    ONE_TO_ONE_PAIRS,
+    order_log=f"FROM {with_lag(_PAYS)} WHERE lag <= 60",
+    receipt_log=f"FROM {with_lag(_RECEIPTS)} WHERE lag <= 60",
+)
+BOUNDED_PAIRS = f"""
+SELECT * FROM {PUNCTUAL_PAIRS}
+UNION ALL
+SELECT 'late_pay', pay_id, seq, order_id, ts, NULL, NULL, NULL FROM {with_lag(_PAYS)} WHERE lag > 60
+UNION ALL
+SELECT 'late_receipt', pay_id, NULL, NULL, NULL, seq, pay_channel, ts
+FROM {with_lag(_RECEIPTS)} WHERE lag > 60
+"""
+
 CHANNEL_HEALTH = f"""
 SELECT {LOCAL_DAY} AS local_day, pay_channel, count(*) AS receipts,
        count(*) FILTER (kind = 'matched') AS matched,

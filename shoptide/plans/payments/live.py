@@ -1,24 +1,27 @@
 """Matching the stream of payments with the stream of receipts."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.time import DAY, FURTHEST_SECOND
 from shoptide.operators.matching import pair_one_to_one, with_nearest_gap
-from shoptide.plans.orders.events import IS_PAY
+from shoptide.plans.orders.events import IS_PAY, MAX_DELAY
 from shoptide.plans.payments.records import (
     MATCH_SCHEMA,
+    PAY_SIDE,
+    RECEIPT_SIDE,
     WAIT,
     all_pairs,
-    pay_records,
-    receipt_records,
     side_by_side,
 )
 from shoptide.sources.feeds import ORDER, RECEIPT
 from shoptide.streaming import Source, StreamJob
+from shoptide.streaming.event_order import Patience, in_event_order
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.steps import Step, in_event_order
+from shoptide.streaming.steps import Step
 from shoptide.workspace import new_folder
 
 KINDS = ("matched", "unmatched_pay", "unmatched_receipt")
@@ -32,23 +35,51 @@ def payment_reconciliation_job(
     *,
     wait: int = WAIT,
     max_delay: int | None = None,
+    max_jump: int = DAY,
+    max_idle: int = DAY,
 ) -> StreamJob:
     """Pair payments one to one with receipts that lie within `wait` seconds.
 
     Appends to the tables `matched`, `unmatched_pay` and `unmatched_receipt`. A waiting record
     that a newer one of its own side replaces is taken for a re-send and not reported. Records
-    are decided once both feeds are `max_delay` seconds past them.
+    are decided once both feeds are `max_delay` seconds past them, or without one at the end. A
+    record over `max_jump` seconds ahead, or a feed over `max_idle` behind, does not count for that.
     """
-    job = StreamJob(spark, output)
+    patience = Patience(max_delay, max_jump, max_idle)
+    return _reconcile(StreamJob(spark, output), orders, receipts, wait, patience)
+
+
+def payment_reconciliation_bounded_job(
+    spark: SparkSession,
+    orders: Source,
+    receipts: Source,
+    output: str,
+    *,
+    wait: int = WAIT,
+    max_delay: int = MAX_DELAY,
+) -> StreamJob:
+    """Reconcile endless streams, by a rule that no batching, restart or pace of a feed can affect.
+
+    A record over `max_delay` seconds behind an earlier one of its own feed goes unchanged to the
+    table `late`. The others are paired as in `payment_reconciliation_job`, as soon as both feeds
+    are `max_delay` seconds past them, and only the undecided are kept.
+    """
+    return _reconcile(StreamJob(spark, output), orders, receipts, wait, Patience.strict(max_delay))
+
+
+def _reconcile(
+    job: StreamJob, orders: Source, receipts: Source, wait: int, patience: Patience
+) -> StreamJob:
     publish = _by_kind(job)
 
     def advance(step: Step) -> None:
+        records = step.with_carried(_as_records(step.rows))
         is_waiting = F.expr(f"fate = 'unmatched' AND ts + {wait} >= {step.until}")
-        judged = step.cache(pair_one_to_one(step.with_carried(step.rows), ["pay_id"], wait))
+        judged = step.cache(pair_one_to_one(records, ["pay_id"], wait))
         publish(step, side_by_side(judged.where(~is_waiting)))
-        step.carry(judged.where(is_waiting).select(step.rows.columns))
+        step.carry(judged.where(is_waiting).select(records.columns))
 
-    return in_event_order(job, _both_feeds(job, orders, receipts), advance, max_delay)
+    return in_event_order(job, _both_feeds(job, orders, receipts), advance, patience)
 
 
 def payment_receipt_join_job(
@@ -59,17 +90,19 @@ def payment_receipt_join_job(
     *,
     wait: int = WAIT,
     max_delay: int | None = None,
+    max_jump: int = DAY,
+    max_idle: int = DAY,
 ) -> StreamJob:
     """Join payments with all receipts of their id that lie within `wait` seconds, either way.
 
     Appends the pairs to the table `matched`, and the records that are in none to `unmatched_pay`
-    and `unmatched_receipt`. Records are decided once both feeds are `max_delay` seconds past them.
+    and `unmatched_receipt`. Records wait as they do in `payment_reconciliation_job`.
     """
     job = StreamJob(spark, output)
     publish = _by_kind(job)
 
     def advance(step: Step) -> None:
-        records = step.with_carried(step.rows)
+        records = step.with_carried(_as_records(step.rows))
         matched = all_pairs(records, wait).withColumn("fate", F.lit("matched"))
         unmatched = (
             with_nearest_gap(records, ["pay_id"])
@@ -81,17 +114,23 @@ def payment_receipt_join_job(
         publish(step, step.cache(side_by_side(judged)))
         step.carry(records.where(F.col("ts") >= step.until - 2 * wait))
 
-    return in_event_order(job, _both_feeds(job, orders, receipts), advance, max_delay)
+    patience = Patience(max_delay, max_jump, max_idle)
+    return in_event_order(job, _both_feeds(job, orders, receipts), advance, patience)
 
 
 def _both_feeds(job: StreamJob, orders: Source, receipts: Source) -> dict[str, DataFrame]:
-    needs = ["pay_id", "ts"]
+    intake = partial(job.intake, needs=["pay_id", "ts"], furthest=FURTHEST_SECOND)
     return {
-        "pays": pay_records(job.intake(orders, ORDER, needs, keeps=["order_id"], wanted=IS_PAY)),
-        "receipts": receipt_records(job.intake(receipts, RECEIPT, needs, keeps=["pay_channel"])),
+        "pays": intake(orders, ORDER, keeps=["order_id", "status"], wanted=IS_PAY),
+        "receipts": intake(receipts, RECEIPT, keeps=["pay_channel"]),
     }
 
 
+def _as_records(rows: DataFrame) -> DataFrame:
+    side = f"if(feed = 'pays', {PAY_SIDE}, {RECEIPT_SIDE}) AS side"
+    return rows.selectExpr("pay_id", side, "seq", "ts", "coalesce(order_id, pay_channel) AS detail")
+
+
 def _by_kind(job: StreamJob) -> Callable[[Step, DataFrame], None]:
     tables = {kind: job.log_table(kind, MATCH_SCHEMA) for kind in KINDS}
 
@@ -105,14 +144,22 @@ def _by_kind(job: StreamJob) -> Callable[[Step, DataFrame], None]:
 def payment_reconciliation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All outputs of `payment_reconciliation_job` in a replay of the order and receipt logs."""
     replay = Replay(spark, data_dir, ORDER, RECEIPT)
-    output = new_folder(spark, "reconciliation")
-    job = payment_reconciliation_job(spark, *replay.sources, output, max_delay=replay.max_delay())
+    job = payment_reconciliation_job(spark, *replay.sources, new_folder(spark, "reconciliation"))
     return replay.through(job).read(*KINDS)
 
 
+def payment_reconciliation_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All outputs of `payment_reconciliation_bounded_job` in a replay, late records included."""
+    replay = Replay(spark, data_dir, ORDER, RECEIPT)
+    output = new_folder(spark, "reconciliation")
+    job = replay.through(payment_reconciliation_bounded_job(spark, *replay.sources, output))
+    no_partner = F.lit(None).cast("struct<seq: bigint, detail: string, ts: bigint>")
+    late = _as_records(job.read("late")).withColumns({"fate": F.lit("late"), "partner": no_partner})
+    return job.read(*KINDS).unionByName(side_by_side(late))
+
+
 def payment_receipt_interval_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All outputs of `payment_receipt_join_job` in a replay of the order and receipt logs."""
     replay = Replay(spark, data_dir, ORDER, RECEIPT)
-    output = new_folder(spark, "payment-join")
-    job = payment_receipt_join_job(spark, *replay.sources, output, max_delay=replay.max_delay())
+    job = payment_receipt_join_job(spark, *replay.sources, new_folder(spark, "payment-join"))
     return replay.through(job).read(*KINDS)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import MINUTE
+from shoptide.functions.time import DAY, FURTHEST_SECOND, MINUTE
 from shoptide.operators.patterns import followed_by, followed_within
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.streaming import Source, StreamJob
+from shoptide.streaming.event_order import Patience, in_event_order
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.steps import Step, in_event_order
+from shoptide.streaming.steps import Step
 from shoptide.workspace import new_folder
 
 CART_SCHEMA = "cart_seq bigint, user_id bigint, item_id bigint, cart_ts bigint, timeout_ts bigint"
@@ -23,15 +24,19 @@ def cart_abandonment_job(
     *,
     limit: int = 15 * MINUTE,
     max_delay: int | None = None,
+    max_jump: int = DAY,
 ) -> StreamJob:
     """Append each item that is put in a cart and not bought in time to the table `abandoned`.
 
     In time is less than `limit` seconds later. Events wait `max_delay` seconds to be put in order;
-    beyond that, only the carts that are still waiting are kept.
+    beyond that, only the carts that are still waiting are kept. An event that is over `max_jump`
+    seconds ahead of the others makes none of them late.
     """
     job = StreamJob(spark, output)
-    wanted = "behavior IN ('cart', 'buy')"
-    events = job.intake(source, BEHAVIOR, [*_CART_KEY, "ts"], keeps=["behavior"], wanted=wanted)
+    needs, wanted = [*_CART_KEY, "ts"], "behavior IN ('cart', 'buy')"
+    events = job.intake(
+        source, BEHAVIOR, needs, keeps=["behavior"], wanted=wanted, furthest=FURTHEST_SECOND
+    )
     abandoned = job.log_table("abandoned", CART_SCHEMA)
 
     def advance(step: Step) -> None:
@@ -47,12 +52,11 @@ def cart_abandonment_job(
         step.append(abandoned, reports)
         step.carry(unbought.where(~is_over))
 
-    return in_event_order(job, {"behavior": events}, advance, max_delay)
+    return in_event_order(job, {"behavior": events}, advance, Patience(max_delay, max_jump))
 
 
 def cart_abandonment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts that `cart_abandonment_job` reports in a replay of the behaviour log."""
     replay = Replay(spark, data_dir, BEHAVIOR)
-    output = new_folder(spark, "carts")
-    job = cart_abandonment_job(spark, *replay.sources, output, max_delay=replay.max_delay())
+    job = cart_abandonment_job(spark, *replay.sources, new_folder(spark, "carts"))
     return replay.through(job).read("abandoned")

@@ -9,7 +9,7 @@ from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import IS_VIEW
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import stored_source
-from shoptide.streaming.state import sightings, tumbling, window_end_ms, with_event_time
+from shoptide.streaming.state import PERIOD, PackedWindows, count_in_state, sightings, window_end_ms
 from shoptide.workspace import new_folder
 
 DASHBOARD_SCHEMA = (
@@ -35,13 +35,14 @@ def page_views_job(
     totals = job.window_table(
         "page_views", "window_end_ms bigint, views bigint", length, replacing("window_end_ms")
     )
-    counts = (
-        with_event_time(views, F.col("ts"), max_delay)
-        .groupBy(tumbling(length))
-        .agg(F.count("*").alias("views"))
-        .select(window_end_ms(), "views")
-    )
-    return job.each_batch(counts, totals.upsert)
+
+    def count(placed: DataFrame) -> DataFrame:
+        return placed.groupBy(*PERIOD).agg(F.count("*").alias("views"))
+
+    def publish(grown: DataFrame, batch_id: int) -> None:
+        totals.upsert(grown.select(window_end_ms(), "views"), batch_id)
+
+    return count_in_state(job, views, PackedWindows.tumbling(length), count, publish, max_delay)
 
 
 def behavior_dashboard_job(
@@ -65,20 +66,22 @@ def behavior_dashboard_job(
         length,
         lambda stored, news: _combine_figures(stored.unionByName(news)),
     )
-    subjects = views.selectExpr(
-        "ts", "stack(3, 'site', 0L, 'user', user_id, 'item', item_id) AS (subject, id)"
-    ).where("id IS NOT NULL")
-    timed = with_event_time(subjects, F.col("ts"), max_delay)
-    news = sightings(timed, tumbling(length), "subject", "id").select(
-        window_end_ms(),
-        F.expr("if(subject = 'site', sightings, NULL) AS views"),
-        F.expr("bigint(subject = 'user' AND is_new) AS visitors"),
-        F.expr("if(subject = 'item', id, NULL) AS top_item_id"),
-        F.expr("if(subject = 'item', sightings, NULL) AS top_item_views"),
-    )
-    return job.each_batch(
-        news, lambda batch, batch_id: dashboard.upsert(_combine_figures(batch), batch_id)
-    )
+
+    def count(placed: DataFrame) -> DataFrame:
+        each = "stack(3, 'site', 0L, 'user', user_id, 'item', item_id) AS (subject, id)"
+        return sightings(placed.selectExpr(*PERIOD, each).where("id IS NOT NULL"), "subject", "id")
+
+    def publish(grown: DataFrame, batch_id: int) -> None:
+        news = grown.select(
+            window_end_ms(),
+            F.expr("if(subject = 'site', sightings, NULL) AS views"),
+            F.expr("bigint(subject = 'user' AND is_new) AS visitors"),
+            F.expr("if(subject = 'item', id, NULL) AS top_item_id"),
+            F.expr("if(subject = 'item', sightings, NULL) AS top_item_views"),
+        )
+        dashboard.upsert(_combine_figures(news), batch_id)
+
+    return count_in_state(job, views, PackedWindows.tumbling(length), count, publish, max_delay)
 
 
 def _combine_figures(figures: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Unique, returning and similar visitors, and their visits."""
 
 from shoptide.plans.visitors.live import (
+    running_visitors_job,
     sliding_visitors_job,
     unique_visitors_bitmap_job,
     unique_visitors_bitmap_stream,
     unique_visitors_exact_stream,
     unique_visitors_job,
+    unique_visitors_running_stream,
     unique_visitors_sliding_approx_stream,
 )
 from shoptide.plans.visitors.reports import (
@@ -27,6 +29,7 @@ __all__ = [
     "category_audience_overlap",
     "returning_visitors_approx",
     "rolling_active_visitors",
+    "running_visitors_job",
     "sliding_visitors_job",
     "unique_visitors_bitmap_backfill",
     "unique_visitors_bitmap_error",
@@ -35,6 +38,7 @@ __all__ = [
     "unique_visitors_exact_stream",
     "unique_visitors_job",
     "unique_visitors_running",
+    "unique_visitors_running_stream",
     "unique_visitors_sketch_rollup",
     "unique_visitors_sliding_approx_stream",
     "visitor_retention",

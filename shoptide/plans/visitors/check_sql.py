@@ -1,6 +1,6 @@
 """The exact visitor results in plain DuckDB SQL, against which the tests check the Spark jobs."""
 
-from shoptide.sources.check_sql import HOUR_END_MS, LOCAL_DAY, USER_VIEWS, in_windows
+from shoptide.sources.check_sql import HOUR_END_MS, LOCAL_DAY, USER_VIEWS, in_windows, over, with_lag
 
 _HASHED_VIEWS = f"""(
     SELECT *, {HOUR_END_MS} AS window_end_ms,
@@ -29,6 +29,11 @@ SELECT window_end_ms, row_number() OVER (PARTITION BY window_end_ms ORDER BY seq
 FROM (SELECT DISTINCT ON (window_end_ms, bit_no) * FROM {_HASHED_VIEWS} ORDER BY seq)
 """
 
+OPEN_HOUR_RUNNING_VISITORS = "SELECT * FROM " + over(
+    RUNNING_VISITORS,
+    behavior_log=f"FROM {with_lag('behavior_log')} WHERE (ts + lag) * 1000 < {HOUR_END_MS}",
+)
+
 BITMAP_ERROR = f"""
 SELECT window_end_ms, size_log2, count(DISTINCT user_id) AS exact_visitors,
        count(DISTINCT bit_no % (1 << size_log2)) AS bitmap_visitors,

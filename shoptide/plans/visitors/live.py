@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.hashing import BITMAP_SIZE_LOG2, visitor_bit
 from shoptide.functions.time import HOUR, MINUTE
+from shoptide.operators.timeline import Timeline, total
 from shoptide.operators.windows import SPAN, Windows, each_window, with_span
-from shoptide.sinks.upsert import adding
+from shoptide.sinks.upsert import adding, replacing
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import IS_VIEW
 from shoptide.streaming import Source, StreamJob
-from shoptide.streaming.replay import stored_source
-from shoptide.streaming.state import first_sightings, tumbling, window_end_ms, with_event_time
-from shoptide.workspace import new_folder
+from shoptide.streaming.replay import Replay, stored_source
+from shoptide.streaming.state import PackedWindows, count_in_state, sightings, window_end_ms
+from shoptide.streaming.steps import Step, in_arrival_order
+from shoptide.workspace import materialize, new_folder
+
+COUNT_SCHEMA = "window_end_ms bigint, visitors bigint"
 
 # 2^13 registers take 4 KB per window and give a standard error of 1.15%.
 _SKETCH_SIZE_LOG2 = 13
@@ -52,16 +56,67 @@ def _count_distinct(
     job: StreamJob, source: Source, identity: Column, length: int, max_delay: int | None
 ) -> StreamJob:
     views = job.intake(source, BEHAVIOR, ["user_id", "ts"], wanted=IS_VIEW)
-    counts = job.window_table(
-        "visitors", "window_end_ms bigint, visitors bigint", length, adding("window_end_ms")
-    )
-    timed = with_event_time(views.withColumn("visitor", identity), F.col("ts"), max_delay)
-    newcomers = first_sightings(timed, tumbling(length), "visitor").select(window_end_ms())
+    counts = job.window_table("visitors", COUNT_SCHEMA, length, adding("window_end_ms"))
+
+    def count(placed: DataFrame) -> DataFrame:
+        return sightings(placed.withColumn("visitor", identity), "visitor")
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counts.upsert(batch.groupBy("window_end_ms").agg(F.count("*").alias("visitors")), batch_id)
+    def publish(seen: DataFrame, batch_id: int) -> None:
+        newcomers = seen.where("is_new").groupBy(window_end_ms())
+        counts.upsert(newcomers.agg(F.count("*").alias("visitors")), batch_id)
 
-    return job.each_batch(newcomers, count)
+    return count_in_state(job, views, PackedWindows.tumbling(length), count, publish, max_delay)
+
+
+def running_visitors_job(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    length: int = HOUR,
+    size_log2: int = BITMAP_SIZE_LOG2,
+) -> StreamJob:
+    """Append the open hour's new count to the table `feed` for every view that sets a new bit.
+
+    The table `visitors` holds each hour's latest count. An hour closes when any record from its
+    end or later arrives, and only the open hour's bits are kept. Views that come after that go to
+    the table `late`, and those without a user to `anonymous`.
+    """
+    hour_end = Windows(length, length).first_end(F.col("ts"))
+    job = StreamJob(spark, output)
+    records = job.intake(source, BEHAVIOR, ["ts"], keeps=["user_id", "behavior"])
+    feed = job.log_table("feed", f"{COUNT_SCHEMA}, seq bigint, user_id bigint, bit_no bigint")
+    counts = job.window_table("visitors", COUNT_SCHEMA, length, replacing("window_end_ms"))
+    late = job.log_table("late", "seq bigint, user_id bigint, ts bigint, clock_ts bigint")
+    anonymous = job.log_table("anonymous", "seq bigint, ts bigint")
+
+    def advance(step: Step) -> None:
+        views = step.cache(step.clocked().where(IS_VIEW))
+        views = step.divert(anonymous, views, F.col("user_id").isNull())
+        views = step.divert(late, views, F.col("clock_ts") >= hour_end)
+        marks = views.select(
+            (hour_end * 1000).alias("window_end_ms"), visitor_bit(size_log2), "seq", "user_id"
+        )
+        unnumbered = marks.withColumn("visitors", F.lit(None).cast("bigint"))
+        bits = step.cache(_number_new_bits(step.with_carried(unnumbered)))
+        new = bits.where("is_new")
+        step.append(feed, new)
+        step.upsert(counts, new.groupBy("window_end_ms").agg(F.max("visitors").alias("visitors")))
+        step.carry(bits.where(f"window_end_ms div 1000 > {step.until}").select(unnumbered.columns))
+
+    return in_arrival_order(job, {"behavior": records}, advance)
+
+
+def _number_new_bits(marks: DataFrame) -> DataFrame:
+    """Each bit's first mark, with its place in its hour as `visitors`; it `is_new` if it had none."""
+    firsts = marks.groupBy("window_end_ms", "bit_no").agg(
+        F.min("seq").alias("seq"),
+        F.min_by("user_id", "seq").alias("user_id"),
+        F.max("visitors").isNull().alias("is_new"),
+    )
+    in_order = Timeline.of(materialize(firsts), ["window_end_ms"], ["seq"])
+    counted = in_order.before(earlier=total(F.lit(1))).rows
+    return counted.withColumn("visitors", F.expr("coalesce(earlier, 0) + 1"))
 
 
 def sliding_visitors_job(
@@ -93,7 +148,7 @@ def sliding_visitors_job(
         )
         estimates.upsert(each_window(panes, windows), batch_id)
 
-    return job.each_batch(views.select("user_id", "ts"), sketch)
+    return job.each_batch(views, sketch)
 
 
 def _merge_sketches(stored: DataFrame, panes: DataFrame) -> DataFrame:
@@ -125,3 +180,10 @@ def unique_visitors_sliding_approx_stream(spark: SparkSession, data_dir: str) ->
     source = stored_source(spark, data_dir, BEHAVIOR)
     job = sliding_visitors_job(spark, source, new_folder(spark, "visitors"))
     return job.finish().read("visitors").drop("sketch")
+
+
+def unique_visitors_running_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed that `running_visitors_job` publishes in a replay of the behaviour log."""
+    replay = Replay(spark, data_dir, BEHAVIOR)
+    job = running_visitors_job(spark, *replay.sources, new_folder(spark, "visitors"))
+    return replay.through(job).read("feed")

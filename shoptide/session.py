@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK_SETTING = "spark.shoptide.rowsPerTask"
+
+_ROWS_PER_TASK = 5_000_000
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -34,6 +37,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def rows_per_pass(spark: SparkSession) -> int:
+    """How many rows of a backlog a live job takes on between two commits."""
+    return task_slots(spark) * int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that nobody has set."""

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.sinks.tables import LogTable
+from shoptide.sinks.tables import LogTable, PartitionedTable
 from shoptide.sinks.upsert import KeyedTable
 
 
@@ -15,11 +15,15 @@ def print_rows(label: str, rows: DataFrame, limit: int) -> None:
     rows.show(limit, truncate=False)
 
 
-def print_news(tables: Mapping[str, LogTable | KeyedTable], batch_id: int, limit: int) -> None:
+def print_news(
+    tables: Mapping[str, LogTable | PartitionedTable], batch_id: int, limit: int
+) -> None:
     """Print what a micro-batch appended to each log, and the latest windows of the other tables."""
     for name, table in tables.items():
         if isinstance(table, KeyedTable):
             latest_first = [F.desc("window_end_ms"), *table.schema.names[1:2]]
             print_rows(name, table.read().orderBy(*latest_first), limit)
+        elif isinstance(table, PartitionedTable):
+            print_rows(name, table.read(), limit)
         elif table.has_batch(batch_id):
             print_rows(name, table.read_batches([batch_id]), limit)

@@ -4,15 +4,17 @@ Every table is an ordinary folder of Parquet files with one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide import files
 from shoptide.frames import no_rows
 
+PART = "part"
+
 
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to `path` has run to its end."""
@@ -53,9 +55,7 @@ def append_new(
     spark = rows.sparkSession
     if files.exists(spark, path):
         nearby = among(rows, partition_by) if partition_by else _in_range(rows, keys[0])
-        stored = read_table(spark, path, rows.schema).where(nearby)
-        taken = stored.select(F.struct(*keys).alias("taken")).distinct()
-        rows = rows.join(taken, F.struct(*keys) == F.col("taken"), "left_anti")
+        rows = _missing(rows, read_table(spark, path, rows.schema).where(nearby), keys)
     rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return read_table(spark, path, rows.schema)
 
@@ -67,11 +67,60 @@ def among(rows: DataFrame, partition: str) -> Column:
     return listed | F.col(partition).isNull() if None in values else listed
 
 
+def _missing(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    taken = stored.select(F.struct(*keys).alias("taken")).distinct()
+    return rows.join(taken, F.struct(*keys) == F.col("taken"), "left_anti")
+
+
 def _in_range(rows: DataFrame, key: str) -> Column:
     low, high = rows.agg(F.min(key), F.max(key)).first()
     return F.col(key).between(low, high) | F.col(key).isNull()
 
 
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table of which a change needs to see only the partitions that it touches.
+
+    Attributes:
+        partition: A whole number computed from a row's key; it names the row's partition.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition: Column
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return read_table(self.spark, self.path, self.schema)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions in which `rows` belong; no other is even listed."""
+        spark = rows.sparkSession
+        stored = set(files.names_in(spark, self.path))
+        touched = rows.select(self.partition).distinct().collect() if stored else []
+        names = sorted(stored.intersection(f"{PART}={number}" for (number,) in touched))
+        if not names:
+            return no_rows(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        placed = rows.select(*self.schema.names, self.partition.alias(PART))
+        return compacted(placed, PART).write.partitionBy(PART)
+
+
+class GrowingTable(PartitionedTable):
+    """A partitioned table that only gains rows, and so can serve a job as its memory."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`. A repeated call adds them again."""
+        self._writer(rows).parquet(self.path, mode="append")
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add, once each, the `rows` whose `keys` the table lacks; rows with equal keys are copies."""
+        self.append(_missing(rows.distinct(), self.read_around(rows), keys))
+
+
 @dataclass(frozen=True)
 class LogTable:
     """A table that a stream appends to, in one folder per micro-batch.
@@ -94,6 +143,15 @@ class LogTable:
         arranged = rows.orderBy(*self.order) if self.order else compacted(rows)
         arranged.write.parquet(self._folder(batch_id), mode="overwrite")
 
+    def section(self, writer: str) -> "LogTable":
+        """The part of the table to which one of several streams appends."""
+        return replace(self, path=f"{self.path}/writer={writer}")
+
+    def batches(self) -> list[int]:
+        """The numbers of the micro-batches that have been begun, in order."""
+        names = (name.partition("batch=")[2] for name in files.names_in(self.spark, self.path))
+        return sorted(int(name) for name in names if name)
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether the micro-batch has been written in full."""
         return is_written(self.spark, self._folder(batch_id))
@@ -102,6 +160,11 @@ class LogTable:
         """All rows written so far."""
         return read_table(self.spark, self.path, self.schema)
 
+    def read_numbered(self) -> DataFrame:
+        """All rows written so far, each with the number of its `batch`."""
+        numbered = StructType([*self.schema, StructField("batch", LongType())])
+        return read_table(self.spark, self.path, numbered)
+
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of some micro-batches, found without listing the others."""
         folders = [self._folder(batch_id) for batch_id in batch_ids]

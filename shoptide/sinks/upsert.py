@@ -4,20 +4,17 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide import files
 from shoptide.frames import no_rows
-from shoptide.sinks.tables import among, compacted, read_table
+from shoptide.sinks.tables import PartitionedTable, read_table
 from shoptide.workspace import cached
 
 # Takes the stored rows and the changes, and returns the rows that replace the stored ones.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_PART = "part"
-
 
 def replacing(*keys: str) -> Merge:
     """Changes take the place of the stored rows that have their `keys`, which are never null."""
@@ -39,33 +36,15 @@ def adding(*keys: str) -> Merge:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(PartitionedTable):
     """A table that is kept current by rewriting only the partitions that a change touches.
 
     Attributes:
-        partition: A whole number computed from a row's key; it names the row's partition.
         merge: How stored rows and changes combine.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition: Column
     merge: Merge
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return read_table(self.spark, self.path, self.schema)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions in which `rows` belong."""
-        spark = rows.sparkSession
-        if not files.exists(spark, self.path):
-            return no_rows(spark, self.schema)
-        partitioned = StructType([*self.schema, StructField(_PART, LongType())])
-        stored = spark.read.schema(partitioned).parquet(self.path)
-        return stored.where(among(rows.select(self.partition.alias(_PART)), _PART)).drop(_PART)
-
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         self._publish(rows, "static")
@@ -74,12 +53,20 @@ class KeyedTable:
         """Merge `changes` into the table, unless they are a retry of the latest `change_id`.
 
         The merged partitions are first written in full beside the table and then copied in, so a
-        failure can neither apply an increment twice nor lose a half-replaced partition.
+        failure can neither apply an increment twice nor lose a half-replaced partition. The first
+        change has nothing to lose, and is written in place.
         """
         self.recover()
         change = f"{uuid.uuid4() if change_id is None else change_id}\n"
         if files.read_note(self.spark, f"{self._staging}/copied") == change:
             return
+        if not files.exists(self.spark, self.path):
+            files.write_note(self.spark, f"{self._staging}/first", change)
+        if files.read_note(self.spark, f"{self._staging}/first") == change:
+            self.replace(self.merge(no_rows(changes.sparkSession, self.schema), changes))
+            files.write_note(self.spark, f"{self._staging}/copied", change)
+            files.write_note(self.spark, f"{self._staging}/first", "")
+            return
         with cached(changes):
             merged = self.merge(self.read_around(changes), changes).select(*self.schema.names)
             merged.write.parquet(f"{self._staging}/rows", mode="overwrite")
@@ -99,6 +86,5 @@ class KeyedTable:
         return f"{self.path}.staging"
 
     def _publish(self, rows: DataFrame, overwrite_mode: str) -> None:
-        placed = rows.select(*self.schema.names, self.partition.alias(_PART))
-        writer = compacted(placed, _PART).write.partitionBy(_PART)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
+        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, mode="overwrite")

@@ -82,6 +82,17 @@ def in_windows(rows: str, length: int, slide: int) -> str:
     )"""
 
 
+def with_lag(rows: str) -> str:
+    """Each of `rows` with its `lag`: how many seconds it is behind the latest one before it."""
+    return f"(SELECT *, max(ts) OVER (ORDER BY seq) - ts AS lag FROM {rows})"
+
+
+def over(statement: str, **tables: str) -> str:
+    """`statement` as a subquery that reads other rows in place of the named tables."""
+    shadows = ", ".join(f"{table} AS MATERIALIZED ({rows})" for table, rows in tables.items())
+    return f"(WITH {shadows} SELECT * FROM ({statement}))"
+
+
 def top_five(windowed_views: str, key: str) -> str:
     """The five values of `key` with the most rows in each window."""
     return f"""

@@ -7,7 +7,7 @@ read as text and split here, by the layout that their feed declares.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.evaluation import once
@@ -36,10 +36,16 @@ def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     return parse_lines(lines, feed).where("reason IS NULL").select(*LINE_KEY, *feed.loaded_fields)
 
 
-def invalid_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The other numbered `lines`, unchanged and with what is wrong with them."""
-    invalid = parse_lines(lines, feed).where("reason IS NOT NULL")
-    return invalid.select(*LINE_KEY, "reason", "bad_field", "line")
+def invalid_lines(lines: DataFrame, feed: Feed, possible_ts: Column | None = None) -> DataFrame:
+    """The other numbered `lines`, unchanged and with what is wrong with them.
+
+    A job whose output cannot hold every time also gets those whose record has no `possible_ts`.
+    """
+    parsed = parse_lines(lines, feed)
+    if possible_ts is not None:
+        reason = F.coalesce("reason", F.when(~possible_ts, "impossible_ts"))
+        parsed = parsed.withColumn("reason", reason)
+    return parsed.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "bad_field", "line")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Raw text files in a landing folder, read in parallel without losing the order of their lines.
-
-A large file may land in parts, as a folder `file_name=<name>` whose parts sort in order. That is
-how Spark writes one, and it is read as a single file.
-"""
+"""Raw text files in a landing folder, read in parallel without losing the order of their lines."""
 
 import re
 from collections.abc import Sequence
@@ -13,12 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shoptide import files
+from shoptide.operators.skew import broadcast_if_few
 from shoptide.sources.tables import LINE_KEY
-from shoptide.workspace import materialize, new_folder
+from shoptide.workspace import materialize, scratch_folder
 
 # Columns that say from which split of which file a line was read, in the order of arrival.
 ORIGIN = ("landed_at", "file_path", "split_start")
 
+LANDING_SCHEMA = "file_path string, file_size bigint, landed_ms bigint"
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def list_landings(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files under `folder` as rows of `LANDING_SCHEMA`; none of them is opened."""
+    listing = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    return listing.selectExpr(
+        "_metadata.file_path", "length AS file_size", "unix_millis(modificationTime) AS landed_ms"
+    )
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every `line` under `folder` with its `ORIGIN`, as a batch or as a stream."""
@@ -49,36 +58,41 @@ def number_lines(scanned: DataFrame, file_name: Column, order: Sequence[str]) ->
     to learn where each begins, so a huge file never meets in one task.
     """
     counted = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    named = counted.withColumns({"file_name": file_name, "split": F.xxhash64(*ORIGIN)})
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*order))
-    splits = (
-        counted.groupBy(*ORIGIN)
+    shifts = (
+        named.groupBy(*ORIGIN, "split")
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .withColumn("file_name", file_name)
-        .select(*ORIGIN, "file_name", (lines_so_far - F.col("last_position")).alias("shift"))
+        .select("split", (lines_so_far - F.col("last_position")).alias("shift"))
     )
     return (
-        counted.join(materialize(splits), list(ORIGIN), "left")
+        named.join(broadcast_if_few(shifts), "split")
         .withColumn("line_no", F.col("position") + F.col("shift"))
-        .drop("position", "shift")
+        .drop("split", "position", "shift")
     )
 
 
-def restore_files(lines: DataFrame) -> str:
-    """Write archived lines back as the files they came from; returns the new landing folder."""
-    folder = new_folder(lines.sparkSession, "landing")
-    in_order = lines.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY)
-    # Readers skip one byte-order mark at the start of a file; an archived one is data.
-    line = F.expr(r"if(line_no = 1 AND startswith(line, '\uFEFF'), '\uFEFF' || line, line)")
-    in_order.select("file_name", line).write.partitionBy("file_name").text(folder)
+def export_lines(lines: DataFrame) -> str:
+    """Write archived lines as headerless CSV files in a scratch folder, which is returned.
+
+    Two fields in front of each line carry its file's name and its number. So any name will do, the
+    numbers may have gaps, and the lines need not be sorted.
+    """
+    folder = scratch_folder(lines.sparkSession, "exported")
+    lines.select(F.concat_ws(",", F.url_encode("file_name"), "line_no", "line")).write.text(folder)
     return folder
 
 
-def _file_name(spark: SparkSession, folder: str) -> Column:
-    root = re.escape(urlsplit(files.uri(spark, folder)).path.rstrip("/"))
-    relative = _unescape(F.regexp_replace("file_path", rf"\A[^/]*(//[^/]*)?{root}/", ""))
-    of_parts = F.regexp_extract(relative, r"\Afile_name=([^/]+)/", 1)
-    return F.when(of_parts != "", _unescape(of_parts)).otherwise(relative)
+def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that `export_lines` wrote, with their `file_name` and `line_no`."""
+    fields = spark.read.text(folder, lineSep="\n").select(F.split("value", ",", 3).alias("field"))
+    return fields.selectExpr(
+        "url_decode(field[0]) AS file_name", "bigint(field[1]) AS line_no", "field[2] AS line"
+    )
 
 
-def _unescape(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    root = re.escape(urlsplit(files.uri(spark, folder)).path.rstrip("/"))
+    relative = F.regexp_replace("file_path", rf"\A[^/]*(//[^/]*)?{root}/", "")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))

@@ -14,9 +14,6 @@ from shoptide.sources.feeds import ACCESS, Feed
 from shoptide.sources.landing import ORIGIN, number_lines, scan_lines
 from shoptide.sources.tables import LINE_KEY, is_filled
 
-# Spark's timestamps end a little further from the epoch than this many seconds.
-FURTHEST_TS = 9 * 10**12
-
 _SEQS_PER_BATCH = 2**40
 
 
@@ -56,11 +53,13 @@ def open_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return rows.withColumn("reason", F.lit(None).cast("string"))
 
 
-def screen(records: DataFrame, needs: Sequence[str], wanted: str) -> DataFrame:
+def screen(
+    records: DataFrame, needs: Sequence[str], wanted: str, furthest: int | None
+) -> DataFrame:
     """Leave out the records that are clearly not `wanted`, and give the unusable a `reason`."""
     reasons = [F.when(~is_filled(records, field), f"no_{field}") for field in needs]
-    if "ts" in needs:
-        reasons.append(F.when(~F.col("ts").between(-FURTHEST_TS, FURTHEST_TS), "impossible_ts"))
+    if "ts" in needs and furthest is not None:
+        reasons.append(F.when(~F.col("ts").between(-furthest, furthest), "impossible_ts"))
     reasons.append(F.when(F.expr(wanted).isNull(), "no_kind"))
     candidates = records.where(f"reason IS NOT NULL OR ({wanted}) IS NOT FALSE")
     return candidates.withColumn("reason", F.coalesce("reason", *reasons))

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptide.functions.time import floor_to
+from shoptide.functions.time import FURTHEST_WINDOW, floor_to
 from shoptide.session import fallback_settings, task_slots
 from shoptide.sinks.console import print_news
-from shoptide.sinks.tables import LogTable
+from shoptide.sinks.tables import GrowingTable, LogTable, PartitionedTable
 from shoptide.sinks.upsert import KeyedTable, Merge
 from shoptide.sources.feeds import Feed
 from shoptide.streaming.intake import Source, arrival_columns, open_feed, screen
-from shoptide.workspace import cached
+from shoptide.workspace import cached, scratch_space
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_WINDOWS_PER_PARTITION = 4096
+_MAIN = "main"
+_WINDOWS_PER_PARTITION = 512
 _POLL_SECONDS = 1
 
 
@@ -31,17 +33,34 @@ class StreamJob:
     Every table is `<output>/<name>`, and checkpoints are in `<output>/_checkpoints`. A job that
     is built again on the same folder goes on where it stopped. All writes are safe to repeat, so
     nothing is lost or doubled if it stopped in the middle of a micro-batch.
+
+    Attributes:
+        before_start: What to do each time before the queries start.
+        at_end: What to do once the input is complete.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output.rstrip("/")
-        self.tables: dict[str, LogTable | KeyedTable] = {}
+        self.tables: dict[str, LogTable | PartitionedTable] = {}
         self.queries: dict[str, StreamingQuery] = {}
         self.decides_only_at_end = False
+        self.before_start: list[Callable[[], None]] = []
+        self.at_end: list[Callable[[], None]] = []
+        self._strand = _MAIN
+        self._side_tables: dict[str, LogTable] = {}
         self._writers: dict[str, DataStreamWriter] = {}
-        self._at_end: Callable[[], None] | None = None
-        self._printed_rows = 0
+        self._after_batch: list[Callable[[int], None]] = []
+
+    def strand(self, name: str) -> StreamJob:
+        """The same job, for declaring a further query that keeps its own pace and state."""
+        strand = copy.copy(self)
+        strand._strand = name
+        return strand
+
+    def own(self, name: str) -> str:
+        """What a table or folder is called that each strand has for itself."""
+        return name if self._strand == _MAIN else f"{name}_{self._strand}"
 
     def intake(
         self,
@@ -51,18 +70,35 @@ class StreamJob:
         *,
         keeps: Sequence[str] = (),
         wanted: str = "true",
+        furthest: int | None = FURTHEST_WINDOW,
     ) -> DataFrame:
-        """Stream the records of `feed` that are `wanted` and have the fields it `needs`.
+        """Stream the records of `feed` that are `wanted`, which is a SQL condition.
 
-        `wanted` is a SQL condition. The stream has the needed fields, the ones it `keeps` and the
-        order of arrival. Unreadable and incomplete records go to the table `rejected_<feed>`.
+        The stream has the fields that the job `needs`, the ones it `keeps` and the order of
+        arrival. A record that is unreadable, lacks a needed field or has a time beyond the
+        `furthest` that the output can hold is marked for the side table `rejected_<feed>`.
         """
-        records = screen(open_feed(self.spark, source, feed), needs, wanted)
-        name = f"rejected_{feed.name}"
-        rejected = self.log_table(name, records.schema)
-        unusable = records.where("reason IS NOT NULL")
-        self._writers[name] = unusable.writeStream.foreachBatch(rejected.append)
-        return records.where("reason IS NULL").select(*arrival_columns(records), *needs, *keeps)
+        records = screen(open_feed(self.spark, source, feed), needs, wanted, furthest)
+        rejected = self.side_table(f"rejected_{feed.name}", records, F.expr("reason IS NOT NULL"))
+        return records.select(*arrival_columns(records), *needs, *keeps, rejected)
+
+    def side_table(self, name: str, rows: DataFrame, condition: Column) -> Column:
+        """Declare a table, and return the column that sends those `rows` there that qualify.
+
+        Such rows travel in the job's own stream, so they need no query of their own.
+        """
+        self._side_tables[name] = self.log_table(name, rows.schema)
+        return F.when(condition, F.struct(*rows.columns)).alias(name)
+
+    def side_columns(self, rows: DataFrame) -> list[str]:
+        """The columns of `rows` that lead to side tables."""
+        return [name for name in rows.columns if name in self._side_tables]
+
+    def usable(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that go to no side table."""
+        for name in self.side_columns(rows):
+            rows = rows.where(F.col(name).isNull()).drop(name)
+        return rows
 
     def log_table(self, name: str, schema: StructType | str, order: Sequence[str] = ()) -> LogTable:
         """Declare an output that is only ever appended to."""
@@ -70,6 +106,12 @@ class StreamJob:
         self.tables[name] = table
         return table
 
+    def growing_table(self, name: str, schema: StructType | str, partition: Column) -> GrowingTable:
+        """Declare an output that is appended to, and looked into by `partition`."""
+        table = GrowingTable(self.spark, f"{self.output}/{name}", _struct(schema), partition)
+        self.tables[name] = table
+        return table
+
     def window_table(self, name: str, schema: str, slide: int, merge: Merge) -> KeyedTable:
         """Declare an output with current rows per `window_end_ms`, partitioned by time."""
         period = floor_to(F.col("window_end_ms"), slide * 1000 * _WINDOWS_PER_PARTITION)
@@ -77,28 +119,40 @@ class StreamJob:
         self.tables[name] = table
         return table
 
-    def each_batch(
-        self, stream: DataFrame, handle: BatchHandler, at_end: Callable[[], None] | None = None
+    def each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamJob:
+        """Have `handle` write each micro-batch's new or updated rows."""
+        return self.each_measured_batch(stream, [], lambda rows, number, _: handle(rows, number))
+
+    def each_measured_batch(
+        self,
+        stream: DataFrame,
+        measures: Sequence[Column],
+        handle: Callable[[DataFrame, int, Row], None],
     ) -> StreamJob:
-        """Have `handle` write each micro-batch's new or updated rows; `finish` calls `at_end`."""
+        """Like `each_batch`, with aggregates from the pass that reads the micro-batch in."""
+        sides = self.side_columns(stream)
+        counts = [F.count("*"), *(F.count(name).alias(name) for name in sides)]
 
         def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
-            # Spark commits a partition's state only once it has been read to its end, which a
-            # handler that finds its work already done would never do.
-            with cached(batch):
-                batch.write.format("noop").mode("append").save()
-                handle(batch, batch_id)
-            if self._printed_rows:
-                print_news(self.tables, batch_id, self._printed_rows)
+            with scratch_space(self.spark), cached(batch):
+                # Spark commits a partition's state only once it has been read to its end, which
+                # a handler that finds its work already done would never do.
+                figures = batch.agg(*counts, *measures).collect()[0]
+                for name in filter(figures.__getitem__, sides):
+                    aside = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+                    self._side_tables[name].append(aside, batch_id)
+                handle(self.usable(batch), batch_id, figures)
+            for notify in self._after_batch:
+                notify(batch_id)
 
         writer = stream.writeStream.outputMode("update")
-        self._writers["main"] = writer.foreachBatch(handle_once_computed)
-        self._at_end = at_end
+        self._writers[self._strand] = writer.foreachBatch(handle_once_computed)
         return self
 
     def printing(self, rows: int) -> StreamJob:
         """Also print up to so many of each output's newest `rows` after every micro-batch."""
-        self._printed_rows = rows
+        if rows:
+            self._after_batch.append(lambda batch_id: print_news(self.tables, batch_id, rows))
         return self
 
     def start(self, every: str | None = None) -> StreamJob:
@@ -106,6 +160,7 @@ class StreamJob:
         if every and self.decides_only_at_end:
             raise ValueError("To run without an end, this job needs a max_delay.")
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._run_all(self.before_start)
         with fallback_settings(self.spark, self._settings()):
             try:
                 for name, writer in self._writers.items():
@@ -139,15 +194,18 @@ class StreamJob:
     def finish(self) -> StreamJob:
         """Work off the input and treat it as complete: close every window, end every wait."""
         self.catch_up()
-        if self._at_end is not None:
-            with fallback_settings(self.spark, self._settings()):
-                self._at_end()
+        self._run_all(self.at_end)
         return self
 
     def read(self, *names: str) -> DataFrame:
         """The current content of an output, or of several that have the same columns."""
         return reduce(DataFrame.unionByName, (self.tables[name].read() for name in names))
 
+    def _run_all(self, actions: Sequence[Callable[[], None]]) -> None:
+        for action in actions:
+            with fallback_settings(self.spark, self._settings()), scratch_space(self.spark):
+                action()
+
     def _settings(self) -> dict[str, str]:
         """State lives off the heap, in one store per core: stateful shuffles are never resized."""
         return {

@@ -1,21 +1,21 @@
 """Running a live job over stored history, to rebuild its tables or to try new settings."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptide import files
-from shoptide.session import task_slots
-from shoptide.sources.access_log import parse_requests
-from shoptide.sources.feeds import ACCESS, Feed
-from shoptide.sources.tables import having, read_log, table_path
+from shoptide.concurrency import together
+from shoptide.operators.skew import even_cuts, part_number
+from shoptide.session import rows_per_pass, task_slots
+from shoptide.sources.feeds import LINES, Feed
+from shoptide.sources.tables import read_log, table_path
 from shoptide.streaming.intake import Source
 from shoptide.streaming.job import StreamJob
 from shoptide.workspace import new_folder
 
 _BATCH_BYTES_PER_TASK = 128 * 2**20
-_DELIVERY_ROWS_PER_TASK = 5_000_000
 _MIN_DELIVERIES = 2
 
 
@@ -25,15 +25,16 @@ def stored_source(spark: SparkSession, data_dir: str, feed: Feed) -> Source:
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the path of one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return Source(path, max_batch_bytes=task_slots(spark) * _BATCH_BYTES_PER_TASK)
+    return Source(path, max_batch_bytes=_batch_bytes(spark))
 
 
 class Replay:
     """Delivers stored logs to a job in their order of arrival.
 
     A table's files promise no order, so each log is copied once into consecutive ranges of its
-    arrival column. These deliveries are sized to the cluster and land one after the other; the
-    job works off each, stops, and is restarted from its checkpoint for the next.
+    arrival column. These deliveries have about equally many rows, no more than the cluster takes
+    at once, and land one after the other; the job works off each, stops, and is restarted from its
+    checkpoint for the next. It learns nothing about a delivery before that lands.
 
     Attributes:
         sources: Where the job finds each of the logs.
@@ -41,48 +42,41 @@ class Replay:
 
     def __init__(self, spark: SparkSession, data_dir: str, *feeds: Feed) -> None:
         self._spark = spark
-        self._feeds = feeds
-        self._folders = [new_folder(spark, "replay") for _ in feeds]
-        self.sources = [Source(f"{folder}/inbox/*") for folder in self._folders]
-
-        logs = [(read_log(spark, data_dir, feed), feed.arrival) for feed in feeds]
-        extents = [log.agg(F.count("*"), F.min(order), F.max(order)).first() for log, order in logs]
-        capacity = task_slots(spark) * _DELIVERY_ROWS_PER_TASK
-        rows = sum(count for count, _, _ in extents)
-        self._deliveries = max(_MIN_DELIVERIES, math.ceil(rows / capacity))
         self._logs = [
-            self._divide(log, order, first or 0, last or 0)
-            for (log, order), (_, first, last) in zip(logs, extents)
+            (read_log(spark, data_dir, feed), feed.arrival, new_folder(spark, "replay"))
+            for feed in feeds
+        ]
+        # Any number of files can have the same line number, so such a delivery is divided further.
+        self.sources = [
+            Source(f"{folder}/inbox/*", max_batch_bytes=_batch_bytes(spark) if feed is LINES else None)
+            for feed, (_, _, folder) in zip(feeds, self._logs, strict=True)
         ]
-
-    def max_delay(self) -> int:
-        """The shortest wait, in seconds, at which no row of this replay comes too late."""
-        delay = 0
-        for log, feed in zip(self._logs, self._feeds):
-            timed = having(parse_requests(log) if feed is ACCESS else log, "ts")
-            times = timed.groupBy("delivery").agg(F.min("ts"), F.max("ts"))
-            clock = -math.inf
-            for _, earliest, latest in sorted(times.collect()):
-                delay = max(delay, clock - earliest)
-                clock = max(clock, latest)
-        return delay
 
     def through(self, job: StreamJob) -> StreamJob:
-        """Deliver everything to `job`, which reads `sources`, and finish it."""
-        for log, folder in zip(self._logs, self._folders):
-            log.write.parquet(f"{folder}/pending", partitionBy="delivery")
+        """Deliver everything to `job`, which reads `sources`, finish it and delete the copies."""
+        rows = sum(log.count() for log, _, _ in self._logs)
+        deliveries = max(_MIN_DELIVERIES, math.ceil(rows / rows_per_pass(self._spark)))
+        together(self._spark, (partial(_divide, *log, deliveries) for log in self._logs))
         self._deliver(0)
-        for delivery in range(1, self._deliveries):
+        for delivery in range(1, deliveries):
             job.catch_up()
             self._deliver(delivery)
-        return job.finish()
-
-    def _divide(self, log: DataFrame, order: str, first: int, last: int) -> DataFrame:
-        width = (last - first) // self._deliveries + 1
-        return log.withColumn("delivery", F.expr(f"({order} - ({first}BD)) div {width}BD"))
+        job.finish()
+        for _, _, folder in self._logs:
+            files.remove(self._spark, folder)
+        return job
 
     def _deliver(self, delivery: int) -> None:
-        for folder in self._folders:
+        for _, _, folder in self._logs:
             pending = f"{folder}/pending/delivery={delivery}"
             if files.exists(self._spark, pending):
                 files.move(self._spark, pending, f"{folder}/inbox/{delivery}")
+
+
+def _divide(log: DataFrame, order: str, folder: str, deliveries: int) -> None:
+    delivery = part_number(even_cuts(log, order, deliveries), order)
+    log.withColumn("delivery", delivery).write.parquet(f"{folder}/pending", partitionBy="delivery")
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return task_slots(spark) * _BATCH_BYTES_PER_TASK

@@ -2,78 +2,59 @@
 
 Everything here is a streaming aggregation in update mode. Map tasks aggregate before the shuffle,
 so a hot key costs its state partition one row per task, and a micro-batch touches only the state
-of its own keys. With a `max_delay` in seconds, a watermark expires old state and Spark drops the
-rows that would have needed it. Without one, rows count however late they are.
+of its own keys. Windows are whole numbers, so they reach further than Spark's timestamps do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.ranking import top_n
+from shoptide.frames import stacked
+from shoptide.functions.time import nearest_timestamp
 from shoptide.operators.windows import Windows
+from shoptide.sinks.tables import among
+from shoptide.streaming.job import BatchHandler, StreamJob
 
-_WINDOWS_PER_STATE_ROW = 12
-
-
-def with_event_time(stream: DataFrame, seconds: Column, max_delay: int | None) -> DataFrame:
-    """Add the timestamp `event_time`, with a watermark that admits rows up to `max_delay` late.
-
-    Spark's watermark starts at the epoch, so under one a row from before 1970 is always late.
-    """
-    timed = stream.withColumn("event_time", F.timestamp_seconds(seconds))
-    if max_delay is None:
-        return timed
-    return timed.withWatermark("event_time", f"{max_delay + 1} seconds")
-
-
-def tumbling(length: int) -> Column:
-    """`window`: the period of `length` seconds that holds `event_time`."""
-    return F.window("event_time", f"{length} seconds")
-
-
-def window_end_ms() -> Column:
-    """`window_end_ms`: the end of `window` in epoch milliseconds."""
-    return F.unix_millis("window.end").alias("window_end_ms")
-
-
-def sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
-    """Each value of `keys` in a micro-batch, with its `sightings` so far and whether it `is_new`.
-
-    The state holds the times of the first and the last micro-batch that brought the value, which
-    are equal only while it is new. Spark logs these times and repeats them on a retry.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return stamped.groupBy(*keys).agg(F.count("*").alias("sightings"), is_new)
-
+# What every aggregation groups by: the epoch second at which a state row's last window ends, and
+# the same as the timestamp by which Spark expires that row.
+PERIOD = ("period_end", "expiry")
 
-def first_sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
-    """Each value of `keys` once. Unlike `dropDuplicates`, it merges copies before the shuffle."""
-    return sightings(stream, *keys).where("is_new").drop("sightings", "is_new")
+_WINDOWS_PER_STATE_ROW = 12
 
 
 @dataclass(frozen=True)
 class PackedWindows:
-    """SQL for counting in sliding windows, with a dozen consecutive windows to one state row.
+    """SQL for counting in windows, with up to a dozen consecutive ones to a state row's period.
 
-    An event then updates two rows of an hour that slides by five minutes, instead of twelve.
+    An event then updates two rows of an hour that slides by five minutes, instead of twelve. The
+    period of a tumbling window is that window.
     """
 
     windows: Windows
 
+    @classmethod
+    def tumbling(cls, length: int) -> "PackedWindows":
+        """Windows of `length` seconds that do not overlap."""
+        return cls(Windows(length, length))
+
     @property
-    def grouping(self) -> str:
-        """The `window` of `event_time` that covers all windows of one state row."""
-        span = self.windows.length + self._offsets[-1]
-        return f"window(event_time, '{span} seconds', '{self._offsets.stop} seconds')"
+    def span(self) -> int:
+        """The seconds from the start of a period's first window to the end of its last."""
+        return self.windows.length + self._offsets[-1]
+
+    @property
+    def period_ends(self) -> str:
+        """The ends of the periods that hold `ts`, one row each."""
+        stride = self._offsets.stop
+        last = f"ts - pmod(ts, {stride}) + {self.span}"
+        return last if self.span == stride else f"explode(sequence({last}, ts + 1, -{stride}L))"
 
     @property
     def counters(self) -> str:
         """The aggregate: an array with the number of rows, by `ts`, in each of these windows."""
-        elapsed = "ts - unix_seconds(window.start)"
+        elapsed = f"ts - period_end + {self.span}"
         counters = (
             f"count_if({elapsed} BETWEEN {offset} AND {offset + self.windows.length - 1})"
             for offset in self._offsets
@@ -83,8 +64,7 @@ class PackedWindows:
     @property
     def end_ms(self) -> str:
         """The end, in epoch milliseconds, of the window whose counter has the index `place`."""
-        end = f"unix_seconds(window.start) + place * {self.windows.slide}L + {self.windows.length}"
-        return f"({end}) * 1000"
+        return f"(period_end - {self._offsets[-1]} + place * {self.windows.slide}L) * 1000"
 
     @property
     def _offsets(self) -> range:
@@ -92,22 +72,54 @@ class PackedWindows:
         return range(0, packed * self.windows.slide, self.windows.slide)
 
 
-def first_of_each_key(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], quota: int
-) -> DataFrame:
-    """Those `rows` of a micro-batch that are among the first `quota` of their key, ever.
+def count_in_state(
+    job: StreamJob,
+    records: DataFrame,
+    packed: PackedWindows,
+    aggregate: Callable[[DataFrame], DataFrame],
+    publish: BatchHandler,
+    max_delay: int | None,
+) -> StreamJob:
+    """Have `aggregate` count a job's intake by `PERIOD`, and `publish` the rows that changed.
 
-    `totals` has, per key, the `total` of its rows up to and including this micro-batch. The
-    result has `arrival_no`, a row's place among all of them by `seq`, from 1. A key whose state
-    has expired has no total, and none of its rows pass.
+    Without a `max_delay`, records count however late they are. With one, a period's state expires
+    when records come for a period that begins `max_delay` seconds after it. A record that would
+    have needed that state goes to the table `late`, with the `period_end` that it missed.
     """
-    earlier = (
-        totals.select(*keys, "total")
-        .unionByName(rows.select(*keys, F.lit(-1).alias("total")))
-        .groupBy(*keys)
-        .agg(F.sum("total").alias("earlier"))
-        .where("earlier >= 0")
-    )
-    numbered = top_n(rows, keys, ["seq"], quota).join(earlier, list(keys))
-    arrival_no = (F.col("earlier") + F.col("rank_no")).alias("arrival_no")
-    return numbered.select(*rows.columns, arrival_no).where(F.col("arrival_no") <= quota)
+    placed = job.usable(records).withColumn("period_end", F.expr(packed.period_ends))
+    timed = placed.withColumn("expiry", nearest_timestamp(F.col("period_end")))
+    (rejected,) = job.side_columns(records)
+    if max_delay is None:
+        set_aside = records.select(rejected).where(F.col(rejected).isNotNull())
+        return job.each_batch(stacked([aggregate(timed).drop("expiry"), set_aside]), publish)
+
+    late = job.log_table("late", placed.schema)
+    counts = aggregate(timed.withWatermark("expiry", f"{packed.span + max_delay} seconds"))
+    arrived = records.select(rejected, F.struct(*job.usable(records).columns).alias("record"))
+
+    def publish_and_divert(batch: DataFrame, batch_id: int) -> None:
+        # Spark drops all of a period's records or none, so the late ones have changed no count.
+        changed = batch.where("record IS NULL").drop("record")
+        offered = batch.where("record IS NOT NULL").select("record.*")
+        missed = offered.withColumn("period_end", F.expr(packed.period_ends))
+        late.append(missed.where(~among(changed, "period_end")), batch_id)
+        publish(changed, batch_id)
+
+    return job.each_batch(stacked([counts.drop("expiry"), arrived]), publish_and_divert)
+
+
+def window_end_ms() -> Column:
+    """`window_end_ms`: the end of a tumbling window in epoch milliseconds."""
+    return (F.col("period_end") * 1000).alias("window_end_ms")
+
+
+def sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
+    """Each value of `keys` in a period, with its `sightings` so far and whether it `is_new`.
+
+    The state holds the times of the first and the last micro-batch that brought the value, which
+    are equal only while it is new. Spark logs these times and repeats them on a retry. Unlike
+    `dropDuplicates`, this merges copies before the shuffle.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*PERIOD, *keys).agg(F.count("*").alias("sightings"), is_new)

@@ -4,36 +4,41 @@ Sequence patterns and per-record lateness do not fit Spark's keyed state: it han
 hot key to one task, its watermark moves only between micro-batches, and it cannot be told that
 the input has ended. So these jobs are functions of a `Step`. A step gets the new rows and what
 the step before it carried over, writes what is now certain, and carries over what is still open.
+
+What a step has published is final. Once a job is finished, further input is no longer judged but
+kept in the table `after_finish`.
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide import files
 from shoptide.concurrency import together
 from shoptide.frames import no_rows, stacked
+from shoptide.operators.skew import MAX_CUTS
+from shoptide.operators.timeline import with_clock
+from shoptide.session import task_slots
 from shoptide.sinks.tables import LogTable, compacted
 from shoptide.sinks.upsert import KeyedTable
-from shoptide.streaming.intake import FURTHEST_TS, arrival_columns, with_seq
+from shoptide.streaming.intake import arrival_columns, with_seq
 from shoptide.streaming.job import StreamJob
-from shoptide.workspace import cached
+from shoptide.workspace import cached, scratch_space
 
-# Clock readings before the first row and after the last, and a delay that no row can exceed.
-BEGINNING = -100 * FURTHEST_TS
-END = 100 * FURTHEST_TS
-_UNLIMITED_DELAY = 10 * FURTHEST_TS
+# Clock readings before the first row and after the last.
+BEGINNING, END = -(2**62), 2**62
 
 
 @dataclass
 class Step:
-    """One micro-batch, or the closing step that follows the last.
+    """One micro-batch, or a closing step that follows the last.
 
     A job only declares the step's writes; they are then run side by side.
 
@@ -41,22 +46,32 @@ class Step:
         rows: The rows to take in, with `seq` and the name of their `feed`.
         since: The job's event time before this step, in epoch seconds.
         until: The job's event time after it; the next step's `since`.
+        number: Counts the job's steps from 0; a step that is retried keeps it.
     """
 
     rows: DataFrame
     since: int
     until: int
-    _batch_id: int
+    number: int
     _folder: str
+    _seq_cuts: list[int] | None = None
     _caches: ExitStack = field(default_factory=ExitStack)
     _writes: list[Callable[[], None]] = field(default_factory=list)
 
-    def with_carried(self, rows: DataFrame) -> DataFrame:
+    def clocked(self) -> DataFrame:
+        """The `rows`, each with `clock_ts`: the greatest `ts` that had arrived before it."""
+        return with_clock(self.rows, self.since, self._seq_cuts)
+
+    def with_carried(self, rows: DataFrame, name: str = "carried") -> DataFrame:
         """`rows` together with the rows, of the same columns, that the last step carried over."""
-        if self._batch_id == 0:
-            return rows
-        path = f"{_slot(self._folder, self._batch_id - 1)}/carried"
-        return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(path))
+        return rows.unionByName(self.carried(rows.schema, name)) if self.number else rows
+
+    def carried(self, schema: StructType | str, name: str = "carried") -> DataFrame:
+        """The rows that the last step carried over under `name`."""
+        spark = self.rows.sparkSession
+        if self.number == 0:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(f"{_slot(self._folder, self.number - 1)}/{name}")
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once for all of this step's writes."""
@@ -64,16 +79,23 @@ class Step:
 
     def append(self, table: LogTable, rows: DataFrame) -> None:
         """Add `rows` to an output."""
-        self.write(partial(table.append, rows, self._batch_id))
+        self.write(partial(table.append, rows, self.number))
+
+    def divert(self, table: LogTable, rows: DataFrame, condition: Column) -> DataFrame:
+        """Add the newly arrived `rows` that meet `condition` to an output; return the others."""
+        if self.until != END:
+            self.append(table, rows.where(condition))
+        return rows.where(~condition)
 
     def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
         """Merge `rows` into an output."""
-        self.write(partial(table.upsert, rows, f"{self._batch_id} until {self.until}"))
+        self.write(partial(table.upsert, rows, self.number))
 
-    def carry(self, rows: DataFrame) -> None:
-        """Hand `rows` to the next step, also across a restart."""
-        path = f"{_slot(self._folder, self._batch_id)}/carried"
-        self.write(partial(compacted(rows).write.parquet, path, mode="overwrite"))
+    def carry(self, rows: DataFrame, name: str = "carried") -> None:
+        """Hand `rows` to the next step, if there is one, also across a restart."""
+        if self.until != END:
+            path = f"{_slot(self._folder, self.number)}/{name}"
+            self.write(partial(compacted(rows).write.parquet, path, mode="overwrite"))
 
     def write(self, action: Callable[[], None]) -> None:
         """Declare any other write that is safe to repeat."""
@@ -81,7 +103,7 @@ class Step:
 
     def run(self, advance: "Advance") -> None:
         """Have `advance` declare the writes, and do them."""
-        with self._caches:
+        with scratch_space(self.rows.sparkSession), self._caches:
             advance(self)
             together(self.rows.sparkSession, self._writes)
 
@@ -90,109 +112,123 @@ Advance = Callable[[Step], None]
 
 
 def in_arrival_order(job: StreamJob, feeds: Mapping[str, DataFrame], advance: Advance) -> StreamJob:
-    """Give `advance` the rows as they arrive. Event time is the greatest `ts` so far."""
-    return _ArrivalSteps(job, feeds, advance).attach()
+    """Give `advance` the rows of one feed as they arrive. Event time is the greatest `ts` so far."""
+    return ArrivalSteps(job, feeds, advance).attach()
 
 
-def in_event_order(
-    job: StreamJob, feeds: Mapping[str, DataFrame], advance: Advance, max_delay: int | None
-) -> StreamJob:
-    """Give `advance` consecutive stretches of event time: all rows with since <= ts < until.
+class Arrivals(NamedTuple):
+    """What a micro-batch brought of one feed.
 
-    Rows wait until the slowest feed is `max_delay` seconds past them, or without a `max_delay`
-    until the job is finished. A row that comes after its stretch goes to the table `late`.
+    Attributes:
+        latest: The greatest `ts`.
+        typical: About the median `ts`.
+        seq_cuts: Places that cut the rows into even slices, unless they are yet to be numbered.
     """
-    job.decides_only_at_end = max_delay is None
-    return _EventSteps(job, feeds, advance, max_delay).attach()
 
+    latest: int
+    typical: int
+    seq_cuts: list[int] | None
 
-@dataclass
-class _Progress:
-    """Where a job stands after a micro-batch.
+
+@dataclass(frozen=True)
+class Progress:
+    """Where a job stands after a micro-batch or a closing step.
 
     Attributes:
+        commit: The micro-batch's id; closing steps count on from the last.
+        steps: How many steps have run.
         until: The event time that the job has reached.
-        clocks: Each feed's greatest `ts` so far.
+        clocks: Each feed's event time.
+        typical: Each feed's typical `ts` in its last micro-batch.
         held: The greatest `ts` in each numbered folder of rows that had to wait.
     """
 
-    batch_id: int
-    until: int
-    clocks: dict[str, int]
-    held: list[int]
+    commit: int = -1
+    steps: int = 0
+    until: int = BEGINNING
+    clocks: dict[str, int] = field(default_factory=dict)
+    typical: dict[str, int] = field(default_factory=dict)
+    held: list[int] = field(default_factory=list)
 
 
-class _ArrivalSteps:
-    _delay = 0
+class ArrivalSteps:
+    """Runs a step for each micro-batch and one at the end, and notes the progress after each."""
 
     def __init__(self, job: StreamJob, feeds: Mapping[str, DataFrame], advance: Advance) -> None:
         self._job = job
+        self._feeds = list(feeds)
         self._advance = advance
-        self._folder = f"{job.output}/_state"
-        self._start = _Progress(-1, BEGINNING, dict.fromkeys(feeds, BEGINNING), [])
+        self._folder = f"{job.output}/{job.own('_state')}"
         self._stream = stacked(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
-        fields = self._stream.drop(*arrival_columns(self._stream)).schema
+        fields = job.usable(self._stream).drop(*arrival_columns(self._stream)).schema
         self._schema = StructType([StructField("seq", LongType()), *fields])
+        self._after_finish = job.log_table(job.own("after_finish"), self._schema)
 
     def attach(self) -> StreamJob:
-        return self._job.each_batch(self._stream, self._on_batch, self._on_end)
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._progress(batch_id - 1) if batch_id else self._start
-        if before.batch_id != batch_id - 1:
+        """Make these steps a query of the job."""
+        self._job.at_end.append(self._on_end)
+        measures = [self._arrivals_of(feed) for feed in self._feeds]
+        return self._job.each_measured_batch(self._stream, measures, self._on_batch)
+
+    def _take_in(
+        self, rows: DataFrame, arrivals: Mapping[str, Arrivals], before: Progress
+    ) -> Progress:
+        brought = arrivals.get(self._feeds[0], Arrivals(BEGINNING, BEGINNING, []))
+        return self._step(rows, before, max(before.until, brought.latest), brought.seq_cuts)
+
+    def _close(self, before: Progress) -> Iterator[Progress]:
+        yield self._step(no_rows(self._job.spark, self._schema), before, END, [])
+
+    def _step(
+        self, rows: DataFrame, before: Progress, until: int, seq_cuts: list[int] | None = None
+    ) -> Progress:
+        Step(rows, before.until, until, before.steps, self._folder, seq_cuts).run(self._advance)
+        return replace(before, steps=before.steps + 1, until=until)
+
+    def _arrivals_of(self, feed: str) -> Column:
+        unmarked = (f"{name} IS NULL" for name in self._job.side_columns(self._stream))
+        own = f"FILTER (WHERE {' AND '.join([f'feed = {feed!r}', *unmarked])})"
+        slices = min(task_slots(self._job.spark), MAX_CUTS)
+        shares = ", ".join(f"{cut / slices}D" for cut in range(slices))
+        seq = "seq" if "seq" in self._stream.columns else "bigint(NULL)"
+        figures = [
+            f"max(ts) {own}",
+            f"percentile_approx(ts, 0.5, 100) {own}",
+            f"percentile_approx({seq}, array({shares}), {10 * slices}) {own}",
+        ]
+        return F.struct(*map(F.expr, figures)).alias(feed)
+
+    def _on_batch(self, batch: DataFrame, batch_id: int, figures: Row) -> None:
+        rows = with_seq(batch, batch_id)
+        if files.exists(self._job.spark, f"{self._folder}/finished"):
+            self._after_finish.append(rows, batch_id)
+            return
+        before = self._progress(batch_id - 1) if batch_id else Progress()
+        if before.commit != batch_id - 1:
             raise RuntimeError(f"{self._folder} does not belong to the job's checkpoint.")
-        latest = dict(batch.groupBy("feed").max("ts").collect())
-        clocks = {feed: max(at, latest.get(feed, at)) for feed, at in before.clocks.items()}
-        until = max(before.until, min(clocks.values()) - self._delay)
-        newest = max(latest.values(), default=BEGINNING - 1)
-        held = self._run(with_seq(batch, batch_id), newest, before, until)
-        after = _Progress(batch_id, until, clocks, held)
-        files.write_note(self._job.spark, self._note(batch_id), json.dumps(asdict(after)))
+        measured = {feed: Arrivals(*figures[feed]) for feed in self._feeds}
+        arrivals = {feed: own for feed, own in measured.items() if own.latest is not None}
+        self._commit(self._take_in(rows, arrivals, before), batch_id)
 
     def _on_end(self) -> None:
-        """Close under the next batch's id, so that more input would simply redo this step."""
-        before = max(self._progress(0), self._progress(1), key=lambda progress: progress.batch_id)
-        self._run(no_rows(self._job.spark, self._schema), BEGINNING, before, END)
-
-    def _run(self, rows: DataFrame, newest: int, before: _Progress, until: int) -> list[int]:
-        """Take in `rows`, whose greatest `ts` is `newest`; returns what is `held` afterwards."""
-        Step(rows, before.until, until, before.batch_id + 1, self._folder).run(self._advance)
-        return []
-
-    def _progress(self, batch_id: int) -> _Progress:
-        note = files.read_note(self._job.spark, self._note(batch_id))
-        return _Progress(**json.loads(note)) if note else self._start
-
-    def _note(self, batch_id: int) -> str:
-        return f"{_slot(self._folder, batch_id)}/progress.json"
-
-
-class _EventSteps(_ArrivalSteps):
-    def __init__(
-        self,
-        job: StreamJob,
-        feeds: Mapping[str, DataFrame],
-        advance: Advance,
-        max_delay: int | None,
-    ) -> None:
-        super().__init__(job, feeds, advance)
-        self._delay = _UNLIMITED_DELAY if max_delay is None else max_delay
-        self._late = job.log_table("late", self._schema)
-        self._held = LogTable(job.spark, f"{self._folder}/held", self._schema)
-
-    def _run(self, rows: DataFrame, newest: int, before: _Progress, until: int) -> list[int]:
-        """A waiting row is written once, to a folder whose earlier rows have all had their turn."""
-        since, ts = before.until, F.col("ts")
-        in_use = {folder for folder, last in enumerate(before.held) if last >= since}
-        free = min(set(range(len(before.held) + 1)) - in_use)
-        due = rows.unionByName(self._held.read_batches(in_use)).where((ts >= since) & (ts < until))
-        step = Step(due, since, until, before.batch_id + 1, self._folder)
-        step.append(self._late, rows.where(ts < since))
-        step.write(partial(self._held.append, rows.where(ts >= until), free))
-        step.run(self._advance)
-        return [*before.held[:free], newest, *before.held[free + 1 :]]
-
-
-def _slot(folder: str, batch_id: int) -> str:
+        files.write_note(self._job.spark, f"{self._folder}/finished", "")
+        before = max(self._progress(0), self._progress(1), key=lambda progress: progress.commit)
+        if before.until != END:
+            for commit, progress in enumerate(self._close(before), start=before.commit + 1):
+                self._commit(progress, commit)
+
+    def _commit(self, progress: Progress, commit: int) -> None:
+        note = json.dumps(asdict(replace(progress, commit=commit)))
+        files.write_note(self._job.spark, self._note(commit), note)
+
+    def _progress(self, commit: int) -> Progress:
+        note = files.read_note(self._job.spark, self._note(commit))
+        return Progress(**json.loads(note)) if note else Progress()
+
+    def _note(self, commit: int) -> str:
+        return f"{_slot(self._folder, commit)}/progress.json"
+
+
+def _slot(folder: str, number: int) -> str:
     """Steps write two slots in turn, so a step that is retried finds its input untouched."""
-    return f"{folder}/slot-{batch_id % 2}"
+    return f"{folder}/slot-{number % 2}"
