@@ -6,7 +6,7 @@ import pytest
 from shoptide.operators.skew import MIN_BUSY_ROWS_SETTING
 from shoptide.session import build_session
 from tests.odd_shop import odd_tables
-from tests.support import write_tables
+from tests.support import Landing, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +26,26 @@ def spark():
     return session
 
 
+def _stored_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.fail(message, pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _stored_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop():
+    return _stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +56,13 @@ def odd_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty_shop"))
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return Landing(tmp_path / "landing")
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")

@@ -31,6 +31,7 @@ EXACT_QUERIES = {
     items.hot_items_stream: items_sql.HOT_ITEMS,
     items.hot_items_sql_changelog_stream: items_sql.STANDING_CHANGELOG_ROWS,
     items.hot_items_on_time_stream: items_sql.HOT_ITEMS_ON_TIME,
+    items.hot_items_report_stream: items_sql.PRINTED_HOT_ITEMS_ON_TIME,
     items.hot_items_backfill: items_sql.HOT_ITEMS,
     items.hot_items_sql_backfill: items_sql.HOT_ITEMS,
     items.hot_items_rank_changes: items_sql.RANK_CHANGES,
@@ -52,6 +53,7 @@ EXACT_QUERIES = {
     traffic.traffic_rollup: traffic_sql.TRAFFIC_ROLLUP,
     visitors.unique_visitors_exact_stream: visitors_sql.HOURLY_VISITORS,
     visitors.unique_visitors_bitmap_stream: visitors_sql.HOURLY_BITMAP_VISITORS,
+    visitors.unique_visitors_running_stream: visitors_sql.OPEN_HOUR_RUNNING_VISITORS,
     visitors.unique_visitors_bitmap_backfill: visitors_sql.HOURLY_BITMAP_VISITORS,
     visitors.unique_visitors_running: visitors_sql.RUNNING_VISITORS,
     visitors.unique_visitors_bitmap_error: visitors_sql.BITMAP_ERROR,
@@ -60,6 +62,7 @@ EXACT_QUERIES = {
     visitors.visitor_sessions: visitors_sql.VISITOR_SESSIONS,
     ads.ad_click_filter_stream: ads_sql.FILTERED_CLICKS,
     ads.ad_clicks_by_province_stream: ads_sql.ACCEPTED_CLICKS_BY_PROVINCE,
+    ads.ad_clicks_bounded_stream: ads_sql.BOUNDED_CLICKS,
     ads.ad_clicks_by_province_backfill: ads_sql.ALL_CLICKS_BY_PROVINCE,
     ads.ad_click_blacklist: ads_sql.BLACKLIST,
     ads.top_ads_by_province: ads_sql.TOP_ADS_BY_PROVINCE,
@@ -78,10 +81,13 @@ EXACT_QUERIES = {
     logins.login_ip_spraying: logins_sql.IP_SPRAYING,
     logins.user_risk_daily: logins_sql.DAILY_USER_RISK,
     orders.order_timeout_stream: orders_sql.ORDER_OUTCOMES,
+    orders.order_timeout_bounded_stream: orders_sql.BOUNDED_OUTCOMES,
+    orders.order_timeout_late_repair: orders_sql.LATE_REPAIRS,
     orders.order_timeout_backfill: orders_sql.ORDER_WAITS,
     orders.open_orders_backlog: orders_sql.BACKLOG,
     orders.order_anomalies: orders_sql.ANOMALIES,
     payments.payment_reconciliation_stream: payments_sql.ONE_TO_ONE_PAIRS,
+    payments.payment_reconciliation_bounded_stream: payments_sql.BOUNDED_PAIRS,
     payments.payment_receipt_interval_join_stream: payments_sql.ALL_PAIRS,
     payments.payment_reconciliation_backfill: payments_sql.ONE_TO_ONE_AUDIT,
     payments.payment_channel_health: payments_sql.CHANNEL_HEALTH,
@@ -92,6 +98,7 @@ EXACT_QUERIES = {
     shopping.items_bought_together: shopping_sql.BOUGHT_TOGETHER,
     operations.operations_hourly_overview: operations_sql.HOURLY_OVERVIEW,
     operations.alert_messages: operations_sql.ALERT_MESSAGES,
+    operations.alert_messages_stream: operations_sql.LIVE_ALERTS,
     operations.page_views_late_loss: operations_sql.LATE_LOSS,
     operations.feed_disorder_audit: operations_sql.FEED_DISORDER,
     ingest.behavior_dedup_stream: ingest_sql.DISTINCT_BEHAVIOR,

@@ -1,5 +1,7 @@
 """Writing small tables, and comparing results with SQL over them."""
 
+import os
+import time
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,9 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptide import files
 from shoptide.sources.feeds import ACCESS, CSV_FEEDS, LINES, PROMOTION
 from shoptide.sources.tables import CLICK_VERDICTS_SCHEMA
-from shoptide.streaming import StreamJob
+from shoptide.streaming import Source, StreamJob
+from shoptide.workspace import new_folder
 
 # 2025-03-04 00:00 in the shop's zone, which is 2025-03-03 16:00 UTC.
 MIDNIGHT = 1_741_017_600
@@ -40,6 +44,25 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+class Landing:
+    """A folder in which raw files land one after the other."""
+
+    def __init__(self, folder):
+        folder.mkdir()
+        self.folder = folder
+        self.source = Source(str(folder), raw=True)
+        self.landed = 0
+
+    def add(self, *lines, name=None):
+        self.landed += 1
+        file = self.folder / (name or f"{1000 - self.landed}.csv")
+        file.parent.mkdir(exist_ok=True)
+        hidden = file.with_name(".arriving")
+        hidden.write_text("".join(f"{line}\n" for line in lines))
+        os.utime(hidden, (time.time(), time.time() + self.landed))
+        hidden.rename(file)
+
+
 def numbered(*rows):
     """The rows with a `seq` in front, in the order given."""
     return [(seq, *row) for seq, row in enumerate(rows, start=1)]
@@ -53,20 +76,41 @@ def data_files(folder):
 @contextmanager
 def crashing_before_commit():
     """A job built and run in this block dies after a micro-batch's writes, before their commit."""
-    each_batch = StreamJob.each_batch
+    each_batch = StreamJob.each_measured_batch
 
-    def each_batch_then_crash(job, stream, handle, at_end=None):
-        def handle_and_crash(batch, batch_id):
-            handle(batch, batch_id)
+    def each_batch_then_crash(job, stream, measures, handle):
+        def handle_and_crash(batch, batch_id, figures):
+            handle(batch, batch_id, figures)
             raise OSError("simulated crash")
 
-        return each_batch(job, stream, handle_and_crash, at_end)
+        return each_batch(job, stream, measures, handle_and_crash)
 
-    with mock.patch.object(StreamJob, "each_batch", each_batch_then_crash):
+    with mock.patch.object(StreamJob, "each_measured_batch", each_batch_then_crash):
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             yield
 
 
+@contextmanager
+def settings(spark, values):
+    """Session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def scratch_folders(spark):
+    """The names of the intermediate results that this session has left in the shared folder."""
+    return set(files.names_in(spark, new_folder(spark, "any").rsplit("/", 1)[0]))
+
+
 def duck(data_dir):
     """A DuckDB connection that has the tables of `data_dir` as views."""
     connection = duckdb.connect()

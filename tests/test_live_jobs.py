@@ -4,7 +4,6 @@ All users, addresses and corrupted lines here are made up for the tests.
 """
 
 import os
-import time
 
 import pytest
 
@@ -13,6 +12,7 @@ from shoptide.plans import (
     ingest,
     items,
     logins,
+    operations,
     orders,
     pages,
     payments,
@@ -20,41 +20,21 @@ from shoptide.plans import (
     traffic,
     visitors,
 )
+from shoptide.sources.feeds import ORDER
 from shoptide.streaming import Source
-from tests.support import MIDNIGHT, assert_rows, crashing_before_commit, data_files, write_rows
+from tests.support import (
+    MIDNIGHT,
+    Landing,
+    assert_rows,
+    crashing_before_commit,
+    data_files,
+    scratch_folders,
+    write_rows,
+)
 
 HOUR_END_MS = (MIDNIGHT + 3600) * 1000
 
 
-class Landing:
-    """A folder in which raw files land one after the other."""
-
-    def __init__(self, folder):
-        folder.mkdir()
-        self.folder = folder
-        self.source = Source(str(folder), raw=True)
-        self.landed = 0
-
-    def add(self, *lines, name=None):
-        self.landed += 1
-        file = self.folder / (name or f"{1000 - self.landed}.csv")
-        file.parent.mkdir(exist_ok=True)
-        hidden = file.with_name(".arriving")
-        hidden.write_text("".join(f"{line}\n" for line in lines))
-        os.utime(hidden, (time.time(), time.time() + self.landed))
-        hidden.rename(file)
-
-
-@pytest.fixture
-def landing(tmp_path):
-    return Landing(tmp_path / "landing")
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
 def view(user_id, item_id, second):
     return f"{user_id},{item_id},1,pv,{MIDNIGHT + second}"
 
@@ -134,6 +114,67 @@ def test_clicks_for_an_expired_day_do_not_start_a_new_count(spark, landing, outp
     job.catch_up()
     landing.add(f"u,7,too late,,{MIDNIGHT}")
     assert_rows(job.finish().read("accepted").select("province"), [("old",), ("new",)])
+    assert_rows(job.read("late").select("province"), [("too late",)])
+
+
+def test_bounded_clicks_release_their_days_and_windows(spark, landing, output):
+    job = ads.ad_clicks_bounded_job(spark, landing.source, output, bound=1, length=10, slide=10)
+    landing.add(*(f"u,7,north,port,{second}" for second in (5, 6, 300_000, 299_939)))
+    assert_rows(job.catch_up().read("province_clicks"), [(10_000, "north", 1)])
+    assert_rows(job.read("blacklist").select("ts"), [(6,)])
+    assert_rows(job.read("late").drop("seq"), [("u", "7", "north", "port", 299_939)])
+    for state in ("quotas", "carried"):
+        assert spark.read.parquet(f"{output}/_state/slot-0/{state}").count() == 1
+
+
+def test_views_for_an_expired_hour_are_kept_as_late(spark, landing, output):
+    job = traffic.page_views_job(spark, landing.source, output, max_delay=60)
+    landing.add(view(1, 1, 0), view(2, 1, 7200))
+    job.catch_up()
+    landing.add(view(3, 1, 1), view(4, 1, 7140))
+    hours = [HOUR_END_MS + hour * 3_600_000 for hour in range(3)]
+    assert_rows(job.finish().read("page_views"), [(hour, 1) for hour in hours])
+    assert_rows(job.read("late").select("ts"), [(MIDNIGHT + 1,)])
+
+
+def test_each_new_visitor_is_published_while_the_hour_is_open(spark, landing, output):
+    job = visitors.running_visitors_job(spark, landing.source, output)
+    landing.add(view(17001730, 1, 5), view(1, 1, 6))
+    assert_rows(job.catch_up().read("visitors"), [(HOUR_END_MS, 2)])
+    landing.add(view(90090009, 1, 7), view(2, 1, 8), f"9,1,1,buy,{MIDNIGHT + 3600}", view(3, 1, 9))
+    feed = job.catch_up().read("feed").select("visitors", "user_id")
+    assert_rows(feed, [(1, 17001730), (2, 1), (3, 2)])
+    assert_rows(job.read("visitors"), [(HOUR_END_MS, 3)])
+    assert_rows(job.read("late").select("user_id"), [(3,)])
+
+
+def test_a_report_is_printed_as_text_when_its_window_closes(spark, landing, tmp_path, output):
+    landing.add(view(1, 7, 5), view(1, 8, 10))
+    items.hot_items_report_job(spark, landing.source, output, length=10, slide=10).catch_up()
+    parts = sorted(tmp_path.glob("output/reports_text/*/part-*"))
+    assert b"".join(part.read_bytes() for part in parts).decode().split("\n") == [
+        *("=" * 35, "窗口结束时间：2025-03-03 16:00:10.0", "NO 1: 商品ID = 7 热门度 = 1"),
+        *("=" * 31, "", ""),
+    ]
+
+
+def test_a_late_view_that_changes_the_list_gives_a_second_version(spark, landing, output):
+    job = pages.hot_pages_revisions_job(spark, landing.source, output, length=5, slide=5, top=1)
+    landing.add(request("/b", "16:00:01"), request("/", "16:00:07"), request("/a", "16:00:02"))
+    versions = job.finish().read("reports").where(f"window_end_ms = {(MIDNIGHT + 5) * 1000}")
+    leaders = versions.orderBy("revision").selectExpr("regexp_extract(report, 'URL = (/.)', 1)")
+    assert leaders.collect() == [("/b",), ("/a",)]
+
+
+def test_alerts_name_their_thresholds_and_wait_for_no_other_feed(spark, tmp_path, output):
+    feeds = [Landing(tmp_path / name) for name in ("logins", "clicks", "orders")]
+    feeds[0].add("ann,::1,fail,100", "ann,::1,fail,101", "bob,::2,success,200", "eve,::3,fail,9")
+    feeds[1].add("ann,7,,,5", "ann,7,,,6")
+    sources = (feed.source for feed in feeds)
+    job = operations.alert_messages_job(spark, *sources, output, failures=2, click_bound=1)
+    alerts = job.catch_up().read("alerts").select("ts", "message")
+    assert_rows(alerts, [(101, "连续2登陆失败"), (6, "click over 1times.")])
+    assert_rows(job.read("late_logins").select("user_id"), [("eve",)])
 
 
 def test_login_alerts_can_be_keyed_by_address(spark, landing, output):
@@ -163,15 +204,47 @@ def test_orders_are_decided_as_time_passes_and_only_waiting_ones_are_kept(spark,
     assert_rows(job.read("late").select("order_id"), [("e",)])
 
     landing.add("d,pay,s,250")
-    assert_rows(job.finish().read("timed_out").select("order_id"), [("b",)])
+    assert_rows(job.finish().read("timed_out").select("order_id"), [("b",), ("d",)])
+    assert_rows(job.read("after_finish").select("order_id", "status"), [("d", "pay")])
+
+
+def test_an_order_from_the_future_makes_no_other_late(spark, landing, output):
+    job = orders.order_timeout_job(spark, landing.source, output, max_delay=3600)
+    landing.add(f"in milliseconds,create,,{MIDNIGHT * 1000}")
+    job.catch_up()
+    landing.add(f"a,create,,{MIDNIGHT}", f"next month,create,,{MIDNIGHT + 30 * 86400}")
+    job.catch_up()
+    landing.add(f"a,pay,p,{MIDNIGHT + 5}", f"b,create,,{MIDNIGHT + 7200}")
+    assert_rows(job.catch_up().read("paid").select("order_id"), [("a",)])
+    assert job.finish().read("timed_out").count() == 3 and job.read("late").isEmpty()
+
+
+def test_a_bounded_job_judges_each_event_by_those_before_it(spark, landing, output):
+    job = orders.order_timeout_bounded_job(spark, landing.source, output)
+    landing.add("a,create,,0", "b,create,,0", "x,cancel,,161", "a,pay,p,101", "b,pay,q,100")
+    landing.add("x,cancel,,960")
+    decided = job.catch_up().read("paid", "timed_out").select("order_id", "outcome")
+    assert_rows(decided, [("a", "pay"), ("b", "timeout")])
+    assert_rows(job.read("late").select(*ORDER.fields), [("b", "pay", "q", 100)])
+
+
+def test_an_idle_feed_holds_reconciliation_back_only_so_long(spark, tmp_path, landing, output):
+    silent = Landing(tmp_path / "receipts")
+    job = payments.payment_reconciliation_job(
+        spark, landing.source, silent.source, output, max_delay=0, max_idle=1000
+    )
+    landing.add("o,pay,p,100", "later,pay,q,1106")
+    assert_rows(job.catch_up().read("unmatched_pay").select("pay_id"), [("p",)])
 
 
 def test_the_room_for_waiting_rows_is_reused(spark, landing, output):
     job = shopping.cart_abandonment_job(spark, landing.source, output, max_delay=10)
+    scratch = scratch_folders(spark)
     for hour in range(4):
         landing.add(f"1,{hour},1,cart,{hour * 3600}")
         job.catch_up()
     assert len(os.listdir(f"{output}/_state/held")) == 2
+    assert scratch_folders(spark) == scratch
     assert_rows(job.finish().read("abandoned").select("item_id"), [(0,), (1,), (2,), (3,)])
 
 
@@ -198,6 +271,15 @@ def test_a_max_delay_lets_old_records_expire(spark, landing, output):
     job.catch_up()
     landing.add(view(1, 1, 0), view(2, 1, 100), view(3, 1, 90), view(4, 1, 89))
     assert_rows(job.finish().read("records").select("user_id"), [(1,), (2,), (3,)])
+    assert_rows(job.read("late").select("user_id"), [(1,), (4,)])
+
+
+def test_the_loader_completes_a_file_that_is_sent_again_under_its_name(spark, landing, output):
+    lines = [f"p,card,{number}" for number in (1, 2, 3)]
+    for sent in (lines[:2], lines):
+        landing.add(*sent, name="receipt/a [1].csv")
+        job = ingest.feed_load_job(spark, landing.source, output).finish()
+    assert_rows(job.read("receipt").select("line_no", "ts"), [(1, 1), (2, 2), (3, 3)])
 
 
 def test_the_loader_routes_files_by_their_folder(spark, landing, output):

@@ -61,6 +61,35 @@ def test_a_file_that_was_sent_in_part_is_completed(spark, tmp_path):
     assert_rows(quarantine, [("receipt", 2, ""), ("receipt", 4, "q,card,1.0")])
 
 
+def test_a_strict_load_withdraws_a_file_whose_rest_is_bad(spark, tmp_path, output):
+    def receipts(name, *lines):
+        return [(number, name, "receipt", line) for number, line in enumerate(lines, 1)]
+
+    runs = [
+        receipts("a", "p,card,1") + receipts("b", "q,card,2"),
+        receipts("a", "p,card,1", "p,card,soon"),
+        receipts("a", "p,card,1") + receipts("c", "r,card,3"),
+    ]
+    for number, lines in enumerate(runs):
+        data_dir = write_tables(tmp_path / str(number), feed_lines=lines)
+        manifest = ingest.feed_strict_load(spark, data_dir, output)
+    assert_rows(
+        manifest.drop("feed"),
+        [("a", 2, 1, 2, False, 0), ("b", 1, 0, None, True, 1), ("c", 1, 0, None, True, 1)],
+    )
+    assert_rows(spark.read.parquet(f"{output}/receipt").select("pay_id"), [("q",), ("r",)])
+
+
+def test_no_line_is_too_far_in_the_future_to_be_accounted_for(spark, tmp_path, output):
+    times = [MIDNIGHT * 10**6, 2**63 - 1, -(2**63)]
+    lines = [(number, "a", "behavior", f"1,7,1,pv,{ts}") for number, ts in enumerate(times)]
+    data_dir = write_tables(tmp_path / "shop", feed_lines=lines)
+    assert items.hot_items_report_from_csv(spark, data_dir, output).count() == 12
+    quarantine = spark.read.parquet(f"{output}/quarantine").select("line_no", "reason")
+    assert_rows(quarantine, [(1, "impossible_ts"), (2, "impossible_ts")])
+    assert_rows(ingest.behavior_merge_new_files(spark, data_dir), [(None, 0, 3, 3)])
+
+
 def landed_views(name, count):
     return [(number, name, "behavior", f"{number},1,1,pv,{MIDNIGHT}") for number in range(count)]
 

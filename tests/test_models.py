@@ -1,11 +1,12 @@
 """Learned results: their quality on held-out data, and that the answers never leak into them."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import filterfalse, islice
 
 import numpy as np
 import pytest
 
-from shoptide.plans import ads, shopping, traffic, visitors
+from shoptide.plans import ads, logins, shopping, traffic, visitors
 from shoptide.plans.ads.clicks import read_clicks
 from shoptide.plans.ads.fraud_model import clicker_features, score_clickers
 from shoptide.sources.check_sql import ITEM_VIEWS, LOCAL_DAY
@@ -104,7 +105,10 @@ def test_recommendations_are_full_lists_of_unseen_items(spark, request, shop, tm
     hits = sum(any(row.item_id in later[user] for row in rows) for user, rows in lists.items())
     assert quality.personal_hits == hits
     if shop == "medium_shop":
-        assert hits > quality.most_viewed_hits
+        viewed = Counter(item for _, item, is_last in sql_rows(data_dir, views) if not is_last)
+        hot = sorted(viewed, key=lambda item: (-viewed[item], item))
+        common = {user: islice(filterfalse(seen[user].__contains__, hot), 5) for user in seen}
+        assert hits > sum(not later[user].isdisjoint(common[user]) for user in seen)
 
 
 def test_forecast_beats_the_flat_one(spark, medium_shop, tmp_path):
@@ -126,9 +130,51 @@ def test_forecast_beats_the_flat_one(spark, medium_shop, tmp_path):
     assert_rows(forecast.drop("forecast"), sql_rows(medium_shop, truth))
     assert forecast.where("NOT forecast >= 0").isEmpty()
     quality = spark.read.parquet(str(tmp_path / "quality")).first()
+    assert (quality.forecast_error, quality.flat_forecast_error) == pytest.approx(errors(forecast))
     assert quality.forecast_error < quality.flat_forecast_error
 
 
+def errors(forecast):
+    views, *guesses = np.array(forecast.select("views", "forecast", "flat_forecast").collect()).T
+    return tuple(np.abs(guess - views).sum() for guess in guesses)
+
+
+def test_more_data_make_the_forecast_and_the_propensities_better_still(spark, large_shop):
+    learned, flat = errors(traffic.traffic_forecast(spark, large_shop))
+    assert learned <= 0.8 * flat
+    scored = shopping.purchase_propensity(spark, large_shop).collect()
+    assert area_under_roc(scored, "score", "bought") >= 0.73
+
+
+def test_the_forecast_learns_from_days_before_the_last_week(spark, tmp_path):
+    views = [(1, 1, 1, "pv", MIDNIGHT - days * 86400) for days in [0] + [10] * 50]
+    forecast = traffic.traffic_forecast(spark, write_tables(tmp_path, behavior_log=numbered(*views)))
+    assert forecast.groupBy().sum("forecast", "flat_forecast").first() == pytest.approx((50, 0))
+
+
+def test_made_up_takeovers_outrank_all_habitual_logins(spark, tmp_path):
+    habitual = [
+        (f"u{user}", f"home{user}", "fail" if user == day else "success", MIDNIGHT + day * 86400)
+        for user in range(8)
+        for day in range(5)
+    ]
+    night = MIDNIGHT + 4 * 86400 + 50_000
+    attacks = [
+        (user, "elsewhere", status, night)
+        for user in ("u0", "never seen")
+        for status in ("fail", "fail", "success")
+    ]
+    data_dir = write_tables(tmp_path, login_log=numbered(*habitual, *attacks))
+    ranked = logins.login_anomaly_scores(spark, data_dir).orderBy("score").collect()
+    assert {row.ip for row in ranked[-len(attacks) :]} == {"elsewhere"}
+
+
+def test_anomaly_scores_agree_with_the_security_teams_verdicts(spark, medium_shop):
+    verdicts = spark.read.parquet(f"{medium_shop}/login_reviews.parquet")
+    rows = logins.login_anomaly_scores(spark, medium_shop).join(verdicts, "seq").collect()
+    assert area_under_roc(rows, "score", "is_takeover") >= 0.85
+
+
 @pytest.mark.parametrize(
     ("query", "outcome"),
     [

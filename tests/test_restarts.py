@@ -1,5 +1,7 @@
 """Every live job gives its SQL's result however it is batched, stopped or crashed."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from shoptide.plans import (
     ingest,
     items,
     logins,
+    operations,
     orders,
     pages,
     payments,
@@ -16,18 +19,23 @@ from shoptide.plans import (
     traffic,
     visitors,
 )
-from shoptide.plans.ads.check_sql import ACCEPTED_CLICKS_BY_PROVINCE, FILTERED_CLICKS
+from shoptide.plans.ads.check_sql import (
+    ACCEPTED_CLICKS_BY_PROVINCE,
+    BOUNDED_CLICKS,
+    FILTERED_CLICKS,
+)
 from shoptide.plans.ingest.check_sql import DISTINCT_BEHAVIOR
-from shoptide.plans.items.check_sql import HOT_ITEMS, HOT_ITEMS_ON_TIME
+from shoptide.plans.items.check_sql import HOT_ITEMS, HOT_ITEMS_ON_TIME, PRINTED_HOT_ITEMS_ON_TIME
 from shoptide.plans.logins.check_sql import PUNCTUAL_FAILURE_ALERTS, TAKEOVERS
-from shoptide.plans.orders.check_sql import ORDER_OUTCOMES
+from shoptide.plans.operations.check_sql import LIVE_ALERTS
+from shoptide.plans.orders.check_sql import ORDER_OUTCOMES, PUNCTUAL_OUTCOMES
 from shoptide.plans.pages.check_sql import (
     HOT_PAGES_WITHIN_LATENESS,
     LATE_VIEWS,
     RANKING_REVISIONS,
     WEB_SESSIONS,
 )
-from shoptide.plans.payments.check_sql import ALL_PAIRS, ONE_TO_ONE_PAIRS
+from shoptide.plans.payments.check_sql import ALL_PAIRS, ONE_TO_ONE_PAIRS, PUNCTUAL_PAIRS
 from shoptide.plans.payments.live import KINDS
 from shoptide.plans.promotion.check_sql import SLIDING_CHANNEL_COUNTS
 from shoptide.plans.shopping.check_sql import ABANDONED_CARTS
@@ -35,11 +43,24 @@ from shoptide.plans.traffic.check_sql import HOURLY_DASHBOARD, HOURLY_PAGE_VIEWS
 from shoptide.plans.visitors.check_sql import (
     HOURLY_BITMAP_VISITORS,
     HOURLY_VISITORS,
+    OPEN_HOUR_RUNNING_VISITORS,
     SLIDING_VISITORS,
 )
-from shoptide.streaming import Source
+from shoptide.session import ROWS_PER_TASK_SETTING
+from shoptide.sources.feeds import ORDER, RECEIPT
+from shoptide.streaming import Source, StreamJob
+from shoptide.streaming.replay import Replay, stored_source
+from shoptide.streaming.steps import Step
 from tests.odd_shop import odd_tables
-from tests.support import assert_matches_sql, assert_rows, crashing_before_commit, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    crashing_before_commit,
+    data_files,
+    settings,
+    write_rows,
+    write_tables,
+)
 
 # No record of the odd shop is later than this, so state expires and nothing is lost by it.
 PATIENT = {"max_delay": 900}
@@ -74,6 +95,17 @@ JOBS = {
     payments.payment_receipt_join_job: (PAYMENTS, PATIENT, KINDS, ALL_PAIRS),
     shopping.cart_abandonment_job: (BEHAVIOR, PATIENT, ["abandoned"], ABANDONED_CARTS),
     ingest.behavior_dedup_job: (BEHAVIOR, {}, ["records"], DISTINCT_BEHAVIOR),
+    items.hot_items_report_job: (BEHAVIOR, {}, ["reports"], PRINTED_HOT_ITEMS_ON_TIME),
+    visitors.running_visitors_job: (BEHAVIOR, {}, ["feed"], OPEN_HOUR_RUNNING_VISITORS),
+    ads.ad_clicks_bounded_job: (
+        CLICKS,
+        {},
+        ["province_clicks"],
+        f"SELECT window_end_ms, province, cnt FROM ({BOUNDED_CLICKS}) WHERE kind = 'count'",
+    ),
+    orders.order_timeout_bounded_job: (ORDERS, {}, ["paid", "timed_out"], PUNCTUAL_OUTCOMES),
+    payments.payment_reconciliation_bounded_job: (PAYMENTS, {}, KINDS, PUNCTUAL_PAIRS),
+    operations.alert_messages_job: (LOGINS + CLICKS + ORDERS, {}, ["alerts"], LIVE_ALERTS),
 }
 
 
@@ -88,7 +120,7 @@ def run_with_restarts(spark, folder, job, tables, settings):
     output = folder / "output"
 
     def deliver(part):
-        for table, cuts in zip(tables, ((0, 0.5, 0.71, 1), (0, 0.7, 0.79, 1))):
+        for table, cuts in zip(tables, ((0, 0.5, 0.71, 1), (0, 0.7, 0.79, 1), (0, 0.3, 0.6, 1))):
             rows = shop[table] if table == "promotion_log" else sorted(shop[table])
             start, stop = (int(cut * len(rows)) for cut in cuts[part : part + 2])
             write_rows(folder / table / f"{part}.parquet", table, rows[start:stop])
@@ -105,6 +137,41 @@ def test_result_survives_restarts(spark, odd_shop, tmp_path, build_job):
     tables, settings, outputs, statement = JOBS[build_job]
     job = run_with_restarts(spark, tmp_path, build_job, tables, settings)
     assert_matches_sql(job.read(*outputs), odd_shop, statement)
+    if "after_finish" in job.tables:
+        published = [data_files(job.tables[name].path) for name in outputs]
+        write_rows(tmp_path / tables[0] / "again.parquet", tables[0], odd_tables()[tables[0]])
+        assert not job.finish().read("after_finish").isEmpty()
+        assert [data_files(job.tables[name].path) for name in outputs] == published
+
+
+def test_a_backlog_is_closed_in_bounded_stretches_that_survive_a_crash(spark, odd_shop, output):
+    def build():
+        return orders.order_timeout_job(spark, stored_source(spark, odd_shop, ORDER), output)
+
+    def run_or_crash(step, advance):
+        taken.append((step.number, step.rows.count()))
+        run(step, advance)
+        if len(taken) == 2:
+            raise OSError("simulated crash")
+
+    run, taken = Step.run, []
+    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}), mock.patch.object(Step, "run", run_or_crash):
+        with pytest.raises(OSError, match="simulated crash"):
+            build().finish()
+        job = build().finish()
+    assert [number for number, _ in taken] == [0, 1, 1, 2]
+    assert max(rows for _, rows in taken) <= 40 * 4
+    assert_matches_sql(job.read("paid", "timed_out"), odd_shop, ORDER_OUTCOMES)
+
+
+def test_a_replay_delivers_evenly_whatever_the_gaps_in_seq(spark, tmp_path, output):
+    log = [(number**8, "p", "card", number) for number in range(120)]
+    replay = Replay(spark, write_tables(tmp_path / "shop", receipt_log=log), RECEIPT)
+    job, sizes = StreamJob(spark, output), []
+    receipts = job.intake(*replay.sources, RECEIPT, ["ts"])
+    with settings(spark, {ROWS_PER_TASK_SETTING: "10"}):
+        replay.through(job.each_batch(receipts, lambda rows, _: sizes.append(rows.count())))
+    assert sum(sizes) == 120 and sizes == pytest.approx([40] * 3, abs=2)
 
 
 def test_changelog_retracts_only_standing_rows(spark, odd_shop, tmp_path):

@@ -4,7 +4,19 @@ from datetime import date
 
 import pytest
 
-from shoptide.plans import ads, items, logins, orders, payments, promotion, shopping, visitors
+from shoptide.plans import (
+    ads,
+    items,
+    logins,
+    operations,
+    orders,
+    pages,
+    payments,
+    promotion,
+    shopping,
+    traffic,
+    visitors,
+)
 from tests.support import MIDNIGHT, assert_rows, numbered, write_tables
 
 
@@ -119,3 +131,99 @@ def test_only_exact_uninstalls_are_left_out_of_promotion_counts(spark, tmp_path)
     events = [("store", 2999, behavior) for behavior in ("UNINSTALL", "uninstall", None)]
     peaks = promotion.channel_promotion_peaks(spark, write_tables(tmp_path, promotion_log=events))
     assert_rows(peaks, [("store", "uninstall", 1, 1, 3000), ("store", None, 1, 1, 3000)])
+
+
+@pytest.mark.parametrize(
+    "query", [traffic.page_views_hourly_stream, traffic.page_views_hourly_backfill]
+)
+def test_a_view_that_is_stamped_in_microseconds_counts(ask, query):
+    views = [(1, 1, 1, "pv", 0), (1, 1, 1, "pv", MIDNIGHT * 10**6)]
+    expected = [(3_600_000, 1), ((MIDNIGHT * 10**6 + 3600) * 1000, 1)]
+    assert_rows(ask(query, behavior_log=views), expected)
+
+
+def test_a_payment_counts_even_if_it_arrives_a_month_late(ask):
+    events = [("old", "create", "", 0), ("new", "create", "", 30 * 86400)]
+    events += [("nanoseconds", "create", "", MIDNIGHT * 10**9), ("old", "pay", "p", 5)]
+    decided = ask(orders.order_timeout_stream, order_log=events).select("order_id", "outcome")
+    assert_rows(decided, [("old", "pay"), ("new", "timeout"), ("nanoseconds", "timeout")])
+
+
+def test_late_events_are_repaired_once(spark, tmp_path, output):
+    events = [(order_id, "create", "", 0) for order_id in ("unpaid", "paid", "same")]
+    events += [("paid", "pay", "p", 50), ("same", "pay", "q", 50), ("clock", "cancel", "", 1000)]
+    events += [("unpaid", "pay", "r", 899), ("paid", "pay", "s", 40), ("same", "pay", "t", 60)]
+    data_dir = write_tables(tmp_path / "shop", order_log=numbered(*events, ("new", "create", "", 9)))
+    for _ in range(2):
+        assert_rows(
+            orders.order_timeout_late_repair(spark, data_dir, output),
+            [
+                (1, "unpaid", 0, "corrected", "timeout", None, "pay", 899),
+                (2, "paid", 0, "corrected", "pay", 50, "pay", 40),
+                (10, "new", 9, "added", None, None, "timeout", None),
+            ],
+        )
+
+
+# Order a is settled, b is paid but its receipt is six seconds off, and c is never paid.
+THREE_ORDERS = {
+    "order_log": [(order_id, "create", "", 0) for order_id in "abc"]
+    + [("a", "pay", "p", 30), ("b", "pay", "q", 60)],
+    "receipt_log": [("p", "card", 32), ("q", "card", 54), ("stray", "wallet", 70)],
+}
+
+
+def test_settlement_says_where_each_order_stopped(ask):
+    states = ask(payments.order_settlement, **THREE_ORDERS).select("order_id", "receipt_ts", "state")
+    assert_rows(states, [("a", 32, "settled"), ("b", None, "no_receipt"), ("c", None, "timeout")])
+
+
+def test_breaks_tell_a_missing_counterpart_from_a_distant_one(ask):
+    breaks = ask(payments.reconciliation_breaks, **THREE_ORDERS)
+    assert_rows(
+        breaks.select("side", "pay_id", "gap_seconds", "reason"),
+        [
+            ("pay", "q", -6, "counterpart_earlier"),
+            ("receipt", "q", 6, "counterpart_later"),
+            ("receipt", "stray", None, "missing"),
+        ],
+    )
+
+
+def test_a_providers_health_is_its_matched_share_and_lag(ask):
+    health = ask(payments.payment_channel_health, **THREE_ORDERS).drop("local_day")
+    assert_rows(health, [("card", 2, 1, 0, 0.5, 2.0), ("wallet", 1, 0, 0, 0.0, None)])
+
+
+def test_the_backlog_falls_with_each_payment_and_timeout(ask):
+    backlog = ask(orders.open_orders_backlog, **THREE_ORDERS)
+    assert_rows(backlog, [(60_000, 3, 1, 0, 2), (120_000, 0, 1, 0, 1), (960_000, 0, 0, 1, 0)])
+
+
+def test_a_resent_event_is_no_anomaly(ask):
+    events = [("resent", "create", "", 0), ("resent", "pay", "p", 1)] * 2
+    events += [("twice", "create", "", 0), ("twice", "create", "", 1), ("twice", "pay", "q", 2)]
+    events += [("twice", "pay", "r", 3), ("orphan", "pay", "r", 4)]
+    assert_rows(
+        ask(orders.order_anomalies, order_log=events),
+        [("twice", "created_again", 2), ("twice", "paid_again", 2), ("twice", "shared_pay_id", 1)]
+        + [("orphan", "pay_without_create", 1), ("orphan", "shared_pay_id", 1)],
+    )
+
+
+def test_spraying_takes_five_accounts_in_one_window(ask):
+    attempts = [(f"u{user}", "wide", "fail", user * 135) for user in range(5)]
+    attempts += [(f"u{user % 4}", "narrow", "fail", 0) for user in range(9)]
+    found = ask(logins.login_ip_spraying, login_log=[*attempts, ("u9", "wide", "success", 7)])
+    assert_rows(found, [(600_000, "wide", 5, 5, 6)])
+
+
+def test_each_kind_of_alert_has_its_sentence(ask):
+    attempts = [("ann", "::1", "fail", second) for second in (0, 1, 4)]
+    clicks = [("bob", "7", "", "", second) for second in (5, 6, 7, 8)]
+    alerts = ask(operations.alert_messages, login_log=attempts, ad_click_log=clicks, **THREE_ORDERS)
+    assert dict(alerts.select("subject", "message").collect()) == {
+        "ann": "3 failed logins in a row from 1970-01-01 00:00:00 to 1970-01-01 00:00:04 UTC",
+        "bob": "clicked ad 7 3 times in one day",
+        "c": "not paid by 1970-01-01 00:15:00 UTC",
+    }

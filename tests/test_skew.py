@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.skew import Salting, salted_join
 from shoptide.operators.timeline import Timeline, greatest, least, total, with_clock
+from shoptide.plans.traffic.reports import salted_counts
+from shoptide.sources.tables import read_views
 from tests.support import assert_rows
 
 ROWS = 3000
@@ -73,3 +75,15 @@ def test_salted_join_equals_a_plain_join(spark, events, how):
     other = spark.createDataFrame(tags, "key bigint, tag string")
     expected = events.join(other, "key", how).collect()
     assert_rows(salted_join(events, other, ["key"], how), expected)
+
+
+def test_a_sliced_timeline_reads_only_its_own_copy_of_the_input(spark, odd_shop):
+    views = read_views(spark, odd_shop, "item_id", "ts")
+    chained = Timeline.of(views, ["item_id"]).neighbours(["ts"], 1).before(n=total(F.lit(1)))
+    assert len({file.rsplit("/", 1)[0] for file in chained.rows.inputFiles()}) == 1
+    assert set(chained.rows.inputFiles()).isdisjoint(views.inputFiles())
+
+
+def test_the_views_of_a_single_file_take_all_salts(spark, odd_shop):
+    salted = salted_counts(read_views(spark, odd_shop, "ts"), 3600, salts=10)
+    assert_rows(salted.select("salt").distinct(), zip(range(10)))

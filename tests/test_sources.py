@@ -6,7 +6,7 @@ from shoptide.session import fallback_settings
 from shoptide.sources.access_log import parse_requests
 from shoptide.sources.csv_lines import parse_lines
 from shoptide.sources.feeds import BEHAVIOR, ORDER
-from shoptide.sources.landing import read_landed_lines, restore_files
+from shoptide.sources.landing import export_lines, read_exported_lines, read_landed_lines
 from tests.support import MIDNIGHT, assert_rows
 
 
@@ -69,11 +69,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert_rows(found, [*expected, ("small.csv.gz", 1, "a\rb\r"), ("small.csv.gz", 2, "c")])
 
 
-def test_restored_files_read_back_as_the_archived_lines(spark):
-    names = ["feed/a b+c%41.csv", "007", "_hidden", "脏=1"]
+def test_exported_lines_read_back_as_the_archived_lines(spark):
+    names = ["feed/a b+c%41.csv", "007", "_hidden", "脏=1", "a,b", "d/" * 150, "a.csv._COPYING_"]
     rows = [(name, number, f"{number},é\r") for name in names for number in range(1, 40)]
-    rows.append(("marked.csv", 1, "\ufeff1"))
+    rows += [("marked.csv", 1, "\ufeff1"), ("gappy.csv", 1, ""), ("gappy.csv", 9, ",")]
     archive = spark.createDataFrame(rows[::-1], "file_name string, line_no bigint, line string")
-    with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        landing = restore_files(archive)
-    assert_rows(read_landed_lines(spark, landing), rows)
+    assert_rows(read_exported_lines(spark, export_lines(archive)), rows)
