@@ -4,11 +4,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.workspace import materialize
-
-MAX_BROADCAST_ROWS_SETTING = "spark.shoptide.maxBroadcastKeys"
-
-_MAX_BROADCAST_ROWS = 2_000_000
 _SALTS = 1024
 
 
@@ -61,15 +56,5 @@ def pairs_where(matches: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.n
     return left[first], right[second]
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Store fixed-width `keys` and mark them for broadcast if they are counted to be few.
-
-    That spares the texts they are joined with a shuffle. More keys are joined by shuffle.
-    """
-    stored = materialize(keys)
-    most = int(keys.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
-    return F.broadcast(stored) if stored.count() <= most else stored
-
-
 def _salt(member: str) -> Column:
     return F.pmod(F.xxhash64(member), _SALTS).cast("short")
