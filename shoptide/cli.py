@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -24,9 +24,9 @@ def commands() -> dict[str, Command]:
     return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that `argv` names."""
-    options = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Command] | None = None) -> None:
+    """Run the command that `argv` names; it is one of `commands()` unless others are `offered`."""
+    options = _parser(offered or commands()).parse_args(argv)
     arguments = {
         parameter.name: _argument(parameter, options) for parameter in _parameters(options.command)
     }
@@ -52,10 +52,10 @@ def _run(job: StreamJob, options: argparse.Namespace) -> None:
             print_rows(name, job.read(name), options.show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Command]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptide", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, command in commands().items():
+    for name, command in offered.items():
         description = inspect.getdoc(command)
         options = choices.add_parser(
             name,

@@ -39,7 +39,7 @@ def wall_clock(zone: str = SHOP_ZONE) -> Column:
 
 
 def day_number(zone: str = SHOP_ZONE) -> Column:
-    """`day_no`: the calendar day of `ts` in `zone`, an offset or a region name, counted from 1970."""
+    """`day_no`: the calendar day of `ts` in `zone`, an offset or a region, counted from 1970."""
     return F.call_function("div", floor_to(wall_clock(zone), DAY), F.lit(DAY)).alias("day_no")
 
 

@@ -73,7 +73,7 @@ class Timeline:
     def cut_at(
         cls, cuts: list[list[int]], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> Timeline:
-        """The same for known `cuts`, as `find_cuts` gives them, and `rows` that are cheap to read."""
+        """The same for `cuts` like those of `find_cuts`, and `rows` that are cheap to read."""
         if not cuts:
             return cls(rows.withColumn(_SLICE, small_group(order[0])), keys, order, None)
         busy = is_busy(keys, cuts)

@@ -13,7 +13,9 @@ SELECT window_end_ms, province, count(*) AS cnt
 FROM {in_windows(CLICKS, 3600, 300)} WHERE by_arrival <= 2 GROUP BY ALL
 """
 
-_PUNCTUAL_CLICKS = f"SELECT seq, user_id, ad_id, province, ts FROM {with_lag(CLICKS)} WHERE lag <= 60"
+_PUNCTUAL_CLICKS = f"""
+SELECT seq, user_id, ad_id, province, ts FROM {with_lag(CLICKS)} WHERE lag <= 60
+"""
 BOUNDED_CLICKS = f"""
 SELECT 'late' AS kind, seq, user_id, ad_id, province, ts FROM {with_lag(CLICKS)} WHERE lag > 60
 UNION ALL BY NAME

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.concurrency import together
 from shoptide.frames import stacked
-from shoptide.functions.time import DAY, MINUTE, SHOP_ZONE, day_number, local_day
+from shoptide.functions.time import DAY, FURTHEST_WINDOW, MINUTE, SHOP_ZONE, day_number, local_day
 from shoptide.operators.ranking import top_n
 from shoptide.operators.windows import Windows, ending_between, sliding_totals, sum_spans, with_span
 from shoptide.plans.ads.clicks import CLICK_BOUND, CLICK_FIELDS
@@ -77,7 +77,7 @@ def ad_clicks_by_province_job(
         counts.upsert(sliding_totals(spans, windows, ["province"], ["cnt"]), batch_id)
 
     outputs = {"accepted": count, "blacklist": job.log_table("blacklist", CLICK_SCHEMA).append}
-    return filter_clicks(job, source, outputs, bound, zone, max_delay)
+    return filter_clicks(job, source, outputs, bound, zone, max_delay, FURTHEST_WINDOW)
 
 
 def ad_clicks_bounded_job(
@@ -119,7 +119,7 @@ def ad_clicks_bounded_job(
         step.append(counts, sliding_totals(closing, windows, ["province"], ["cnt"]))
         step.carry(sum_spans(spans.where(F.col("last_end") > settled), ["province"], ["cnt"]))
 
-    return in_arrival_order(job, {"clicks": _clicks(job, source)}, advance)
+    return in_arrival_order(job, {"clicks": _clicks(job, source, FURTHEST_WINDOW)}, advance)
 
 
 def filter_clicks(
@@ -129,6 +129,7 @@ def filter_clicks(
     bound: int,
     zone: str,
     max_delay: int | None = None,
+    furthest: int | None = None,
 ) -> StreamJob:
     """Hand each micro-batch's 'accepted' and 'blacklist' clicks to the `outputs` of these names.
 
@@ -148,11 +149,11 @@ def filter_clicks(
         noted = judged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         together(job.spark, [*writes, partial(daily.append, noted)])
 
-    return each_timely_batch(job, _clicks(job, source), filter_batch, max_delay)
+    return each_timely_batch(job, _clicks(job, source, furthest), filter_batch, max_delay)
 
 
-def _clicks(job: StreamJob, source: Source) -> DataFrame:
-    return job.intake(source, AD_CLICK, CLICK_FIELDS, keeps=["province", "city"])
+def _clicks(job: StreamJob, source: Source, furthest: int | None) -> DataFrame:
+    return job.intake(source, AD_CLICK, CLICK_FIELDS, keeps=["province", "city"], furthest=furthest)
 
 
 def _judge(clicks: DataFrame, earlier: DataFrame, bound: int, zone: str) -> DataFrame:
@@ -192,7 +193,7 @@ def ad_clicks_by_province_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def ad_clicks_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late clicks, alerts and counts of `ad_clicks_bounded_job` in a replay of the click log."""
+    """The late clicks, alerts and counts of `ad_clicks_bounded_job` in a replay of the log."""
     replay = Replay(spark, data_dir, AD_CLICK)
     job = ad_clicks_bounded_job(spark, *replay.sources, new_folder(spark, "ad-clicks"))
     replay.through(job)

@@ -58,7 +58,10 @@ def order_timeout_bounded_job(
 
 
 def order_events(
-    job: StreamJob, source: Source, keeps: Sequence[str] = ("status", "pay_id"), wanted: str = "true"
+    job: StreamJob,
+    source: Source,
+    keeps: Sequence[str] = ("status", "pay_id"),
+    wanted: str = "true",
 ) -> dict[str, DataFrame]:
     """The feed of the events that have an order and a time."""
     needs = ["order_id", "ts"]
@@ -67,7 +70,7 @@ def order_events(
 
 
 def decide_orders(step: Step, limit: int) -> DataFrame:
-    """The creates that this step decides, with their outcomes. The waiting ones are carried over."""
+    """The creates that this step decides, with their outcomes. The others are carried over."""
     orders = step.cache(with_outcomes(step.with_carried(step.rows), limit))
     step.carry(orders.where(f"timeout_ts > {step.until}").select(step.rows.columns))
     return orders.where(f"outcome = 'pay' OR timeout_ts <= {step.until}")

@@ -35,8 +35,10 @@ def traffic_forecast(spark: SparkSession, data_dir: str, output: str | None = No
     hourly = hourly.withColumn("faded", faded)
 
     category = Window.partitionBy("category_id")
-    hours = _category_hours(hourly).withColumns(
-        {"week_total": F.sum("week_views").over(category), "all_faded": F.sum("faded").over(category)}
+    hours = _category_hours(hourly).select(
+        "*",
+        F.sum("week_views").over(category).alias("week_total"),
+        F.sum("faded").over(category).alias("all_faded"),
     )
     rhythm = (
         F.col("faded") + _SITE_RHYTHM_WEIGHT * F.lit(_site_rhythm(hourly))[F.col("local_hour")]

@@ -1,6 +1,13 @@
 """The exact visitor results in plain DuckDB SQL, against which the tests check the Spark jobs."""
 
-from shoptide.sources.check_sql import HOUR_END_MS, LOCAL_DAY, USER_VIEWS, in_windows, over, with_lag
+from shoptide.sources.check_sql import (
+    HOUR_END_MS,
+    LOCAL_DAY,
+    USER_VIEWS,
+    in_windows,
+    over,
+    with_lag,
+)
 
 _HASHED_VIEWS = f"""(
     SELECT *, {HOUR_END_MS} AS window_end_ms,

@@ -91,6 +91,8 @@ def running_visitors_job(
     anonymous = job.log_table("anonymous", "seq bigint, ts bigint")
 
     def advance(step: Step) -> None:
+        if step.is_last:
+            return
         views = step.cache(step.clocked().where(IS_VIEW))
         views = step.divert(anonymous, views, F.col("user_id").isNull())
         views = step.divert(late, views, F.col("clock_ts") >= hour_end)
@@ -108,7 +110,7 @@ def running_visitors_job(
 
 
 def _number_new_bits(marks: DataFrame) -> DataFrame:
-    """Each bit's first mark, with its place in its hour as `visitors`; it `is_new` if it had none."""
+    """Each bit's first mark, numbered in its hour by `visitors`; it `is_new` if it was not yet."""
     firsts = marks.groupBy("window_end_ms", "bit_no").agg(
         F.min("seq").alias("seq"),
         F.min_by("user_id", "seq").alias("user_id"),

@@ -117,7 +117,7 @@ class GrowingTable(PartitionedTable):
         self._writer(rows).parquet(self.path, mode="append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add, once each, the `rows` whose `keys` the table lacks; rows with equal keys are copies."""
+        """Add the `rows` whose `keys` the table lacks. Rows with equal keys must be copies."""
         self.append(_missing(rows.distinct(), self.read_around(rows), keys))
 
 

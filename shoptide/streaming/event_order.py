@@ -78,13 +78,14 @@ class _EventSteps(ArrivalSteps):
         newest = max(own.latest for own in arrivals.values())
         moved = replace(before, clocks=before.clocks | clocks, typical=before.typical | typical)
         if not self._patience.per_record:
-            return self._sort_in(rows.withColumn("is_late", F.col("ts") < before.until), newest, moved)
+            judged = rows.withColumn("is_late", F.col("ts") < before.until)
+            return self._sort_in(judged, newest, moved)
         clocked = stacked(
             with_clock(rows.where(F.col("feed") == feed), before.clocks.get(feed), own.seq_cuts)
             for feed, own in arrivals.items()
         )
         least = F.greatest(F.col("clock_ts") - self._patience.max_delay, F.lit(before.until))
-        with cached(clocked.select(*rows.columns, (F.col("ts") < least).alias("is_late"))) as judged:
+        with cached(clocked.withColumn("is_late", F.col("ts") < least).drop("clock_ts")) as judged:
             return self._sort_in(judged, newest, moved)
 
     def _sort_in(self, judged: DataFrame, newest: int, before: Progress) -> Progress:

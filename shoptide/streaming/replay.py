@@ -47,10 +47,8 @@ class Replay:
             for feed in feeds
         ]
         # Any number of files can have the same line number, so such a delivery is divided further.
-        self.sources = [
-            Source(f"{folder}/inbox/*", max_batch_bytes=_batch_bytes(spark) if feed is LINES else None)
-            for feed, (_, _, folder) in zip(feeds, self._logs, strict=True)
-        ]
+        limit = _batch_bytes(spark) if LINES in feeds else None
+        self.sources = [Source(f"{folder}/inbox/*", False, limit) for _, _, folder in self._logs]
 
     def through(self, job: StreamJob) -> StreamJob:
         """Deliver everything to `job`, which reads `sources`, finish it and delete the copies."""

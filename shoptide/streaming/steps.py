@@ -58,6 +58,11 @@ class Step:
     _caches: ExitStack = field(default_factory=ExitStack)
     _writes: list[Callable[[], None]] = field(default_factory=list)
 
+    @property
+    def is_last(self) -> bool:
+        """Whether this step closes all that is open. No rows arrive in it, and none follows."""
+        return self.until == END
+
     def clocked(self) -> DataFrame:
         """The `rows`, each with `clock_ts`: the greatest `ts` that had arrived before it."""
         return with_clock(self.rows, self.since, self._seq_cuts)
@@ -83,7 +88,7 @@ class Step:
 
     def divert(self, table: LogTable, rows: DataFrame, condition: Column) -> DataFrame:
         """Add the newly arrived `rows` that meet `condition` to an output; return the others."""
-        if self.until != END:
+        if not self.is_last:
             self.append(table, rows.where(condition))
         return rows.where(~condition)
 
@@ -93,7 +98,7 @@ class Step:
 
     def carry(self, rows: DataFrame, name: str = "carried") -> None:
         """Hand `rows` to the next step, if there is one, also across a restart."""
-        if self.until != END:
+        if not self.is_last:
             path = f"{_slot(self._folder, self.number)}/{name}"
             self.write(partial(compacted(rows).write.parquet, path, mode="overwrite"))
 
@@ -112,7 +117,7 @@ Advance = Callable[[Step], None]
 
 
 def in_arrival_order(job: StreamJob, feeds: Mapping[str, DataFrame], advance: Advance) -> StreamJob:
-    """Give `advance` the rows of one feed as they arrive. Event time is the greatest `ts` so far."""
+    """Give `advance` one feed's rows as they arrive. Event time is the greatest `ts` so far."""
     return ArrivalSteps(job, feeds, advance).attach()
 
 

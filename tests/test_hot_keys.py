@@ -18,13 +18,14 @@ USERS = 600
 
 @pytest.fixture(scope="module")
 def lopsided_shop(tmp_path_factory):
-    picks = [(user, item) for user in range(USERS) for item in (0, 1 + user % 200, 300 + user % 150)]
+    picks = [(n, item) for n in range(USERS) for item in (0, 1 + n % 200, 300 + n % 150)]
     behavior = [(*pick, 1, kind, MIDNIGHT) for pick in picks for kind in ("pv", "buy")]
     behavior += [(None, 1 + number, 1, "pv", MIDNIGHT) for number in range(len(picks) // 2)]
     attempts = [
-        (str(user), ip, "fail", MIDNIGHT)
+        (str(user), ip, status, MIDNIGHT)
         for user in range(USERS)
         for ip in ("gateway", f"home{user // 2}", f"phone{user}")
+        for status in ("fail", "success")
     ]
     return write_tables(
         tmp_path_factory.mktemp("lopsided_shop"),

@@ -148,7 +148,8 @@ def test_more_data_make_the_forecast_and_the_propensities_better_still(spark, la
 
 def test_the_forecast_learns_from_days_before_the_last_week(spark, tmp_path):
     views = [(1, 1, 1, "pv", MIDNIGHT - days * 86400) for days in [0] + [10] * 50]
-    forecast = traffic.traffic_forecast(spark, write_tables(tmp_path, behavior_log=numbered(*views)))
+    data_dir = write_tables(tmp_path, behavior_log=numbered(*views))
+    forecast = traffic.traffic_forecast(spark, data_dir)
     assert forecast.groupBy().sum("forecast", "flat_forecast").first() == pytest.approx((50, 0))
 
 

@@ -1,9 +1,11 @@
 """Properties of physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from shoptide import workspace
 from shoptide.plans import ads, items, orders, payments, promotion, shopping, visitors
 from shoptide.sources.access_log import read_page_views
 
@@ -60,6 +62,15 @@ def test_a_log_line_is_split_once(plan_of):
     ],
 )
 def test_no_product_no_single_task_and_no_python(plan_of, query):
-    plan = plan_of(query)
+    """This covers the plans of the intermediate results too."""
+
+    def explain_and_store(rows, path):
+        rows.explain("formatted")
+        return store(rows, path)
+
+    store = workspace._store
+    with mock.patch.object(workspace, "_store", explain_and_store):
+        plan = plan_of(query)
+    assert not re.search(r"windowspecdefinition\((_w\d+|slice_no)#\d+L?, \S+ (ASC|DESC)", plan)
     for trouble in ("Cartesian", "NestedLoop", "SinglePartition", "Python", "collect_"):
         assert trouble not in plan

@@ -155,7 +155,8 @@ def test_a_backlog_is_closed_in_bounded_stretches_that_survive_a_crash(spark, od
             raise OSError("simulated crash")
 
     run, taken = Step.run, []
-    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}), mock.patch.object(Step, "run", run_or_crash):
+    crashing = mock.patch.object(Step, "run", run_or_crash)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}), crashing:
         with pytest.raises(OSError, match="simulated crash"):
             build().finish()
         job = build().finish()

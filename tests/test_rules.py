@@ -153,7 +153,8 @@ def test_late_events_are_repaired_once(spark, tmp_path, output):
     events = [(order_id, "create", "", 0) for order_id in ("unpaid", "paid", "same")]
     events += [("paid", "pay", "p", 50), ("same", "pay", "q", 50), ("clock", "cancel", "", 1000)]
     events += [("unpaid", "pay", "r", 899), ("paid", "pay", "s", 40), ("same", "pay", "t", 60)]
-    data_dir = write_tables(tmp_path / "shop", order_log=numbered(*events, ("new", "create", "", 9)))
+    events.append(("new", "create", "", 9))
+    data_dir = write_tables(tmp_path / "shop", order_log=numbered(*events))
     for _ in range(2):
         assert_rows(
             orders.order_timeout_late_repair(spark, data_dir, output),
@@ -174,7 +175,8 @@ THREE_ORDERS = {
 
 
 def test_settlement_says_where_each_order_stopped(ask):
-    states = ask(payments.order_settlement, **THREE_ORDERS).select("order_id", "receipt_ts", "state")
+    settlement = ask(payments.order_settlement, **THREE_ORDERS)
+    states = settlement.select("order_id", "receipt_ts", "state")
     assert_rows(states, [("a", 32, "settled"), ("b", None, "no_receipt"), ("c", None, "timeout")])
 
 
@@ -227,3 +229,10 @@ def test_each_kind_of_alert_has_its_sentence(ask):
         "bob": "clicked ad 7 3 times in one day",
         "c": "not paid by 1970-01-01 00:15:00 UTC",
     }
+
+
+def test_a_late_view_corrects_the_windows_that_closed_in_the_last_minute(ask):
+    requests = [("00:01", "/a"), ("00:11", "/"), ("00:02", "/a"), ("11:01", "/"), ("00:03", "/a")]
+    lines = [(f"::1 - - 01/01/1970:00:{clock} +0000 GET {url}",) for clock, url in requests]
+    corrections = ask(pages.hot_pages_late_corrections, access_log=lines)
+    assert_rows(corrections, [(3, 5_000, "/a", 2), (3, 10_000, "/a", 2)])
