@@ -209,7 +209,7 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _is_young(character: str) -> bool:
-    """Whether a character came after Unicode 3.2 and is no symbol, which all versions treat alike."""
+    """Whether a character came after Unicode 3.2 and is no symbol, on which all versions agree."""
     unknown_then = unicodedata.ucd_3_2_0.category(character) == "Cn"
     return unknown_then and unicodedata.category(character) != "So"
 

@@ -73,10 +73,11 @@ class PathSettings:
     @cached_property
     def runs(self) -> int:
         """The runs that reach the recall if no path is longer than usual."""
-        return next(runs for runs in count(1) if self.recall_of(runs, [_USUAL_DEPTH]) >= self.recall)
+        depths = [_USUAL_DEPTH]
+        return next(runs for runs in count(1) if self.recall_of(runs, depths) >= self.recall)
 
     def recall_of(self, runs: int, depths: Sequence[int]) -> float:
-        """The chance of finding the hardest pair if each run's recursion is repeated to `depths`."""
+        """The chance of finding the hardest pair if each run recurses to each of the `depths`."""
         agreement = np.arange(_SKETCH_TOKENS + 1) / _SKETCH_TOKENS
         one_more, branches = math.modf(1 / self.threshold)
         lost = np.ones_like(agreement)
@@ -114,7 +115,7 @@ def _row_key() -> Column:
 
 
 def _sample(docs: DataFrame, settings: PathSettings) -> DataFrame:
-    """Replace each text by one token per run (`roots`) and a `sketch` of tokens for later splits."""
+    """Replace each text by a token per run (`roots`) and a `sketch` of tokens for later splits."""
     root_orders = random_orders(settings.runs, np.uint64, settings.seed)
     sketch_orders = random_orders(_SKETCH_TOKENS, np.uint32, settings.seed + 1)
 
@@ -125,7 +126,8 @@ def _sample(docs: DataFrame, settings: PathSettings) -> DataFrame:
         roots = sample_tokens(shingles, root_orders).view(np.int64)
         sketch = sample_tokens(shingles, sketch_orders).astype(_TOKEN_TYPE)
         signs = int.from_bytes(np.packbits(sketch[:_SIGNS] >> 15), "big")
-        return xxh3_128_digest(shingles), len(shingles) + _SET_WEIGHT, roots, sketch.tobytes(), signs
+        weight = len(shingles) + _SET_WEIGHT
+        return xxh3_128_digest(shingles), weight, roots, sketch.tobytes(), signs
 
     added = "digest binary, weight bigint, roots array<bigint>, sketch binary, signs bigint"
     return map_texts(docs, lambda texts: map(sample, texts), added)
@@ -150,7 +152,7 @@ def _first_buckets(classes: DataFrame) -> DataFrame:
 
 
 def _leaves(buckets: DataFrame, settings: PathSettings) -> DataFrame:
-    """The small `buckets`, and what the others split into in as many repeats as the recall needs."""
+    """The small `buckets`, and the leaves of the others in as many repeats as the recall needs."""
     is_small = F.col("size") <= settings.bucket_limit
     leaves, depths = [buckets.where(is_small)], []
     while settings.recall_of(settings.runs, depths) < settings.recall:

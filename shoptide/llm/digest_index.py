@@ -41,8 +41,8 @@ class DigestIndex:
             files.write_note(spark, f"{folder}/buckets", str(buckets or task_slots(spark)))
         self.buckets = int(files.read_note(spark, f"{folder}/buckets"))
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint) USING parquet"
-            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
+            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint)"
+            f" USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
             " LOCATION {location}",
             location=files.absolute(spark, location),
         )

@@ -147,9 +147,9 @@ class _BlockReader(HTMLParser):
 
 def _names(attributes: dict[str, str | None]) -> list[str]:
     """The words of an element's class, id and role, without those that describe a state."""
-    names = (name for key in ("class", "id", "role") for name in (attributes.get(key) or "").split())
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split()
     telling = (name for name in names if not name.startswith(_STATE_PREFIXES))
-    return [word.lower() for name in telling for word in _NAME_WORD.findall(name)] if attributes else []
+    return [word.lower() for name in telling for word in _NAME_WORD.findall(name)]
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -20,14 +20,14 @@ _LONGEST_LESSON = 200
 def learn_block_labeller(
     pages: DataFrame, sample_size: int = 200, layouts: int = 2400, steps: int = 400, seed: int = 0
 ) -> BlockLabeller:
-    """Train on at most `sample_size` of the `pages` (`page_id`, `html`), chosen by a hash of the id.
+    """Train on at most `sample_size` `pages` (`page_id`, `html`), chosen by a hash of their id.
 
     Pages of over 200,000 characters are not learned from. See `labeller_from` for the rest.
     """
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(sample_size)
     with scratch_space(pages.sparkSession):
-        chosen = materialize(pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(sample_size))
         sample = (
-            pages.join(F.broadcast(chosen), "page_id", "left_semi")
+            pages.join(F.broadcast(materialize(chosen)), "page_id", "left_semi")
             .where(F.length("html") <= _LONGEST_SAMPLED_PAGE)
             .select("html")
             .orderBy("html")
@@ -64,4 +64,6 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     through, except that an older `text` is replaced.
     """
     shared = pages.sparkSession.sparkContext.broadcast(labeller)
-    return map_texts(pages, lambda htmls: zip(main_texts(htmls, shared.value)), "text string", "html")
+    return map_texts(
+        pages, lambda htmls: zip(main_texts(htmls, shared.value)), "text string", column="html"
+    )

@@ -60,6 +60,7 @@ _COMMENTS = _Furniture(
     "p p div h3", 8, 70, 0.1, "reply says comments posted ago great thanks",
 )
 _FURNITURE = (_MENU, _HEADER, _FOOTER, _SIDEBAR, _NOTICE, _ADVERT, _FORM, _COMMENTS)
+_INTERRUPTIONS = (_ADVERT, _SIDEBAR, _FORM, _NOTICE, _MENU)
 _FURNITURE_MARKS = frozenset(
     ["button", "label", "select", *(kind.tag for kind in _FURNITURE)]
     + [f".{name}" for kind in _FURNITURE for name in kind.names.split()]
@@ -98,12 +99,14 @@ class Typesetter:
         self._random = random.Random(seed)
 
     def page(self) -> Lesson:
-        """One page: furniture, an article with furniture of its own, and more furniture."""
+        """One page: usually furniture, an article with furniture of its own, and more of it."""
         style = self._random.choices(["tags", "names", "mixed", "bare"], [3, 3, 3, 1])[0]
         page = self._boxed(Element("body"))
         column = self._boxed(page)
         if style in ("tags", "mixed") and self._chance(0.4):
             column = Element("main", column)
+        if self._chance(0.05):
+            return self._article(column, "bare")[-self._up_to(5) :]
         return [
             *self._some_of([_NOTICE, _HEADER, _MENU, _ADVERT, _SIDEBAR], 0.5, page, style),
             *self._some_of([_MENU, _ADVERT], 0.15, column, style),
@@ -137,7 +140,7 @@ class Typesetter:
                 linked = self._random.random() ** 2 if self._chance(0.2) else 0
                 lesson.append((self._block(holder, leaf, most_words, linked), True))
             if style != "bare":
-                lesson += self._some_of([_ADVERT, _SIDEBAR, _FORM, _NOTICE, _MENU], 0.02, body, style)
+                lesson += self._some_of(_INTERRUPTIONS, 0.02, body, style)
         if style != "bare":
             lesson += self._some_of([_FORM, _FOOTER, _COMMENTS], 0.15, article, style)
         return lesson
@@ -150,7 +153,7 @@ class Typesetter:
         return [(block, False) for kind in chosen for block in self._furniture(kind, parent, style)]
 
     def _furniture(self, kind: _Furniture, parent: Element, style: str) -> list[Block]:
-        is_outside = not {"article", "main", *(f".{name}" for name in _ARTICLE_NAMES)} & {*parent.path}
+        is_outside = not any(mark.lstrip(".") in _ARTICLE_NAMES for mark in parent.path)
         if style == "bare" or (is_outside and self._chance(0.15)):
             box = Element(self._random.choice(["div", "div", "section"]), parent)
         elif kind not in (_ADVERT, _COMMENTS) and self._has_tag(style):

@@ -1,4 +1,4 @@
-"""A bidirectional LSTM in numpy that gives each block of a page the probability of being content."""
+"""A bidirectional LSTM in numpy that tells how probably each block of a page is content."""
 
 import math
 from collections import Counter
@@ -62,8 +62,9 @@ class Page(NamedTuple):
             measures.append((size, linked / len(text), text[-1] in ".!?", is_sibling, step, share))
             previous = element
         hashed_words = np.fromiter(map(crc32, chain.from_iterable(words)), np.int64) % _WORD_BUCKETS
+        hashed_paths = np.fromiter(chain.from_iterable(paths), np.int64)
         return cls(
-            Bags(np.fromiter(chain.from_iterable(paths), np.int64), np.array(list(map(len, paths)))),
+            Bags(hashed_paths, np.array(list(map(len, paths)))),
             Bags(hashed_words, np.array(list(map(len, words)))),
             np.array(measures, np.float32),
         )
@@ -196,10 +197,10 @@ class _Batch:
         joined = np.stack([remembered[0] for remembered in self._history])[self._places]
         of_sums = of_sums[self._places]
         of_blocks = (of_sums @ backward).sum(axis=0)
-        of_words = of_blocks[:, _PATH_WIDTH : _PATH_WIDTH + _WORD_WIDTH] / self._words.sizes[:, None]
+        of_paths, of_words, _ = np.hsplit(of_blocks, [_PATH_WIDTH, _PATH_WIDTH + _WORD_WIDTH])
         return {
-            "paths": self._paths.gradient(of_blocks[:, :_PATH_WIDTH], weights["paths"]),
-            "words": self._words.gradient(of_words, weights["words"]),
+            "paths": self._paths.gradient(of_paths, weights["paths"]),
+            "words": self._words.gradient(of_words / self._words.sizes[:, None], weights["words"]),
             "cell": joined.swapaxes(1, 2) @ of_sums,
             "cell_bias": of_sums.sum(axis=1, keepdims=True),
             "output": of_logits @ self._states,

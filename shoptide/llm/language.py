@@ -56,7 +56,9 @@ class ContextTree:
         """The tree of `grams` of all lengths, among which every gram's shorter endings must be."""
         by_gram = np.argsort(grams)
         grams, counts = grams[by_gram], counts[by_gram]
-        contexts, context_of, distinct = np.unique(grams >> 8, return_inverse=True, return_counts=True)
+        contexts, context_of, distinct = np.unique(
+            grams >> 8, return_inverse=True, return_counts=True
+        )
         weight = np.bincount(context_of, counts) + distinct
         chances = counts / weight[context_of]
 
@@ -132,8 +134,8 @@ def learn_languages(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000)
     by_language = kept.group_by("label").aggregate([("gram", "list"), ("count", "list")])
     columns = by_language.sort_by("label").select(["label", "gram_list", "count_list"]).columns
     trees = {
-        name.as_py(): ContextTree.from_counts(order, grams.values.to_numpy(), seen.values.to_numpy())
-        for name, grams, seen in zip(*columns, strict=True)
+        name.as_py(): ContextTree.from_counts(order, *(own.values.to_numpy() for own in lists))
+        for name, *lists in zip(*columns, strict=True)
     }
     return LanguageModel(order, trees)
 

@@ -24,11 +24,8 @@ ADJACENCY_SCHEMA = (
 
 def collapse_copies(members: DataFrame, row_id: str, *carried: Column) -> DataFrame:
     """One stored row per non-null `digest`: its `node`, its `copies` and their `least_id`."""
-    classes = (
-        members.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min(row_id).alias("least_id"), salts_of(row_id), *carried)
-    )
+    totals = F.count("*").alias("copies"), F.min(row_id).alias("least_id"), salts_of(row_id)
+    classes = members.where("digest IS NOT NULL").groupBy("digest").agg(*totals, *carried)
     return materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -85,7 +82,8 @@ class Links:
         classes = self.classes.select("node", "digest", "salts", "copies", "least_id")
         degrees = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = degrees.join(components, "node").join(classes.select("node", "least_id"), "node")
-        leaders = nodes.groupBy("component").agg(F.min("least_id").alias("leader"), salts_of("node"))
+        leader = F.min("least_id").alias("leader")
+        leaders = nodes.groupBy("component").agg(leader, salts_of("node"))
         led = join_groups(nodes, leaders, "component", "node").select("node", "n_links", "leader")
         rows = self._for_members(classes.join(led, "node", "left"))
         component_id = F.coalesce("leader", "least_id", self.row_id).cast("bigint")

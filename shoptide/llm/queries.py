@@ -17,6 +17,19 @@ from shoptide.llm.toxicity import learn_toxicity, score_toxicity
 from shoptide.llm.vocabulary import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from shoptide.workspace import distill, materialize, scratch_folder
 
+__all__ = [
+    "bpe_round_trip",
+    "exact_duplicates",
+    "language_predictions",
+    "near_duplicate_embeddings",
+    "near_duplicate_texts",
+    "packing_plan",
+    "page_main_texts",
+    "secret_findings",
+    "shard_layout",
+    "toxicity_scores",
+]
+
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER same_text AS keep_id,

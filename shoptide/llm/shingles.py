@@ -27,7 +27,7 @@ def shingle_set(text: str, words: int) -> np.ndarray:
 
 def random_orders(count: int, kind: type[np.unsignedinteger], seed: int) -> np.ndarray:
     """Odd multipliers, each of which puts all hashes of that `kind` into another order."""
-    return np.random.default_rng(seed).integers(np.iinfo(kind).max, size=count, dtype=kind) | kind(1)
+    return np.random.default_rng(seed).integers(np.iinfo(kind).max, size=count, dtype=kind) | 1
 
 
 def sample_tokens(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:

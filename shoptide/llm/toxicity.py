@@ -87,7 +87,7 @@ def learn_toxicity(
     If there are more than `max_examples` of them, that many are chosen by a hash of their id. The
     model uses at most `max_features` n-grams. Labels other than 0 and 1, and null ids, are ignored;
     of conflicting labels the toxic one holds. Equal texts count once. Without examples, every text
-    scores just below one half.
+    scores a third.
     """
     spark = docs.sparkSession
     with scratch_space(spark):
@@ -100,7 +100,8 @@ def learn_toxicity(
         ).toArrow()
     table = table.sort_by("text_key")
     present = table["present"].to_numpy(zero_copy_only=False)
-    return ToxicityModel(features, *fit_weights(present, table["label"].to_numpy(), features.ratios))
+    weights, bias = fit_weights(present, table["label"].to_numpy(), features.ratios)
+    return ToxicityModel(features, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

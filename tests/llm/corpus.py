@@ -15,10 +15,10 @@ SYLLABLES = {
 ODD_ROWS = [
     (1, None),
     (2, ""),
-    (3, " \t\n  "),
+    (3, " \t\n\u00a0\u2003"),
     (None, "A row without an id."),
     (5, "It's 12 o'clock;  we'll   SEE\n\n\tİstanbul, ΟΔΥΣΣΕΥΣ and Straße!"),
-    (6, "é é 日本語のテキスト 😀👩‍👩‍👧 \x00\x1c\x85 ﻿\U0010ffff a̖᷸"),
+    (6, "e\u0301 é 日本語のテキスト 😀👩\u200d👩\u200d👧 \x00\x1c\x85 \ufeff\U0010ffff a\u1df8\u0316"),
     (7, "before <|endoftext|>  <|startoftext|>after <|ENDOFTEXT|>"),
     (8, "The same row comes twice."),
     (8, "The same row comes twice."),
@@ -28,8 +28,8 @@ ODD_ROWS = [
 def prose(seed, words, language="north"):
     """So many words of an invented language."""
     chance = random.Random(seed)
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def documents(spark, rows, schema=DOCUMENTS):
@@ -43,7 +43,7 @@ def with_clashing(rows, *names):
 
 def linked_groups(ids, is_linked):
     """Each id with its number of links, the least id of its component and whether it is that."""
-    partners = {one: {other for other in ids if other != one and is_linked(one, other)} for one in ids}
+    partners = {one: {other for other in ids if is_linked(one, other)} - {one} for one in ids}
     least = {}
     for start in sorted(ids):
         reached = [start]

@@ -48,23 +48,22 @@ def test_the_tree_merges_as_a_scan_for_the_leftmost_lowest_rank_does(symbols, pa
     pairs, products = pairs[:15], [rank % 5 for rank in range(15)]
     ranks = [{b: rank for rank, (a, b) in enumerate(pairs) if a == left} for left in range(5)]
     expected = list(symbols)
-    while found := [
-        (pairs.index(pair), at) for at, pair in enumerate(itertools.pairwise(expected)) if pair in pairs
-    ]:
-        rank, at = min(found)
+    rank_of = {pair: rank for rank, pair in enumerate(pairs)}
+    while rank_of.keys() & set(neighbours := list(itertools.pairwise(expected))):
+        rank, at = min((rank_of[pair], at) for at, pair in enumerate(neighbours) if pair in rank_of)
         expected[at : at + 2] = [products[rank]]
     assert bpe.merge_symbols(symbols, ranks, products) == expected
 
 
 @repeatable
-@given(text=st.text() | st.text(" \n'sdaΣσİ1!́\x1c\xa0"))
+@given(text=st.text() | st.text(" \n'sdaΣσİ1!\u0301\x1c\xa0"))
 def test_any_text_gets_the_ids_that_the_library_gives(own, library, text):
     assert own.encode(text).tolist() == round_trip(library, text)[0]
 
 
 def test_every_character_of_the_first_planes_is_treated_as_the_library_does(own, library):
     characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
-    texts = [f"a{character}'s {character}̖!" for character in characters]
+    texts = [f"a{character}'s {character}\u0316!" for character in characters]
     expected = library.encode_batch(texts, add_special_tokens=False)
     pairs = zip(texts, expected, strict=True)
     assert [text for text, wanted in pairs if own.encode(text).tolist() != wanted.ids] == []
@@ -84,9 +83,10 @@ def test_byte_level_decoding_restores_the_text(spark):
 
 
 def test_ids_that_stand_for_nothing_are_skipped(spark):
-    rows = spark.createDataFrame([(None,), ([],), ([64, None, -1, 10**6, 65, 127],)], "ids array<int>")
+    id_lists = [(None,), ([],), ([64, None, -1, 10**6, 65, 127],)]
+    rows = spark.createDataFrame(id_lists, "ids array<int>")
     decoded = bpe.decode(rows, tokenizer_path(BYTE_TOKENIZER)).select("decoded")
-    assert_rows(decoded, [("",), ("",), ("ab�",)])
+    assert_rows(decoded, [("",), ("",), ("ab\ufffd",)])
 
 
 def test_no_documents_give_no_rows(spark):
@@ -99,6 +99,7 @@ def test_the_stored_corpus_has_the_checksums_of_the_library(spark, small_shop):
     expected = []
     for row in read_table(spark, small_shop).collect():
         ids, decoded = round_trip(library, row.text)
-        sums = (hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), decoded))
+        texts = " ".join(map(str, ids)), decoded
+        sums = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
         expected.append((row.doc_id, len(ids), *sums))
     assert_rows(queries.bpe_round_trip(spark, small_shop), expected)

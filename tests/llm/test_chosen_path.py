@@ -58,12 +58,12 @@ def test_sets_draw_the_same_token_as_often_as_they_are_similar(kind):
 
 def test_deeper_paths_need_more_repeats_for_the_same_recall():
     settings = PathSettings()
-    once, thrice = (settings.recall_of(settings.runs, [15] * repeats) for repeats in (1, 3))
-    assert once < settings.recall <= thrice
+    recalls = [settings.recall_of(settings.runs, [15] * repeats) for repeats in range(1, 6)]
+    assert recalls == sorted(recalls) and recalls[0] < settings.recall <= recalls[-1]
 
 
 def test_the_threshold_is_inclusive_and_links_form_chains(spark):
-    rows = [(1, counted(0, 94)), (2, counted(10, 104)), (3, counted(20, 114)), (4, counted(31, 125))]
+    rows = [(n, counted(start, start + 94)) for n, start in enumerate((0, 10, 20, 31), start=1)]
     links = jaccard_join(documents(spark, [*rows, (5, counted(0, 94).upper())]))
     assert_rows(links.pairs(), [(1, 2, 0.8), (2, 3, 0.8)])
     assert_rows(links.membership().drop("text_key"), [(1, 1), (2, 2), (3, 3), (4, 4), (5, 1)])
@@ -86,7 +86,8 @@ def test_large_buckets_are_split_and_dense_ones_tiled_without_losing_links(spark
 
 def test_odd_and_long_texts(spark):
     long = counted(0, 200_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Too short"), (5, "too  SHORT"), (6, "too short too")]
+    rows = [(1, None), (2, ""), (3, " \n")]
+    rows += [(4, "Too short"), (5, "too  SHORT"), (6, "too short too")]
     rows += [(7, counted(0, 9)), (7, counted(0, 9)), (None, counted(0, 10)), (None, "alone")]
     rows += [(8, long), (9, edited(long, 1, 100)), (10, counted(0, 100_000) + prose(1, 100_000))]
     docs = with_clashing(documents(spark, rows), "node", "digest", "text_key", "sketch", "kept")

@@ -12,7 +12,8 @@ from tests.support import assert_rows
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLASHING = ("score", "kept", "digest", "node", "redacted", "ids", "length", "text_key")
-ODD_TEXTS = [(1, None), (2, ""), (None, prose(1, 30)), (4, prose(2, 100_000))] + [(5, prose(3, 30))] * 2
+ODD_TEXTS = [(1, None), (2, ""), (None, prose(1, 30)), (4, prose(2, 100_000))]
+ODD_TEXTS += [(5, prose(3, 30))] * 2
 
 # The ids in each stage's result for the odd texts.
 SURVIVORS = {
@@ -25,7 +26,7 @@ SURVIVORS = {
 
 
 def corpus(spark, texts):
-    rows = [(n, text, "north" if n else None, None, text and len(text) or None) for n, text in texts]
+    rows = [(n, text, "north" if n else None, None, len(text or "") or None) for n, text in texts]
     return documents(spark, rows, SCHEMA)
 
 

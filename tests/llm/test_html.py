@@ -17,7 +17,7 @@ from tests.llm.corpus import prose, with_clashing
 from tests.support import assert_rows
 
 PAGES = "page_id bigint, html string"
-STORY = "The council voted on Tuesday to extend the tram line to the harbour, after years of debate."
+STORY = "The council voted on Tuesday to extend the tram line to the harbour, after long debate."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
 
 LAYOUTS = {
@@ -25,14 +25,16 @@ LAYOUTS = {
         <main><article><header><h1>Tram</h1></header><p>{STORY}</p>
         <div class="ad-slot">Buy these shoes, for they are very good shoes.</div>
         <ul><li>Short point</ul><p>{STORY}</p>
-        <section class="comments"><article><p>Nice one, thanks for writing it.</p></article></section>
+        <section class="comments"><article><p>Nice one, thanks for that.</p></article></section>
         </article><aside><p>Elsewhere: {STORY}</p></aside></main>
         <form><label>Email</label><button>Go</button></form><footer>Imprint</footer>""",
-    "class names": f"""<div id="topMenu">{MENU}</div><div class="cookie-banner">We use cookies.</div>
+    "class names": f"""<div id="topMenu">{MENU}</div>
+        <div class="cookie-banner">We use cookies.</div>
         <div class="post-body has-sidebar"><h1>Tram</h1><p>{STORY}<p>Short point<p>{STORY}</div>
         <div id="comments"><div><p>I disagree with all of it, and here is a long reason.</div></div>
         <div>Copyright 2025 Example Ltd</div>""",
-    "meaningless names": f"""<div class="x7">{MENU}</div><div class="k2">A word to our visitors</div>
+    "meaningless names": f"""<div class="x7">{MENU}</div>
+        <div class="k2">A word to our visitors</div>
         <div class="q9"><h1>Tram</h1><p>{STORY}<p>Short point<p>{STORY}</div>
         <div class="z1"><div>All rights reserved</div></div>""",
 }
@@ -101,7 +103,8 @@ def test_a_block_is_judged_by_what_precedes_and_follows_but_not_by_other_pages(l
     pages = [page("nav", "nav"), page("h1", "nav"), page("nav", "h1")]
     together = [chances[1] for chances in labeller.probabilities(pages)]
     assert len(set(together)) == 3
-    assert together == pytest.approx([labeller.probabilities([one])[0][1] for one in pages], abs=1e-5)
+    alone = [labeller.probabilities([one])[0][1] for one in pages]
+    assert together == pytest.approx(alone, abs=1e-5)
 
 
 def test_odd_and_long_pages(spark, labeller):

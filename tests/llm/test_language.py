@@ -73,7 +73,7 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
 def test_odd_and_long_texts_are_judged_whole(spark, model):
     mostly_south = f"{prose(1, 50_000)} {prose(2, 200_000, 'south')}"
     shouted = prose(3, 20, "east").upper().replace(" ", "!!! 42 | ")
-    rows = [(1, None), (2, ""), (3, "12 ́?"), (None, shouted), (5, mostly_south), (6, "skja")]
+    rows = [(1, None), (2, ""), (3, "12 \u0301?"), (None, shouted), (5, mostly_south), (6, "skja")]
     docs = with_clashing(documents(spark, [*rows, rows[-1]]), "score", "lang_pred")
     assert_rows(
         identify_languages(docs, model).selectExpr("doc_id", "lang_pred", "round(score, 2)"),
@@ -110,7 +110,8 @@ def test_held_out_documents_are_identified(spark, medium_shop):
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
-    rows = [(n, prose(n, 20), "leak" if zlib.crc32(b"%d" % n) % 4 == 2 else "north") for n in range(40)]
+    folds = {doc_id: zlib.crc32(b"%d" % doc_id) % 4 for doc_id in range(40)}
+    rows = [(n, prose(n, 20), "leak" if fold == 2 else "north") for n, fold in folds.items()]
     documents(spark, rows, LABELLED).write.parquet(str(tmp_path / "documents.parquet"))
     predictions = queries.language_predictions(spark, str(tmp_path))
     assert_rows(predictions.select("lang_pred").distinct(), [("north",)])

@@ -51,7 +51,8 @@ def sequence_lengths(packed):
 def test_odd_and_long_texts_are_cut_with_the_short_piece_first(spark, tokenizer_file):
     rows = [*ODD_ROWS, (20, prose(1, 30_000)), (21, " a" * 15), (22, " a" * 16), (23, " a" * 31)]
     docs = with_clashing(documents(spark, rows), "ids", "piece", "length")
-    assert_rows(cut_into_pieces(docs, tokenizer_file, 16), expected_pieces(rows, tokenizer_file, 16))
+    expected = expected_pieces(rows, tokenizer_file, 16)
+    assert_rows(cut_into_pieces(docs, tokenizer_file, 16), expected)
 
 
 def test_a_million_spaces_are_tokenized(spark, tokenizer_file):

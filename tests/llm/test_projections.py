@@ -25,9 +25,9 @@ def turned(vectors, cosine, chance):
 
 
 def test_collisions_are_the_lines_on_which_two_points_are_close():
-    queries, points = np.random.default_rng(0).integers(-9, 9, (2, 20, 130)).astype(float)
-    expected = (np.abs(queries[:, :50, None] - points[:, None]) <= 2).sum(axis=0)
-    assert (count_collisions(queries[:, :50], points, 2) == expected).all()
+    centres, points = np.random.default_rng(0).integers(-9, 9, (2, 20, 130)).astype(float)
+    expected = (np.abs(centres[:, :50, None] - points[:, None]) <= 2).sum(axis=0)
+    assert (count_collisions(centres[:, :50], points, 2) == expected).all()
 
 
 def test_the_calibrated_count_passes_close_pairs_and_hardly_any_others():
@@ -58,7 +58,8 @@ def test_a_cluster_of_a_third_of_the_rows_is_tiled_and_each_link_counted_once(sp
     cluster = turned(np.repeat(loose[1:2], 100, axis=0), 0.98, chance)
     vectors = np.vstack([loose, *chain, cluster, np.repeat(cluster[:1], 30, axis=0)])
     cosines = vectors @ vectors.T
-    groups = cosine_join(embeddings(spark, list(enumerate(vectors.tolist()))), cell_size=16).groups()
+    rows = list(enumerate(vectors.tolist()))
+    groups = cosine_join(embeddings(spark, rows), cell_size=16).groups()
     assert_rows(groups, linked_groups(range(len(vectors)), lambda *pair: cosines[pair] >= 0.9))
 
 
@@ -82,6 +83,6 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_stored_vectors_agree_with_brute_force(spark, small_shop):
     rows = read_table(spark, small_shop, "embeddings").collect()
-    vectors = dict(zip((row.vec_id for row in rows), unit(np.array([row.embedding for row in rows]))))
+    vectors = {row.vec_id: unit(np.array([row.embedding]))[0] for row in rows}
     expected = linked_groups(vectors, lambda one, other: vectors[one] @ vectors[other] >= 0.9)
     assert_rows(queries.near_duplicate_embeddings(spark, small_shop), expected)

@@ -14,7 +14,7 @@ from tests.support import assert_rows
 
 KEY = "q8Zr2LxV0mTb7WkJ4hYc9NfD"
 HEX = "0123456789abcdef" * 2
-CODE = "def connect(host, port):\n    client = Client(host=host)\n    {}\n    return client.login()\n"
+CODE = "def connect(host, port):\n    client = Client(host=host)\n    {}\n    return client\n"
 
 
 def found(text, scanner=Scanner()):
@@ -39,7 +39,7 @@ def plain_pattern_spans(text):
         ("PassWord: hunter2!", [("assign", "PassWord: hunter2")]),
         ("token=12345 apikey'='123456", [("assign", "apikey'='123456")]),
         ("token: token: abcdefgh", []),
-        ("toKen = abcdefgh", []),
+        ("to\u212aen = abcdefgh", []),
         ("xAKIA" + "A" * 16 + " AKIA" + "A" * 15, [("access", "AKIA" + "A" * 16)]),
         (f"z{HEX[:24]}Z {HEX[:23]}", [("hex", HEX[:24])]),
     ],
@@ -50,12 +50,13 @@ def test_patterns_at_their_limits(text, expected):
 
 @pytest.mark.parametrize(
     "line",
-    ['signing_key = "{}"', "Authorization: Bearer {}", "postgres://app:{}@db", "the passphrase is {}"],
+    ['signing_key = "{}"', "Authorization: Bearer {}", "sql://app:{}@db", "the passphrase is {}"],
 )
 def test_random_strings_in_sensitive_places_are_novel(line):
     chance = random.Random(0)
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits]
-    keys = ["".join(chance.choices(letters, k=size)) for letters in alphabets for size in range(20, 320, 6)]
+    sizes = range(20, 320, 6)
+    keys = ["".join(chance.choices(letters, k=size)) for letters in alphabets for size in sizes]
     caught = [("novel", key) in found(CODE.format(line.format(key))) for key in keys]
     assert sum(caught) >= 0.97 * len(keys)
 

@@ -85,7 +85,8 @@ def test_odd_rows_are_all_written_to_their_shards(spark, store, tmp_path):
     write_shards(assign_shards(records, store, shards=3), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_rows(written.select("doc_id", "text"), [*rows, (21, "x")])
-    assert max(shard_bytes(written.select("shard", "position", "size").collect()).values()) == 4_000_001
+    sizes = shard_bytes(written.select("shard", "position", "size").collect())
+    assert max(sizes.values()) == 4_000_001
 
 
 def test_no_records_give_no_rows(spark, store):

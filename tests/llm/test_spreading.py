@@ -47,7 +47,8 @@ def test_every_pair_of_a_group_meets_in_exactly_one_bounded_tile(spark):
 def test_verdicts_take_effect_with_and_without_a_broadcast(spark, limit, join):
     rows = [(1, "a"), (2, "b"), (3, None), (3, None), (None, "a"), (None, "b")]
     docs = with_clashing(documents(spark, rows), "kept", "text_key", "row", "listed_id")
-    verdicts = docs.select("doc_id", text_key().alias("text_key"), F.expr("NOT text <=> 'b' AS kept"))
+    verdict = F.expr("NOT text <=> 'b' AS kept")
+    verdicts = docs.select("doc_id", text_key().alias("text_key"), verdict)
     with settings(spark, ONLY_SHUFFLES | {MAX_BROADCAST_ROWS_SETTING: limit}):
         kept = apply_verdicts(docs, verdicts)
         assert plan_of(kept).count(join) == 2 and kept.columns == docs.columns
@@ -56,4 +57,4 @@ def test_verdicts_take_effect_with_and_without_a_broadcast(spark, limit, join):
 
 def test_bytes_that_are_no_text_are_replaced(spark):
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert_rows(map_texts(broken, zip, "seen string"), [("a�b",)])
+    assert_rows(map_texts(broken, zip, "seen string"), [("a\ufffdb",)])

@@ -44,7 +44,8 @@ def test_weights_minimize_the_penalized_loss():
     def loss(parameters):
         *weights, bias = parameters
         margins = np.array([bias + (weights * ratios)[row].sum() for row in present] + [bias] * 3)
-        return (np.logaddexp(0, margins) - [*toxic, 1, 0, 0] * margins).sum() + np.dot(weights, weights)
+        errors = np.logaddexp(0, margins) - [*toxic, 1, 0, 0] * margins
+        return errors.sum() + np.dot(weights, weights)
 
     best = np.append(*fit_weights(present, toxic, ratios))
     assert all(loss(best) < loss(best + step) for step in 0.01 * np.vstack([np.eye(3), -np.eye(3)]))
