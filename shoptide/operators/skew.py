@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.session import task_slots
@@ -27,6 +27,11 @@ _CUTS_PER_TASK = 16
 _SAMPLED_ROWS_PER_CUT = 10
 
 
+def min_busy_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth cutting."""
+    return int(spark.conf.get(MIN_BUSY_ROWS_SETTING, str(_MIN_BUSY_ROWS)))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key. Without key columns, all rows have the same key."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -40,7 +45,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     many rows there are.
     """
     spark, size = rows.sparkSession, rows.count()
-    worth_cutting = int(spark.conf.get(MIN_BUSY_ROWS_SETTING, str(_MIN_BUSY_ROWS)))
+    worth_cutting = min_busy_rows(spark)
     if size <= worth_cutting:
         return []
     wanted = min(task_slots(spark) * _CUTS_PER_TASK, MAX_CUTS)

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shoptide import files
 from shoptide.concurrency import together
 from shoptide.frames import no_rows, stacked
-from shoptide.operators.skew import MAX_CUTS
+from shoptide.operators.skew import MAX_CUTS, min_busy_rows
 from shoptide.operators.timeline import with_clock
 from shoptide.session import task_slots
 from shoptide.sinks.tables import LogTable, compacted
@@ -35,6 +35,9 @@ from shoptide.workspace import cached, scratch_space
 # Clock readings before the first row and after the last.
 BEGINNING, END = -(2**62), 2**62
 
+# A running maximum is so cheap that slicing it pays only for this many times a busy key's rows.
+_CLOCK_SLICING_FACTOR = 16
+
 
 @dataclass
 class Step:
@@ -196,10 +199,12 @@ class ArrivalSteps:
         slices = min(task_slots(self._job.spark), MAX_CUTS)
         shares = ", ".join(f"{cut / slices}D" for cut in range(slices))
         seq = "seq" if "seq" in self._stream.columns else "bigint(NULL)"
+        worth_slicing = _CLOCK_SLICING_FACTOR * min_busy_rows(self._job.spark)
+        cuts = f"percentile_approx({seq}, array({shares}), {10 * slices}) {own}"
         figures = [
             f"max(ts) {own}",
             f"percentile_approx(ts, 0.5, 100) {own}",
-            f"percentile_approx({seq}, array({shares}), {10 * slices}) {own}",
+            f"if(count(*) {own} > {worth_slicing}, {cuts}, array())",
         ]
         return F.struct(*map(F.expr, figures)).alias(feed)
 
