@@ -30,6 +30,7 @@ _SHORTEST_ASSIGNED = 6
 _KEY_FORMATS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 
 _CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-]{16,}={0,2}", re.ASCII)
+_CAPITALS_OF_WORDS = re.compile(r"[A-Z](?=[a-z]{2})|(?<![A-Za-z])[A-Z]{2,}(?![A-Za-z])")
 _CONTEXT_CHARS = 48
 _SURROUNDING_CHARS = 256
 _PART_CHARS = 64
@@ -93,14 +94,16 @@ class Scanner:
     def novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes per character that `text[start:end]` adds to its surroundings.
 
-        Repeats of the string are taken out of the surroundings, or a key would excuse itself. Case
-        is ignored, and a long string is measured in parts, so that one threshold suits all.
+        Repeats of the string are taken out of the surroundings, or a key would excuse itself. So
+        that one threshold suits all, the capitals of words are lowered, though not random ones,
+        and a long string is measured in parts.
         """
         candidate, reach = text[start:end], _SURROUNDING_CHARS
         around = text[max(start - reach, 0) : end + reach].replace(candidate, "")
         around = _without_cut_words(around, start > reach, end + reach < len(text))
         compressor, preamble = _primed(tuple(self.identifiers))
-        known, new = preamble + around.lower().encode(), candidate.lower().encode()
+        known = preamble + around.lower().encode()
+        new = _CAPITALS_OF_WORDS.sub(lambda capitals: capitals[0].lower(), candidate).encode()
         parts = [new[at : at + _PART_CHARS] for at in range(0, len(new), _PART_CHARS)]
         sizes = sum(len(compressor.compress(known + part)) for part in parts)
         return (sizes - len(parts) * len(compressor.compress(known))) / len(candidate)
