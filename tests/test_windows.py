@@ -14,7 +14,7 @@ from shoptide.operators.windows import (
     sliding_totals,
     with_span,
 )
-from shoptide.streaming.state import PackedWindows, with_event_time
+from shoptide.streaming.state import PackedWindows
 from tests.support import assert_rows
 
 SHAPES = [Windows(60, 60), Windows(12, 1), Windows(34, 2), Windows(600, 5)]
@@ -65,8 +65,8 @@ def test_presence_counts_distinct_keys(views, windows):
 def test_packed_counters_unpack_to_the_same_counts(views, windows):
     packed = PackedWindows(windows)
     unpacked = (
-        with_event_time(views, F.col("ts"), None)
-        .groupBy(F.expr(packed.grouping), "item_id")
+        views.withColumn("period_end", F.expr(packed.period_ends))
+        .groupBy("period_end", "item_id")
         .agg(F.expr(packed.counters).alias("counters"))
         .selectExpr("*", "posexplode(counters) AS (place, views)")
         .where("views > 0")
