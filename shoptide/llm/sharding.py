@@ -2,7 +2,7 @@
 
 A record's slot depends only on its id and never changes. Which shard owns a slot is written in a
 small map. Balancing the shards, adding one or retiring one edits that map and moves whole slots,
-as few bytes as it takes. The driver sees one row per slot, however many records there are.
+as few bytes as it takes. One row per slot is collected, however many records there are.
 """
 
 import json
