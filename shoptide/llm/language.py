@@ -5,15 +5,17 @@ context that the tree knows. If it has never followed that context, an escape is
 shorter one is tried, without the bytes that are already ruled out (method C, with exclusion). The
 statistics are frozen, so a text's code length is an exact sum, and the shortest code wins.
 
-Spark counts the contexts of all labelled texts. Only a tree of bounded size reaches the driver.
+Spark counts the contexts of all labelled texts. Only a tree of bounded size is collected.
 """
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.documents import letters, unused_name
@@ -24,6 +26,7 @@ UNDETERMINED = "und"
 
 _MAX_ORDER = 6
 _BITS_PER_RAW_BYTE = 8
+_LEVELS_PER_DOUBLING = 8
 
 
 def byte_grams(text: str, order: int) -> np.ndarray:
@@ -167,18 +170,20 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams down to the least count at which they fit into its share."""
-    share = max_grams // max(counts.select("label").distinct().count(), 1)
-    from_the_top = Window.partitionBy("label").orderBy(F.desc("count"))
-    least_counts = (
-        counts.groupBy("label", "count")
-        .agg(F.count("*").alias("grams"))
-        .withColumn("grams_so_far", F.sum("grams").over(from_the_top))
-        .where(F.col("grams_so_far") <= share)
-        .groupBy("label")
-        .agg(F.min("count").alias("least"))
-    )
-    return counts.join(F.broadcast(least_counts), "label").where("count >= least").drop("least")
+    """Each language's grams down to the least count at which they fit into its share.
+
+    That count is read off a logarithmic histogram, which has a few hundred rows per language.
+    """
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    histogram = sorted(counts.groupBy("label", level).count().collect(), reverse=True)
+    share = max_grams // max(len({row.label for row in histogram}), 1)
+    taken, lowest = Counter(), {}
+    for label, height, grams in histogram:
+        taken[label] += grams
+        if taken[label] <= share:
+            lowest[label] = height
+    lowest_level = F.from_json(F.lit(json.dumps(lowest)), "map<string, bigint>")[F.col("label")]
+    return counts.where(level >= lowest_level)
 
 
 def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
