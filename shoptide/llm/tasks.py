@@ -23,6 +23,8 @@ from shoptide.workspace import new_folder
 Group = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _KEYS_AT_ONCE = 1 << 22
 _ROWS_AT_ONCE = 2048
@@ -49,8 +51,15 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for functions that use this library."""
-    ship_package(rows.sparkSession)
+    """`mapInArrow` for functions that use this library.
+
+    A batch is held several times over, outside the heap and in the worker. So the session gets a
+    small limit on its bytes, unless it has set one itself.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return rows.mapInArrow(compute, schema)
 
 
