@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import utc_text
+from shoptide.session import task_slots
+
+_MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # The printed report of one window: a heading with the window's end, a line for each rank with
 # the subject's label, its id and its views, and a closing rule.
@@ -21,10 +24,21 @@ def top_n(
     """The first `n` rows of each group by `order`, numbered from 1 in `rank_no`.
 
     Spark applies such a limit (up to 1000 by default) in every map task before it shuffles, so a
-    huge group sends only `n` rows per task to its reducer.
+    huge group sends only `n` rows per task to its reducer. A longer list is first cut in as many
+    parts of each group as there are tasks, to which rows are dealt by their hash.
     """
     if n < 1:
         raise ValueError("A top list needs at least one place.")
+    spark = rows.sparkSession
+    if n > int(spark.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+        part = F.pmod(F.xxhash64(*rows.columns), task_slots(spark))
+        rows = _first_rows(rows, [*groups, part], order, n)
+    return _first_rows(rows, groups, order, n)
+
+
+def _first_rows(
+    rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], n: int
+) -> DataFrame:
     ranking = Window.partitionBy(*groups).orderBy(*order)
     return rows.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= n)
 

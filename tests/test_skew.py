@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoptide.operators.ranking import top_n
 from shoptide.operators.skew import Salting, salted_join
 from shoptide.operators.timeline import Timeline, greatest, least, total, with_clock
 from shoptide.plans.traffic.reports import salted_counts
@@ -87,3 +88,13 @@ def test_a_sliced_timeline_reads_only_its_own_copy_of_the_input(spark, odd_shop)
 def test_the_views_of_a_single_file_take_all_salts(spark, odd_shop):
     salted = salted_counts(read_views(spark, odd_shop, "ts"), 3600, salts=10)
     assert_rows(salted.select("salt").distinct(), zip(range(10)))
+
+
+def test_a_long_top_list_is_cut_in_parts_before_a_busy_key_meets_in_one_task(events):
+    order, places = [F.desc("ts"), "seq"], 1200
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    plain = events.withColumn("rank_no", rank).where(F.col("rank_no") <= places)
+    listed = top_n(events, ["key"], order, places)
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert_rows(listed, plain.collect())
