@@ -4,6 +4,9 @@ import math
 
 import numpy as np
 
+# Sizes of a standard normal value, in even steps up to one that hardly ever occurs.
+_NORMAL_SIZES = np.arange(0.0025, 6, 0.005)
+
 
 def binomial(trials: int, success: float) -> np.ndarray:
     """The chances of 0, 1, ... `trials` successes."""
@@ -15,3 +18,19 @@ def binomial(trials: int, success: float) -> np.ndarray:
 def safe_count(trials: int, success: float, miss: float) -> int:
     """The largest number of successes that is not reached with a chance of at most `miss`."""
     return int(np.searchsorted(np.cumsum(binomial(trials, success)), miss, side="right"))
+
+
+def same_nearest_end(axes: int, cosine: float) -> float:
+    """The chance that two vectors at this `cosine` reach farthest along the same end of one axis.
+
+    On each Gaussian axis their projections are correlated normal values, in any dimension. An axis
+    wins for both if all others are smaller for both. Ties on the grid count as losses.
+    """
+    one, other = _NORMAL_SIZES[:, None], _NORMAL_SIZES
+    same_end, opposite_ends = (
+        np.exp((sign * cosine * one * other - (one**2 + other**2) / 2) / (1 - cosine**2))
+        for sign in (1, -1)
+    )
+    up_to = (same_end + opposite_ends).cumsum(axis=0).cumsum(axis=1)
+    both_smaller = np.pad(up_to, (1, 0))[:-1, :-1] / up_to[-1, -1]
+    return axes * (same_end * both_smaller ** (axes - 1)).sum() / up_to[-1, -1]

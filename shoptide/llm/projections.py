@@ -6,8 +6,10 @@ window centred on the other. Only pairs with as many collisions as a pair at the
 surely has are verified by their exact cosine.
 
 Windows over a whole table would hold a fixed share of it, which is quadratic work. So the counting
-is done within cells of bounded expected size, cut by the signs of further projections, and
-repeated over as many independent cuttings as the recall needs.
+is done within cells of bounded expected size, and repeated over as many independent cuttings as the
+recall needs. A vector's cell is named by the ends of random axes along which it reaches farthest,
+as in Andoni et al., "Practical and optimal LSH for angular distance" (2015). Such cells part close
+vectors far less often than hyperplanes do, and each cutting saved is a shuffle of all vectors.
 """
 
 import math
@@ -20,25 +22,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.chance import safe_count
+from shoptide.llm.chance import safe_count, same_nearest_end
 from shoptide.llm.links import ADJACENCY_SCHEMA, Links, adjacency_rows, collapse_copies
 from shoptide.llm.spreading import in_tiles, pairs_where, sides_of, with_group_size
 from shoptide.llm.tasks import Batches, Group, map_batches, map_groups
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 _WINDOW_REACH = 1.4
+# More axes in a bundle would cost more to project on than they save in cuttings.
+_MAX_AXES = 128
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """The cells, windows and collision count with which a search reaches its recall."""
+    """The cells, windows and collision count with which a search reaches its recall.
+
+    Each of the `cuttings` has so many `bundles` of so many `axes`; a cell is one end per bundle.
+    """
 
     threshold: float
     lines: int
     half_window: float
     min_collisions: int
     cuttings: int
-    cuts: int
+    bundles: int
+    axes: int
     seed: int
 
     @classmethod
@@ -51,16 +59,21 @@ class Calibration:
         miss = (1 - recall) / 2
         half_window = _WINDOW_REACH * math.sqrt(2 - 2 * threshold)
         min_collisions = safe_count(lines, math.erf(_WINDOW_REACH / math.sqrt(2)), miss)
-        cuts = math.ceil(math.log2(max(vectors / cell_size, 1)))
-        in_one_cell = (1 - math.acos(threshold) / math.pi) ** cuts
-        cuttings = math.ceil(math.log(miss, 1 - in_one_cell)) if cuts else 1
-        return cls(threshold, lines, half_window, min_collisions, cuttings, cuts, seed)
-
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector in each cutting."""
-        normals = _directions(vectors.shape[1], self.cuttings * self.cuts, self.seed + 1)
-        signs = (vectors @ normals > 0).reshape(len(vectors), self.cuttings, self.cuts)
-        return signs @ (1 << np.arange(self.cuts))
+        cells = max(vectors / cell_size, 1)
+        bundles = math.ceil(math.log(cells, 2 * _MAX_AXES))
+        axes = math.ceil(cells ** (1 / max(bundles, 1)) / 2)
+        in_one_cell = same_nearest_end(axes, threshold) ** bundles
+        cuttings = math.ceil(math.log(miss, 1 - in_one_cell)) if bundles else 1
+        return cls(threshold, lines, half_window, min_collisions, cuttings, bundles, axes, seed)
+
+    def cells(self, vectors: np.ndarray, cutting: int) -> np.ndarray:
+        """The cell of each vector in one cutting."""
+        width = self.bundles * self.axes
+        all_axes = _directions(vectors.shape[1], self.cuttings * width, self.seed + 1)
+        reach = vectors @ all_axes[:, cutting * width : (cutting + 1) * width]
+        reach = reach.reshape(len(vectors), self.bundles, self.axes)
+        ends = np.concatenate([reach, -reach], axis=2).argmax(axis=2)
+        return ends @ (2 * self.axes) ** np.arange(self.bundles)
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """The place of each vector's direction on each line, one row per line."""
@@ -123,7 +136,8 @@ def _in_cells(classes: DataFrame, calibration: Calibration) -> DataFrame:
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
                 vectors = _scaled(alike["embedding"].flatten().to_numpy().reshape(-1, length))
-                cells = pa.array(list(calibration.cells(vectors)), pa.list_(pa.int64()))
+                by_cutting = [calibration.cells(vectors, n) for n in range(calibration.cuttings)]
+                cells = pa.array(list(np.column_stack(by_cutting)), pa.list_(pa.int64()))
                 yield alike.select(["node", "length"]).append_column("cells", cells)
 
     vectors = classes.select("node", F.size("embedding").alias("length"), "embedding")
@@ -141,7 +155,10 @@ def _link(tile: Group, calibration: Calibration) -> Iterator[tuple]:
     left, right = sides_of(tile["side"])
     collisions = count_collisions(places[:, left], places[:, right], calibration.half_window)
     first, second = pairs_where(collisions >= calibration.min_collisions, tile["side"])
-    for cells in calibration.cells(vectors).T[: tile["cutting"][0]]:
+    cells = np.zeros(len(vectors), np.int64)
+    for earlier in range(tile["cutting"][0]):
+        paired = np.flatnonzero(np.bincount(np.append(first, second)))
+        cells[paired] = calibration.cells(vectors[paired], earlier)
         unseen = cells[first] != cells[second]
         first, second = first[unseen], second[unseen]
 

@@ -1,8 +1,10 @@
 """The cosine join against brute force."""
 
 import numpy as np
+import pytest
 
 from shoptide.llm import queries
+from shoptide.llm.chance import same_nearest_end
 from shoptide.llm.documents import read_table
 from shoptide.llm.projections import Calibration, cosine_join, count_collisions
 from tests.llm.corpus import linked_groups, with_clashing
@@ -39,6 +41,28 @@ def test_the_calibrated_count_passes_close_pairs_and_hardly_any_others():
     assert passed.diagonal().mean() >= 0.98 and passed.mean() < 0.002
 
 
+@pytest.mark.parametrize("axes", [1, 5, 128])
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 0.999])
+def test_the_chance_of_the_same_nearest_end_is_that_of_random_draws(axes, cosine):
+    one, noise = np.random.default_rng(4).standard_normal((2, 40_000, axes))
+    other = cosine * one + np.sqrt(1 - cosine**2) * noise
+    ends = [np.hstack([reach, -reach]).argmax(axis=1) for reach in (one, other)]
+    assert -0.007 < np.equal(*ends).mean() - same_nearest_end(axes, cosine) < 0.02
+
+
+@pytest.mark.parametrize("dimensions", [3, 64, 384])
+def test_the_cells_for_a_billion_vectors_reach_the_recall_in_few_cuttings(dimensions):
+    chance = np.random.default_rng(5)
+    vectors = unit(chance.standard_normal((3000, dimensions)))
+    partners = turned(vectors, 0.9, chance)
+    calibration = Calibration.of(10**9, 0.9, recall=0.999, lines=48, cell_size=512, seed=0)
+    together = [
+        calibration.cells(vectors, cutting) == calibration.cells(partners, cutting)
+        for cutting in range(calibration.cuttings)
+    ]
+    assert calibration.cuttings < 100 and np.any(together, axis=0).mean() >= 0.998
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     chance = np.random.default_rng(2)
     vectors = unit(chance.standard_normal((800, 64)))
