@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream clones the session, and an isolated clone would compile all its classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

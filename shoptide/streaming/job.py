@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoptide import files
 from shoptide.functions.time import FURTHEST_WINDOW, floor_to
 from shoptide.session import fallback_settings, task_slots
 from shoptide.sinks.console import print_news
@@ -26,6 +27,14 @@ _MAIN = "main"
 _WINDOWS_PER_PARTITION = 512
 _POLL_SECONDS = 1
 
+# On a mounted folder, Spark's default manager starts several processes for each file it renames.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class StreamJob:
     """Streaming queries that start and stop together and keep everything in one folder.
@@ -208,7 +217,9 @@ class StreamJob:
 
     def _settings(self) -> dict[str, str]:
         """State lives off the heap, in one store per core: stateful shuffles are never resized."""
+        is_mounted = files.absolute(self.spark, self.output).startswith("file:")
         return {
+            **(_MOUNTED_FOLDER_SETTINGS if is_mounted else {}),
             "spark.sql.streaming.stateStore.providerClass": (
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
             ),
