@@ -1,6 +1,8 @@
 """Running numpy code inside Spark tasks, on a bounded amount of data at a time."""
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections import defaultdict
@@ -54,13 +56,21 @@ def map_batches(
     """`mapInArrow` for functions that use this library.
 
     A batch is held several times over, outside the heap and in the worker. So the session gets a
-    small limit on its bytes, unless it has set one itself.
+    small limit on its bytes, unless it has set one itself. Workers outlive their tasks, so Arrow
+    shares numpy's allocator in them, and what a task has freed goes back to the system.
     """
+
+    def run(batches: Batches) -> Batches:
+        _release_freed_memory()
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from compute(batches)
+        _release_freed_memory()
+
     spark = rows.sparkSession
     ship_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -141,6 +151,12 @@ def map_groups(
     return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _as_columns(rows: Iterable[tuple], types: Sequence[pa.DataType]) -> list[pa.Array]:
     columns = zip(*rows, strict=True)
     return [pa.array(values, kind) for values, kind in zip(columns, types, strict=True)]
