@@ -20,12 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptide.llm.documents import unused_name
 from shoptide.llm.tasks import map_texts, ship_package
 from shoptide.llm.vocabulary import BYTE_LEVEL_PATTERN, bytes_of, share_tokenizer
+from shoptide.operators.skew import broadcast_if_few
 from shoptide.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
 
+# Equal pieces are kept together up to this share of a pool.
+_CROWDING_SHARE = 1 / 16
+
 
 class Resources(NamedTuple):
     """One number for each of the things that a sequence can run out of."""
@@ -90,14 +95,14 @@ def pack_pieces(
     """Give each piece (`doc_id`, `piece`, `length`) a `sequence_id` and its `offset` there.
 
     No sequence exceeds any part of `capacity`; see `best_fit` for `rule` and `weights`. A task
-    holds about `pool_size` pieces. Other columns pass through, so leave `ids` out to plan without
-    moving tokens. Pieces of equal length are placed in the order of their ids, and the result does
-    not depend on how the input is partitioned. No pieces give no sequences.
+    holds about `pool_size` pieces, however many have the same id or none. Other columns pass
+    through, so leave `ids` out to plan without moving tokens. Pieces of equal length are placed in
+    the order of their ids; if these are distinct, the result does not depend on how the input is
+    partitioned. No pieces give no sequences.
     """
     if rule not in _RULES:
         raise ValueError(f"The rule must be one of {sorted(_RULES)}.")
-    stored = materialize(pieces.drop("pool", "sequence_id", "offset"))
-    pools = max(1, math.ceil(stored.count() / pool_size))
+    pooled, pools = _in_pools(pieces.drop("pool", "sequence_id", "offset"), pool_size)
 
     def pack(pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -107,8 +112,8 @@ def pack_pieces(
         return placed.append_column("offset", [offsets]).drop_columns("pool")
 
     ship_package(pieces.sparkSession)
-    schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    pooled = stored.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "length"), pools))
+    added = StructType.fromDDL("sequence_id bigint, offset bigint")
+    schema = StructType([*pooled.drop("pool").schema, *added])
     return pooled.groupBy("pool").applyInArrow(pack, schema)
 
 
@@ -157,6 +162,23 @@ def best_fit(
     return bins, offsets
 
 
+def _in_pools(pieces: DataFrame, pool_size: int) -> tuple[DataFrame, int]:
+    """The stored `pieces`, each with its `pool`, and the number of pools.
+
+    Pieces that are equal in id, number and length hash alike. Where they would crowd a pool, they
+    are dealt by the place at which they were stored instead, which a retried task finds unchanged.
+    """
+    place, is_crowded = unused_name(pieces, "place"), unused_name(pieces, "is_crowded")
+    stored = materialize(pieces.withColumn(place, F.monotonically_increasing_id()))
+    pools = max(1, math.ceil(stored.count() / pool_size))
+    hashed = stored.withColumn("pool", F.xxhash64("doc_id", "piece", "length"))
+    crowds = F.count("*") > math.ceil(pool_size * _CROWDING_SHARE)
+    crowded = hashed.groupBy("pool").agg(crowds.alias(is_crowded)).where(is_crowded)
+    lot = F.when(F.col(is_crowded), F.xxhash64(place)).otherwise(F.col("pool"))
+    marked = hashed.join(broadcast_if_few(crowded), "pool", "left")
+    return marked.withColumn("pool", F.pmod(lot, pools)).drop(place, is_crowded), pools
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[str], np.ndarray]:
     """The tokenizer as `tiktoken` runs it, which gives the same ids several times as fast."""

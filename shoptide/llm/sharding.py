@@ -2,10 +2,11 @@
 
 A record's slot depends only on its id and never changes. Which shard owns a slot is written in a
 small map. Balancing the shards, adding one or retiring one edits that map and moves whole slots,
-as few bytes as it takes. One row per slot is collected, however many records there are.
+as few bytes as it takes. About one row per slot is collected, however many records there are.
 """
 
 import json
+import math
 from collections import Counter
 from dataclasses import asdict, dataclass
 
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from shoptide import files
 from shoptide.frames import few_rows
-from shoptide.llm.documents import whole_text
+from shoptide.llm.documents import unused_name, whole_text
+from shoptide.workspace import materialize
 
 _ADDED = ("virtual_slot", "shard", "position", "map_version")
+# A slot is numbered in parts of this many times the mean slot's rows, and of at least so many rows.
+_PART_FACTOR, _MIN_PART_ROWS = 4, 1000
 
 
 @dataclass(frozen=True)
@@ -102,12 +106,13 @@ def assign_shards(
 ) -> DataFrame:
     """Balance the records (`doc_id`, `size`) over `shards` by editing the store's latest map.
 
-    Adds the record's `virtual_slot`, its `shard`, its `position` there (gapless from 0, by slot,
-    id and size) and the `map_version`. Columns of these names are replaced; others pass through.
+    Adds the record's `virtual_slot`, its `shard`, its `position` there (gapless from 0, slot by
+    slot) and the `map_version`. Columns of these names are replaced; others pass through.
     `slots` counts only for an empty store, and should be some hundred times the number of shards.
 
     A null size counts as 0. Records with the same id, or with none, share a slot, and each has a
-    position of its own. No records give no rows and leave a balanced map as it is.
+    position of its own; a slot that they swell is numbered by several tasks. No records give no
+    rows and leave a balanced map as it is.
     """
     versions = store.versions()
     current = store.load(versions[-1]) if versions else store.save(SlotMap.striped(slots, shards))
@@ -120,16 +125,8 @@ def assign_shards(
         slot_bytes[number] = size or 0
     edited = store.save(current.rebalanced(slot_bytes, shards, tolerance))
 
-    filled, starts = Counter(), []
-    for number, rows, _ in sorted(totals):
-        shard = edited.owners[number]
-        starts.append({"virtual_slot": number, "shard": shard, "position": filled[shard]})
-        filled[shard] += rows
-    table = few_rows(records.sparkSession, starts, "virtual_slot int, shard int, position bigint")
-    within_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "size"))
-    return slotted.join(F.broadcast(table), "virtual_slot").withColumns(
-        {"position": F.col("position") + within_slot - 1, "map_version": F.lit(edited.version)}
-    )
+    placed = _with_positions(slotted, {number: rows for number, rows, _ in totals}, edited.owners)
+    return placed.withColumn("map_version", F.lit(edited.version))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -138,3 +135,39 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     Each shard is written by many tasks, and every file is sorted by position.
     """
     assigned.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(folder)
+
+
+def _with_positions(slotted: DataFrame, slot_rows: dict[int, int], owners: list[int]) -> DataFrame:
+    """Add `shard` and `position`. Each part of a slot counts on from the parts before it."""
+    part = unused_name(slotted, "part")
+    limit = max(_PART_FACTOR * sum(slot_rows.values()) // len(owners), _MIN_PART_ROWS)
+    parted, part_rows = _in_parts(slotted, slot_rows, part, limit)
+    filled, starts = Counter(), []
+    for slot, number, rows in sorted(part_rows):
+        shard = owners[slot]
+        start = {"virtual_slot": slot, part: number, "shard": shard, "position": filled[shard]}
+        starts.append(start)
+        filled[shard] += rows
+    schema = f"virtual_slot int, {part} int, shard int, position bigint"
+    table = F.broadcast(few_rows(slotted.sparkSession, starts, schema))
+    in_order = Window.partitionBy("virtual_slot", part).orderBy("doc_id", "size")
+    position = F.col("position") + F.row_number().over(in_order) - 1
+    return parted.join(table, ["virtual_slot", part]).withColumn("position", position).drop(part)
+
+
+def _in_parts(
+    slotted: DataFrame, slot_rows: dict[int, int], part: str, limit: int
+) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """The records with their `part` of their slot, and each part's slot, number and rows.
+
+    Nothing tells repeated records apart, so if a slot has over `limit` rows, the cut is stored.
+    """
+    swollen = {slot: math.ceil(rows / limit) for slot, rows in slot_rows.items() if rows > limit}
+    if not swollen:
+        whole = [(slot, 0, rows) for slot, rows in slot_rows.items()]
+        return slotted.withColumn(part, F.lit(0)), whole
+    parts_of_slot = F.from_json(F.lit(json.dumps(swollen)), "map<string, int>")
+    parts = F.coalesce(parts_of_slot[F.col("virtual_slot").cast("string")], F.lit(1))
+    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts).cast("int")
+    stored = materialize(slotted.withColumn(part, dealt))
+    return stored, stored.groupBy("virtual_slot", part).count().collect()

@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -82,6 +82,17 @@ def test_equal_pieces_are_placed_alike_however_the_input_is_partitioned(spark):
     assert_rows(pack_pieces(pieces.repartition(7), pool_size=100), expected)
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_a_third_of_the_pieces_being_equal_crowds_no_pool(spark, hot_id):
+    pieces = spark.range(3000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "0 AS piece", "100L AS length", "id AS place"
+    )
+    packed = pack_pieces(with_clashing(pieces, "is_crowded"), pool_size=100).collect()
+    assert sorted(row.place for row in packed) == list(range(3000))
+    assert max(sequence_lengths(packed)) <= 2048
+    assert max(Counter(row.sequence_id % 30 for row in packed).values()) <= 150
+
+
 @pytest.mark.parametrize("rule", RULES)
 def test_each_piece_goes_to_the_tightest_bin_that_meets_every_constraint(rule):
     capacity, weights = Resources(64, 4, 2048), Resources(1, 0.5, 2)

@@ -89,6 +89,23 @@ def test_odd_rows_are_all_written_to_their_shards(spark, store, tmp_path):
     assert max(sizes.values()) == 4_000_001
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_a_slot_with_a_third_of_the_records_is_numbered_in_parts(spark, store, hot_id):
+    records = spark.range(30_000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "1 + id AS size", "id AS part"
+    )
+    assigned = assign_shards(records, store, shards=2, slots=512)
+    rows = assigned.orderBy("position").collect()
+    assert sorted(row.part for row in rows) == list(range(30_000))
+    sizes = shard_bytes((row.shard, row.position, row.size) for row in rows)
+    assert max(sizes.values()) <= 1.005 * min(sizes.values())
+
+    # Within a part the sizes rise, so each fall is the beginning of another part.
+    hot_sizes = [row.size for row in rows if row.part % 3 == 0]
+    parts = np.split(hot_sizes, np.flatnonzero(np.diff(hot_sizes) < 0) + 1)
+    assert max(map(len, parts)) <= 1200
+
+
 def test_no_records_give_no_rows(spark, store):
     assert assign_shards(documents(spark, [], "doc_id bigint, size bigint"), store).isEmpty()
     assert store.versions() == [1]
