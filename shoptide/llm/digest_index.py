@@ -28,8 +28,8 @@ class DigestIndex:
     """For every text seen so far, its `digest` and the `keep_id` of the document that stays.
 
     Opening a `folder` again, also from another session, goes on with what it holds. The number of
-    `buckets` is fixed at creation; choose it for the size that the index will reach. There may be
-    one writer at a time. A load that failed or ran twice can simply be run again.
+    `buckets` is fixed at creation; an index that outgrows it can be `rewritten`. There may be one
+    writer at a time. A load that failed or ran twice can simply be run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
@@ -67,6 +67,16 @@ class DigestIndex:
         judged = join_groups(digests, self._merge_with_entries(groups, "inner"), "digest", "doc_id")
         return judged.withColumn("kept", F.expr("doc_id <=> keep_id"))
 
+    def rewritten(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new `folder` with one file per bucket, in as many or in more `buckets`.
+
+        Every load adds a file to each bucket, so do this now and then and go on with the copy.
+        This index is left as it is, and a copy that failed can be made again in the same folder.
+        """
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy.append(self.entries().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
     def _merge_with_entries(self, groups: DataFrame, how: str) -> DataFrame:
         like_the_index = groups.repartition(self.buckets, "digest")
         return like_the_index.join(self.entries().hint("merge"), "digest", how)

@@ -65,3 +65,14 @@ def test_the_stored_corpus_agrees_with_plain_sql(spark, medium_shop):
         connection.read_parquet(f"{medium_shop}/documents.parquet").create_view("documents")
         expected = connection.sql(queries.EXACT_DUPLICATES_SQL).fetchall()
     assert_rows(queries.exact_duplicates(spark, medium_shop), expected)
+
+
+def test_a_rewritten_index_has_one_file_per_bucket_and_forgets_nothing(spark, tmp_path):
+    old = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    deduplicate(documents(spark, [(n, f"text {n}") for n in range(100)]), old, loads=3)
+    old.rewritten(str(tmp_path / "new"), buckets=5)
+    new = old.rewritten(str(tmp_path / "new"), buckets=5)
+    assert len(list((tmp_path / "new" / "entries").glob("*.parquet"))) == 5
+    assert_rows(new.entries(), old.entries().collect())
+    verdicts = deduplicate(documents(spark, [(200, "text 7"), (201, "fresh")]), new)
+    assert_rows(verdicts.select("doc_id", "keep_id"), [(200, 7), (201, 201)])
