@@ -17,7 +17,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import count
 
 import numpy as np
@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from shoptide.llm.chance import binomial, safe_count
 from shoptide.llm.documents import text_key
-from shoptide.llm.links import ADJACENCY_SCHEMA, Links, adjacency_rows, collapse_copies
+from shoptide.llm.links import Links, Matches, collapse_copies
 from shoptide.llm.shingles import overlaps, random_orders, sample_tokens, shingle_set
 from shoptide.llm.spreading import in_tiles, pairs_where, sides_of, with_group_size
 from shoptide.llm.tasks import Group, map_groups, map_texts
@@ -106,8 +106,9 @@ def jaccard_join(docs: DataFrame, settings: PathSettings = PathSettings()) -> Li
     classes = collapse_copies(sampled, "doc_id", F.min(_row_key()).alias("row_key"), *shared)
     leaves = _leaves(_first_buckets(classes), settings)
     requests = materialize(_screen(leaves, settings))
-    adjacency = _verify(requests, _sets_of(docs, classes, requests, settings.words), settings)
-    return Links("doc_id", sampled.select("doc_id", "text_key", "digest"), classes, adjacency)
+    tiles = _seats(requests).join(_sets_of(docs, classes, requests, settings.words), "node")
+    members = sampled.select("doc_id", "text_key", "digest")
+    return Links("doc_id", members, classes, tiles, partial(_verify, threshold=settings.threshold))
 
 
 def _row_key() -> Column:
@@ -231,22 +232,22 @@ def _sets_of(docs: DataFrame, classes: DataFrame, requests: DataFrame, words: in
     return sets.dropDuplicates(["node"])
 
 
-def _verify(requests: DataFrame, sets: DataFrame, settings: PathSettings) -> DataFrame:
-    """The exact links among the requested sets. A pair meets only in the tile of its two blocks."""
-
-    def verify(tile: Group) -> Iterator[tuple]:
-        members = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"]]
-        sizes = np.array([len(shingles) for shingles in members])
-        left, right = sides_of(tile["side"])
-        shared = overlaps(members, left, right)
-        jaccard = shared / (sizes[left, None] + sizes[right] - shared)
-        first, second = pairs_where(jaccard >= settings.threshold, tile["side"])
-        similarities = jaccard[np.searchsorted(left, first), np.searchsorted(right, second)]
-        return adjacency_rows(tile, first, second, similarities)
-
-    seats = requests.selectExpr(
+def _seats(requests: DataFrame) -> DataFrame:
+    """The tiles of each requested `node`. A pair meets only in the `tile` of its two blocks."""
+    return requests.selectExpr(
         "xxhash64(least(block, other), greatest(block, other)) AS tile",
         "int(block > other) - int(block < other) AS side",
         "explode(nodes) AS node",
     )
-    return map_groups(seats.join(sets, "node"), "tile", verify, ADJACENCY_SCHEMA)
+
+
+def _verify(tile: Group, threshold: float) -> Matches:
+    """The exact links among the sets of one tile."""
+    members = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"]]
+    sizes = np.array([len(shingles) for shingles in members])
+    left, right = sides_of(tile["side"])
+    shared = overlaps(members, left, right)
+    jaccard = shared / (sizes[left, None] + sizes[right] - shared)
+    first, second = pairs_where(jaccard >= threshold, tile["side"])
+    similarities = jaccard[np.searchsorted(left, first), np.searchsorted(right, second)]
+    return Matches(first, second, similarities)

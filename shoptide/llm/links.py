@@ -2,24 +2,29 @@
 
 Rows with equal content form a class, which takes part in the join as one `node`. Tasks report the
 links of a node as one row, with their number and the `anchor` to which they lead within the task.
-So counting links and grouping rows never needs a row per pair.
+So the pairs themselves leave a task only if they are asked for.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.spreading import join_groups, salts_of
-from shoptide.llm.tasks import Group
+from shoptide.llm.tasks import Group, map_groups
 from shoptide.operators.graphs import connected_components
 from shoptide.workspace import materialize
 
-ADJACENCY_SCHEMA = (
-    "node bigint, n_links bigint, anchor bigint, partners array<bigint>, similarities array<double>"
-)
+
+class Matches(NamedTuple):
+    """The links between the rows of a tile, each named once and sorted by its `first` row."""
+
+    first: np.ndarray
+    second: np.ndarray
+    similarities: np.ndarray
 
 
 def collapse_copies(members: DataFrame, row_id: str, *carried: Column) -> DataFrame:
@@ -29,28 +34,18 @@ def collapse_copies(members: DataFrame, row_id: str, *carried: Column) -> DataFr
     return materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def adjacency_rows(
-    tile: Group, first: np.ndarray, second: np.ndarray, similarities: np.ndarray
-) -> Iterator[tuple]:
-    """Rows of `ADJACENCY_SCHEMA` for links between the rows of a tile, sorted by `first`."""
-    nodes, copies = tile["node"], tile["copies"]
-    size = len(nodes)
-    n_links = np.bincount(first, copies[second], size) + np.bincount(second, copies[first], size)
-    anchors = nodes[_roots(size, first, second)]
-    bounds = np.searchsorted(first, np.arange(size + 1))
-    for row in np.flatnonzero(n_links):
-        own = slice(bounds[row], bounds[row + 1])
-        yield nodes[row], int(n_links[row]), anchors[row], nodes[second[own]], similarities[own]
-
-
 @dataclass(frozen=True)
 class Links:
-    """The `members` of a join, their `classes`, and the `adjacency` that names each link once."""
+    """The `members` of a join, their `classes`, and the `tiles` in which these meet.
+
+    A row of a `tile` has a `node` and its `copies`. `match` finds each link in exactly one tile.
+    """
 
     row_id: str
     members: DataFrame
     classes: DataFrame
-    adjacency: DataFrame
+    tiles: DataFrame
+    match: Callable[[Group], Matches]
 
     def membership(self) -> DataFrame:
         """Each row with its `class_id`, the least id among the rows of equal content."""
@@ -59,8 +54,10 @@ class Links:
     def pairs(self) -> DataFrame:
         """Each link between two classes, as `first_id`, a larger `second_id` and `similarity`."""
         ids = self.classes.select("node", "least_id")
+        schema = "node bigint, partners array<bigint>, similarities array<double>"
         return (
-            self.adjacency.select("node", F.inline(F.arrays_zip("partners", "similarities")))
+            self._from_tiles(_partners, schema)
+            .select("node", F.inline(F.arrays_zip("partners", "similarities")))
             .join(ids.toDF("node", "one"), "node")
             .join(ids.toDF("partners", "other"), "partners")
             .selectExpr(
@@ -75,7 +72,8 @@ class Links:
 
         That is the least id that links lead to, and the row that has it is `kept`.
         """
-        linked = materialize(self.adjacency.select("node", "n_links", "anchor"))
+        schema = "node bigint, n_links bigint, anchor bigint"
+        linked = materialize(self._from_tiles(_degrees_and_anchors, schema))
         components = connected_components(
             linked.where("node != anchor").selectExpr("node AS src", "anchor AS dst")
         )
@@ -94,10 +92,33 @@ class Links:
             component_id.eqNullSafe(F.col(self.row_id)).alias("kept"),
         )
 
+    def _from_tiles(
+        self, report: Callable[[Group, Matches], Iterator[tuple]], schema: str
+    ) -> DataFrame:
+        match = self.match
+        return map_groups(self.tiles, "tile", lambda tile: report(tile, match(tile)), schema)
+
     def _for_members(self, classes: DataFrame) -> DataFrame:
         return join_groups(self.members, classes, "digest", self.row_id, "left").drop("digest")
 
 
+def _partners(tile: Group, matches: Matches) -> Iterator[tuple]:
+    nodes = tile["node"]
+    bounds = np.searchsorted(matches.first, np.arange(len(nodes) + 1))
+    for row in np.flatnonzero(np.diff(bounds)):
+        own = slice(bounds[row], bounds[row + 1])
+        yield nodes[row], nodes[matches.second[own]], matches.similarities[own]
+
+
+def _degrees_and_anchors(tile: Group, matches: Matches) -> Iterator[tuple]:
+    nodes, copies = tile["node"], tile["copies"]
+    size, first, second = len(nodes), matches.first, matches.second
+    n_links = np.bincount(first, copies[second], size) + np.bincount(second, copies[first], size)
+    anchors = nodes[_roots(size, first, second)]
+    linked = n_links > 0
+    return zip(nodes[linked], n_links[linked].astype(np.int64), anchors[linked], strict=True)
+
+
 def _roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of `size` rows, the first row that it is connected with."""
     roots = np.arange(size)

@@ -13,9 +13,8 @@ vectors far less often than hyperplanes do, and each cutting saved is a shuffle
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.chance import safe_count, same_nearest_end
-from shoptide.llm.links import ADJACENCY_SCHEMA, Links, adjacency_rows, collapse_copies
+from shoptide.llm.links import Links, Matches, collapse_copies
 from shoptide.llm.spreading import in_tiles, pairs_where, sides_of, with_group_size
-from shoptide.llm.tasks import Batches, Group, map_batches, map_groups
+from shoptide.llm.tasks import Batches, Group, map_batches
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 _WINDOW_REACH = 1.4
@@ -110,8 +109,8 @@ def cosine_join(
     placed = with_group_size(_in_cells(classes, calibration), "cell")
     tiles = in_tiles(placed, "cell", 2 * cell_size)
     filled = tiles.join(classes.select("node", "copies", "embedding"), "node")
-    adjacency = map_groups(filled, "tile", lambda tile: _link(tile, calibration), ADJACENCY_SCHEMA)
-    return Links("vec_id", members.drop("embedding"), classes, adjacency)
+    link = partial(_link, calibration=calibration)
+    return Links("vec_id", members.drop("embedding"), classes, filled, link)
 
 
 def count_collisions(queries: np.ndarray, points: np.ndarray, half_window: float) -> np.ndarray:
@@ -148,7 +147,7 @@ def _in_cells(classes: DataFrame, calibration: Calibration) -> DataFrame:
     )
 
 
-def _link(tile: Group, calibration: Calibration) -> Iterator[tuple]:
+def _link(tile: Group, calibration: Calibration) -> Matches:
     """The links of one tile. A pair that shares several cells belongs to the first cutting's."""
     vectors = _scaled(np.stack(tile["embedding"]))
     places = calibration.project(vectors)
@@ -170,7 +169,7 @@ def _link(tile: Group, calibration: Calibration) -> Iterator[tuple]:
     squares = np.square(vectors).sum(axis=1)
     cosines = products / np.sqrt(squares[first] * squares[second])
     near = cosines >= calibration.threshold
-    return adjacency_rows(tile, first[near], second[near], cosines[near])
+    return Matches(first[near], second[near], cosines[near])
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
