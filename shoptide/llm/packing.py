@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import Column, DataFrame
@@ -105,9 +106,11 @@ def pack_pieces(
     pooled, pools = _in_pools(pieces.drop("pool", "sequence_id", "offset"), pool_size)
 
     def pack(pool: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        pool = pool.sort_by(order)
-        bins, offsets = best_fit(pool["length"].to_numpy(), capacity, weights, rule)
+        keys = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+        order = pc.sort_indices(pool, keys).to_numpy()
+        lengths = pool["length"].to_numpy()[order]
+        bins, offsets = np.empty((2, len(pool)), np.int64)
+        bins[order], offsets[order] = best_fit(lengths, capacity, weights, rule)
         placed = pool.append_column("sequence_id", [bins * pools + pool["pool"].to_numpy()])
         return placed.append_column("offset", [offsets]).drop_columns("pool")
 
