@@ -24,11 +24,12 @@ from shoptide.workspace import new_folder
 
 Group = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
+Tally = tuple[np.ndarray, np.ndarray]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_KEYS_AT_ONCE = 1 << 22
+_COUNTS_AT_ONCE = 1 << 19
 _ROWS_AT_ONCE = 2048
 
 _shipped_to: set[str] = set()
@@ -104,27 +105,31 @@ def map_texts(
 def count_keys(examples: DataFrame, keys_of: Callable[[str], np.ndarray]) -> DataFrame:
     """The `count` of each integer `key` that `keys_of` finds in the `text`s of each `label`.
 
-    Tasks add up millions of keys before they hand any to Spark, which sums again before it
-    shuffles. So a label or a key that is everywhere costs no more than any other.
+    Tasks tally each megabyte of text and add up many tallies before they hand any to Spark, which
+    sums again before it shuffles. So a label or a key that is everywhere costs no more than others.
     """
     examples = examples.select("label", F.col("text").cast("string"))
     schema = StructType([examples.schema["label"], *StructType.fromDDL("key bigint, count bigint")])
     layout = to_arrow_schema(schema)
 
-    def flush(pending: dict[object, list[np.ndarray]]) -> Batches:
+    def flush(pending: dict[object, list[Tally]]) -> Batches:
         while pending:
-            label, found = pending.popitem()
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            label, tallies = pending.popitem()
+            keys, counts = _added_up(tallies)
             labels = pa.repeat(pa.scalar(label, layout.types[0]), len(keys))
-            yield pa.RecordBatch.from_arrays([labels, keys.astype(np.int64), counts], layout.names)
+            yield pa.RecordBatch.from_arrays([labels, keys, counts], layout.names)
 
     def count(batches: Batches) -> Batches:
         pending, held = defaultdict(list), 0
         for part, texts in _text_slices(batches, 1):
+            by_label = defaultdict(list)
             for label, text in zip(part.column(0).to_pylist(), texts, strict=True):
-                pending[label].append(keys_of(text))
-                held += len(pending[label][-1])
-            if held >= _KEYS_AT_ONCE:
+                by_label[label].append(text)
+            for label, own in by_label.items():
+                keys, counts = np.unique(np.concatenate([*map(keys_of, own)]), return_counts=True)
+                pending[label].append((keys, counts))
+                held += len(keys)
+            if held >= _COUNTS_AT_ONCE:
                 yield from flush(pending)
                 held = 0
         yield from flush(pending)
@@ -157,6 +162,12 @@ def _release_freed_memory() -> None:
         c_library.malloc_trim(0)
 
 
+def _added_up(tallies: Sequence[Tally]) -> Tally:
+    keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct.astype(np.int64), np.bincount(places, counts).astype(np.int64)
+
+
 def _as_columns(rows: Iterable[tuple], types: Sequence[pa.DataType]) -> list[pa.Array]:
     columns = zip(*rows, strict=True)
     return [pa.array(values, kind) for values, kind in zip(columns, types, strict=True)]
