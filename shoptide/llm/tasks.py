@@ -27,7 +27,7 @@ Batches = Iterator[pa.RecordBatch]
 Tally = tuple[np.ndarray, np.ndarray]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _COUNTS_AT_ONCE = 1 << 19
 _ROWS_AT_ONCE = 2048
