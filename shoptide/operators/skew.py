@@ -67,10 +67,16 @@ def cuts_passed(cuts: Sequence[Sequence[int]], place: Column) -> Column:
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
     strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(table, further - 1) <= sought, further).otherwise(passed)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+    # `place` is passed as an argument. Inside a lambda, Spark can mistake one of a session's first
+    # columns for a variable, and then infers filters for the side of a join that lacks the column.
+    return F.transform(F.array(place), search)[0]
 
 
 def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
