@@ -20,7 +20,7 @@ from shoptide.session import rows_per_pass
 from shoptide.sinks.tables import LogTable, read_table
 from shoptide.streaming.job import StreamJob
 from shoptide.streaming.steps import BEGINNING, END, Advance, Arrivals, ArrivalSteps, Progress
-from shoptide.workspace import cached
+from shoptide.workspace import precomputed
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,8 @@ class _EventSteps(ArrivalSteps):
             for feed, own in arrivals.items()
         )
         least = F.greatest(F.col("clock_ts") - self._patience.max_delay, F.lit(before.until))
-        with cached(clocked.withColumn("is_late", F.col("ts") < least).drop("clock_ts")) as judged:
+        judged = clocked.withColumn("is_late", F.col("ts") < least).drop("clock_ts")
+        with precomputed(judged):
             return self._sort_in(judged, newest, moved)
 
     def _sort_in(self, judged: DataFrame, newest: int, before: Progress) -> Progress:

@@ -30,7 +30,7 @@ from shoptide.sinks.tables import LogTable, compacted
 from shoptide.sinks.upsert import KeyedTable
 from shoptide.streaming.intake import arrival_columns, with_seq
 from shoptide.streaming.job import StreamJob
-from shoptide.workspace import cached, scratch_space
+from shoptide.workspace import precomputed, scratch_space
 
 # Clock readings before the first row and after the last.
 BEGINNING, END = -(2**62), 2**62
@@ -82,8 +82,8 @@ class Step:
         return spark.read.schema(schema).parquet(f"{_slot(self._folder, self.number - 1)}/{name}")
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once for all of this step's writes."""
-        return self._caches.enter_context(cached(rows))
+        """Compute `rows` now, once for all of this step's writes."""
+        return self._caches.enter_context(precomputed(rows))
 
     def append(self, table: LogTable, rows: DataFrame) -> None:
         """Add `rows` to an output."""

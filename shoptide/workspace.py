@@ -90,6 +90,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def precomputed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but filled at once, for `rows` that several threads are going to read.
+
+    Spark deadlocks if threads fill caches that read each other and one of them fails.
+    """
+    with cached(rows):
+        rows.select().write.format("noop").mode("overwrite").save()
+        yield rows
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -28,6 +28,7 @@ getattr(import_module(module), query)(spark, data_dir).write.parquet(output)
 
 QUERIES = [
     items.hot_items_on_time_stream,
+    items.hot_items_report_stream,
 ]
 
 
