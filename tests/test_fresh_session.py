@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from shoptide.plans import items
+from shoptide.plans import ads, items
 from tests.exact_queries import EXACT_QUERIES
 from tests.support import assert_matches_sql
 
@@ -29,6 +29,7 @@ getattr(import_module(module), query)(spark, data_dir).write.parquet(output)
 QUERIES = [
     items.hot_items_on_time_stream,
     items.hot_items_report_stream,
+    ads.ad_clicks_bounded_stream,
 ]
 
 
