@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from shoptide.plans import ads, items
+from shoptide.plans import ads, items, visitors
 from tests.exact_queries import EXACT_QUERIES
 from tests.support import assert_matches_sql
 
@@ -30,6 +30,7 @@ QUERIES = [
     items.hot_items_on_time_stream,
     items.hot_items_report_stream,
     ads.ad_clicks_bounded_stream,
+    visitors.unique_visitors_running_stream,
 ]
 
 
