@@ -4,9 +4,13 @@ Every item stands on two *shelves*, sorted by popularity: that of its usual cate
 the whole shop. An item's score for a user is the user's interest in a shelf times the item's share
 of it, on the better of the two. The best unseen items of a shelf lie within the length of the list
 plus the number of items seen there, so the lists are exact without scoring every item for everyone.
+
+Nearly always they lie in the shelf's *front*, its first 64 places. One number tells which of those
+a user has seen, so their offers need no join with the shelves' items or the seen ones. Only a user
+who has used up a front walks further along that shelf.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import local_day
@@ -15,12 +19,13 @@ from shoptide.operators.skew import salted_join
 from shoptide.operators.timeline import Timeline, total
 from shoptide.sinks.tables import replace_table
 from shoptide.sources.tables import read_views
-from shoptide.workspace import materialize, new_folder
+from shoptide.workspace import distill, materialize, new_folder
 
 _WHOLE_SHOP = "shop"
 # Interest in a category is the number of its items that a user has seen; this is what the whole
 # shop's shelf gets instead.
 _SHOP_INTEREST = 3
+_FRONT_PLACES = 64
 _PLACES_PER_ROW = 1000
 
 
@@ -35,12 +40,11 @@ def item_recommendations(
     output = output or new_folder(spark, "recommendations")
     views = read_views(spark, data_dir, "user_id", "item_id", "ts").select("*", local_day())
     is_earlier = F.col("local_day") < F.lit(views.agg(F.max("local_day")).first()[0])
-    offers = materialize(unseen_offers(views.where(is_earlier), top))
+    ranked = distill(spark, lambda: _contenders(unseen_offers(views.where(is_earlier), top), top))
 
-    best = offers.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
-    lists = _best_of(best, top).select("user_id", "rank_no", "item_id", "score")
+    lists = ranked.where(F.col("rank_no") <= top).select("user_id", "rank_no", "item_id", "score")
     lists = replace_table(lists, f"{output}/lists")
-    most_viewed = _best_of(offers.where(F.col("shelf") == _WHOLE_SHOP), top)
+    most_viewed = ranked.where("is_most_viewed")
     replace_table(_hits(lists, most_viewed, views.where(~is_earlier)), f"{output}/quality")
     return lists
 
@@ -49,22 +53,94 @@ def unseen_offers(views: DataFrame, top: int) -> DataFrame:
     """Scored items that include, for every user and shelf of theirs, the `top` best unseen ones."""
     seen = materialize(views.select("user_id", "item_id").distinct())
     shelves = materialize(_shelves(views))
-    interest = F.when(F.col("shelf") == _WHOLE_SHOP, _SHOP_INTEREST).otherwise(F.col("count"))
+    habits = materialize(_habits(seen, shelves))
+    front_suffices = F.bit_count("seen_in_front") + top <= _FRONT_PLACES
+    near = _front_offers(habits.where(front_suffices), shelves, top)
+    return near.unionByName(_walked_offers(habits.where(~front_suffices), shelves, seen, top))
+
+
+def _habits(seen: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Per user and shelf: the `count` of seen items, the `interest`, the bits `seen_in_front`."""
+    in_shop = F.col("shelf") == _WHOLE_SHOP
+    bit = F.expr(f"if(place <= {_FRONT_PLACES}, shiftleft(1L, int(place - 1)), 0L)")
+    items = shelves.groupBy("item_id").agg(
+        F.max(F.when(~in_shop, F.col("shelf"))).alias("shelf"),
+        F.max(F.when(~in_shop, bit)).alias("bit"),
+        F.max(F.when(in_shop, bit)).alias("shop_bit"),
+    )
+    categories = materialize(
+        salted_join(seen, items, ["item_id"])
+        .groupBy("user_id", "shelf")
+        .agg(
+            F.count("*").alias("count"),
+            F.bit_or("bit").alias("seen_in_front"),
+            F.bit_or("shop_bit").alias("shop_bits"),
+        )
+    )
+    shop = categories.groupBy("user_id").agg(
+        F.lit(_WHOLE_SHOP).alias("shelf"),
+        F.sum("count").alias("count"),
+        F.bit_or("shop_bits").alias("seen_in_front"),
+        F.lit(_SHOP_INTEREST).alias("interest"),
+    )
+    return categories.drop("shop_bits").withColumn("interest", F.col("count")).unionByName(shop)
+
+
+def _front_offers(habits: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """The first `top` unseen items of each shelf's front."""
+    fronts = (
+        shelves.where(F.col("place") <= _FRONT_PLACES)
+        .groupBy("shelf")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "item_id", "share"))).alias("front"))
+    )
+    unseen_ahead = "ahead - bit_count(seen_in_front & ~shiftleft(-1L, ahead))"
+    return (
+        salted_join(habits, materialize(fronts), ["shelf"])
+        .selectExpr("*", "posexplode(front) AS (ahead, item)")
+        .where(f"bit_get(seen_in_front, ahead) = 0 AND {unseen_ahead} < {top}")
+        .select("user_id", "shelf", "interest", "item.*")
+        .select("user_id", "item_id", "shelf", _score())
+    )
+
+
+def _walked_offers(habits: DataFrame, shelves: DataFrame, seen: DataFrame, top: int) -> DataFrame:
+    """The unseen items of each shelf, as far along it as the first `top` of them can lie."""
     # A crawler's long walk along a shelf is dealt out to tasks in pieces.
     walks = materialize(
-        salted_join(seen, shelves, ["item_id"])
-        .groupBy("user_id", "shelf")
-        .count()
-        .select("user_id", "shelf", interest.alias("interest"), F.expr(f"count + {top} AS reach"))
+        habits.selectExpr("user_id", "shelf", "interest", f"count + {top} AS reach")
         .withColumn("start", F.expr(f"explode(sequence(1L, reach, {_PLACES_PER_ROW}L))"))
         .repartition("user_id", "shelf", "start")
     )
+    walkers = materialize(walks.select("user_id").distinct())
+    passed_over = salted_join(seen, walkers, ["user_id"], "left_semi")
     places = f"explode(sequence(start, least(reach, start + {_PLACES_PER_ROW - 1}))) AS place"
     stops = walks.selectExpr("user_id", "shelf", "interest", places)
     return (
         salted_join(stops, shelves, ["shelf", "place"])
-        .join(seen, ["user_id", "item_id"], "left_anti")
-        .selectExpr("user_id", "item_id", "shelf", "interest * share AS score")
+        .join(passed_over, ["user_id", "item_id"], "left_anti")
+        .select("user_id", "item_id", "shelf", _score())
+    )
+
+
+def _score() -> Column:
+    return F.expr("interest * share AS score")
+
+
+def _contenders(offers: DataFrame, top: int) -> DataFrame:
+    """The items of each user's own list (`rank_no` up to `top`) or of the `is_most_viewed` one.
+
+    Only the `top` offers of the whole shop's shelf and of the other shelves together can be in
+    either, since an item is offered at most once on each side.
+    """
+    order = [F.desc("score"), "item_id"]
+    sided = offers.withColumn("in_shop", F.col("shelf") == _WHOLE_SHOP).drop("shelf")
+    return (
+        top_n(sided, ["user_id", "in_shop"], order, top)
+        .repartition("user_id")
+        .groupBy("user_id", "item_id")
+        .agg(F.max("score").alias("score"), F.max("in_shop").alias("is_most_viewed"))
+        .withColumn("rank_no", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
+        .where(f"rank_no <= {top} OR is_most_viewed")
     )
 
 
@@ -100,10 +176,6 @@ def _shelves(views: DataFrame) -> DataFrame:
     )
 
 
-def _best_of(offers: DataFrame, top: int) -> DataFrame:
-    return top_n(offers, ["user_id"], [F.desc("score"), "item_id"], top)
-
-
 def _hits(personal: DataFrame, most_viewed: DataFrame, later_views: DataFrame) -> DataFrame:
     listed = personal.selectExpr("user_id", "item_id", "true AS is_personal").union(
         most_viewed.selectExpr("user_id", "item_id", "false")
