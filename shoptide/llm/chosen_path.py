@@ -5,8 +5,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 1. Each run splits all sets into buckets by a sampled token. A set that is alone drops out.
 2. A large bucket is split again, on 1 / threshold sampled tokens on average, so that a similar pair
    is expected to stay together in one of its children. This recursion is a loop of aggregations.
-3. A bucket that is small, or so alike that splitting would not help, is a leaf. It is searched by
-   brute force, first on sketches and then on the whole sets, in tiles if it is large.
+3. A bucket that is small, or so alike that splitting would cost more than it saves, is a leaf. It
+   is searched by brute force, first on sketches and then on whole sets, in tiles if it is large.
 4. Runs are repeated until a pair at the threshold is found with the wanted probability.
 
 Most documents share no sampled token with another. Only the others' sketches go down the paths,
@@ -153,27 +153,40 @@ def _first_buckets(classes: DataFrame) -> DataFrame:
 
 
 def _leaves(buckets: DataFrame, settings: PathSettings) -> DataFrame:
-    """The small `buckets`, and the leaves of the others in as many repeats as the recall needs."""
-    is_small = F.col("size") <= settings.bucket_limit
-    leaves, depths = [buckets.where(is_small)], []
+    """The `buckets` that are leaves, and the others' leaves in as many repeats as recall needs."""
+    is_small, is_leaf = F.col("size") <= settings.bucket_limit, _is_leaf(settings)
+    large = materialize(_measured(buckets.where(~is_small)))
+    leaves, depths = [buckets.where(is_small), large.where(is_leaf).select(*_PATH_COLUMNS)], []
     while settings.recall_of(settings.runs, depths) < settings.recall:
-        unsplit, depth = buckets.where(~is_small), 0
+        unsplit, depth = large.where(~is_leaf), 0
         while not unsplit.isEmpty():
             depth += 1
             children = materialize(_split(unsplit, settings.threshold, repeat=len(depths)))
-            is_dense = F.col("similarity") >= _DENSE_SHARE * settings.threshold
-            is_leaf = is_small | is_dense | F.lit(depth == _MAX_DEPTH)
-            leaves.append(children.where(is_leaf).select(*_PATH_COLUMNS))
-            unsplit = children.where(~is_leaf)
+            path_ends = is_leaf | F.lit(depth == _MAX_DEPTH)
+            leaves.append(children.where(path_ends).select(*_PATH_COLUMNS))
+            unsplit = children.where(~path_ends)
         depths.append(depth)
     return reduce(DataFrame.union, leaves)
 
 
+def _is_leaf(settings: PathSettings) -> Column:
+    """Whether a bucket is dense, or its tiles copy a set no more often than splitting it would.
+
+    A split leaves a set with about the share `similarity` of its neighbours, which tells how many
+    levels it takes to make the bucket small. Each level, and the search after the last, has at
+    least 1 / threshold copies of a set. Tiles have one for each part, and miss no pair.
+    """
+    dense = _DENSE_SHARE * settings.threshold
+    parts = F.col("size") / settings.bucket_limit
+    staying = F.least(F.greatest("similarity", 1 / F.col("size")), F.lit(dense))
+    levels = F.greatest(F.ceil(F.log(parts) / -F.log(staying)), F.lit(0))
+    return (F.col("similarity") >= dense) | (F.ceil(parts) <= (levels + 1) / settings.threshold)
+
+
 def _split(buckets: DataFrame, threshold: float, repeat: int) -> DataFrame:
-    """The children of `buckets`, with an estimate of the mean `similarity` of their sets.
+    """The measured children of `buckets`.
 
-    The bucket's hash chooses the places of the sketch on whose tokens it is split. Each of the
-    `signs` is a bit of one token, so the square of its mean tells how often that token is shared.
+    The bucket's hash chooses the places of the sketch on whose tokens it is split.
     """
 
     def draw(purpose: Column, outcomes: int) -> Column:
@@ -182,14 +195,22 @@ def _split(buckets: DataFrame, threshold: float, repeat: int) -> DataFrame:
     branches = F.floor(1 / threshold + draw(F.lit(0), 1 << 20) / (1 << 20))
     place = draw(F.col("branch"), _SKETCH_TOKENS) * _TOKEN_TYPE.itemsize
     token = F.substring("sketch", place + 1, _TOKEN_TYPE.itemsize)
-    children = (
+    return _measured(
         buckets.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
         .withColumn("bucket", F.xxhash64("bucket", F.lit(repeat), "branch", token))
-        .drop("branch", "size", "similarity")
+        .drop("branch")
     )
+
+
+def _measured(buckets: DataFrame) -> DataFrame:
+    """The `buckets` with their `size` and an estimate of the mean `similarity` of their sets.
+
+    Each of the `signs` is a bit of one token, so the square of its mean tells how often that token
+    is shared.
+    """
     squares = (f"pow(avg(2 * bit_get(signs, {bit}) - 1), 2)" for bit in range(_SIGNS))
-    similarity = F.expr(f"({' + '.join(squares)}) / {_SIGNS}")
-    return with_group_size(children, "bucket", similarity.alias("similarity"))
+    similarity = F.expr(f"({' + '.join(squares)}) / {_SIGNS} AS similarity")
+    return with_group_size(buckets.drop("size", "similarity"), "bucket", similarity)
 
 
 def _screen(leaves: DataFrame, settings: PathSettings) -> DataFrame:

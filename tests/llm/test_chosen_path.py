@@ -84,6 +84,34 @@ def test_large_buckets_are_split_and_dense_ones_tiled_without_losing_links(spark
     assert_rows(groups.drop("text_key"), expected_groups(rows))
 
 
+@pytest.fixture
+def split_rows(monkeypatch):
+    """The number of rows that went into each level of splitting."""
+    split, counts = chosen_path._split, []
+
+    def counting_split(buckets, threshold, repeat):
+        counts.append(buckets.count())
+        return split(buckets, threshold, repeat)
+
+    monkeypatch.setattr(chosen_path, "_split", counting_split)
+    return counts
+
+
+def test_near_copies_that_fill_a_few_tiles_are_not_split(spark, split_rows):
+    rows = [(seed, edited(prose(0, 200), seed, 1 + seed % 8)) for seed in range(90)]
+    groups = jaccard_join(documents(spark, rows), PathSettings(bucket_limit=32)).groups()
+    assert not split_rows
+    assert_rows(groups.drop("text_key"), expected_groups(rows))
+
+
+def test_a_crowd_that_only_shares_a_passage_is_split(spark, split_rows):
+    texts = [f"{prose(1, 50)} {edited(prose(n // 2 + 9, 150), n, 1)}" for n in range(600)]
+    rows = list(enumerate(texts))
+    groups = jaccard_join(documents(spark, rows), PathSettings(bucket_limit=16)).groups()
+    assert len(split_rows) > 1
+    assert_rows(groups.drop("text_key"), expected_groups(rows))
+
+
 def test_odd_and_long_texts(spark):
     long = counted(0, 200_000)
     rows = [(1, None), (2, ""), (3, " \n")]
