@@ -1,10 +1,13 @@
 """The corpus pipeline, stage by stage. The credential here is made up for the tests."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shoptide.llm import chosen_path
 from shoptide.llm.packing import ID_TYPE
 from shoptide.llm.vocabulary import BYTE_TOKENIZER, tokenizer_path
 from tests.llm.corpus import documents, prose, with_clashing
@@ -57,6 +60,16 @@ def test_every_decision_reaches_the_packed_tokens(spark, tmp_path):
     assert decoded == clean | {23: f"{prose(23, 50)} password = [SECRET]"}
 
 
+def test_a_crowd_of_near_copies_leaves_one_text_without_being_split(spark):
+    page = prose(0, 100)
+    crowd = [(doc_id, f"{page} visit{doc_id}") for doc_id in range(1, 1301)]
+    stage = dict(corpus_pipeline.STAGES)["ngram_jaccard_join"]
+    with mock.patch.object(chosen_path, "_split", wraps=chosen_path._split) as split:
+        result = stage(spark, corpus(spark, [*crowd, (2000, prose(1, 100))]), "unused")
+    split.assert_not_called()
+    assert_rows(result.select("doc_id"), [(1,), (2000,)])
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
