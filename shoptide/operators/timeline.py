@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.evaluation import small_group
 from shoptide.operators.ranking import top_n
 from shoptide.operators.skew import cuts_passed, find_cuts, is_busy, key_hash
+from shoptide.session import task_slots
 from shoptide.workspace import materialize
 
 _SLICE = "slice_no"
@@ -50,12 +51,17 @@ def total(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order per key. Chained steps share one shuffle; `rows` ends the chain."""
+    """Rows in order per key. Chained steps share one shuffle; `rows` ends the chain.
+
+    Attributes:
+        tasks: If set, the next step deals the slices to so many tasks in turn, and not by hash.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     busy: Column | None
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -113,7 +119,7 @@ class Timeline:
             value, ordered = F.struct(*columns), window.orderBy(*self.order)
             return {name: F.lag(value, places).over(ordered) for name, places in offsets.items()}
 
-        inside = self.with_columns(**shifted(self._per_slice()))
+        inside = self._over_slices(shifted(self._per_slice()))
         if self.busy is None or not offsets:
             return inside
         # A neighbour in another slice lies near the edge of its slice, as does the row itself.
@@ -129,7 +135,7 @@ class Timeline:
 
         partial = {name: fold.aggregate(fold.value) for name, fold in folds.items()}
         passed_rows = passed(self._per_slice(), self.order)
-        inside = self.with_columns(**{name: partial[name].over(passed_rows) for name in folds})
+        inside = self._over_slices({name: partial[name].over(passed_rows) for name in folds})
         if self.busy is None:
             return inside
         identity = [*self.keys, _SLICE]
@@ -142,6 +148,10 @@ class Timeline:
         outside = summaries.select(*identity, _pack(carried))
         return inside._complete(outside, identity, {name: folds[name].combine for name in folds})
 
+    def _over_slices(self, windowed: dict[str, Column]) -> Timeline:
+        dealt = self.sliced.repartitionById(self.tasks, _SLICE) if self.tasks else self.sliced
+        return replace(self, sliced=dealt.withColumns(windowed), tasks=None)
+
     def _edge_rows(self, columns: Sequence[str], depth: int) -> DataFrame:
         busy_rows = self.sliced.where(self.busy).select(*columns, _SLICE)
         first, last = (
@@ -184,5 +194,9 @@ def with_clock(
     clock stood before the first row. Sorted `seq_cuts` that divide the rows evenly spare a sample.
     """
     cuts = find_cuts(rows, [], ["seq"]) if seq_cuts is None else [[0, seq] for seq in seq_cuts]
-    clocked = Timeline.cut_at(cuts, rows, [], ["seq"]).before(clock_ts=greatest(F.col("ts"))).rows
+    in_order = Timeline.cut_at(cuts, rows, [], ["seq"])
+    if seq_cuts:
+        # With about one slice per task, a hash would give some tasks several and a third none.
+        in_order = replace(in_order, tasks=task_slots(rows.sparkSession))
+    clocked = in_order.before(clock_ts=greatest(F.col("ts"))).rows
     return clocked.withColumn("clock_ts", F.greatest("clock_ts", F.lit(start).cast("bigint")))

@@ -108,7 +108,7 @@ def ad_clicks_bounded_job(
         is_late = F.col("ts") < F.col("clock_ts") - max_delay
         clicks = step.divert(late, step.cache(step.clocked()), is_late)
         quotas = step.carried(_QUOTA_SCHEMA, "quotas")
-        judged = step.cache(_judge(clicks.select("*", day_number(zone)), quotas, bound, zone))
+        judged = materialize(_judge(clicks.select("*", day_number(zone)), quotas, bound, zone))
         step.append(blacklist, judged.where("kind = 'blacklist'"))
         # No zone is a whole day behind UTC, so earlier days than these are over everywhere.
         used = _used(quotas.unionByName(judged.select(quotas.columns)))

@@ -8,8 +8,9 @@ from shoptide.operators.ranking import top_n
 from shoptide.operators.skew import Salting, salted_join
 from shoptide.operators.timeline import Timeline, greatest, least, total, with_clock
 from shoptide.plans.traffic.reports import salted_counts
+from shoptide.session import task_slots
 from shoptide.sources.tables import read_views
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 ROWS = 3000
 
@@ -64,6 +65,21 @@ def test_a_clock_starts_where_it_stood_and_never_goes_back(spark):
     assert_rows(with_clock(rows, 7).select("seq", "clock_ts"), [(1, 7), (2, 7), (3, 9), (4, 9)])
 
 
+def test_each_task_gets_one_of_a_clocks_even_slices(spark):
+    tasks, size = task_slots(spark), 100
+    rows = spark.range(tasks * size).selectExpr("id AS seq", "id + pmod(hash(id), 150) AS ts")
+    earlier = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    one_per_task = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, one_per_task):
+        clocked = with_clock(rows, seq_cuts=range(0, tasks * size, size))
+        placed = clocked.withColumn("task", F.spark_partition_id()).collect()
+        assert sorted(row.task for row in placed) == sorted([*range(tasks)] * size)
+        assert_rows(clocked, rows.select("*", F.max("ts").over(earlier)).collect())
+
+
 def test_a_busy_key_gets_many_salts_and_the_others_one(events):
     shares = Salting.of(events, ["key"]).salted.groupBy("key", "salt").count()
     assert shares.agg(F.max("count")).first()[0] < ROWS / 20
