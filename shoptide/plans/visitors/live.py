@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import stacked
 from shoptide.functions.hashing import BITMAP_SIZE_LOG2, visitor_bit
 from shoptide.functions.time import HOUR, MINUTE
+from shoptide.operators.skew import find_cuts
 from shoptide.operators.timeline import Timeline, total
 from shoptide.operators.windows import SPAN, Windows, each_window, with_span
 from shoptide.sinks.upsert import adding, replacing
@@ -18,6 +20,8 @@ from shoptide.workspace import materialize, new_folder
 
 COUNT_SCHEMA = "window_end_ms bigint, visitors bigint"
 
+_BIT_SCHEMA = f"{COUNT_SCHEMA}, seq bigint, user_id bigint, bit_no bigint"
+
 # 2^13 registers take 4 KB per window and give a standard error of 1.15%.
 _SKETCH_SIZE_LOG2 = 13
 
@@ -85,7 +89,7 @@ def running_visitors_job(
     hour_end = Windows(length, length).first_end(F.col("ts"))
     job = StreamJob(spark, output)
     records = job.intake(source, BEHAVIOR, ["ts"], keeps=["user_id", "behavior"])
-    feed = job.log_table("feed", f"{COUNT_SCHEMA}, seq bigint, user_id bigint, bit_no bigint")
+    feed = job.log_table("feed", _BIT_SCHEMA)
     counts = job.window_table("visitors", COUNT_SCHEMA, length, replacing("window_end_ms"))
     late = job.log_table("late", "seq bigint, user_id bigint, ts bigint, clock_ts bigint")
     anonymous = job.log_table("anonymous", "seq bigint, ts bigint")
@@ -93,30 +97,47 @@ def running_visitors_job(
     def advance(step: Step) -> None:
         if step.is_last:
             return
-        views = step.cache(step.clocked().where(IS_VIEW))
-        views = step.divert(anonymous, views, F.col("user_id").isNull())
-        views = step.divert(late, views, F.col("clock_ts") >= hour_end)
+        is_uncounted = F.col("user_id").isNull() | (F.col("clock_ts") >= hour_end)
+        views = step.clocked().where(IS_VIEW)
         marks = views.select(
-            (hour_end * 1000).alias("window_end_ms"), visitor_bit(size_log2), "seq", "user_id"
+            (hour_end * 1000).alias("window_end_ms"),
+            visitor_bit(size_log2),
+            "seq",
+            "user_id",
+            F.when(is_uncounted, F.struct(*late.schema.names)).alias("aside"),
         )
-        unnumbered = marks.withColumn("visitors", F.lit(None).cast("bigint"))
-        bits = step.cache(_number_new_bits(step.with_carried(unnumbered)))
+        known = step.carried(_BIT_SCHEMA)
+        firsts = materialize(_first_marks(stacked([marks, known])))
+        aside = firsts.where("aside IS NOT NULL").selectExpr("inline(array_repeat(aside, copies))")
+        step.append(late, step.divert(anonymous, aside, F.col("user_id").isNull()))
+
+        bits = materialize(_numbered(firsts.where("aside IS NULL").drop("aside", "copies")))
         new = bits.where("is_new")
         step.append(feed, new)
         step.upsert(counts, new.groupBy("window_end_ms").agg(F.max("visitors").alias("visitors")))
-        step.carry(bits.where(f"window_end_ms div 1000 > {step.until}").select(unnumbered.columns))
+        step.carry(bits.where(f"window_end_ms div 1000 > {step.until}").select(known.columns))
 
     return in_arrival_order(job, {"behavior": records}, advance)
 
 
-def _number_new_bits(marks: DataFrame) -> DataFrame:
-    """Each bit's first mark, numbered in its hour by `visitors`; it `is_new` if it was not yet."""
-    firsts = marks.groupBy("window_end_ms", "bit_no").agg(
+def _first_marks(marks: DataFrame) -> DataFrame:
+    """Each bit's first mark in its hour; it `is_new` if no earlier step has numbered it.
+
+    A view that is set `aside` competes with no other and keeps its number of `copies`. So this one
+    pass serves all outputs, and the views themselves need not be held in memory.
+    """
+    return marks.groupBy("window_end_ms", "bit_no", "aside").agg(
         F.min("seq").alias("seq"),
         F.min_by("user_id", "seq").alias("user_id"),
         F.max("visitors").isNull().alias("is_new"),
+        F.count("aside").cast("int").alias("copies"),
     )
-    in_order = Timeline.of(materialize(firsts), ["window_end_ms"], ["seq"])
+
+
+def _numbered(firsts: DataFrame) -> DataFrame:
+    """Number stored first marks in their hour, by `visitors`."""
+    hour, order = ["window_end_ms"], ["seq"]
+    in_order = Timeline.cut_at(find_cuts(firsts, hour, order), firsts, hour, order)
     counted = in_order.before(earlier=total(F.lit(1))).rows
     return counted.withColumn("visitors", F.expr("coalesce(earlier, 0) + 1"))
 

@@ -4,9 +4,11 @@ All users, addresses and corrupted lines here are made up for the tests.
 """
 
 import os
+from unittest import mock
 
 import pytest
 
+from shoptide import workspace
 from shoptide.plans import (
     ads,
     ingest,
@@ -21,13 +23,14 @@ from shoptide.plans import (
     visitors,
 )
 from shoptide.sources.feeds import ORDER
-from shoptide.streaming import Source
+from shoptide.streaming import Source, steps
 from tests.support import (
     MIDNIGHT,
     Landing,
     assert_rows,
     crashing_before_commit,
     data_files,
+    numbered,
     scratch_folders,
     write_rows,
 )
@@ -148,6 +151,30 @@ def test_each_new_visitor_is_published_while_the_hour_is_open(spark, landing, ou
     assert_rows(job.read("late").select("user_id"), [(3,)])
 
 
+def test_repeated_views_are_not_kept_but_each_one_set_aside_is_listed(spark, tmp_path, output):
+    repeats = [(user_id, 1, 1, "pv", MIDNIGHT + 5) for user_id in (1, 2)] * 200
+    late, anonymous = (500, 1, 1, 1, "pv", MIDNIGHT - 1), (501, None, 1, 1, "pv", MIDNIGHT - 1)
+    log = [*numbered(*repeats), late, late, anonymous, anonymous, (502, *late[1:])]
+    write_rows(tmp_path / "views" / "0.parquet", "behavior_log", log)
+    job, kept = visitors.running_visitors_job(spark, Source(str(tmp_path / "views")), output), []
+
+    def counting(module, name):
+        keep = getattr(module, name)
+
+        def count_and_keep(rows, *where):
+            kept.append(rows.count())
+            return keep(rows, *where)
+
+        return mock.patch.object(module, name, count_and_keep)
+
+    with counting(steps, "precomputed"), counting(workspace, "_store"):
+        job.finish()
+    assert_rows(job.read("feed").select("visitors", "seq", "user_id"), [(1, 1, 1), (2, 2, 2)])
+    assert_rows(job.read("late"), [(seq, 1, MIDNIGHT - 1, MIDNIGHT + 5) for seq in (500, 500, 502)])
+    assert_rows(job.read("anonymous"), [(501, MIDNIGHT - 1)] * 2)
+    assert max(kept) == 5
+
+
 def test_a_report_is_printed_as_text_when_its_window_closes(spark, landing, tmp_path, output):
     landing.add(view(1, 7, 5), view(1, 8, 10))
     items.hot_items_report_job(spark, landing.source, output, length=10, slide=10).catch_up()
