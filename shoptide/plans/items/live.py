@@ -15,7 +15,7 @@ from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import IS_VIEW
 from shoptide.streaming import Source, StreamJob
 from shoptide.streaming.replay import Replay, stored_source
-from shoptide.streaming.state import PERIOD, PackedWindows, count_in_state
+from shoptide.streaming.state import PackedWindows, count_in_state, single_scan_keys
 from shoptide.streaming.steps import Step, in_arrival_order
 from shoptide.workspace import cached, new_folder
 
@@ -83,9 +83,10 @@ def hot_items_job(
         lambda listed, challengers: rerank(listed, challengers, "item_id", top),
     )
     packed = PackedWindows(Windows(length, slide))
+    keys = single_scan_keys(max_delay)
 
     def count(placed: DataFrame) -> DataFrame:
-        return placed.groupBy(*PERIOD, "item_id").agg(F.expr(packed.counters).alias("counters"))
+        return placed.groupBy(*keys, "item_id").agg(F.expr(packed.counters).alias("counters"))
 
     def publish(grown: DataFrame, batch_id: int) -> None:
         # Of the many items that have the very same counters, only the smallest ids can be listed.
@@ -96,7 +97,7 @@ def hot_items_job(
         )
         rankings.upsert(most_viewed(contenders.where("views > 0"), "item_id", top), batch_id)
 
-    return count_in_state(job, views, packed, count, publish, max_delay)
+    return count_in_state(job, views, packed, count, publish, max_delay, keys)
 
 
 def hot_items_changelog_job(

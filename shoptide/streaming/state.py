@@ -5,11 +5,12 @@ so a hot key costs its state partition one row per task, and a micro-batch touch
 of its own keys. Windows are whole numbers, so they reach further than Spark's timestamps do.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from shoptide.frames import stacked
 from shoptide.functions.time import nearest_timestamp
@@ -21,6 +22,9 @@ from shoptide.streaming.job import BatchHandler, StreamJob
 # the same as the timestamp by which Spark expires that row.
 PERIOD = ("period_end", "expiry")
 
+# The key by which a rejected record passes through an aggregation. It is empty for all others.
+_REJECT = "reject"
+
 _WINDOWS_PER_STATE_ROW = 12
 
 
@@ -72,6 +76,16 @@ class PackedWindows:
         return range(0, packed * self.windows.slide, self.windows.slide)
 
 
+def single_scan_keys(max_delay: int | None) -> Sequence[str]:
+    """What to group by instead of `PERIOD`, so that a job without a `max_delay` reads once.
+
+    Rejected records then pass through the aggregation, which must keep the rows that have a
+    `reject` and yield the packed `counters`. Each takes a row of state for good, so this suits jobs
+    whose state grows with their records anyway. With a `max_delay`, late ones need a second scan.
+    """
+    return ("period_end", _REJECT) if max_delay is None else PERIOD
+
+
 def count_in_state(
     job: StreamJob,
     records: DataFrame,
@@ -79,19 +93,27 @@ def count_in_state(
     aggregate: Callable[[DataFrame], DataFrame],
     publish: BatchHandler,
     max_delay: int | None,
+    keys: Sequence[str] = PERIOD,
 ) -> StreamJob:
     """Have `aggregate` count a job's intake by `PERIOD`, and `publish` the rows that changed.
 
     Without a `max_delay`, records count however late they are. With one, a period's state expires
     when records come for a period that begins `max_delay` seconds after it. A record that would
     have needed that state goes to the table `late`, with the `period_end` that it missed.
+
+    Rejected records are found by a second scan of the source, unless the `keys` by which
+    `aggregate` groups are the `single_scan_keys`.
     """
     placed = job.usable(records).withColumn("period_end", F.expr(packed.period_ends))
-    timed = placed.withColumn("expiry", nearest_timestamp(F.col("period_end")))
+    expiry = nearest_timestamp(F.col("period_end"))
+    timed = placed.withColumns({"expiry": expiry, _REJECT: F.lit("")})
     (rejected,) = job.side_columns(records)
     if max_delay is None:
-        set_aside = records.select(rejected).where(F.col(rejected).isNotNull())
-        return job.each_batch(stacked([aggregate(timed).drop("expiry"), set_aside]), publish)
+        if _REJECT in keys:
+            scans = [_counts_and_rejects(records, rejected, packed, aggregate)]
+        else:
+            scans = [aggregate(timed), records.select(rejected).where(F.col(rejected).isNotNull())]
+        return job.each_batch(stacked(scans).drop("expiry"), publish)
 
     late = job.log_table("late", placed.schema)
     counts = aggregate(timed.withWatermark("expiry", f"{packed.span + max_delay} seconds"))
@@ -108,6 +130,44 @@ def count_in_state(
     return job.each_batch(stacked([counts.drop("expiry"), arrived]), publish_and_divert)
 
 
+def _counts_and_rejects(
+    records: DataFrame,
+    rejected: str,
+    packed: PackedWindows,
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Aggregate all `records`; the copies of a `rejected` one in a file are a group of their own.
+
+    A file comes in one micro-batch only, so such a group is put out once. Its key is JSON, since a
+    struct or a null among the keys would cost all rows Spark's fast hash map.
+    """
+    layout = records.schema[rejected].dataType.toNullable()
+    as_bytes = _text_as_bytes(layout)
+    as_json = F.to_json(F.col(rejected).cast(as_bytes).withField("file", F.input_file_name()))
+    is_usable = F.col(rejected).isNull()
+    # Whatever its own time, a rejected record is counted in the first window of one fixed period.
+    placed = (
+        records.withColumn(_REJECT, F.when(is_usable, "").otherwise(as_json))
+        .withColumn("ts", F.when(is_usable, F.col("ts")).otherwise(0))
+        .withColumn("period_end", F.expr(packed.period_ends))
+        .where((F.col(_REJECT) == "") | (F.col("period_end") == packed.span))
+    )
+    record = F.from_json(_REJECT, as_bytes).cast(layout)
+    copies = F.when(F.col(_REJECT) != "", F.array_repeat(record, F.expr("int(counters[0])")))
+    counts = aggregate(placed.drop(rejected))
+    return counts.withColumn(rejected, F.explode_outer(copies)).drop(_REJECT)
+
+
+def _text_as_bytes(layout: StructType) -> StructType:
+    """The `layout` in which JSON keeps even text that is not valid UTF-8, as in a damaged line."""
+    return StructType(
+        [
+            StructField(field.name, BinaryType()) if field.dataType == StringType() else field
+            for field in layout
+        ]
+    )
+
+
 def window_end_ms() -> Column:
     """`window_end_ms`: the end of a tumbling window in epoch milliseconds."""
     return (F.col("period_end") * 1000).alias("window_end_ms")
