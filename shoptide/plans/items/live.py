@@ -21,11 +21,12 @@ from shoptide.workspace import cached, new_folder
 
 RANKING_SCHEMA = "window_end_ms bigint, rank_no int, item_id bigint, views bigint"
 
+# A row with a `reject` is never ranked; it only passes through on its way to being set aside.
 ITEM_COUNTS_STATEMENT = """
-SELECT period_end, item_id, {packed.counters} AS counters
+SELECT {keys}, item_id, {packed.counters} AS counters
 FROM behavior_feed
-WHERE behavior = 'pv'
-GROUP BY period_end, expiry, item_id
+WHERE behavior = 'pv' OR reject != ''
+GROUP BY {keys}, item_id
 """
 
 # Spark cannot rank a stream, so the next two run per micro-batch. Of the many items that have the
@@ -116,6 +117,7 @@ def hot_items_changelog_job(
     by `batch_id`, then `change`, gives the table `rankings`.
     """
     packed = PackedWindows(Windows(length, slide))
+    keys = single_scan_keys(max_delay)
     job = StreamJob(spark, output)
     feed = job.intake(source, BEHAVIOR, ["item_id", "ts"], keeps=["behavior"], wanted=IS_VIEW)
     by_place = replacing("window_end_ms", "rank_no")
@@ -128,7 +130,7 @@ def hot_items_changelog_job(
 
     def count(placed: DataFrame) -> DataFrame:
         placed.createOrReplaceTempView("behavior_feed")
-        return spark.sql(ITEM_COUNTS_STATEMENT.format(packed=packed))
+        return spark.sql(ITEM_COUNTS_STATEMENT.format(keys=", ".join(keys), packed=packed))
 
     def log_changes(grown: DataFrame, batch_id: int) -> None:
         run = partial(grown.sparkSession.sql, args={"top": top})
@@ -147,7 +149,7 @@ def hot_items_changelog_job(
         additions = log.read_batches([batch_id]).where("change = 1").drop("batch_id", "change")
         rankings.upsert(additions, batch_id)
 
-    return count_in_state(job, feed, packed, count, publish, max_delay)
+    return count_in_state(job, feed, packed, count, publish, max_delay, keys)
 
 
 def hot_items_on_time_job(
