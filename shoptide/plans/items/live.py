@@ -30,20 +30,24 @@ GROUP BY {keys}, item_id
 """
 
 # Spark cannot rank a stream, so the next two run per micro-batch. Of the many items that have the
-# very same counters, only those with the smallest ids can be listed.
+# very same counters, only those with the smallest ids can be listed. This one has no WITH clause,
+# or Spark would not find its cached result when the next one reads it.
 CHALLENGERS_STATEMENT = """
-WITH alike AS (
-    SELECT *, row_number() OVER (PARTITION BY period_end, counters ORDER BY item_id) AS copy_no
-    FROM grown_counts
-), counts AS (
-    SELECT {packed.end_ms} AS window_end_ms, item_id, views
-    FROM alike LATERAL VIEW posexplode(counters) AS place, views
-    WHERE copy_no <= :top AND views > 0
-), ranked AS (
+SELECT window_end_ms, rank_no, item_id, views
+FROM (
     SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY views DESC, item_id) AS rank_no
-    FROM counts
-)
-SELECT window_end_ms, rank_no, item_id, views FROM ranked WHERE rank_no <= :top
+    FROM (
+        SELECT {packed.end_ms} AS window_end_ms, item_id, views
+        FROM (
+            SELECT *,
+                   row_number() OVER (PARTITION BY period_end, counters ORDER BY item_id) AS copy_no
+            FROM grown_counts
+        ) AS alike
+        LATERAL VIEW posexplode(counters) AS place, views
+        WHERE copy_no <= :top AND views > 0
+    ) AS counts
+) AS ranked
+WHERE rank_no <= :top
 """
 
 # Views never fall, so only the challengers can displace the items that are listed.

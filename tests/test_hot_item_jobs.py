@@ -3,10 +3,13 @@
 All records and corrupted lines here are made up for the tests.
 """
 
+from unittest import mock
+
 import pytest
 
 from shoptide.plans import items
 from shoptide.plans.items.check_sql import HOT_ITEMS
+from shoptide.sinks.tables import LogTable
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.tables import IS_VIEW
 from shoptide.streaming import Source, StreamJob
@@ -65,3 +68,21 @@ def test_damaged_lines_are_set_aside_byte_for_byte(spark, landing, output, build
     )
     assert found.schema == expected.schema and expected.count() == 5
     assert_rows(found, expected.collect())
+
+
+def test_the_changelog_ranks_the_counts_of_a_micro_batch_once(spark, landing, output):
+    append, plans = LogTable.append, []
+
+    def plan_and_append(table, rows, batch_id):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        append(table, rows, batch_id)
+
+    job = items.hot_items_changelog_job(spark, landing.source, output, length=10, slide=10, top=1)
+    with mock.patch.object(LogTable, "append", plan_and_append):
+        for lines in (["1,7,1,pv,5"], ["1,8,1,pv,5"] * 2):
+            landing.add(*lines)
+            job.catch_up()
+    changes = job.read("changelog").select("batch_id", "change", "item_id", "views")
+    assert_rows(changes, [(0, 1, 7, 1), (1, -1, 7, 1), (1, 1, 8, 2)])
+    above_the_cache = [plan.partition("InMemoryRelation")[0] for plan in plans]
+    assert [plan.count("posexplode") for plan in above_the_cache] == [0, 0]
