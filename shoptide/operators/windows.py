hot_items_on_time_stream: add up each step's spans once

Symptom: Every step added up its spans, cached them and added them up again to rank them. The closing step also shuffled and cached spans that were already summed and are read only once.
Evidence: On a log of 3,600,739 rows the plans had 36 hash aggregates in 52 stages; the second sum took 39 MB in a task and merged no rows.
Fix: sliding_top and levels can be told that their spans are summed, and the closing step ranks the carried spans as they are. hot_items_report_job shares this.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1114 -> 430 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2508 -> 1504 s, shuffle 6.79 -> 6.76 GB, spill 0.17 -> 0.20 GB, read 25.01 -> 24.98 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 444 -> 411 s, shuffle 1.12 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -83,21 +83,28 @@ def sum_spans(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
 
 
 def levels(
-    spans: DataFrame, windows: Windows, keys: Sequence[str], measures: Sequence[str]
+    spans: DataFrame,
+    windows: Windows,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    *,
+    summed: bool = False,
 ) -> DataFrame:
     """Disjoint spans per key, each with the totals of `measures` in every one of its windows.
 
     Measures are counts, and levels where all are 0 are left out. The running sum starts afresh
     every few thousand windows, so the work of a task is bounded by the shape of the windows, not
-    by a key's traffic or the length of the history.
+    by a key's traffic or the length of the history. For that, equal spans are added up first,
+    unless the caller has already `summed` them with `sum_spans`.
     """
+    if not summed:
+        spans = sum_spans(spans, keys, measures)
     width = max(windows.per_row, _WINDOWS_PER_BLOCK) * windows.slide
     stop = f"last_end + {windows.slide}"
     border = f"{stop} - pmod({stop}, {width})"
     edges = f"stack(3, first_end, 1, {border}, int({border} > first_end), {stop}, -1)"
     changes = (
-        sum_spans(spans, keys, measures)
-        .selectExpr(*keys, *measures, f"{edges} AS (first_end, sign)")
+        spans.selectExpr(*keys, *measures, f"{edges} AS (first_end, sign)")
         .where("sign != 0")
         .withColumn("block", floor_to(F.col("first_end"), width))
     )
@@ -157,6 +164,7 @@ def sliding_top(
     *,
     also: Sequence[str] = (),
     ending: tuple[int, int] | None = None,
+    summed: bool = False,
 ) -> DataFrame:
     """The `top` keys of every window by their total of `views`; the smaller key wins a tie.
 
@@ -167,9 +175,10 @@ def sliding_top(
     Args:
         also: Further measures to total for the listed keys.
         ending: Two times `(after, until)`, to rank only the windows that end between them.
+        summed: Whether the spans come from `sum_spans`, and so need not be added up again.
     """
     measures = ["views", *also]
-    viewed = levels(spans, windows, [key], measures).where("views > 0")
+    viewed = levels(spans, windows, [key], measures, summed=summed).where("views > 0")
     if ending is not None:
         viewed = ending_between(viewed, windows, *ending)
     order = [F.desc("views"), key]

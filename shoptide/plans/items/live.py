@@ -215,8 +215,12 @@ def _rank_at_closing(
     def advance(step: Step) -> None:
         arrived = with_span(step.clocked(), windows, F.col("clock_ts"))
         spans = arrived.selectExpr("item_id", "first_end", "last_end", "1L AS views")
-        spans = step.cache(sum_spans(step.with_carried(spans), ["item_id"], ["views"]))
-        publish(step, sliding_top(spans, windows, "item_id", top, ending=(step.since, step.until)))
+        spans = step.with_carried(spans)
+        # The last step has only the carried spans, which are summed already, and reads them once.
+        if not step.is_last:
+            spans = step.cache(sum_spans(spans, ["item_id"], ["views"]))
+        closing = (step.since, step.until)
+        publish(step, sliding_top(spans, windows, "item_id", top, ending=closing, summed=True))
         step.carry(spans.where(F.col("last_end") > step.until))
 
     return in_arrival_order(job, {"views": views}, advance)

@@ -70,19 +70,47 @@ def test_damaged_lines_are_set_aside_byte_for_byte(spark, landing, output, build
     assert_rows(found, expected.collect())
 
 
-def test_the_changelog_ranks_the_counts_of_a_micro_batch_once(spark, landing, output):
+@pytest.fixture
+def uncached_plans():
+    """For each append to a table, the part of its plan that lies above the first cache."""
     append, plans = LogTable.append, []
 
     def plan_and_append(table, rows, batch_id):
-        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        plans.append(plan.partition("InMemoryRelation")[0])
         append(table, rows, batch_id)
 
-    job = items.hot_items_changelog_job(spark, landing.source, output, length=10, slide=10, top=1)
     with mock.patch.object(LogTable, "append", plan_and_append):
-        for lines in (["1,7,1,pv,5"], ["1,8,1,pv,5"] * 2):
-            landing.add(*lines)
-            job.catch_up()
+        yield plans
+
+
+def test_the_changelog_ranks_the_counts_of_a_batch_once(spark, landing, output, uncached_plans):
+    job = items.hot_items_changelog_job(spark, landing.source, output, length=10, slide=10, top=1)
+    for lines in (["1,7,1,pv,5"], ["1,8,1,pv,5"] * 2):
+        landing.add(*lines)
+        job.catch_up()
     changes = job.read("changelog").select("batch_id", "change", "item_id", "views")
     assert_rows(changes, [(0, 1, 7, 1), (1, -1, 7, 1), (1, 1, 8, 2)])
-    above_the_cache = [plan.partition("InMemoryRelation")[0] for plan in plans]
-    assert [plan.count("posexplode") for plan in above_the_cache] == [0, 0]
+    assert [plan.count("posexplode") for plan in uncached_plans] == [0, 0]
+
+
+def test_closing_windows_are_ranked_without_summing_again(spark, landing, output, uncached_plans):
+    landing.add("1,7,1,pv,5", "1,8,1,pv,10", "2,8,1,pv,10")
+    job = items.hot_items_on_time_job(spark, landing.source, output, length=20, slide=10, top=1)
+    assert_rows(job.finish().read("rankings").select("item_id", "views"), [(7, 1), (8, 2), (8, 2)])
+    assert [plan.count("Aggregate") for plan in uncached_plans] == [0, 0]
+    assert "parquet" in uncached_plans[-1]
+
+
+def test_closing_windows_count_repeats_and_skip_unusable_views(spark, tmp_path, output):
+    first = [(1, None, 7, None, "pv", 5), (2, 1, None, 1, "pv", 99), (3, 1, 7, 1, "pv", 12)] * 2
+    second = [(4, 1, 7, 1, "pv", 5), (5, 1, 7, 1, "pv", None), (6, 1, 7, 1, "pv", 12)]
+    (tmp_path / "log").mkdir()
+    source = Source(str(tmp_path / "log"))
+    job = items.hot_items_on_time_job(spark, source, output, length=20, slide=10)
+    for part, rows in enumerate([first, [], second]):
+        write_rows(tmp_path / "log" / f"{part}.parquet", "behavior_log", rows)
+        job.catch_up()
+    rankings = job.finish().read("rankings")
+    assert_rows(rankings, [(10_000, 1, 7, 2), (20_000, 1, 7, 6), (30_000, 1, 7, 3)])
+    assert_rows(job.read("rejected_behavior").select("seq"), [(2,), (2,), (5,)])
